@@ -1,0 +1,22 @@
+"""Which days a table holds. These are the only values that the jobs collect from their input."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def list_days(rows: DataFrame, column: str = "run_day") -> list[date]:
+    """The distinct dates in a column, ascending. The calendar bounds their number."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+
+
+def last_run_day(rows: DataFrame) -> date | None:
+    """The greatest ``run_day``, or ``None`` if there are no rows."""
+    return rows.agg(F.max("run_day")).first()[0]
+
+
+def split_at_last_run_day(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows before the last ``run_day``, and those of it."""
+    last = F.lit(last_run_day(rows))
+    return rows.where(F.col("run_day") < last), rows.where(F.col("run_day") == last)

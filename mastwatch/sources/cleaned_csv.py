@@ -1,0 +1,38 @@
+"""Handing the cleaned KPI table to other tools as plain CSV."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mastwatch.config import DEFAULTS, Settings
+from mastwatch.functions.cells import null_if_missing
+from mastwatch.operators.readings import clean_rows
+from mastwatch.sources.store import TableStore
+
+CLEANED_CSV = "cleaned_csv"
+
+# RFC 4180 quoting, with none of Spark's default trimming. Values may hold line breaks, so a reader
+# cannot split these files; their size is limited instead.
+LOSSLESS_CSV = {
+    "format": "csv",
+    "header": "true",
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "maxRecordsPerFile": "1000000",
+}
+
+
+def export_cleaned_csv(kpi: DataFrame, store: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the clean rows as CSV with a header of canonical names; return what the files hold.
+
+    Every way of writing a missing KPI becomes an empty field. A rerun replaces the earlier export:
+    ``store.snapshot().folders("cleaned_csv")`` always names one complete set of files.
+    """
+    blanked = {name: null_if_missing(F.col(name).cast("string")) for name in settings.kpi_columns}
+    with store.update() as draft:
+        draft.replace(CLEANED_CSV, clean_rows(kpi, settings).withColumns(blanked), options=LOSSLESS_CSV)
+    return draft.read(CLEANED_CSV)
