@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastwatch.functions.times import hour_start
+
 
 def consecutive_runs(rows: DataFrame, keys: Sequence[str], step: str, *aggregates: Column) -> DataFrame:
     """One row per key and longest run of consecutive steps, with its ``first`` and ``last`` step."""
@@ -37,3 +39,12 @@ def merge_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .drop("_run")
     )
+
+
+def hour_span() -> list[Column]:
+    """A run of hour numbers as ``first_hour``, ``last_hour`` and ``hour_count``."""
+    return [
+        hour_start("first").alias("first_hour"),
+        hour_start("last").alias("last_hour"),
+        F.expr("last - first + 1 AS hour_count"),
+    ]

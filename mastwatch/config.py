@@ -9,6 +9,8 @@ from typing import Any
 MEASURES = ("throughput", "payload", "availability")
 RULES = ("throughput", "payload", "availability", "all_kpis")
 
+FULL_AVAILABILITY = 100
+
 ISO_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # A site id is a region letter and four digits; a node id adds one more letter.

@@ -1,6 +1,6 @@
 """Small tools for putting column expressions together."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -37,6 +37,19 @@ def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def each_of(table: DataFrame, **values: Sequence[object]) -> DataFrame:
+    """Repeat every row for each of a few fixed values, in new columns of these names."""
+    for name, options in values.items():
+        table = table.withColumn(name, F.explode(F.lit(list(options))))
+    return table
+
+
+def sums_with_zeros(rows: DataFrame, groups: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sum some columns by the columns of ``groups``, giving 0 to the groups that have no rows."""
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns)
+    return stack_tables([rows, groups]).groupBy(*groups.columns).agg(*sums)
+
+
 def with_columns_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace costly columns so that each is evaluated once per row.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings, Technology
-from mastwatch.functions.compose import choose
+from mastwatch.functions.compose import any_of, choose
 from mastwatch.functions.identifiers import site_id_of
 from mastwatch.functions.times import on_the_hour
 from mastwatch.operators.sync import daily_flags, is_daily_matrix, is_flagged, sync_cells
@@ -28,6 +28,11 @@ def accepts(technology: Technology) -> Column:
     return F.expr(dated or "true")
 
 
+def accepts_any(settings: Settings = DEFAULTS) -> Column:
+    """Whether a register row accepts at least one technology."""
+    return any_of(map(accepts, settings.technologies))
+
+
 def accepted_technologies(register: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each register row once for every ``tech`` that it accepts."""
     techs = F.array(*(F.when(accepts(t), t.generation) for t in settings.technologies))
@@ -60,7 +65,8 @@ def deactivation_applies(settings: Settings = DEFAULTS) -> Column:
     return F.col("tech").isin(*settings.deactivation_techs)
 
 
-def _deactivated_sites(deactivated: DataFrame, settings: Settings) -> DataFrame:
+def deactivated_sites(deactivated: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each ``run_day`` and ``site_id`` of the deactivation list, once."""
     return deactivated_entities(deactivated, settings).select("run_day", "site_id").distinct()
 
 
@@ -76,7 +82,7 @@ def exclude_deactivated(
     rows: DataFrame, deactivated: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Drop the rows of sites with any deactivated entity, in the technologies this excuses."""
-    sites = _deactivated_sites(deactivated, settings)
+    sites = deactivated_sites(deactivated, settings)
     return _join_list(rows, sites, deactivation_applies(settings), "left_anti", settings)
 
 
@@ -95,7 +101,7 @@ def keep_sites_in_scope(
     if lookups.deactivated is None:
         return keep_accepted_sites(rows, lookups.register, settings)
     register = lookups.register.select("run_day", "site_id", *settings.acceptance_dates)
-    switched_off = _deactivated_sites(lookups.deactivated, settings).withColumn("_off", F.lit(True))
+    switched_off = deactivated_sites(lookups.deactivated, settings).withColumn("_off", F.lit(True))
     listed = _join_list(register, switched_off, F.lit(True), "left", settings)
     active = F.col("_off").isNull() | ~deactivation_applies(settings)
     return _join_list(rows, listed, _accepts_row(settings) & active, "inner", settings).drop("_off")

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, MEASURES, Settings
 from mastwatch.functions.cells import if_usable, to_number
-from mastwatch.functions.compose import holds, stack_tables
-from mastwatch.functions.identifiers import site_id_of
+from mastwatch.functions.compose import holds, stack_tables, with_columns_once
+from mastwatch.functions.identifiers import region_of, site_id_of
 from mastwatch.functions.times import on_the_hour
 from mastwatch.validation import require_columns
 
 # The columns that tell which delivered line a result row is about.
 ROW_COLUMNS = ("run_day", "file_id", "line_no", "kpi_time", "site")
 
+# The columns that name one hourly series of site-hours.
+SERIES = ("site", "tech")
+
 # Of two rows about the same hour, the one that is greater in these columns came later.
 ARRIVAL_ORDER = ("delivered_at", "file_id", "line_no")
 
@@ -47,6 +50,12 @@ def with_site_id(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return rows.withColumn("site_id", site_id_of("site", settings.site_id_pattern))
 
 
+def with_region(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows whose ``site`` has a site id, with that id's ``region``."""
+    region = region_of(site_id_of("site", settings.site_id_pattern))
+    return with_columns_once(rows, {"region": region}).where("region IS NOT NULL")
+
+
 def run_days(rows: DataFrame) -> DataFrame:
     """The distinct ``run_day`` values of a table."""
     return rows.select("run_day").distinct()

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.config import DEFAULTS, MEASURES, RULES, Settings, Technology
+from mastwatch.config import DEFAULTS, MEASURES, RULES, Settings
 from mastwatch.functions.cells import may_be_off, to_level
 from mastwatch.functions.compose import any_of, holds, with_columns_once
 from mastwatch.operators.readings import to_readings
@@ -51,16 +51,15 @@ def _level_columns() -> tuple[Column, dict[str, Column]]:
 
 def check_readings(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The readings of a KPI table, with a never-null ``fails_<rule>`` column for each rule."""
-    readings = with_levels(to_readings(kpi, settings))
-    return readings.withColumns(_rule_flags(settings)).drop(*LEVELS)
+    flags = {f"fails_{rule}": condition for rule, condition in _conditions(settings).items()}
+    for tech, rule in settings.skipped_rules:
+        flags[f"fails_{rule}"] &= F.col("tech") != tech
+    return with_levels(to_readings(kpi, settings)).withColumns(flags).drop(*LEVELS)
 
 
 @cache
-def _rule_flags(settings: Settings) -> dict[str, Column]:
-    conditions = rule_conditions(*map(F.col, LEVELS), settings)
-    for tech, rule in settings.skipped_rules:
-        conditions[rule] &= F.col("tech") != tech
-    return {f"fails_{rule}": condition for rule, condition in conditions.items()}
+def _conditions(settings: Settings) -> dict[str, Column]:
+    return rule_conditions(*map(F.col, LEVELS), settings)
 
 
 def fails(*rules: str) -> Column:
@@ -85,9 +84,16 @@ def find_failures(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return to_failures(check_readings(kpi, settings))
 
 
-@cache
-def is_dead(technology: Technology, settings: Settings = DEFAULTS) -> Column:
-    """Whether one technology of a wide row fails ``all_kpis``, for comparing within a row."""
-    throughput, payload, availability = (F.col(kpi.column).cast("string") for kpi in technology.kpis)
-    levels = map(to_level, (throughput, payload, availability))
-    return may_be_off(availability) & rule_conditions(*levels, settings)["all_kpis"]
+def count_failures(kpi: DataFrame, settings: Settings = DEFAULTS, *also_by: str) -> DataFrame:
+    """The number of ``failures`` per run, site name, technology and rule."""
+    groups = find_failures(kpi, settings).groupBy("run_day", "site", "tech", "rule", *also_by)
+    return groups.agg(F.count("*").alias("failures"))
+
+
+def with_dead_flags(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``dead_<N>g`` to wide KPI rows, for comparing the technologies of one row."""
+    for technology in settings.technologies:
+        texts = {f"{m}_text": F.col(k.column).cast("string") for m, k in zip(MEASURES, technology.kpis)}
+        flag = {f"dead_{technology.generation}g": _conditions(settings)["all_kpis"]}
+        rows = with_levels(rows.withColumns(texts)).withColumns(flag).drop(*texts, *LEVELS)
+    return rows

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.compose import choose, stack_tables
 from mastwatch.operators.exclusions import accepts, deactivated_entities, deactivation_applies
-from mastwatch.operators.sync import hour_masks, mask_covers
+from mastwatch.operators.readings import with_site_id
+from mastwatch.operators.rules import count_failures
+from mastwatch.operators.sync import hour_masks, mask_covers, with_sync_weight
 from mastwatch.sources.lookups import Lookups
 
 SITE_DAY = ["run_day", "site_id"]
@@ -77,6 +79,11 @@ def only_in_scope(rows: DataFrame, lookups: Lookups, settings: Settings = DEFAUL
     return with_scope(rows, lookups, settings).where("accepting_rows > 0 AND NOT deactivated")
 
 
+def only_accepted(rows: DataFrame, register: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows whose technology some register row of that day accepts, with no columns added."""
+    return only_in_scope(rows, Lookups(register), settings).select(*rows.columns)
+
+
 def out_of_sync() -> Column:
     """Whether a row with its scope has sync cells and all of them are flagged."""
     return mask_covers("flagged_hours") & ~mask_covers("unflagged_hours")
@@ -85,3 +92,31 @@ def out_of_sync() -> Column:
 def only_open(rows: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows for which the lists hold no excuse of any kind."""
     return only_in_scope(rows, lookups, settings).where(~out_of_sync())
+
+
+def count_accepted_failures(
+    kpi: DataFrame, register: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The number of ``failures`` per run, accepted site name, technology and rule."""
+    return only_accepted(with_site_id(count_failures(kpi, settings), settings), register, settings)
+
+
+def count_through_exclusions(
+    kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The rows that the report has at each stage, per run, site name, time, technology and rule.
+
+    The stages are ``failures``, ``after_register``, ``after_deactivation`` and ``findings``. They
+    come from multiplying counts, so repeated list rows cost nothing.
+    """
+    failures = with_site_id(count_failures(kpi, settings, "kpi_time"), settings)
+    if lookups.unsync is None:
+        weighted = failures.withColumn("sync_weight", F.lit(1))
+    else:
+        weighted = with_sync_weight(failures, lookups.unsync, settings)
+    return (
+        with_scope(weighted, lookups, settings)
+        .withColumn("after_register", F.expr("failures * accepting_rows"))
+        .withColumn("after_deactivation", F.expr("IF(deactivated, 0, after_register)"))
+        .withColumn("findings", F.expr("after_deactivation * sync_weight"))
+    )

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.config import DEFAULTS, Settings
-from mastwatch.plans.days import list_days
+from mastwatch.operators.days import list_days
 from mastwatch.sources import exports
 from mastwatch.sources.deliveries import (
     COUNTER_EXPORT,

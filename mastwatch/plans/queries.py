@@ -8,7 +8,7 @@ from mastwatch.operators.findings import FINDING_COLUMNS, find_findings, summari
 from mastwatch.operators.scope import site_scope
 from mastwatch.plans.backfill import backfill_reports
 from mastwatch.plans.current_kpis import CURRENT_KPIS, merge_current_kpis
-from mastwatch.plans.days import last_run_day, split_at_last_run_day
+from mastwatch.operators.days import last_run_day, split_at_last_run_day
 from mastwatch.plans.diagnosis import diagnose_throughput
 from mastwatch.plans.register_history import REGISTER_HISTORY, merge_register_history
 from mastwatch.plans.report import in_site_order

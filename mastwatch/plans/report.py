@@ -10,7 +10,7 @@ from mastwatch.config import DEFAULTS, Settings
 from mastwatch.operators.coverage import low_coverage
 from mastwatch.operators.findings import find_findings, summarize_sites
 from mastwatch.operators.summary import count_clean_rows, summarize
-from mastwatch.plans.days import list_days
+from mastwatch.operators.days import list_days
 from mastwatch.sources.deliveries import KPI_EXPORT, read_delivery
 from mastwatch.sources.exports import kpi_records, parse_kpi_exports
 from mastwatch.sources.lookups import Lookups, load_lookups

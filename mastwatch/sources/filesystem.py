@@ -25,6 +25,10 @@ class Folder:
         """The folder's address as Spark reports it in ``_metadata.file_path``."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._fs.getFileStatus(self._hadoop_path(self.path)).isFile()
+
     def contains(self, pattern: str) -> bool:
         return len(self._glob(pattern)) > 0
 

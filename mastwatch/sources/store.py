@@ -58,6 +58,9 @@ class Snapshot:
         if partitions is not None:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_value(folder) in wanted]
+        return self._load(table, folders)
+
+    def _load(self, table: str, folders: list[str]) -> DataFrame:
         entry = self.tables[table]
         schema = StructType.fromJson(entry["schema"])
         if not folders:
@@ -86,9 +89,11 @@ class Draft(Snapshot):
             kept = [f for f in self._listed(table) if _partition_value(f) not in replaced]
         self._write(table, rows, partition_by, kept, options)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to the table, creating it if need be."""
-        self._write(table, rows, partition_by, self._listed(table), _PARQUET)
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to the table, creating it if need be, and return them as they were stored."""
+        earlier = self._listed(table)
+        self._write(table, rows, partition_by, earlier, _PARQUET)
+        return self._load(table, self.folders(table)[len(earlier) :])
 
     def _listed(self, table: str) -> list[str]:
         return self.tables[table]["folders"] if table in self else []
