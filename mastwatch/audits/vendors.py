@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.algorithms.as_of import as_of
 from mastwatch.config import DEFAULTS, Settings
-from mastwatch.functions.compose import choose
-from mastwatch.operators.counters import VendorTables, counter_rows
+from mastwatch.operators.counters import VendorTables, counter_rows, with_vendor
 from mastwatch.operators.readings import to_readings, to_site_hours, with_site_id
 from mastwatch.operators.rules import check_readings, fails
 from mastwatch.operators.scope import only_accepted
 
-UNKNOWN_VENDOR = "unknown"
-
 _SITE_HOUR = ["tech", "site_id", "kpi_time"]
 _MS_PER_SECOND = 1000
 
@@ -51,23 +47,6 @@ def reconcile_throughput(
     )
 
 
-def with_vendor(rows: DataFrame, counters: VendorTables, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the ``vendor`` that last reported counters for the row's technology and site id.
-
-    This follows a site through a swap. Of vendors reporting the same hour, the first by name wins.
-    """
-    vendors = dict(enumerate(sorted({feed.vendor for feed in counters})))
-    rank = choose(F.col("vendor"), {name: rank for rank, name in vendors.items()})
-    history = (
-        counter_rows(counters, settings)
-        .dropna(subset=_SITE_HOUR)
-        .groupBy(*_SITE_HOUR)
-        .agg(F.min(rank).alias("vendor"))
-    )
-    name = choose(F.col("vendor"), vendors).otherwise(UNKNOWN_VENDOR)
-    return as_of(rows, history, ["tech", "site_id"], "kpi_time", "vendor").withColumn("vendor", name)
-
-
 def failure_rates_by_vendor(
     kpi: DataFrame, register: DataFrame, counters: VendorTables, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("plans", "operators", "sources", "functions", "audits", "trends", "streaming")
+AREAS = ("plans", "operators", "sources", "functions", "audits", "trends", "models", "streaming")
 
 
 def all_queries() -> dict[str, Query]:

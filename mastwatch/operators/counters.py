@@ -6,14 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.as_of import as_of
 from mastwatch.config import DEFAULTS, CounterFeed, Settings
-from mastwatch.functions.compose import stack_tables
+from mastwatch.functions.compose import choose, stack_tables
 from mastwatch.functions.identifiers import node_id_of, site_id_of
 from mastwatch.validation import require_columns
 from mastwatch.workspace import materialize
 
 VendorTables = Mapping[CounterFeed, DataFrame]
 
+UNKNOWN_VENDOR = "unknown"
+
 NODE_HOUR = ["node", "kpi_time"]
 SITE_HOUR = ["site_id", "kpi_time"]
 
@@ -98,3 +101,20 @@ def attach_counters(
     )
     merged = _with_ids(_merge(materialize(wanted, "wanted-counters"), counters), settings)
     return findings.join(merged, SITE_HOUR, "left")
+
+
+def with_vendor(rows: DataFrame, counters: VendorTables, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the ``vendor`` that last reported counters for the row's technology and site id.
+
+    This follows a site through a swap. Of vendors reporting the same hour, the first by name wins.
+    """
+    vendors = dict(enumerate(sorted({feed.vendor for feed in counters})))
+    rank = choose(F.col("vendor"), {name: rank for rank, name in vendors.items()})
+    history = (
+        counter_rows(counters, settings)
+        .dropna(subset=SITE_HOUR)
+        .groupBy("tech", *SITE_HOUR)
+        .agg(F.min(rank).alias("vendor"))
+    )
+    name = choose(F.col("vendor"), vendors).otherwise(UNKNOWN_VENDOR)
+    return as_of(rows, history, ["tech", "site_id"], "kpi_time", "vendor").withColumn("vendor", name)

@@ -13,6 +13,9 @@ from mastwatch.functions.cells import may_be_off, to_level
 from mastwatch.functions.compose import any_of, holds, with_columns_once
 from mastwatch.operators.readings import to_readings
 
+# The rules that a reading fails by contradicting itself, as opposed to being dead.
+CONTRADICTIONS = ("throughput", "payload", "availability")
+
 LEVELS = tuple(f"{measure}_level" for measure in MEASURES)
 
 

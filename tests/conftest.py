@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Clocks there skip 02:00 on 2024-03-10, which exposes any use of the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
