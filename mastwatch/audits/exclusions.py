@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, RULES, Settings
+from mastwatch.days import run_days
 from mastwatch.functions.compose import each_of, sums_with_zeros
 from mastwatch.operators.exclusions import deactivation_applies
-from mastwatch.operators.readings import ROW_COLUMNS, run_days, with_site_id
+from mastwatch.operators.readings import ROW_COLUMNS, with_site_id
 from mastwatch.operators.rules import count_failures, find_failures
 from mastwatch.operators.scope import count_through_exclusions, out_of_sync, with_scope
 from mastwatch.sources.lookups import Lookups

@@ -7,16 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, MEASURES, RULES, Settings
-from mastwatch.functions.cells import is_missing
-from mastwatch.functions.compose import stack_tables
-from mastwatch.operators.readings import ROW_COLUMNS, to_readings, with_site_id
+from mastwatch.functions.compose import fixed_values, sums_with_zeros
+from mastwatch.operators.readings import ROW_COLUMNS, with_site_id
 from mastwatch.operators.rules import (
-    LEVELS,
     check_readings,
     failed_rule_list,
     find_failures,
     rule_conditions,
-    with_levels,
+    screen_readings,
 )
 from mastwatch.operators.scope import count_accepted_failures, only_accepted
 from mastwatch.workspace import checkpoint
@@ -35,7 +33,7 @@ def state_matrix(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         if measure == "throughput":
             named = named.when(number <= settings.idle_kbps, "dead_band")
         named = named.when(number > 0, "positive")
-        return named.when(is_missing(F.col(f"{measure}_text")), "missing").otherwise("junk")
+        return named.when(F.col(f"{measure}_missing"), "missing").otherwise("junk")
 
     states = {f"{measure}_state": state(measure) for measure in MEASURES}
     return (
@@ -59,22 +57,18 @@ def idle_limit_sensitivity(
     """
     counts = {}
     for index, limit in enumerate((settings.idle_kbps, *limits)):
-        conditions = rule_conditions(*map(F.col, LEVELS), replace(settings, idle_kbps=limit))
+        conditions = rule_conditions(replace(settings, idle_kbps=limit))
         counts |= {f"{rule}_{index}": conditions[rule] for rule in _RULES_WITH_IDLE_LIMIT}
 
     per_site = (
-        with_levels(to_readings(kpi, settings))
-        .where("payload_level <= 0 OR availability_level <= 0")
+        screen_readings(kpi, settings)
+        .where("payload_missing OR payload <= 0 OR availability_missing OR availability <= 0")
         .groupBy("run_day", "site", "tech")
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
     )
     accepted = only_accepted(with_site_id(per_site, settings), register, settings)
-    every_tech = kpi.sparkSession.range(1).select(F.explode(F.lit(list(settings.techs))).alias("tech"))
-    totals = (
-        stack_tables([accepted, every_tech])
-        .groupBy("tech")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
-    )
+    every_tech = fixed_values(kpi.sparkSession, tech=settings.techs)
+    totals = sums_with_zeros(accepted, every_tech, list(counts))
     rows = [
         f"{index}, '{rule}', double('{limit}'), {rule}_{index}, {rule}_{index} - {rule}_0"
         for index, limit in enumerate(limits, start=1)

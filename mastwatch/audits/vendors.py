@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.operators.counters import VendorTables, counter_rows, with_vendor
-from mastwatch.operators.readings import to_readings, to_site_hours, with_site_id
-from mastwatch.operators.rules import check_readings, fails
+from mastwatch.operators.readings import with_site_id
+from mastwatch.operators.rules import fails, screen_readings
 from mastwatch.operators.scope import only_accepted
+from mastwatch.operators.site_hours import to_site_hours
 
 _SITE_HOUR = ["tech", "site_id", "kpi_time"]
 _MS_PER_SECOND = 1000
 
 
-def _with_counters(readings: DataFrame, counters: VendorTables) -> DataFrame:
-    return readings.where(F.col("tech").isin(*sorted({feed.tech for feed in counters})))
+def _techs_of(counters: VendorTables) -> list[int]:
+    return sorted({feed.tech for feed in counters})
 
 
 def reconcile_throughput(
@@ -37,7 +38,7 @@ def reconcile_throughput(
     status = F.when(reported.isNull() | (reported == 0), "absent").when(
         F.abs(reported - expected) > tolerance * expected, "differs"
     )
-    site_hours = to_site_hours(_with_counters(to_readings(kpi, settings), counters))
+    site_hours = to_site_hours(kpi, ["throughput"], settings, _techs_of(counters), by_site=False)
     return (
         with_site_id(site_hours, settings)
         .join(recomputed, _SITE_HOUR)
@@ -57,7 +58,8 @@ def failure_rates_by_vendor(
         "throughput_failures": F.count_if(fails("throughput")),
     }
     hourly = (
-        _with_counters(check_readings(kpi, settings), counters)
+        screen_readings(kpi, settings)
+        .where(F.col("tech").isin(_techs_of(counters)))
         .groupBy("run_day", *_SITE_HOUR)
         .agg(*(count.alias(name) for name, count in counts.items()))
     )

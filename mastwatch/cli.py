@@ -1,0 +1,217 @@
+"""Check hourly mobile-network measurements for missing and contradictory numbers."""
+
+import argparse
+import json
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
+from pathlib import Path
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from mastwatch.catalog import all_queries
+from mastwatch.config import DEFAULTS, Settings
+from mastwatch.plans import ingest
+from mastwatch.plans.backfill import backfill_reports
+from mastwatch.plans.cleaned_csv import write_csv
+from mastwatch.plans.report import run_quality_report
+from mastwatch.plans.rerun import compare_findings, rerun_day
+from mastwatch.session import build_session
+from mastwatch.sources.deliveries import KPI_EXPORT, read_delivery
+from mastwatch.sources.exports import kpi_records, parse_kpi_exports
+from mastwatch.sources.lookups import Lookups, load_lookups
+from mastwatch.sources.store import TableStore
+from mastwatch.sources.warehouse import Warehouse
+from mastwatch.streaming import exports, findings, network, sites
+from mastwatch.streaming.runtime import CATCH_UP, Trigger, stream_counters, stream_table
+from mastwatch.validation import InputError
+
+Arguments = argparse.Namespace
+
+_LOADERS = {
+    "kpi": ingest.ingest_kpi_exports,
+    "counters": ingest.ingest_counter_exports,
+    "unsync": ingest.ingest_unsync_sheets,
+}
+
+# For each stream over the KPI table: its start function, given the other tables that it needs.
+_STREAMS: dict[str, Callable[[Warehouse], Callable[..., StreamingQuery]]] = {
+    "findings": lambda tables: partial(findings.start_findings, lookups=tables.lookups),
+    "counter-pairs": lambda tables: partial(
+        findings.start_counter_pairs, counters=stream_counters(tables, 4)
+    ),
+    "coverage": lambda tables: network.start_hourly_coverage,
+    "failure-rates": lambda tables: network.start_failure_rates,
+    "site-summary": lambda tables: partial(
+        sites.start_site_summary, lookups=Lookups(tables.register, tables.deactivated)
+    ),
+    "site-status": lambda tables: sites.start_site_status,
+    "outage-alerts": lambda tables: partial(sites.start_outage_alerts, register=tables.register),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 0, or 1 if its input is absent or unusable."""
+    arguments = _parser().parse_args(argv)
+    if arguments.command == "queries":
+        for name, query in sorted(all_queries().items()):
+            print(f"{name:<26}{query.__doc__}")
+        return 0
+    try:
+        arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    except (InputError, AnalysisException) as error:
+        print(f"mastwatch: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Check dated folders of KPI exports and publish the daily report."""
+    only_day = args.days[0] if args.days and len(args.days) == 1 else None
+    lists = (args.register, args.deactivated, args.unsync)
+    lookups = load_lookups(spark, *lists, run_day=only_day, settings=args.settings)
+    report = run_quality_report(spark, args.landing, lookups, args.output, args.settings, args.days)
+    _show(report.read("summary", args.days).orderBy("run_day", "position"), args)
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Load one kind of file from dated folders into a table and a quarantine."""
+    stored = _LOADERS[args.kind](spark, args.landing, args.output, args.settings, args.days)
+    _show(stored.groupBy("run_day").count().orderBy("run_day"), args)
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Publish the report for every stored day that the output still lacks."""
+    tables, store = _warehouse(spark, args), TableStore(spark, args.output)
+    steps = (args.first_day, args.last_day, args.days_per_step)
+    ledger = backfill_reports(tables.kpi, tables.lookups, store, *steps, args.settings)
+    _show(ledger.orderBy("run_day"), args)
+
+
+def _rerun(spark: SparkSession, args: Arguments) -> None:
+    """Redo one day of a published report, adding the exports that came late."""
+    tables, store = _warehouse(spark, args), TableStore(spark, args.output)
+    before = store.snapshot()
+    delivery = read_delivery(spark, args.landing, KPI_EXPORT, [args.day])
+    late = kpi_records(parse_kpi_exports(delivery, args.settings), args.settings)
+    rerun_day(args.day, tables.kpi, late, tables.lookups, store, args.settings)
+    changes = compare_findings(before, store.snapshot()).where(f"run_day = DATE '{args.day}'")
+    _show(changes.orderBy("tech", "rule"), args)
+
+
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Load each new KPI export of a landing area exactly once."""
+    exports.start_export_ingest(
+        spark, args.landing, args.output, args.settings, _trigger(args), args.files_per_batch
+    ).awaitTermination()
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live table up to date with the KPI rows that have arrived since the last run."""
+    tables = _warehouse(spark, args)
+    kpi = stream_table(spark, tables.path("kpi_hourly"), args.files_per_batch)
+    start = _STREAMS[args.name](tables)
+    start(kpi, output=args.output, settings=args.settings).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query; print its first rows or publish all of them."""
+    result = all_queries()[args.name](spark, args.warehouse)
+    if args.output:
+        result = TableStore(spark, args.output).publish(args.name, result)
+    _show(result, args)
+
+
+def _read(spark: SparkSession, args: Arguments) -> None:
+    """Print the first rows of a published table, or copy all of them to a new folder as CSV."""
+    table = TableStore(spark, args.output).read(args.table)
+    if args.csv:
+        write_csv(table, args.csv)
+    else:
+        _show(table, args)
+
+
+def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.settings)
+
+
+def _trigger(args: Arguments) -> Trigger:
+    return {"processingTime": args.every} if args.every else CATCH_UP
+
+
+def _show(table: DataFrame, args: Arguments) -> None:
+    table.show(args.rows, truncate=60)
+
+
+def _settings_file(path: str) -> Settings:
+    try:
+        return Settings.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, KeyError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _positive(text: str) -> int:
+    if not text.isdigit() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"expected a whole number of at least 1, not {text!r}")
+    return int(text)
+
+
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_OPTIONS = {
+    "--landing": {"required": True, "help": "folder that holds the dated folders (YYYYMMDD)"},
+    "--warehouse": {"required": True, "help": "folder that holds the tables (NAME.parquet)"},
+    "--output": {"required": True, "help": "folder of the published tables"},
+    "--settings": {"type": _settings_file, "default": DEFAULTS, "help": "JSON file of settings"},
+    "--days": {"nargs": "+", "help": "read only these dated folders", **_DAY},
+    "--files-per-batch": {"type": _positive, "help": "most new files in one micro-batch"},
+    "--rows": {"type": _positive, "default": 40, "help": "rows to print (default: 40)"},
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="mastwatch", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(run: Callable, *options: str) -> argparse.ArgumentParser:
+        name = run.__name__.removeprefix("_")
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for option in options:
+            subparser.add_argument(option, **_OPTIONS[option])
+        return subparser
+
+    report = command(_report, "--landing", "--output", "--days", "--settings", "--rows")
+    report.add_argument("--register", required=True, help="site register: CSV, Parquet or table")
+    report.add_argument("--deactivated", help="deactivation list: CSV, Parquet or table")
+    report.add_argument("--unsync", help="unsync sheet: CSV, Parquet or table")
+
+    load = command(_ingest, "--landing", "--output", "--days", "--settings", "--rows")
+    load.add_argument("kind", choices=_LOADERS)
+
+    backfill = command(_backfill, "--warehouse", "--output", "--settings", "--rows")
+    backfill.add_argument("--first-day", **_DAY)
+    backfill.add_argument("--last-day", **_DAY)
+    backfill.add_argument("--days-per-step", type=_positive, default=7)
+
+    rerun = command(_rerun, "--warehouse", "--landing", "--output", "--settings", "--rows")
+    rerun.add_argument("day", **_DAY)
+
+    watch = command(_watch, "--landing", "--output", "--settings", "--files-per-batch")
+    watch.add_argument("--every", help="keep running and look this often, as in '5 minutes'")
+
+    stream = command(_stream, "--warehouse", "--output", "--settings", "--files-per-batch")
+    stream.add_argument("name", choices=_STREAMS)
+
+    query = command(_query, "--warehouse", "--rows")
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--output", help="folder in which to publish the result")
+
+    read = command(_read, "--output", "--rows")
+    read.add_argument("table")
+    read.add_argument("--csv", metavar="FOLDER", help="new folder for the CSV files")
+
+    commands.add_parser("queries", help="List the ready-made queries.")
+    return parser

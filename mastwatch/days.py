@@ -1,4 +1,4 @@
-"""Which days a table holds. These are the only values that the jobs collect from their input."""
+"""Which days a table holds."""
 
 from datetime import date
 
@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def run_days(rows: DataFrame) -> DataFrame:
+    """The distinct ``run_day`` values of a table."""
+    return rows.select("run_day").distinct()
+
+
 def list_days(rows: DataFrame, column: str = "run_day") -> list[date]:
     """The distinct dates in a column, ascending. The calendar bounds their number."""
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())

@@ -7,6 +7,9 @@ fault of the export and says nothing about the site.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mastwatch.config import DEFAULTS, Settings
+from mastwatch.functions.compose import holds
+
 # The ways in which spreadsheets and CSV exports write "no value".
 MISSING_TOKENS = (
     "",
@@ -34,9 +37,7 @@ INFINITY = float("inf")
 
 _KBIT_PER_MBYTE = 8192
 
-# A cast alone would also accept "1d", "0x1p3" and "NAN". Nearly every cell holds only digits and
-# separators, where the cast is exact, so that cheaper test comes first.
-_DIGITS_AND_SEPARATORS = r"\A[0-9,.]++\z"
+# A cast alone would also accept "1d", "0x1p3" and "NAN".
 _NUMBER = r"\A *+[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity)) *+\z"
 
 
@@ -55,16 +56,19 @@ def strip_thousands(cell: Column) -> Column:
     return F.replace(cell, F.lit(","))
 
 
-def to_number(cell: Column) -> Column:
-    """The cell as a double, null if it is missing or junk. Never NaN or negative zero."""
-    bare = strip_thousands(cell)
-    is_numeric = cell.rlike(_DIGITS_AND_SEPARATORS) | bare.rlike(_NUMBER)
-    return F.when(is_numeric, bare.try_cast("double") + 0.0)
+def _starts_with_1_to_9(cell: Column) -> Column:
+    return (cell >= "1") & (cell < ":")
 
 
-def to_level(cell: Column) -> Column:
-    """The cell as the rules see it: 0 if it is missing, null if it is junk."""
-    return F.when(is_missing(cell), 0.0).otherwise(to_number(cell))
+def to_number(cell: Column) -> Column:
+    """The cell as a double, null if it is missing or junk. Never NaN or negative zero.
+
+    Nearly every cell runs from a digit other than 0 to a digit. The cast is exact for those, so
+    only the few others meet the regular expression.
+    """
+    bare = strip_thousands(cell)
+    ordinary = _starts_with_1_to_9(cell) & F.lit("0123456789").contains(F.substring(cell, -1, 1))
+    return F.when(ordinary | bare.rlike(_NUMBER), bare.try_cast("double") + 0.0)
 
 
 def may_be_off(cell: Column) -> Column:
@@ -73,8 +77,7 @@ def may_be_off(cell: Column) -> Column:
     Text that starts with 1 to 9 is positive or junk, unless it is a missing token (``1.#IND``) or
     underflows to zero (``1e-999``).
     """
-    starts_positive = (cell >= "1") & (cell < ":")
-    return cell.isNull() | ~starts_positive | cell.contains("#") | cell.contains("-")
+    return cell.isNull() | ~_starts_with_1_to_9(cell) | cell.contains("#") | cell.contains("-")
 
 
 def cell_state(cell: Column, number: Column) -> Column:
@@ -101,3 +104,8 @@ def if_positive(number: Column) -> Column:
 def kbps_to_mbytes(kbps: Column) -> Column:
     """Kilobits per second as megabytes per second, to two decimals with ties to even."""
     return F.rint(kbps / _KBIT_PER_MBYTE * 100) / 100
+
+
+def is_malformed(settings: Settings = DEFAULTS) -> Column:
+    """Whether the exporter mangled the row. Without its comma, ``-,123`` would pass for a number."""
+    return holds(F.col(settings.malformed_column).contains(settings.malformed_marker))

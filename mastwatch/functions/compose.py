@@ -4,18 +4,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(or_, conditions)
+    """The disjunction of the conditions; false if there are none."""
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(and_, conditions)
+    """The conjunction of the conditions; true if there are none."""
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def holds(condition: Column) -> Column:
@@ -44,6 +44,11 @@ def each_of(table: DataFrame, **values: Sequence[object]) -> DataFrame:
     return table
 
 
+def fixed_values(spark: SparkSession, **values: Sequence[object]) -> DataFrame:
+    """A table with one row for each combination of a few fixed values."""
+    return each_of(spark.range(1, numPartitions=1), **values).drop("id")
+
+
 def sums_with_zeros(rows: DataFrame, groups: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sum some columns by the columns of ``groups``, giving 0 to the groups that have no rows."""
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns)
@@ -56,6 +61,7 @@ def with_columns_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFr
     After ``withColumns``, the optimizer copies a column's expression into every later filter that
     mentions it. It does not do so for the output of a generator.
     """
-    packed = F.struct(*(value.alias(f"_new_{name}") for name, value in columns.items()))
-    unpacked = table.select("*", F.inline(F.array(packed))).drop(*columns)
-    return unpacked.withColumnsRenamed({f"_new_{name}": name for name in columns})
+    replaced = {f"_new_{name}": name for name in columns if name in table.columns}
+    names = [f"_new_{name}" if name in table.columns else name for name in columns]
+    extended = table.select("*", F.stack(F.lit(1), *columns.values()).alias(*names))
+    return extended.drop(*replaced.values()).withColumnsRenamed(replaced) if replaced else extended

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mastwatch.functions.compose import each_of
 from mastwatch.functions.times import HOURS_PER_DAY, hour_start, midnight_number
 from mastwatch.models.rhythm import SATURDAY_AND_SUNDAY, fit_rhythm, from_log, is_weekend
-from mastwatch.operators.readings import SERIES
+from mastwatch.operators.site_hours import SERIES
 
 
 def forecast_payload(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.models.rhythm import from_log
-from mastwatch.operators.readings import SERIES
+from mastwatch.operators.site_hours import SERIES
 from mastwatch.sources.store import TableStore
 from mastwatch.workspace import checkpoint
 

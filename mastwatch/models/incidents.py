@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, RULES, Settings
+from mastwatch.days import list_days
 from mastwatch.functions.compose import choose
 from mastwatch.functions.identifiers import region_of
 from mastwatch.functions.times import HOURS_PER_DAY, hour_number, hour_start
 from mastwatch.operators.counters import UNKNOWN_VENDOR, VendorTables, counter_rows, with_vendor
-from mastwatch.operators.days import list_days
 from mastwatch.operators.scope import count_through_exclusions
 from mastwatch.sources.lookups import Lookups
 from mastwatch.workspace import checkpoint

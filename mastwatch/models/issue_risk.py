@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
+from mastwatch.days import run_days
 from mastwatch.models.logistic import fit_and_store, with_probability
-from mastwatch.operators.readings import SERIES, run_days
-from mastwatch.operators.rules import CONTRADICTIONS, check_readings, fails
+from mastwatch.operators.rules import CONTRADICTIONS, fails, screen_readings
+from mastwatch.operators.site_hours import SERIES
 from mastwatch.sources.store import TableStore
 
 MODEL = "issue_risk"
@@ -23,7 +24,7 @@ def describe_days(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     the next calendar day has one.
     """
     daily = (
-        check_readings(kpi, settings)
+        screen_readings(kpi, settings)
         .where("site IS NOT NULL")
         .groupBy(*SERIES, "run_day")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.compose import any_of
 from mastwatch.models.rhythm import SATURDAY_AND_SUNDAY, fit_rhythm, from_log
-from mastwatch.operators.readings import SERIES
+from mastwatch.operators.site_hours import SERIES
 
 # Bits for bytes, and one decimal or binary prefix more or less.
 UNIT_FACTORS = (8, 1000, 1024)

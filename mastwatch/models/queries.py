@@ -7,9 +7,17 @@ return what really happened next to each prediction, so that their accuracy can
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastwatch.models import forecast, imputation, incidents, issue_risk, level_shifts, profiles, unsync
-from mastwatch.operators.days import last_run_day
-from mastwatch.operators.readings import SERIES, to_readings, to_site_hours
+from mastwatch.days import last_run_day
+from mastwatch.models import (
+    forecast,
+    imputation,
+    incidents,
+    issue_risk,
+    level_shifts,
+    profiles,
+    unsync,
+)
+from mastwatch.operators.site_hours import SERIES, to_site_hours
 from mastwatch.sources.store import scratch_store
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.workspace import checkpoint
@@ -17,7 +25,8 @@ from mastwatch.workspace import checkpoint
 
 def traffic_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites grouped by the shape of their daily 4G traffic."""
-    shapes = profiles.daily_profiles(to_site_hours(to_readings(Warehouse(spark, data_dir).kpi)))
+    kpi = Warehouse(spark, data_dir).kpi
+    shapes = profiles.daily_profiles(to_site_hours(kpi, ["payload"], techs=[4]))
     return profiles.cluster_profiles(shapes, scratch_store(spark, "traffic-profiles"))
 
 
@@ -43,7 +52,7 @@ def throughput_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for hours with traffic but no throughput, and for the newest day's known hours."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark, "throughput-model")
     is_past = F.to_date("kpi_time") < F.lit(last_run_day(tables.kpi))
-    carrying = checkpoint(to_site_hours(to_readings(tables.kpi)).where("payload > 0").drop("availability"))
+    carrying = checkpoint(to_site_hours(tables.kpi, ["throughput", "payload"]).where("payload > 0"))
     imputation.fit_throughput_model(carrying.where(is_past), store)
 
     actual = F.nullif("throughput", F.lit(0.0))
@@ -56,7 +65,7 @@ def throughput_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's hourly payload on the newest day, as forecast from the days before."""
     kpi = Warehouse(spark, data_dir).kpi
-    day, site_hours = last_run_day(kpi), to_site_hours(to_readings(kpi))
+    day, site_hours = last_run_day(kpi), to_site_hours(kpi, ["payload"])
     that_day = site_hours.where(F.to_date("kpi_time") == F.lit(day))
     compared = forecast.with_actuals(forecast.forecast_payload(site_hours, day), that_day)
     return scratch_store(spark, "payload-forecast").publish("payload_forecast", compared)
@@ -64,7 +73,7 @@ def payload_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting changes in a site's traffic level, apart from outages and the weekly rhythm."""
-    return level_shifts.find_level_shifts(to_site_hours(to_readings(Warehouse(spark, data_dir).kpi)))
+    return level_shifts.find_level_shifts(to_site_hours(Warehouse(spark, data_dir).kpi, ["payload"]))
 
 
 def finding_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:

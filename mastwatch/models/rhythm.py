@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastwatch.operators.readings import SERIES
+from mastwatch.operators.site_hours import SERIES
 from mastwatch.workspace import checkpoint
 
 SATURDAY_AND_SUNDAY = (5, 6)
@@ -55,7 +55,6 @@ def fit_rhythm(site_hours: DataFrame, weekend: tuple[int, ...] = SATURDAY_AND_SU
     shaped = checkpoint(
         site_hours.where("payload > 0")
         .selectExpr(*SERIES, "date(kpi_time) AS day", "hour(kpi_time) AS hour_of_day", "ln(payload) AS log")
-        .repartition("site")
         .withColumn("above_day", log - F.median(log).over(same_day))
         .withColumn("hour_effect", F.median("above_day").over(same_hour))
         .drop("above_day")

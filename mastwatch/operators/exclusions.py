@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings, Technology
-from mastwatch.functions.compose import any_of, choose
+from mastwatch.functions.compose import any_of, choose, stack_tables
 from mastwatch.functions.identifiers import site_id_of
 from mastwatch.functions.times import on_the_hour
 from mastwatch.operators.sync import daily_flags, is_daily_matrix, is_flagged, sync_cells
@@ -101,9 +101,13 @@ def keep_sites_in_scope(
     if lookups.deactivated is None:
         return keep_accepted_sites(rows, lookups.register, settings)
     register = lookups.register.select("run_day", "site_id", *settings.acceptance_dates)
-    switched_off = deactivated_sites(lookups.deactivated, settings).withColumn("_off", F.lit(True))
-    listed = _join_list(register, switched_off, F.lit(True), "left", settings)
-    active = F.col("_off").isNull() | ~deactivation_applies(settings)
+    sites = deactivated_sites(lookups.deactivated, settings)
+    # The planner sizes a left join as the product of its sides, and would broadcast the rows instead.
+    listed = stack_tables(
+        _join_list(register, sites, F.lit(True), how, settings).withColumn("_off", F.lit(off))
+        for how, off in (("left_semi", True), ("left_anti", False))
+    )
+    active = ~(F.col("_off") & deactivation_applies(settings))
     return _join_list(rows, listed, _accepts_row(settings) & active, "inner", settings).drop("_off")
 
 

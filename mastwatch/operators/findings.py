@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mastwatch.config import DEFAULTS, MEASURES, Settings
 from mastwatch.operators.exclusions import exclude_unsynced, keep_sites_in_scope
 from mastwatch.operators.readings import ROW_COLUMNS, with_site_id
-from mastwatch.operators.rules import check_readings, fails, find_failures
+from mastwatch.operators.rules import fails, find_failures, screen_readings
 from mastwatch.sources.lookups import Lookups
 
 FINDING_COLUMNS = ("tech", "rule", *ROW_COLUMNS, "site_id", *MEASURES)
@@ -27,7 +27,7 @@ def find_findings(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULT
 def count_dead_rows(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per run, technology and site name, the dead readings that have a time, as ``issue_count``."""
     return (
-        check_readings(kpi, settings)
+        screen_readings(kpi, settings)
         .where(fails("all_kpis") & F.col("site").isNotNull())
         .groupBy("run_day", "tech", "site")
         .agg(F.count("kpi_time").alias("issue_count"))

@@ -19,7 +19,7 @@ from mastwatch.operators.findings import (
     summarize_sites,
 )
 from mastwatch.operators.readings import ROW_COLUMNS, clean_rows, to_readings
-from mastwatch.operators.rules import check_readings, fails, find_failures
+from mastwatch.operators.rules import fails, find_failures, screen_readings
 from mastwatch.operators.summary import count_clean_rows, summarize
 from mastwatch.operators.sync import sync_cells
 from mastwatch.sources.warehouse import Warehouse
@@ -45,12 +45,12 @@ def kpi_by_technology(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_state_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with a true or false verdict for each rule; null and junk give no third value."""
-    checked = check_readings(Warehouse(spark, data_dir).kpi)
+    checked = screen_readings(Warehouse(spark, data_dir).kpi)
     return checked.select("tech", *ROW_COLUMNS, *(f"fails_{rule}" for rule in RULES))
 
 
 def _failing(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    checked = check_readings(Warehouse(spark, data_dir).kpi)
+    checked = screen_readings(Warehouse(spark, data_dir).kpi)
     return checked.where(fails(rule)).select("tech", *ROW_COLUMNS, *MEASURES)
 
 

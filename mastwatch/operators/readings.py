@@ -7,17 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, MEASURES, Settings
-from mastwatch.functions.cells import if_usable, to_number
-from mastwatch.functions.compose import holds, stack_tables, with_columns_once
+from mastwatch.functions.cells import is_malformed, to_number
+from mastwatch.functions.compose import stack_tables, with_columns_once
 from mastwatch.functions.identifiers import region_of, site_id_of
-from mastwatch.functions.times import on_the_hour
 from mastwatch.validation import require_columns
 
 # The columns that tell which delivered line a result row is about.
 ROW_COLUMNS = ("run_day", "file_id", "line_no", "kpi_time", "site")
 
-# The columns that name one hourly series of site-hours.
-SERIES = ("site", "tech")
+# A delivered KPI row in full, under the default catalogue.
+RECORD_COLUMNS = (*ROW_COLUMNS, *DEFAULTS.kpi_columns, "remark")
+
+# The columns that hold a reading's cells as they were written.
+TEXTS = tuple(f"{measure}_text" for measure in MEASURES)
 
 # Of two rows about the same hour, the one that is greater in these columns came later.
 ARRIVAL_ORDER = ("delivered_at", "file_id", "line_no")
@@ -34,11 +36,6 @@ def union_exports(exports: Iterable[DataFrame], settings: Settings = DEFAULTS) -
     return stack_tables(rename_kpi_columns(export, settings) for export in exports)
 
 
-def is_malformed(settings: Settings = DEFAULTS) -> Column:
-    """Whether the exporter mangled the row. Without its comma, ``-,123`` would pass for a number."""
-    return holds(F.col(settings.malformed_column).contains(settings.malformed_marker))
-
-
 def clean_rows(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that are not malformed. The others are lost to every technology and count."""
     require_columns(kpi, ["run_day", "kpi_time", "site", *settings.kpi_columns], "the KPI table")
@@ -56,18 +53,18 @@ def with_region(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return with_columns_once(rows, {"region": region}).where("region IS NOT NULL")
 
 
-def run_days(rows: DataFrame) -> DataFrame:
-    """The distinct ``run_day`` values of a table."""
-    return rows.select("run_day").distinct()
-
-
-def to_readings(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def split_by_technology(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per clean row and technology, so that a single plan serves all technologies.
 
-    Adds ``site_id``, ``tech`` and, for each measure, its number and its raw ``<measure>_text``.
+    Adds ``site_id``, ``tech`` and, for each measure, its raw ``<measure>_text``.
     """
     rows = with_site_id(clean_rows(kpi, settings), settings)
-    return rows.select("*", _cells_by_technology(settings)).withColumns(_numbers())
+    return rows.select("*", _cells_by_technology(settings))
+
+
+def to_readings(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The readings of a KPI table, with both the text and the number of each measure."""
+    return split_by_technology(kpi, settings).withColumns(_numbers())
 
 
 @cache
@@ -76,25 +73,9 @@ def _cells_by_technology(settings: Settings) -> Column:
     for technology in settings.technologies:
         cells.append(F.lit(technology.generation))
         cells += [F.col(kpi.column).cast("string") for kpi in technology.kpis]
-    names = [f"{measure}_text" for measure in MEASURES]
-    return F.stack(F.lit(len(settings.technologies)), *cells).alias("tech", *names)
+    return F.stack(F.lit(len(settings.technologies)), *cells).alias("tech", *TEXTS)
 
 
 @cache
 def _numbers() -> dict[str, Column]:
-    return {measure: to_number(F.col(f"{measure}_text")) for measure in MEASURES}
-
-
-def to_site_hours(readings: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per site name, technology and full hour, however often it was delivered.
-
-    Each measure is the greatest finite number of at least 0 among the hour's readings. After this
-    step no site has more rows than the history has hours, so windows over one site are safe even
-    for a name that floods the feed.
-    """
-    measures = [F.max(if_usable(F.col(measure))).alias(measure) for measure in MEASURES]
-    return (
-        readings.where(F.col("site").isNotNull() & on_the_hour("kpi_time"))
-        .groupBy("site", "tech", "kpi_time")
-        .agg(*measures, *aggregates)
-    )
+    return {measure: to_number(F.col(text)) for measure, text in zip(MEASURES, TEXTS)}

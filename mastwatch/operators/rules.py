@@ -9,60 +9,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, MEASURES, RULES, Settings
-from mastwatch.functions.cells import may_be_off, to_level
+from mastwatch.functions.cells import is_missing, may_be_off, to_number
 from mastwatch.functions.compose import any_of, holds, with_columns_once
-from mastwatch.operators.readings import to_readings
+from mastwatch.operators.readings import TEXTS, split_by_technology
 
 # The rules that a reading fails by contradicting itself, as opposed to being dead.
 CONTRADICTIONS = ("throughput", "payload", "availability")
 
-LEVELS = tuple(f"{measure}_level" for measure in MEASURES)
+_MISSING = tuple(f"{measure}_missing" for measure in MEASURES)
+_FLAGS = tuple(f"fails_{rule}" for rule in RULES)
 
 
-def rule_conditions(
-    throughput: Column, payload: Column, availability: Column, settings: Settings = DEFAULTS
-) -> dict[str, Column]:
-    """When a reading with these levels fails each rule. It can fail two at once."""
+@cache
+def rule_conditions(settings: Settings = DEFAULTS) -> dict[str, Column]:
+    """When a checked reading fails each rule. It can fail two at once. Never null."""
+    throughput, payload, availability = map(F.col, MEASURES)
+
+    def at_most(measure: str, limit: float) -> Column:
+        return F.col(f"{measure}_missing") | (F.col(measure) <= limit)
+
     moving = throughput > settings.idle_kbps
     carrying = payload > 0
-    available = availability > 0
-    in_use = carrying | available if settings.availability_shows_traffic else carrying
+    in_use = carrying | (availability > 0) if settings.availability_shows_traffic else carrying
+    no_payload, unavailable = at_most("payload", 0), at_most("availability", 0)
     return {
-        "throughput": holds((throughput <= 0) & in_use),
-        "payload": holds(~carrying & moving),
-        "availability": holds(~available & (moving | carrying)),
-        "all_kpis": holds(~available & ~carrying & ~moving),
+        "throughput": holds(at_most("throughput", 0) & in_use),
+        "payload": holds(no_payload & moving),
+        "availability": holds(unavailable & (moving | carrying)),
+        "all_kpis": holds(unavailable & no_payload & at_most("throughput", settings.idle_kbps)),
     }
 
 
-def with_levels(readings: DataFrame) -> DataFrame:
-    """Add each ``<measure>_level`` that the rules compare.
-
-    Every rule needs a cell that is missing or at most 0. Readings that plainly have none, which
-    is most of them, are not parsed: their levels stay null and they fail nothing.
-    """
-    suspect, levels = _level_columns()
-    return with_columns_once(readings.withColumn("_suspect", suspect), levels).drop("_suspect")
+@cache
+def _parsed_cells() -> dict[str, Column]:
+    wanted = F.col("_wanted")
+    numbers = {m: F.when(wanted, to_number(F.col(text))) for m, text in zip(MEASURES, TEXTS)}
+    return numbers | {m: wanted & is_missing(F.col(text)) for m, text in zip(_MISSING, TEXTS)}
 
 
 @cache
-def _level_columns() -> tuple[Column, dict[str, Column]]:
-    cells = [F.col(f"{measure}_text") for measure in MEASURES]
-    levels = [F.when(F.col("_suspect"), to_level(cell)) for cell in cells]
-    return any_of(map(may_be_off, cells)), dict(zip(LEVELS, levels))
+def _could_fail() -> Column:
+    """Every rule needs a cell that is missing or at most 0, and most readings plainly have none."""
+    return any_of(may_be_off(F.col(text)) for text in TEXTS)
 
 
-def check_readings(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The readings of a KPI table, with a never-null ``fails_<rule>`` column for each rule."""
-    flags = {f"fails_{rule}": condition for rule, condition in _conditions(settings).items()}
+def _parse(cells: DataFrame, wanted: Column) -> DataFrame:
+    return with_columns_once(cells.withColumn("_wanted", wanted), _parsed_cells()).drop("_wanted")
+
+
+def _check(kpi: DataFrame, wanted: Column, settings: Settings) -> DataFrame:
+    flags = {f"fails_{rule}": condition for rule, condition in rule_conditions(settings).items()}
     for tech, rule in settings.skipped_rules:
         flags[f"fails_{rule}"] &= F.col("tech") != tech
-    return with_levels(to_readings(kpi, settings)).withColumns(flags).drop(*LEVELS)
+    return _parse(split_by_technology(kpi, settings), wanted).withColumns(flags)
 
 
-@cache
-def _conditions(settings: Settings) -> dict[str, Column]:
-    return rule_conditions(*map(F.col, LEVELS), settings)
+def check_readings(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The readings of a KPI table, with ``<measure>_missing`` and ``fails_<rule>`` columns."""
+    return _check(kpi, F.lit(True), settings)
+
+
+def screen_readings(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The same verdicts as :func:`check_readings`, at little more than the cost of the scan.
+
+    Readings that cannot fail are not parsed, so use the numbers of failing readings only.
+    """
+    return _check(kpi, _could_fail(), settings)
 
 
 def fails(*rules: str) -> Column:
@@ -75,16 +87,16 @@ def failed_rule_list() -> Column:
     return F.concat_ws(",", *(F.when(fails(rule), rule) for rule in sorted(RULES)))
 
 
-def to_failures(checked: DataFrame) -> DataFrame:
-    """One row per checked reading and rule that it fails, named in ``rule``."""
-    rule = F.explode(F.array(*(F.when(fails(rule), rule) for rule in RULES)))
-    working = [f"fails_{rule}" for rule in RULES] + [f"{measure}_text" for measure in MEASURES]
-    return checked.where(fails()).withColumn("rule", rule).where("rule IS NOT NULL").drop(*working)
-
-
 def find_failures(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every failure in a KPI table, before any excuse. One scan and no shuffle."""
-    return to_failures(check_readings(kpi, settings))
+    """One row per reading and ``rule`` that it fails, before any excuse. One scan, no shuffle."""
+    failed = F.explode(F.array(*(F.when(fails(rule), rule) for rule in RULES)))
+    return (
+        screen_readings(kpi, settings)
+        .where(fails())
+        .withColumn("rule", failed)
+        .where("rule IS NOT NULL")
+        .drop(*TEXTS, *_MISSING, *_FLAGS)
+    )
 
 
 def count_failures(kpi: DataFrame, settings: Settings = DEFAULTS, *also_by: str) -> DataFrame:
@@ -93,10 +105,14 @@ def count_failures(kpi: DataFrame, settings: Settings = DEFAULTS, *also_by: str)
     return groups.agg(F.count("*").alias("failures"))
 
 
-def with_dead_flags(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``dead_<N>g`` to wide KPI rows, for comparing the technologies of one row."""
+def with_verdicts(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``dead_<N>g`` and ``failing_<N>g`` to KPI rows, keeping each row's technologies together."""
+    conditions = rule_conditions(settings)
     for technology in settings.technologies:
-        texts = {f"{m}_text": F.col(k.column).cast("string") for m, k in zip(MEASURES, technology.kpis)}
-        flag = {f"dead_{technology.generation}g": _conditions(settings)["all_kpis"]}
-        rows = with_levels(rows.withColumns(texts)).withColumns(flag).drop(*texts, *LEVELS)
+        tech = technology.generation
+        texts = {text: F.col(kpi.column).cast("string") for text, kpi in zip(TEXTS, technology.kpis)}
+        checked = [conditions[rule] for rule in RULES if (tech, rule) not in settings.skipped_rules]
+        verdicts = {f"dead_{tech}g": conditions["all_kpis"], f"failing_{tech}g": any_of(checked)}
+        parsed = _parse(rows.withColumns(texts), _could_fail())
+        rows = parsed.withColumns(verdicts).drop(*TEXTS, *MEASURES, *_MISSING)
     return rows

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
+from mastwatch.functions.cells import is_malformed
 from mastwatch.functions.compose import stack_tables
-from mastwatch.operators.readings import is_malformed
 
 # The labels of the summary in order: two for the run, then five for each technology.
 RUN_TESTS = {

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
+from mastwatch.days import list_days
 from mastwatch.functions.compose import stack_tables
 from mastwatch.operators.summary import RUN_TESTS
-from mastwatch.operators.days import list_days
 from mastwatch.plans.report import write_report
 from mastwatch.sources.lookups import Lookups
 from mastwatch.sources.store import Snapshot, TableStore

@@ -36,3 +36,9 @@ def export_cleaned_csv(kpi: DataFrame, store: TableStore, settings: Settings = D
     with store.update() as draft:
         draft.replace(CLEANED_CSV, clean_rows(kpi, settings).withColumns(blanked), options=LOSSLESS_CSV)
     return draft.read(CLEANED_CSV)
+
+
+def write_csv(table: DataFrame, folder: str) -> None:
+    """Write any result table to a new folder as CSV, with maps and arrays as JSON text."""
+    nested = [name for name, kind in table.dtypes if kind.startswith(("map", "array", "struct"))]
+    table.withColumns({name: F.to_json(name) for name in nested}).write.save(folder, **LOSSLESS_CSV)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mastwatch.algorithms.latest import latest_rows
 from mastwatch.config import DEFAULTS, Settings
+from mastwatch.days import list_days
 from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows
-from mastwatch.operators.days import list_days
 from mastwatch.sources.store import TableStore, packed
 
 CURRENT_KPIS = "current_kpis"

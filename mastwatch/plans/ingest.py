@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.config import DEFAULTS, Settings
-from mastwatch.operators.days import list_days
 from mastwatch.sources import exports
 from mastwatch.sources.deliveries import (
     COUNTER_EXPORT,
@@ -73,8 +72,8 @@ def _load(
     table: str,
     *within_day: str,
 ) -> DataFrame:
-    days = list_days(delivery.parts)
     with cached(parsed), TableStore(parsed.sparkSession, output).update() as draft:
-        draft.replace(table, to_table(parsed), ["run_day", *within_day], days)
-        draft.replace(f"{table}_quarantine", packed(refused_lines(parsed), "run_day"), ["run_day"], days)
+        draft.replace(table, to_table(parsed), ["run_day", *within_day], delivery.days)
+        refused = packed(refused_lines(parsed), "run_day")
+        draft.replace(f"{table}_quarantine", refused, ["run_day"], delivery.days)
     return draft.read(table)

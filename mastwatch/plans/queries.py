@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.config import DEFAULTS
+from mastwatch.days import split_at_last_run_day
 from mastwatch.operators.coverage import low_coverage
 from mastwatch.operators.findings import FINDING_COLUMNS, find_findings, summarize_sites
+from mastwatch.operators.readings import RECORD_COLUMNS
 from mastwatch.operators.scope import site_scope
 from mastwatch.plans.backfill import backfill_reports
+from mastwatch.plans.cleaned_csv import export_cleaned_csv
 from mastwatch.plans.current_kpis import CURRENT_KPIS, merge_current_kpis
-from mastwatch.operators.days import last_run_day, split_at_last_run_day
 from mastwatch.plans.diagnosis import diagnose_throughput
 from mastwatch.plans.register_history import REGISTER_HISTORY, merge_register_history
 from mastwatch.plans.report import in_site_order
@@ -23,7 +25,7 @@ from mastwatch.sources.warehouse import Warehouse
 def kpi_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing or contradictory readings, less unaccepted, deactivated and out-of-sync sites."""
     tables = Warehouse(spark, data_dir)
-    findings = packed(find_findings(tables.kpi, tables.lookups), "tech", "rule")
+    findings = packed(find_findings(tables.kpi, tables.lookups), "tech", "rule", "run_day")
     stored = scratch_store(spark, "findings").publish("findings", findings, ["tech", "rule"])
     return stored.select(*FINDING_COLUMNS, *DEFAULTS.acceptance_dates, "unsync_flag")
 
@@ -61,12 +63,18 @@ def report_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.snapshot()
 
     delivery = delivery_from_lines(tables.export_lines, KPI_EXPORT)
-    day = last_run_day(delivery.parts)
-    if day is not None:
-        rerun_day(day, tables.kpi, kpi_records(parse_kpi_exports(delivery)), tables.lookups, store)
+    if delivery.days:
+        late = kpi_records(parse_kpi_exports(delivery))
+        rerun_day(max(delivery.days), tables.kpi, late, tables.lookups, store)
     return compare_findings(before, store.snapshot())
 
 
+def cleaned_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned KPI table, written as CSV and read back from those files."""
+    store = scratch_store(spark, "cleaned-csv")
+    return export_cleaned_csv(Warehouse(spark, data_dir).kpi, store).select(*RECORD_COLUMNS)
+
+
 def kpi_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row per site and hour, after merging the newest run into all earlier ones."""
     store = scratch_store(spark, "current-kpis")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mastwatch.algorithms.runs import merge_runs
 from mastwatch.config import DEFAULTS, Settings
+from mastwatch.days import last_run_day
 from mastwatch.operators.exclusions import accepted_technologies
-from mastwatch.operators.days import last_run_day
 from mastwatch.sources.store import TableStore
 
 REGISTER_HISTORY = "register_history"

@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
+from mastwatch.functions.compose import fixed_values, stack_tables
 from mastwatch.operators.coverage import low_coverage
 from mastwatch.operators.findings import find_findings, summarize_sites
 from mastwatch.operators.summary import count_clean_rows, summarize
-from mastwatch.operators.days import list_days
 from mastwatch.sources.deliveries import KPI_EXPORT, read_delivery
 from mastwatch.sources.exports import kpi_records, parse_kpi_exports
 from mastwatch.sources.lookups import Lookups, load_lookups
 from mastwatch.sources.records import refused_lines
 from mastwatch.sources.store import Draft, Snapshot, TableStore, packed
-from mastwatch.workspace import cached, run_together
+from mastwatch.workspace import materialize, run_together
 
 BY_DAY = ["run_day"]
 
+_IN_ORDER = ["run_day", "position"]
+
 
 def run_quality_report(
     spark: SparkSession,
@@ -38,13 +40,19 @@ def run_quality_report(
     Raises:
         InputError: If there is no KPI export, or a list lacks a required column.
     """
-    lookups = load_lookups(spark, lookups.register, lookups.deactivated, lookups.unsync, None, settings)
+    lists = (lookups.register, lookups.deactivated, lookups.unsync)
+    lookups = load_lookups(spark, *lists, settings=settings)
     delivery = read_delivery(spark, landing, KPI_EXPORT, days)
-    delivered_days = list_days(delivery.parts)
+    parsed = materialize(parse_kpi_exports(delivery, settings), "parsed-lines")
+    records, refused = kpi_records(parsed, settings), packed(refused_lines(parsed), *BY_DAY)
+
     store = TableStore(spark, output)
-    with cached(parse_kpi_exports(delivery, settings)) as parsed, store.update() as draft:
-        draft.replace("quarantine", packed(refused_lines(parsed), *BY_DAY), BY_DAY, delivered_days)
-        write_report(draft, kpi_records(parsed, settings), lookups, delivered_days, settings)
+    with store.update() as draft:
+        run_together(
+            spark,
+            lambda: write_report(draft, records, lookups, delivery.days, settings),
+            lambda: draft.replace("quarantine", refused, BY_DAY, delivery.days),
+        )
     return store.snapshot()
 
 
@@ -65,7 +73,7 @@ def write_report(
     def write(table: str, rows: DataFrame) -> None:
         draft.replace(table, rows, BY_DAY, days)
 
-    coverage = packed(low_coverage(kpi, settings), *BY_DAY).sortWithinPartitions("run_day", "position")
+    coverage = packed(low_coverage(kpi, settings), *BY_DAY).sortWithinPartitions(*_IN_ORDER)
     findings = by_day_and_rule(find_findings(kpi, lookups, settings))
     sites = in_site_order(summarize_sites(kpi, lookups, settings))
     run_together(
@@ -75,10 +83,10 @@ def write_report(
         lambda: write("site_summary", sites),
     )
 
-    no_rows = draft.spark.range(1).select(F.explode(F.lit(list(days))).alias("run_day"), F.lit(0))
-    totals = count_clean_rows(kpi, settings).union(no_rows)
+    every_day = fixed_values(draft.spark, run_day=days)
+    totals = stack_tables([count_clean_rows(kpi, settings), every_day])
     written = (draft.read(table, days) for table in ("coverage", "findings", "site_summary"))
-    write("summary", summarize(totals, *written, settings).sortWithinPartitions("run_day", "position"))
+    write("summary", summarize(totals, *written, settings).sortWithinPartitions(*_IN_ORDER))
 
 
 def by_day_and_rule(findings: DataFrame) -> DataFrame:

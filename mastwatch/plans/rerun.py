@@ -11,6 +11,7 @@ from mastwatch.operators.readings import union_exports
 from mastwatch.plans.report import BY_DAY, by_day_and_rule, write_report
 from mastwatch.sources.lookups import Lookups
 from mastwatch.sources.store import Snapshot, TableStore
+from mastwatch.validation import InputError
 
 
 def store_findings(
@@ -35,6 +36,8 @@ def rerun_day(
     """
     rows = union_exports([kpi, late_records], settings).where(F.col("run_day") == day)
     with store.update() as draft:
+        if "findings" not in draft:
+            raise InputError(f"{store.path} holds no findings to redo")
         if "summary" in draft:
             write_report(draft, rows, lookups, [day], settings)
         else:

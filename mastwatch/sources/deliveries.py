@@ -13,10 +13,12 @@ no header is collected, so neither the size of a file nor the number of layouts
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mastwatch.days import list_days
 from mastwatch.sources.filesystem import Folder
 from mastwatch.validation import InputError
 from mastwatch.workspace import materialize
@@ -71,6 +73,11 @@ class Delivery:
     parts: DataFrame
     key: list[str]
 
+    @cached_property
+    def days(self) -> list[date]:
+        """The days that have a file."""
+        return list_days(self.parts)
+
     def files(self) -> DataFrame:
         """One row per file, also one without data lines, with its ``header_text``."""
         return self.parts.select(*FILE_COLUMNS, "header_text").distinct()
@@ -122,7 +129,7 @@ def read_delivery(
         f"{root.path}/{pattern}", lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
     )
     delivery = delivery_from_text(located_text(scan), root.uri, kind)
-    if delivery.parts.isEmpty():
+    if not delivery.days:
         raise absent
     return delivery
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import COUNTER_FEEDS, DEFAULTS, Settings
-from mastwatch.functions.cells import exact_int, to_number
+from mastwatch.functions.cells import exact_int, is_malformed, to_number
 from mastwatch.functions.identifiers import site_id_of
 from mastwatch.functions.times import hour_label_to_time
-from mastwatch.operators.readings import is_malformed
 from mastwatch.sources.deliveries import Delivery
 from mastwatch.sources.records import Layout, parse_records
 

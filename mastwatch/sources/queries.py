@@ -2,17 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastwatch.config import DEFAULTS
 from mastwatch.operators import readings
+from mastwatch.operators.readings import RECORD_COLUMNS
 from mastwatch.sources import exports
-from mastwatch.sources.cleaned_csv import export_cleaned_csv
 from mastwatch.sources.deliveries import COUNTER_EXPORT, KPI_EXPORT, delivery_from_lines
 from mastwatch.sources.records import refused_lines
 from mastwatch.sources.store import scratch_store
 from mastwatch.sources.warehouse import Warehouse
 
-RECORD_COLUMNS = (*readings.ROW_COLUMNS, *DEFAULTS.kpi_columns, "remark")
-
 
 def _parsed_kpi_lines(tables: Warehouse) -> DataFrame:
     return exports.parse_kpi_exports(delivery_from_lines(tables.export_lines, KPI_EXPORT))
@@ -42,12 +39,6 @@ def vendor_counter_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.counter_values(exports.parse_counter_exports(delivery))
 
 
-def cleaned_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned KPI table, written as CSV and read back from those files."""
-    store = scratch_store(spark, "cleaned-csv")
-    return export_cleaned_csv(Warehouse(spark, data_dir).kpi, store).select(*RECORD_COLUMNS)
-
-
 def site_register_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register as the checks see it: day, site id and the acceptance date of each band."""
     return Warehouse(spark, data_dir).register

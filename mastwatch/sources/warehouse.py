@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastwatch.config import COUNTER_FEEDS, DEFAULTS, CounterFeed
+from mastwatch.config import COUNTER_FEEDS, DEFAULTS, CounterFeed, Settings
 from mastwatch.sources.lookups import Lookups, load_deactivated, load_register, load_unsync
 from mastwatch.validation import require_columns
 
@@ -18,6 +18,7 @@ class Warehouse:
 
     spark: SparkSession
     folder: str
+    settings: Settings = DEFAULTS
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -27,7 +28,7 @@ class Warehouse:
 
     @cached_property
     def kpi(self) -> DataFrame:
-        required = ["run_day", "kpi_time", "site", *DEFAULTS.kpi_columns]
+        required = ["run_day", "kpi_time", "site", *self.settings.kpi_columns]
         return require_columns(self.table("kpi_hourly"), required, "kpi_hourly")
 
     @cached_property
@@ -36,7 +37,7 @@ class Warehouse:
 
     @cached_property
     def register(self) -> DataFrame:
-        return load_register(self.spark, self.path("site_register"))
+        return load_register(self.spark, self.path("site_register"), settings=self.settings)
 
     @cached_property
     def deactivated(self) -> DataFrame:

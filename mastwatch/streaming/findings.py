@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.config import DEFAULTS, Settings
+from mastwatch.days import list_days
 from mastwatch.functions.compose import stack_tables
 from mastwatch.operators.counters import SITE_HOUR, VendorTables, counter_rows
-from mastwatch.operators.days import list_days
 from mastwatch.operators.findings import find_findings
 from mastwatch.operators.readings import ROW_COLUMNS
-from mastwatch.operators.rules import check_readings, fails
+from mastwatch.operators.rules import fails, screen_readings
 from mastwatch.sources.lookups import Lookups
 from mastwatch.sources.store import Draft, packed
 from mastwatch.streaming.daily_state import append_days, replace_days
 from mastwatch.streaming.runtime import CATCH_UP, Trigger, publish_batches
-from mastwatch.workspace import run_together
+from mastwatch.workspace import checkpoint, run_together
 
 PAIR_COLUMNS = (*ROW_COLUMNS, "vendor", "node", "volume_kbit", "active_ms")
 
@@ -31,7 +31,7 @@ def start_findings(
 
     def append(batch: DataFrame, draft: Draft) -> None:
         findings = find_findings(batch, lookups.for_days(list_days(batch)), settings)
-        draft.append("findings", packed(findings, "tech", "rule"), ["tech", "rule"])
+        draft.append("findings", packed(findings, "tech", "rule", "run_day"), ["tech", "rule"])
 
     return publish_batches(kpi, output, append, trigger)
 
@@ -53,7 +53,7 @@ def start_counter_pairs(
     failure_columns = [*ROW_COLUMNS, "site_id", "kpi_day"]
     counter_columns = [*PAIR_COLUMNS[len(ROW_COLUMNS) :], *SITE_HOUR, "kpi_day"]
     of_tech = F.col("tech") == tech
-    failures = check_readings(kpi, settings).where(of_tech & fails("throughput"))
+    failures = screen_readings(kpi, settings).where(of_tech & fails("throughput"))
     matchable = counter_rows(counters, settings).where(of_tech).dropna(subset=SITE_HOUR)
     both = (
         stack_tables([failures, matchable])
@@ -62,6 +62,7 @@ def start_counter_pairs(
     )
 
     def pair(batch: DataFrame, draft: Draft) -> None:
+        batch = checkpoint(batch)
         days = list_days(batch, "kpi_day")
         new_failures = batch.where("vendor IS NULL").select(*failure_columns)
         new_counters = batch.where("vendor IS NOT NULL").select(*counter_columns)

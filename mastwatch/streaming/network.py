@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.config import DEFAULTS, Settings
-from mastwatch.functions.identifiers import region_of
+from mastwatch.days import list_days
+from mastwatch.functions.compose import stack_tables
 from mastwatch.functions.times import hour_number, hour_start
-from mastwatch.operators.days import list_days
-from mastwatch.operators.readings import clean_rows
-from mastwatch.operators.rules import check_readings, fails
+from mastwatch.operators.readings import clean_rows, with_region
+from mastwatch.operators.rules import with_verdicts
 from mastwatch.sources.store import Draft
 from mastwatch.streaming.daily_state import (
     first_sightings,
@@ -25,19 +25,22 @@ def start_hourly_coverage(
     kpi: DataFrame, output: str, settings: Settings = DEFAULTS, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Keep the table ``coverage``: each time's exact number of sites, however late they report."""
-    reports = with_kpi_day(clean_rows(kpi, settings).select("kpi_time", "site")).dropna(subset="kpi_day")
+    reports = clean_rows(kpi, settings).where("kpi_time IS NOT NULL").select("kpi_time", "site")
 
     def count(batch: DataFrame, draft: Draft) -> None:
         days = list_days(batch, "kpi_day")
         new_sites = first_sightings(draft, "seen_sites", batch.dropna(), ["kpi_time", "site"], days)
-        increments = new_sites.selectExpr("kpi_day", "kpi_time", "1 site_count", "0 row_count").union(
-            batch.selectExpr("kpi_day", "kpi_time", "0", "1")
+        increments = stack_tables(
+            [
+                new_sites.selectExpr("kpi_day", "kpi_time", "1 AS site_count", "0 AS row_count"),
+                batch.selectExpr("kpi_day", "kpi_time", "0 AS site_count", "1 AS row_count"),
+            ]
         )
         totals = running_totals(draft, "coverage", increments, ["site_count", "row_count"], days)
         is_low = F.col("site_count") <= settings.coverage_threshold
         replace_days(draft, "coverage", totals.withColumn("is_low", is_low), days)
 
-    return publish_batches(reports, output, count, trigger)
+    return publish_batches(with_kpi_day(reports), output, count, trigger)
 
 
 def start_failure_rates(
@@ -58,12 +61,11 @@ def start_failure_rates(
 
     def count(batch: DataFrame, draft: Draft) -> None:
         draft.append("late_rows", batch.where(too_late))
-        timely = with_kpi_day(batch.where(~too_late))
-        lines = _line_verdicts(timely, settings)
-        days = list_days(timely, "kpi_day")
+        lines = checkpoint(_line_verdicts(batch.where(~too_late), settings))
+        days = list_days(lines, "kpi_day")
         new_lines = first_sightings(draft, "seen_lines", lines, ["file_id", "line_no"], days)
 
-        increments = checkpoint(_per_period(new_lines, period_hours))
+        increments = checkpoint(_per_period(new_lines, period_hours, settings))
         period_days = list_days(increments, "kpi_day")
         totals = running_totals(draft, "failure_rates", increments, counts, period_days)
         rates = totals.withColumn("failing_share", F.col("failing_readings") / F.col("readings"))
@@ -73,22 +75,22 @@ def start_failure_rates(
 
 
 def _line_verdicts(rows: DataFrame, settings: Settings) -> DataFrame:
-    """For each line and technology with a site id: its hour, its region, and whether it fails."""
-    return (
-        check_readings(rows.withColumn("hour", hour_number("kpi_time")), settings)
-        .where("site_id IS NOT NULL")
-        .withColumns({"region": region_of("site_id"), "failing": fails()})
-        .select("file_id", "line_no", "kpi_day", "hour", "region", "tech", "failing")
-    )
+    """For each clean line with a site id: its time, its region, and which technologies fail."""
+    lines = with_verdicts(with_region(clean_rows(rows, settings), settings), settings)
+    failing = [f"failing_{tech}g" for tech in settings.techs]
+    return with_kpi_day(lines.select("file_id", "line_no", "kpi_time", "region", *failing))
 
 
-def _per_period(verdicts: DataFrame, period_hours: int) -> DataFrame:
+def _per_period(lines: DataFrame, period_hours: int, settings: Settings) -> DataFrame:
     """Count by hour first, so that only the hourly counts are copied into their periods."""
-    starts = F.sequence(F.col("hour") - (period_hours - 1), "hour")
-    return with_kpi_day(
-        verdicts.groupBy("hour", "region", "tech")
-        .agg(F.count("*").alias("readings"), F.count_if("failing").alias("failing_readings"))
-        .withColumn("start", F.explode(starts))
-        .select(hour_start("start").alias("period_start"), "region", "tech", "readings", "failing_readings"),
-        "period_start",
+    by_tech = (
+        F.struct(F.lit(tech).alias("tech"), F.count_if(f"failing_{tech}g").alias("failing_readings"))
+        for tech in settings.techs
+    )
+    periods = (
+        lines.groupBy(hour_number("kpi_time").alias("hour"), "region")
+        .agg(F.count("*").alias("readings"), F.array(*by_tech).alias("by_tech"))
+        .withColumn("start", F.explode(F.sequence(F.col("hour") - (period_hours - 1), "hour")))
+        .select(hour_start("start").alias("period_start"), "region", "readings", F.inline("by_tech"))
     )
+    return with_kpi_day(periods, "period_start")

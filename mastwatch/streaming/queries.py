@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastwatch.config import COUNTER_FEEDS
 from mastwatch.operators.findings import FINDING_COLUMNS
 from mastwatch.sources.lookups import Lookups
 from mastwatch.sources.store import scratch_store
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import findings, network, sites
-from mastwatch.streaming.runtime import stream_table
+from mastwatch.streaming.runtime import stream_counters, stream_table
 
 
-def _stream(tables: Warehouse, name: str = "kpi_hourly") -> DataFrame:
-    return stream_table(tables.spark, tables.path(name))
+def _stream(tables: Warehouse) -> DataFrame:
+    return stream_table(tables.spark, tables.path("kpi_hourly"))
 
 
 def stream_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +24,7 @@ def stream_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_counter_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """4G throughput failures paired with vendor counters while both arrive as separate streams."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark, "live-counter-pairs")
-    counters = {feed: _stream(tables, feed.table) for feed in COUNTER_FEEDS if feed.tech == 4}
+    counters = stream_counters(tables, 4)
     findings.start_counter_pairs(_stream(tables), counters, store.path).awaitTermination()
     return store.read("pairs").drop("kpi_day")
 

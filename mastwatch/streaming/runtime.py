@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.algorithms.latest import latest_rows
+from mastwatch.config import COUNTER_FEEDS, CounterFeed
 from mastwatch.functions.compose import stack_tables
 from mastwatch.sources.filesystem import Folder
 from mastwatch.sources.store import Draft, TableStore
+from mastwatch.sources.warehouse import Warehouse
 
 # The keyword arguments of ``DataStreamWriter.trigger``, such as {"processingTime": "5 minutes"}.
 Trigger = Mapping[str, Any]
@@ -32,6 +34,12 @@ def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.parquet(path)
 
 
+def stream_counters(tables: Warehouse, tech: int) -> dict[CounterFeed, DataFrame]:
+    """Every vendor's counter table for a technology, each as a stream."""
+    feeds = (feed for feed in COUNTER_FEEDS if feed.tech == tech)
+    return {feed: stream_table(tables.spark, tables.path(feed.table)) for feed in feeds}
+
+
 def publish_batches(
     stream: DataFrame,
     output: str,

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.algorithms.runs import merge_runs
 from mastwatch.config import DEFAULTS, MEASURES, Settings
+from mastwatch.days import list_days
 from mastwatch.functions.times import hour_number, hour_start, on_the_hour
-from mastwatch.operators.days import list_days
-from mastwatch.operators.readings import ARRIVAL_ORDER, SERIES
-from mastwatch.operators.rules import check_readings, failed_rule_list, fails
+from mastwatch.operators.readings import ARRIVAL_ORDER
+from mastwatch.operators.rules import check_readings, failed_rule_list, fails, screen_readings
 from mastwatch.operators.scope import only_accepted, only_in_scope
+from mastwatch.operators.site_hours import SERIES
 from mastwatch.sources.lookups import Lookups
 from mastwatch.sources.store import Draft
 from mastwatch.streaming.daily_state import replace_days
@@ -26,7 +27,7 @@ def start_site_summary(
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the table ``site_summary``: the dead rows of each site in scope, over all days."""
-    dead = check_readings(kpi, settings).where(fails("all_kpis") & F.col("kpi_time").isNotNull())
+    dead = screen_readings(kpi, settings).where(fails("all_kpis") & F.col("kpi_time").isNotNull())
     totals = (
         only_in_scope(dead, lookups, settings)
         .groupBy("tech", "site")
@@ -72,10 +73,11 @@ def start_outage_alerts(
     merged into the runs that end no earlier than the hour before its oldest, so a late row can
     extend an alert or fuse two into one.
     """
-    dead = check_readings(kpi, settings).where(fails("all_kpis") & on_the_hour("kpi_time"))
+    dead = screen_readings(kpi, settings).where(fails("all_kpis") & on_the_hour("kpi_time"))
     bad_hours = dead.select("run_day", "site_id", *SERIES, hour_number("kpi_time").alias("hour"))
 
     def revise(batch: DataFrame, draft: Draft) -> None:
+        batch = checkpoint(batch.distinct())
         listed = register.where(F.col("run_day").isin(*list_days(batch)))
         runs = only_accepted(batch, listed, settings).selectExpr(*SERIES, "hour first", "hour last")
         days = []

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, MEASURES, Settings
-from mastwatch.operators.readings import SERIES, to_site_hours
-from mastwatch.operators.rules import check_readings, fails
+from mastwatch.operators.site_hours import SERIES, to_site_hours
 
 
 def find_busy_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -13,7 +12,7 @@ def find_busy_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     same_day = Window.partitionBy(*SERIES, "kpi_day").orderBy(F.desc("payload"), "kpi_time")
     whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        to_site_hours(check_readings(kpi, settings), F.bool_or(fails()).alias("has_failure"))
+        to_site_hours(kpi, [*MEASURES, "has_failure"], settings)
         .where("payload > 0")
         .withColumn("kpi_day", F.to_date("kpi_time"))
         .withColumns(

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.algorithms.medians import exact_medians
-from mastwatch.operators.readings import SERIES
+from mastwatch.operators.site_hours import SERIES
 from mastwatch.workspace import cached, checkpoint
 
 _HOUR = ["tech", "kpi_time"]
+_MAX_BROADCAST_HOURS = 500_000
 
 
 def polish_hour_factors(site_hours: DataFrame, sweeps: int = 5) -> DataFrame:
@@ -16,23 +17,24 @@ def polish_hour_factors(site_hours: DataFrame, sweeps: int = 5) -> DataFrame:
     This is Tukey's median polish of log throughput into a site effect and an hour effect. Medians
     make it deaf to outliers, and site effects to which sites happened to report.
 
-    The logarithms are partitioned by site once. Each sweep broadcasts the hour effects, whose
-    number the calendar bounds, and shuffles only for the medians across sites.
+    The logarithms are partitioned by site once. As long as the hour effects are few enough to
+    broadcast, a sweep shuffles only for the medians across sites.
     """
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, not {sweeps}")
     logs = site_hours.where("throughput > 0").selectExpr(*SERIES, "kpi_time", "ln(throughput) AS log")
     site_effect = F.median(F.col("log") - F.col("hour_effect")).over(Window.partitionBy(*SERIES))
 
-    with cached(logs.repartition(*SERIES).sortWithinPartitions(*SERIES)) as logs:
+    with cached(logs.sortWithinPartitions(*SERIES)) as logs:
         sizes = checkpoint(logs.groupBy(*_HOUR).agg(F.count("*").alias("site_count")))
-        largest = sizes.agg(F.max("site_count")).first()[0] or 0
+        hours, largest = sizes.selectExpr("count(*)", "coalesce(max(site_count), 0)").first()
         current = logs.withColumn("hour_effect", F.lit(0.0))
         for _ in range(sweeps):
             residuals = current.select(*_HOUR, (F.col("log") - site_effect).alias("residual"))
             medians = exact_medians(residuals, _HOUR, "residual", largest)
             effects = checkpoint(medians.withColumnRenamed("median", "hour_effect"))
-            current = logs.join(F.broadcast(effects), _HOUR)
+            small = hours <= _MAX_BROADCAST_HOURS
+            current = logs.join(F.broadcast(effects) if small else effects, _HOUR)
 
     factor = F.exp("hour_effect").alias("hour_factor")
     return sizes.join(effects, _HOUR).select(*_HOUR, "site_count", factor)

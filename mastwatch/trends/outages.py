@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.algorithms.runs import consecutive_runs, hour_span
 from mastwatch.config import DEFAULTS, Settings
+from mastwatch.days import run_days
 from mastwatch.functions.compose import all_of, stack_tables
 from mastwatch.functions.times import (
     HOURS_PER_DAY,
@@ -14,15 +15,10 @@ from mastwatch.functions.times import (
     on_the_hour,
 )
 from mastwatch.operators.exclusions import accepts_any
-from mastwatch.operators.readings import (
-    clean_rows,
-    run_days,
-    to_site_hours,
-    with_region,
-    with_site_id,
-)
-from mastwatch.operators.rules import check_readings, fails, find_failures, with_dead_flags
+from mastwatch.operators.readings import clean_rows, with_region, with_site_id
+from mastwatch.operators.rules import find_failures, with_verdicts
 from mastwatch.operators.scope import SITE_DAY, fold_lists
+from mastwatch.operators.site_hours import to_site_hours
 from mastwatch.operators.sync import WHOLE_DAY, hour_masks
 from mastwatch.sources.lookups import Lookups
 
@@ -36,7 +32,7 @@ def find_outages(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     later = series.orderBy(F.desc("kpi_time")).rowsBetween(Window.unboundedPreceding, 0)
     carrying = F.col("payload") > 0
     down = (
-        to_site_hours(check_readings(kpi, settings), F.bool_and(fails("all_kpis")).alias("down"))
+        to_site_hours(kpi, ["payload", "down"], settings)
         .withColumns(
             {
                 "next_traffic": F.min(F.when(carrying, F.col("kpi_time"))).over(later),
@@ -65,7 +61,7 @@ def blackouts_and_partial_outages(
     outages = {"blackout_rows": blackout, **partial}
 
     patterns = (
-        with_dead_flags(clean_rows(kpi, settings), settings)
+        with_verdicts(clean_rows(kpi, settings), settings)
         .groupBy("run_day", "site", *dead.values())
         .count()
     )

@@ -1,6 +1,6 @@
 """Faults in each site's hourly payload series that pass every row-level rule.
 
-Every function takes the result of :func:`mastwatch.operators.readings.to_site_hours`, in which a
+Every function takes the result of :func:`mastwatch.operators.site_hours.to_site_hours`, in which a
 series has at most one row per hour of history.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.algorithms.runs import consecutive_runs, hour_span
 from mastwatch.functions.times import hour_number, hour_start
-from mastwatch.operators.readings import SERIES
+from mastwatch.operators.site_hours import SERIES
 
 
 def stuck_runs(site_hours: DataFrame, min_hours: int = 3) -> DataFrame:

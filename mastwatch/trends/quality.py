@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from mastwatch.algorithms.latest import latest_rows
 from mastwatch.config import DEFAULTS, FULL_AVAILABILITY, MEASURES, Settings
+from mastwatch.days import run_days
 from mastwatch.functions.cells import if_usable
-from mastwatch.functions.compose import stack_tables, with_columns_once
+from mastwatch.functions.compose import with_columns_once
 from mastwatch.functions.times import days_from
-from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows, run_days, with_region
-from mastwatch.operators.rules import check_readings, fails
+from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows, with_region
+from mastwatch.operators.rules import check_readings, fails, screen_readings
 from mastwatch.operators.scope import count_through_exclusions, only_in_scope, only_open
 from mastwatch.operators.sync import mask_covers
 from mastwatch.sources.lookups import Lookups
@@ -57,7 +58,7 @@ def persistent_problem_sites(
 ) -> DataFrame:
     """For each run and region, the sites that failed on the most days of the past week."""
     daily = (
-        only_open(check_readings(kpi, settings).where(fails()), lookups, settings)
+        only_open(screen_readings(kpi, settings).where(fails()), lookups, settings)
         .groupBy("run_day", "site")
         .count()
     )
@@ -85,7 +86,7 @@ def quality_rollup(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAUL
     ``level`` is the number of those three columns that a row uses.
     """
     per_site = (
-        only_open(check_readings(kpi, settings), lookups, settings)
+        only_open(screen_readings(kpi, settings), lookups, settings)
         .groupBy("tech", "run_day", "site")
         .agg(F.count("*").alias("size"), F.count_if(fails()).alias("failing"))
     )

@@ -2,14 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastwatch.operators.readings import to_readings, to_site_hours
+from mastwatch.operators.site_hours import to_site_hours
 from mastwatch.sources.store import scratch_store
 from mastwatch.sources.warehouse import Warehouse
-from mastwatch.trends import busy_hours, hour_factors, outages, payload, quality, shared_outages, sketches
+from mastwatch.trends import (
+    busy_hours,
+    hour_factors,
+    outages,
+    payload,
+    quality,
+    shared_outages,
+    sketches,
+)
 
 
-def _site_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_site_hours(to_readings(Warehouse(spark, data_dir).kpi))
+def _hourly(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
+    return to_site_hours(Warehouse(spark, data_dir).kpi, [measure])
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,27 +84,27 @@ def busy_hour_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_payload_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stuck feeds, which repeat one plausible payload hour after hour."""
-    return payload.stuck_runs(_site_hours(spark, data_dir))
+    return payload.stuck_runs(_hourly(spark, data_dir, "payload"))
 
 
 def payload_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads for the short holes in each series, so that traffic totals are not understated."""
-    return payload.fill_gaps(_site_hours(spark, data_dir))
+    return payload.fill_gaps(_hourly(spark, data_dir, "payload"))
 
 
 def payload_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads far from what the site usually carries at that hour of the day."""
-    return payload.unusual_payloads(_site_hours(spark, data_dir))
+    return payload.unusual_payloads(_hourly(spark, data_dir, "payload"))
 
 
 def clipped_payload_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's normal payload level and spread, with the spikes removed."""
-    return payload.clipped_baselines(_site_hours(spark, data_dir))
+    return payload.clipped_baselines(_hourly(spark, data_dir, "payload"))
 
 
 def network_hour_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network-wide hourly swings in throughput, apart from each site's own level."""
-    return hour_factors.polish_hour_factors(_site_hours(spark, data_dir))
+    return hour_factors.polish_hour_factors(_hourly(spark, data_dir, "throughput"))
 
 
 def approx_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

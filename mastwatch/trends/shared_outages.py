@@ -14,7 +14,7 @@ from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.compose import all_of
 from mastwatch.functions.times import hour_number, on_the_hour
 from mastwatch.operators.readings import clean_rows, with_region
-from mastwatch.operators.rules import with_dead_flags
+from mastwatch.operators.rules import with_verdicts
 from mastwatch.workspace import checkpoint
 
 _BLACKOUT = ["region", "first", "last"]
@@ -25,7 +25,7 @@ def find_blackouts(kpi: DataFrame, min_hours: int = 2, settings: Settings = DEFA
     """Each site's runs of hours, from ``first`` to ``last``, with every technology dead."""
     all_dead = all_of(F.col(f"dead_{tech}g") for tech in settings.techs)
     dark_hours = (
-        with_dead_flags(clean_rows(kpi, settings).where(on_the_hour("kpi_time")), settings)
+        with_verdicts(clean_rows(kpi, settings).where(on_the_hour("kpi_time")), settings)
         .groupBy("site", "kpi_time")
         .agg(F.bool_and(all_dead).alias("dark"))
         .where("dark")

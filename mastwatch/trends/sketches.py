@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, MEASURES, RULES, Settings
+from mastwatch.days import list_days, run_days
 from mastwatch.functions.cells import if_positive
-from mastwatch.functions.compose import each_of, stack_tables, with_columns_once
+from mastwatch.functions.compose import fixed_values, stack_tables, with_columns_once
 from mastwatch.functions.identifiers import region_of
 from mastwatch.functions.times import days_from
-from mastwatch.operators.days import list_days
-from mastwatch.operators.readings import clean_rows, run_days, to_readings
+from mastwatch.operators.readings import clean_rows, to_readings
 from mastwatch.operators.scope import count_accepted_failures
 from mastwatch.sources.store import TableStore
 
@@ -45,7 +45,7 @@ def store_failure_sketches(
     sketches of all stored days.
     """
     days = list_days(kpi)
-    groups = each_of(kpi.sparkSession.range(1), run_day=days, tech=settings.techs, rule=RULES)
+    groups = fixed_values(kpi.sparkSession, run_day=days, tech=settings.techs, rule=RULES)
     sketches = (
         stack_tables([count_accepted_failures(kpi, register, settings), groups])
         .groupBy("run_day", "tech", "rule")
