@@ -8,6 +8,7 @@ step gathers the neighbours of a node in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.workspace import checkpoint
 
 
@@ -32,17 +33,19 @@ def _only_stars(links: DataFrame) -> bool:
     return nodes.where("tangled").isEmpty()
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(links: DataFrame, of: str) -> DataFrame:
+    """Add, as ``lowest``, the smallest of the smaller neighbours of one end of each link."""
+    lowest = links.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("lowest"))
+    return join_hot_keys(links, lowest, [of], "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its smallest one."""
-    joined = links.join(_lowest_neighbours(links), F.expr("low = node"), "left")
+    joined = _with_lowest_neighbour(links, of="low")
     return joined.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node, and its smaller neighbours, on its smallest one."""
-    joined = links.join(_lowest_neighbours(links), F.expr("high = node"))
+    joined = _with_lowest_neighbour(links, of="high")
     return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.config import DEFAULTS, FULL_AVAILABILITY, MEASURES, Settings
 from mastwatch.functions.cells import INFINITY, null_if_missing, to_number
 from mastwatch.functions.times import seconds_between
@@ -53,7 +54,7 @@ def repeated_site_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     repeated = rows.groupBy(*keys).count().where("count > 1")
     version = F.transform(F.array(*(F.col(c).cast("string") for c in settings.kpi_columns)), _meaning)
     return (
-        rows.join(repeated, keys, "left_semi")
+        join_hot_keys(rows, repeated, keys, "left_semi")
         .withColumn("version", version)
         .groupBy(*keys)
         .agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.csv_fields import split_fields
 from mastwatch.sources.deliveries import FILE_COLUMNS, Delivery
@@ -28,7 +29,7 @@ def audit_files(
     originals = contents.groupBy("fingerprint").agg(F.min("file_id").alias("original"))
     return (
         delivery.files()
-        .join(contents.join(originals, "fingerprint"), _FILE, "left")
+        .join(join_hot_keys(contents, originals, ["fingerprint"]), _FILE, "left")
         .withColumn("header", split_fields(F.col("header_text")))
         .select(
             *_FILE,

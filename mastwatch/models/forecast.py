@@ -23,7 +23,7 @@ def forecast_payload(
     follows a lasting change within two days. Nothing from ``day`` or later is used.
     """
     target = F.lit(day).cast("date")
-    rhythm = fit_rhythm(site_hours.where(F.to_date("kpi_time") < target), weekend)
+    rhythm = fit_rhythm(site_hours.where(F.to_date("kpi_time") < target), ["site"], weekend)
     age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("day")))
     on_target_day = F.col("level") + is_weekend(target, weekend) * F.col("weekend_effect")
     levels = (

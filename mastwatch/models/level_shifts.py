@@ -30,7 +30,7 @@ def find_level_shifts(
     either side of it lie wholly apart. The first test passes over dips that recover; the second
     passes over slow drift and pins the day. Levels are the payload of a typical weekday hour.
     """
-    days = fit_rhythm(site_hours, weekend).days.where(F.col("hours") >= min_hours_per_day)
+    days = fit_rhythm(site_hours, SERIES, weekend).days.where(F.col("hours") >= min_hours_per_day)
     in_order = Window.partitionBy(*SERIES).orderBy("day")
     just_before, just_after = in_order.rowsBetween(-min_days, -1), in_order.rowsBetween(0, min_days - 1)
     sides = days.withColumns(

@@ -6,6 +6,7 @@ partial outages do not move it. All groups lie within one site's site-hours, whi
 bounds.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +25,7 @@ class Rhythm:
     """The fitted parts.
 
     Attributes:
-        hours: Per ``site`` and ``hour_of_day``, the ``hour_effect``.
+        hours: Per rhythm and ``hour_of_day``, the ``hour_effect``.
         days: Per ``site``, ``tech`` and ``day``: the ``level`` as on a weekday, the number of
             ``hours`` it rests on, and the site's ``weekend_effect``.
     """
@@ -33,7 +34,7 @@ class Rhythm:
     days: DataFrame
 
 
-def is_weekend(day: Column | str, weekend: tuple[int, ...] = SATURDAY_AND_SUNDAY) -> Column:
+def is_weekend(day: Column | str, weekend: Sequence[int] = SATURDAY_AND_SUNDAY) -> Column:
     """1 on the given days of the week, counted from Monday as 0, and 0 on the others."""
     return F.weekday(day).isin(*weekend).cast("int")
 
@@ -43,15 +44,17 @@ def from_log(value: Column) -> Column:
     return F.exp(F.least(F.greatest(value, F.lit(-_LARGEST_EXPONENT)), F.lit(_LARGEST_EXPONENT)))
 
 
-def fit_rhythm(site_hours: DataFrame, weekend: tuple[int, ...] = SATURDAY_AND_SUNDAY) -> Rhythm:
-    """Fit the rhythm to the site-hours that carried traffic.
+def fit_rhythm(
+    site_hours: DataFrame, shared_by: Sequence[str], weekend: Sequence[int] = SATURDAY_AND_SUNDAY
+) -> Rhythm:
+    """Fit one rhythm per site, or per site and technology, to the hours that carried traffic.
 
     Hours are compared with their own day, and weekends with the day next to them, so a change of
     level somewhere in the history distorts neither effect.
     """
     log = F.col("log")
     same_day = Window.partitionBy(*SERIES, "day")
-    same_hour = Window.partitionBy("site", "hour_of_day")
+    same_hour = Window.partitionBy(*shared_by, "hour_of_day")
     shaped = checkpoint(
         site_hours.where("payload > 0")
         .selectExpr(*SERIES, "date(kpi_time) AS day", "hour(kpi_time) AS hour_of_day", "ln(payload) AS log")
@@ -63,7 +66,7 @@ def fit_rhythm(site_hours: DataFrame, weekend: tuple[int, ...] = SATURDAY_AND_SU
     in_order = Window.partitionBy(*SERIES).orderBy("day")
     rise = F.col("raw_level") - F.lag("raw_level").over(in_order)
     into_weekend = F.col("weekend") - F.lag("weekend").over(in_order)
-    typical_step = F.median("weekend_step").over(Window.partitionBy("site"))
+    typical_step = F.median("weekend_step").over(Window.partitionBy(*shared_by))
     days = (
         shaped.groupBy(*SERIES, "day")
         .agg(F.median(log - F.col("hour_effect")).alias("raw_level"), F.count("*").alias("hours"))
@@ -74,4 +77,4 @@ def fit_rhythm(site_hours: DataFrame, weekend: tuple[int, ...] = SATURDAY_AND_SU
         .withColumn("level", F.expr("raw_level - weekend * weekend_effect"))
         .select(*SERIES, "day", "level", "hours", "weekend_effect")
     )
-    return Rhythm(shaped.select("site", "hour_of_day", "hour_effect").distinct(), days)
+    return Rhythm(shaped.select(*shared_by, "hour_of_day", "hour_effect").distinct(), days)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.algorithms.as_of import as_of
+from mastwatch.algorithms.joins import join_hot_keys, left_join_hot_keys
 from mastwatch.config import DEFAULTS, CounterFeed, Settings
 from mastwatch.functions.compose import choose, stack_tables
 from mastwatch.functions.identifiers import node_id_of, site_id_of
 from mastwatch.validation import require_columns
-from mastwatch.workspace import materialize
+from mastwatch.workspace import checkpoint, materialize
 
 VendorTables = Mapping[CounterFeed, DataFrame]
 
@@ -67,7 +68,7 @@ def _merge(rows: DataFrame, counters: Mapping[str, list[str]]) -> DataFrame:
         own = rows.where(F.col("_vendor") == vendor).select(*NODE_HOUR, *columns)
         placeholders = shared.where(f"NOT seen[{index}]").select(*NODE_HOUR)
         sides.append(stack_tables([own.join(shared, NODE_HOUR, "left_semi"), placeholders]))
-    combined = reduce(lambda left, right: left.join(right, NODE_HOUR), sides)
+    combined = reduce(lambda so_far, side: join_hot_keys(side, so_far, NODE_HOUR), sides)
     return rows.join(shared, NODE_HOUR, "left_anti").drop("_vendor").unionByName(combined)
 
 
@@ -91,16 +92,14 @@ def attach_counters(
     """Pair each finding with the merged counters of every node of its site in that hour.
 
     A finding without counters stays, once. Only the site-hours that have a finding are merged.
-    ``findings`` is read twice, so pass a stored table.
+    ``findings`` is read several times, so pass a stored table.
     """
     rows, counters = _prefixed(tables)
-    wanted = (
-        rows.withColumn("site_id", site_id_of("node", settings.site_id_pattern))
-        .join(findings.select(*SITE_HOUR).distinct(), SITE_HOUR, "left_semi")
-        .drop("site_id")
-    )
+    rows = rows.withColumn("site_id", site_id_of("node", settings.site_id_pattern))
+    hours = findings.select(*SITE_HOUR).distinct()
+    wanted = join_hot_keys(rows, hours, SITE_HOUR, "left_semi").drop("site_id")
     merged = _with_ids(_merge(materialize(wanted, "wanted-counters"), counters), settings)
-    return findings.join(merged, SITE_HOUR, "left")
+    return left_join_hot_keys(findings, checkpoint(merged), SITE_HOUR)
 
 
 def with_vendor(rows: DataFrame, counters: VendorTables, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,6 +11,7 @@ an inner, left or anti join, where adaptive execution splits the partitions of a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import forget_partitioning
 from mastwatch.config import DEFAULTS, Settings, Technology
 from mastwatch.functions.compose import any_of, choose, stack_tables
 from mastwatch.functions.identifiers import site_id_of
@@ -49,6 +50,7 @@ def _join_list(
     rows: DataFrame, listed: DataFrame, condition: Column, how: str, settings: Settings
 ) -> DataFrame:
     """Join on ``run_day``, ``site_id`` and a further condition, keeping the keys of ``rows``."""
+    listed = forget_partitioning(listed, "site_id")
     listed = listed.withColumnsRenamed({"run_day": "_listed_day", "site_id": "_listed_id"})
     equals = "<=>" if settings.match_null_keys else "="
     same_site = F.expr(f"run_day = _listed_day AND site_id {equals} _listed_id")

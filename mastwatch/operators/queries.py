@@ -6,6 +6,7 @@ Use them to see what a rule or an exclusion does to the data without running the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import forget_partitioning
 from mastwatch.algorithms.ranking import number_rows
 from mastwatch.config import DEFAULTS, MEASURES, RULES, Settings
 from mastwatch.functions.cells import cell_state, kbps_to_mbytes
@@ -110,7 +111,7 @@ def deactivated_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted 2G failures that the deactivation list removes, and the entity that does so."""
     tables = Warehouse(spark, data_dir)
     listed = exclusions.match_deactivated(find_failures(tables.kpi), tables.deactivated)
-    accepted = exclusions.keep_accepted_sites(listed, tables.register)
+    accepted = exclusions.keep_accepted_sites(forget_partitioning(listed, "site_id"), tables.register)
     return accepted.select("rule", *ROW_COLUMNS, "site_id", "moentityname", "admin_state")
 
 

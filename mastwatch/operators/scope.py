@@ -7,6 +7,7 @@ every question about acceptance, deactivation and sync.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.compose import choose, stack_tables
 from mastwatch.operators.exclusions import accepts, deactivated_entities, deactivation_applies
@@ -66,7 +67,7 @@ def with_scope(rows: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS)
     """
     by_tech = {tech: F.col(f"accepting_{tech}g") for tech in settings.techs}
     listed_as_off = F.expr("coalesce(deactivated_rows, 0) > 0")
-    return rows.join(fold_lists(lookups, settings), SITE_DAY, "left").withColumns(
+    return join_hot_keys(rows, fold_lists(lookups, settings), SITE_DAY, "left").withColumns(
         {
             "accepting_rows": F.coalesce(choose(F.col("tech"), by_tech), F.lit(0)),
             "deactivated": deactivation_applies(settings) & listed_as_off,

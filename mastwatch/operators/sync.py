@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.cells import exact_int, to_number
 from mastwatch.functions.compose import holds
@@ -103,4 +104,4 @@ def with_sync_weight(rows: DataFrame, unsync: DataFrame, settings: Settings = DE
         .agg(F.count_if(~is_flagged()).alias("sync_weight"))
         .where("sync_weight != 1")
     )
-    return rows.join(weights, keys, "left").fillna(1, "sync_weight")
+    return join_hot_keys(rows, weights, keys, "left").fillna(1, "sync_weight")

@@ -65,7 +65,7 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     sheet = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    return sheet.select(null_if_missing(F.col(f"`{name}`")).alias(name) for name in sheet.columns)
+    return sheet.withColumns({name: null_if_missing(F.col(f"`{name}`")) for name in sheet.columns})
 
 
 def _dated(table: DataFrame, run_day: date | None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mastwatch.algorithms.joins import left_join_hot_keys
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.days import list_days
 from mastwatch.functions.compose import stack_tables
@@ -71,8 +72,8 @@ def start_counter_pairs(
             lambda: append_days(draft, "failures", new_failures),
             lambda: append_days(draft, "counters", new_counters),
         )
-        keys = [*SITE_HOUR, "kpi_day"]
-        pairs = draft.read("failures", days).join(draft.read("counters", days), keys, "left")
+        sides = draft.read("failures", days), draft.read("counters", days)
+        pairs = left_join_hot_keys(*sides, [*SITE_HOUR, "kpi_day"])
         replace_days(draft, "pairs", pairs.select(*PAIR_COLUMNS, "kpi_day"), days)
 
     return publish_batches(both, output, pair, trigger)

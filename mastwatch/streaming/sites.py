@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from mastwatch.algorithms.runs import merge_runs
 from mastwatch.config import DEFAULTS, MEASURES, Settings
 from mastwatch.days import list_days
+from mastwatch.functions.compose import stack_tables
 from mastwatch.functions.times import hour_number, hour_start, on_the_hour
-from mastwatch.operators.readings import ARRIVAL_ORDER
+from mastwatch.operators.readings import ARRIVAL_ORDER, with_site_id
 from mastwatch.operators.rules import check_readings, failed_rule_list, fails, screen_readings
 from mastwatch.operators.scope import only_accepted, only_in_scope
 from mastwatch.operators.site_hours import SERIES
@@ -28,16 +29,24 @@ def start_site_summary(
 ) -> StreamingQuery:
     """Keep the table ``site_summary``: the dead rows of each site in scope, over all days."""
     dead = screen_readings(kpi, settings).where(fails("all_kpis") & F.col("kpi_time").isNotNull())
-    totals = (
-        only_in_scope(dead, lookups, settings)
-        .groupBy("tech", "site")
-        .agg(
-            F.count("*").alias("issue_count"),
-            F.min("kpi_time").alias("first_dead"),
-            F.max("kpi_time").alias("last_dead"),
-        )
+    sightings = dead.selectExpr(
+        "run_day", "tech", "site", "1L AS issue_count", "kpi_time first_dead", "kpi_time last_dead"
     )
-    return publish_batches(totals, output, upsert_into("site_summary", SERIES), trigger, "update")
+    totals = [
+        F.sum("issue_count").alias("issue_count"),
+        F.min("first_dead").alias("first_dead"),
+        F.max("last_dead").alias("last_dead"),
+    ]
+
+    def add(batch: DataFrame, draft: Draft) -> None:
+        daily = checkpoint(batch.groupBy("run_day", "tech", "site").agg(*totals))
+        lists = lookups.for_days(list_days(daily))
+        counts = [only_in_scope(with_site_id(daily, settings), lists, settings)]
+        if "site_summary" in draft:
+            counts.append(draft.read("site_summary"))
+        draft.replace("site_summary", stack_tables(counts).groupBy("tech", "site").agg(*totals))
+
+    return publish_batches(sightings, output, add, trigger)
 
 
 def start_site_status(

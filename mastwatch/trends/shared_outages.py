@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.algorithms.components import connected_components
+from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.algorithms.runs import consecutive_runs
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.compose import all_of
@@ -39,10 +40,10 @@ def group_sites(blackouts: DataFrame) -> DataFrame:
     """For each linked site: its group's smallest name, its group's size, and its direct links."""
     members = checkpoint(_couples(checkpoint(blackouts)))
     centres = members.groupBy(*_COUPLE).agg(F.min("site").alias("centre"))
-    stars = members.join(centres, _COUPLE).select("site", "centre")
+    stars = join_hot_keys(members, centres, _COUPLE).select("site", "centre")
     groups = connected_components(stars).toDF("site", "group_site")
     sizes = groups.groupBy("group_site").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "group_site").join(_count_links(members), "site")
+    return join_hot_keys(groups, sizes, ["group_site"]).join(_count_links(members), "site")
 
 
 def _couples(blackouts: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def _couples(blackouts: DataFrame) -> DataFrame:
     shared = blackouts.groupBy(*_BLACKOUT).count().where("count > 1")
     blackout = F.struct((-F.col("count")).alias("rarity"), "first", "last")
     return (
-        blackouts.join(shared, _BLACKOUT)
+        join_hot_keys(blackouts, shared, _BLACKOUT)
         .groupBy("site", "region")
         .agg(F.sort_array(F.collect_list(blackout)).alias("history"))
         .selectExpr("*", "posexplode(history) AS (place, other)")
@@ -66,7 +67,7 @@ def _couples(blackouts: DataFrame) -> DataFrame:
 
 
 def _count_links(members: DataFrame) -> DataFrame:
-    """Each site's number of direct links.
+    """Each site's number of direct links: its partners, less itself.
 
     A link is counted once, at the first two blackouts that both sites have. A couple is those two
     exactly if the sites skipped no common blackout. Sites that skipped the same ones are counted
@@ -80,5 +81,5 @@ def _count_links(members: DataFrame) -> DataFrame:
         .groupBy(*_COUPLE, "skipped")
         .agg(F.sum("partners").alias("partners"))
     )
-    others = F.sum("partners") - 1
-    return members.join(reach, [*_COUPLE, "skipped"]).groupBy("site").agg(others.alias("link_count"))
+    counted = join_hot_keys(members, reach, [*_COUPLE, "skipped"])
+    return counted.groupBy("site").agg((F.sum("partners") - 1).alias("link_count"))

@@ -1,14 +1,16 @@
 """Small made-up tables and files for the tests. Anything not stated is healthy."""
 
+import csv
 from datetime import date, datetime, time, timedelta
 from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mastwatch.config import COUNTER_FEEDS, DEFAULTS
-from mastwatch.sources.lookups import HOUR_COLUMNS, Lookups
+from mastwatch.sources.lookups import HOUR_COLUMNS, REGISTER_HEADERS, Lookups
 
 DAY = date(2024, 3, 9)
 HEALTHY = ("100", "100", "100")
@@ -108,8 +110,13 @@ def quoted(cell: str | None) -> str:
     return '"' + text.replace('"', '""') + '"' if "," in text or '"' in text else text
 
 
+def from_arrow(spark, table: pa.Table):
+    """A DataFrame whose times have no zone, like those of the real tables."""
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def frame(spark, table: str, rows: list[dict]):
-    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]))
+    return from_arrow(spark, pa.Table.from_pylist(rows, SCHEMAS[table]))
 
 
 def lookups_of(spark, register=(), deactivated=(), unsync=()) -> Lookups:
@@ -140,3 +147,35 @@ def write_file(landing: Path, name: str, lines: list[str], run_day=DAY, line_end
     path = landing / f"{run_day:%Y%m%d}" / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(line + line_end for line in lines).encode())
+
+
+def write_worked_example(landing: Path, folder: Path) -> list[str]:
+    """Ten rows in two layouts that meet every rule and excuse. Returns the three lists' paths."""
+    first_hour = [
+        export_line("T0001X", 0),
+        export_line("T0002X", 0, NO_THROUGHPUT),
+        export_line("T0003X", 0, ("100", "0", "100")),
+        export_line("T0004X", 0, ("100", "10", "0")),
+        export_line("T0005X", 0, DEAD),
+        export_line("T0009X", 0, ("0", "10", "100")),
+    ]
+    second_hour = [
+        export_line("T0005X", 1, ("40.96", None, None)),
+        export_line("T0001X", 1, ("40.97", "0", "0")),
+        export_line("T0002X", 1, ("junk", "0", "0")),
+        export_line("T0003X", 1, DEAD, g4=("-,123", "100", "100")),
+    ]
+    wider = csv.reader([f"{KPI_HEADER},Integrity", *(f"{line},100%" for line in second_hour)])
+    write_file(landing, "a.csv", ["Hourly report", KPI_HEADER, *first_hour])
+    write_file(landing, "b.csv", ["", *(",".join(map(quoted, reversed(row))) for row in wider)])
+
+    dates = ["2020-01-01"] * 5
+    register = [[f"T000{n}", "" if n == 3 else dates[0], *dates] for n in range(1, 6)]
+    sheets = {
+        "register.csv": [",".join(row) for row in (REGISTER_HEADERS, *register)],
+        "deactivated.csv": ["MOENTITYNAME", "BSC1/T0004A", "BSC1/T0004B"],
+        "unsync.csv": ["site_id,2024030900,2024030901,DAILY_SUMMATION", "T0005,1,0,1", "T0002,,0,0"],
+    }
+    for name, lines in sheets.items():
+        (folder / name).write_text("\n".join(lines))
+    return [str(folder / name) for name in sheets]

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from mastwatch.session import build_session
+from mastwatch.sources.store import TableStore
 from tests.awkward_data import write_awkward_warehouse
 from tests.builders import write_warehouse
 
@@ -44,3 +45,32 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> TableStore:
+    return TableStore(spark, str(tmp_path / "out put"))
+
+
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    return tmp_path / "landing + area"
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name: str, value) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

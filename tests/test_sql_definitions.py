@@ -10,7 +10,5 @@ DEFINED = {name: query for name, query in all_queries().items() if sql_definitio
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("warehouse", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, name, warehouse):
-    data_dir = request.getfixturevalue(warehouse)
-    assert_matches_definition(DEFINED[name](spark, data_dir), DEFINED[name], data_dir)
+def test_query_matches_its_sql(spark, any_dir, name):
+    assert_matches_definition(DEFINED[name](spark, any_dir), DEFINED[name], any_dir)
