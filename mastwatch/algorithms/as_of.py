@@ -9,7 +9,9 @@ from mastwatch.functions.compose import stack_tables
 from mastwatch.workspace import checkpoint
 
 
-def as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def as_of(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, value: str
+) -> DataFrame:
     """Add the ``value`` of the key's latest history row at or before each row's time, else null.
 
     ``history`` has at most one row per key and time, and no nulls; the keys of ``rows`` are not
@@ -23,7 +25,8 @@ def as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, v
     day = F.coalesce(F.unix_date(F.to_date(time)), before_all_days)
     events = checkpoint(events.withColumn("_day", day))
 
-    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         events.groupBy(*keys, "_day")
         .agg(F.max_by(value, F.when(~F.col("_is_row"), F.col(time))).alias("_closing"))

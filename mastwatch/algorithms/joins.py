@@ -18,7 +18,9 @@ def forget_partitioning(table: DataFrame, key: str) -> DataFrame:
     return with_columns_once(table, {key: F.col(key)})
 
 
-def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which the hot keys of ``rows`` are split over many tasks."""
     return rows.join(forget_partitioning(lookup, keys[-1]), list(keys), how)
 

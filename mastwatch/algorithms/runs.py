@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from mastwatch.functions.times import hour_start
 
 
-def consecutive_runs(rows: DataFrame, keys: Sequence[str], step: str, *aggregates: Column) -> DataFrame:
-    """One row per key and longest run of consecutive steps, with its ``first`` and ``last`` step."""
+def consecutive_runs(
+    rows: DataFrame, keys: Sequence[str], step: str, *aggregates: Column
+) -> DataFrame:
+    """One row per key and longest run of consecutive steps, from ``first`` to ``last``."""
     run = F.col(step) - F.row_number().over(Window.partitionBy(*keys).orderBy(step))
     return (
         rows.withColumn("_run", run)

@@ -40,7 +40,9 @@ def excuses(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) ->
     )
 
 
-def deactivation_effect(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
+def deactivation_effect(
+    kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each run and result, the rows before and after the deactivation filter.
 
     An excluded row counts once per listed entity of its site.

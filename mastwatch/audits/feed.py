@@ -17,7 +17,8 @@ def profile_cells(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     cells = to_readings(kpi, settings).unpivot(["run_day", "tech"], texts, "kpi", "cell")
 
     number = F.col("number")
-    too_high = (number == INFINITY) | ((F.col("kpi") == "availability") & (number > FULL_AVAILABILITY))
+    over_full = (F.col("kpi") == "availability") & (number > FULL_AVAILABILITY)
+    too_high = (number == INFINITY) | over_full
     positive = F.when((number > 0) & ~too_high, number)
     junk = F.when(number.isNull(), null_if_missing(F.col("cell")))
     by_junk_text = (
@@ -52,10 +53,10 @@ def repeated_site_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     keys = ["site", "kpi_time"]
     rows = clean_rows(kpi, settings).dropna(subset=keys)
     repeated = rows.groupBy(*keys).count().where("count > 1")
-    version = F.transform(F.array(*(F.col(c).cast("string") for c in settings.kpi_columns)), _meaning)
+    cells = F.array(*(F.col(name).cast("string") for name in settings.kpi_columns))
     return (
         join_hot_keys(rows, repeated, keys, "left_semi")
-        .withColumn("version", version)
+        .withColumn("version", F.transform(cells, _meaning))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("row_count"),

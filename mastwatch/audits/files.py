@@ -52,7 +52,8 @@ def _fingerprints(lines: DataFrame, lines_per_stretch: int) -> DataFrame:
     stretch = [*_FILE, "stretch"]
     lines = lines.withColumn("stretch", F.expr(f"line_no div {lines_per_stretch}"))
     so_far = F.sum("count").over(Window.partitionBy(*_FILE).orderBy("stretch"))
-    starts = lines.groupBy(*stretch).count().select(*stretch, (so_far - F.col("count")).alias("start"))
+    start = (so_far - F.col("count")).alias("start")
+    starts = lines.groupBy(*stretch).count().select(*stretch, start)
     place = F.col("start") + F.row_number().over(Window.partitionBy(*stretch).orderBy("line_no"))
 
     width = _HEX_DIGITS_PER_PART

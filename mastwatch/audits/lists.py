@@ -69,13 +69,14 @@ def _entries(listed: DataFrame, list_name: str, **problems: tuple[Column, Column
     return entries.dropna().select(F.lit(list_name).alias("list_name"), "run_day", "found.*")
 
 
-def reconcile_register(kpi: DataFrame, register: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The site ids of each day that report but are ``unregistered``, or are accepted but ``silent``."""
+def reconcile_register(
+    kpi: DataFrame, register: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each day's site ids that report but are ``unregistered``, or are accepted but ``silent``."""
     reporting = with_site_id(clean_rows(kpi, settings), settings).select(*SITE_DAY, "site")
     listed = register.select(*SITE_DAY, accepts_any(settings).alias("accepts"))
-    status = F.expr(
-        "CASE WHEN register_rows = 0 THEN 'unregistered' WHEN kpi_rows = 0 AND accepted THEN 'silent' END"
-    )
+    silent = F.col("accepted") & (F.col("kpi_rows") == 0)
+    status = F.when(F.col("register_rows") == 0, "unregistered").when(silent, "silent")
     return (
         stack_tables([reporting, listed])
         .groupBy(*SITE_DAY, "site", "accepts")

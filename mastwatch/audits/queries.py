@@ -26,7 +26,7 @@ def failure_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fair, repeatable sample of each day's failures per technology and rule, to check by hand."""
+    """A fair, repeatable sample of each day's failures, for engineers to check by hand."""
     tables = Warehouse(spark, data_dir)
     return rules.sample_failures(tables.kpi, tables.register)
 
@@ -62,7 +62,7 @@ def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_out_of_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sites that carry traffic although they are listed as unaccepted, deactivated or not yet due."""
+    """Sites that carry traffic although listed as unaccepted, deactivated or not yet due."""
     tables = Warehouse(spark, data_dir)
     return lists.stale_excuses(tables.kpi, tables.register, tables.deactivated)
 
@@ -78,13 +78,14 @@ def duplicate_site_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each region's measurements take to arrive, to choose when the daily run may start."""
+    """How long each region's measurements take to arrive, to choose when the daily run starts."""
     return feed.delivery_delays(Warehouse(spark, data_dir).kpi)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each waiting KPI export, checked for layout drift, emptiness and double delivery."""
-    return files.audit_files(delivery_from_lines(Warehouse(spark, data_dir).export_lines, KPI_EXPORT))
+    lines = Warehouse(spark, data_dir).export_lines
+    return files.audit_files(delivery_from_lines(lines, KPI_EXPORT))
 
 
 def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,9 +74,10 @@ def idle_limit_sensitivity(
         for index, limit in enumerate(limits, start=1)
         for rule in _RULES_WITH_IDLE_LIMIT
     ]
-    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (setting, rule, limit_kbps, failures, change)"
-    columns = ["setting", "tech", "rule", "limit_kbps", "failures", "change"]
-    return totals.selectExpr("tech", stacked).select(*columns)
+    stacked = F.expr(f"stack({len(rows)}, {', '.join(rows)})")
+    columns = ["rule", "limit_kbps", "failures", "change"]
+    by_limit = totals.select("tech", stacked.alias("setting", *columns))
+    return by_limit.select("setting", "tech", *columns)
 
 
 def frequent_failure_sets(
@@ -107,7 +108,8 @@ def frequent_failure_sets(
             F.sum("site_days").alias("all_days"),
         )
     )
-    subsets = f"aggregate({members}, array(0), (s, p) -> s || transform(s, m -> m | shiftleft(1, p)))"
+    with_and_without = "(sets, p) -> sets || transform(sets, s -> s | shiftleft(1, p))"
+    subsets = f"aggregate({members}, array(0), {with_and_without})"
     support = F.col("site_days") / F.col("all_days")
     return (
         masks.select(F.explode(F.expr(subsets)).alias("mask"), "site_days")
@@ -132,7 +134,11 @@ def frequent_failure_sets(
 
 
 def sample_failures(
-    kpi: DataFrame, register: DataFrame, size: int = 25, seed: int = 0, settings: Settings = DEFAULTS
+    kpi: DataFrame,
+    register: DataFrame,
+    size: int = 25,
+    seed: int = 0,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """A uniform sample of the accepted failures of each run, technology and rule.
 

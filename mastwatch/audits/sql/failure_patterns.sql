@@ -11,7 +11,8 @@ singles AS (
 item_sets(members, by_chance) AS (
     SELECT [item], share FROM singles
     UNION ALL
-    SELECT list_append(members, item), by_chance * share FROM item_sets, singles WHERE item > members[-1]
+    SELECT list_append(members, item), by_chance * share FROM item_sets, singles
+        WHERE item > members[-1]
 )
 SELECT array_to_string(members, ',') AS pattern, len(members)::INTEGER AS item_count, site_days,
     site_days / total AS support, site_days / total / by_chance AS lift

@@ -3,7 +3,8 @@ WITH cells AS (
         WHEN is_missing THEN 'missing'
         WHEN number IS NULL THEN 'junk'
         WHEN number = 0 THEN 'zero'
-        WHEN number < 0 OR isinf(number) OR (kpi = 'availability' AND number > 100) THEN 'impossible'
+        WHEN number < 0 OR isinf(number) OR (kpi = 'availability' AND number > 100)
+            THEN 'impossible'
         ELSE 'positive'
     END AS kind
     FROM (

@@ -21,15 +21,16 @@ def _techs_of(counters: VendorTables) -> list[int]:
 def reconcile_throughput(
     kpi: DataFrame, counters: VendorTables, tolerance: float = 0.2, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The site-hours whose throughput is ``absent`` or ``differs`` from what their counters give."""
-    volume, active = (F.sum(F.col(name).cast("decimal(28, 0)")) for name in ("volume_kbit", "active_ms"))
+    """The site-hours whose throughput is ``absent``, or ``differs`` from that of the counters."""
+    volume = F.sum(F.col("volume_kbit").cast("decimal(28, 0)")).cast("double")
+    active = F.sum(F.col("active_ms").cast("decimal(28, 0)")).cast("double")
     recomputed = (
         counter_rows(counters, settings)
         .where("volume_kbit >= 0 AND active_ms > 0")
         .distinct()
         .groupBy(*_SITE_HOUR)
         .agg(
-            (_MS_PER_SECOND * volume.cast("double") / active.cast("double")).alias("counter_kbps"),
+            (_MS_PER_SECOND * volume / active).alias("counter_kbps"),
             F.count_distinct("node").alias("node_count"),
         )
         .where("counter_kbps > 0")

@@ -38,7 +38,8 @@ INFINITY = float("inf")
 _KBIT_PER_MBYTE = 8192
 
 # A cast alone would also accept "1d", "0x1p3" and "NAN".
-_NUMBER = r"\A *+[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity)) *+\z"
+_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER = rf"\A *+[+-]?(?:{_DECIMAL}|(?i:inf|infinity)) *+\z"
 
 
 def is_missing(cell: Column) -> Column:
@@ -107,5 +108,5 @@ def kbps_to_mbytes(kbps: Column) -> Column:
 
 
 def is_malformed(settings: Settings = DEFAULTS) -> Column:
-    """Whether the exporter mangled the row. Without its comma, ``-,123`` would pass for a number."""
+    """Whether the exporter mangled the row. Left in, ``-,123`` would pass for a number."""
     return holds(F.col(settings.malformed_column).contains(settings.malformed_marker))

@@ -22,7 +22,7 @@ _PRIOR_HOURS = 5
 def _load_step() -> Column:
     """The payload relative to the series' peak, in steps of about ten percent."""
     step = F.round((F.log("payload") - F.col("log_peak")) * _STEPS_PER_LOG).cast("int")
-    return F.when(step < _LOWEST_STEP, _LOWEST_STEP).when(step > _HIGHEST_STEP, _HIGHEST_STEP).otherwise(step)
+    return F.least(F.greatest(step, F.lit(_LOWEST_STEP)), F.lit(_HIGHEST_STEP))
 
 
 def _network_median(log: Column) -> Column:
@@ -32,7 +32,7 @@ def _network_median(log: Column) -> Column:
 
 def fit_throughput_model(site_hours: DataFrame, store: TableStore) -> None:
     """Fit the model to the site-hours with traffic and throughput, and publish its three tables."""
-    series = Window.partitionBy(*SERIES)
+    series, log = Window.partitionBy(*SERIES), F.col("log")
     hours = checkpoint(
         site_hours.where("payload > 0 AND throughput > 0")
         .withColumn("log", F.log("throughput"))
@@ -45,16 +45,14 @@ def fit_throughput_model(site_hours: DataFrame, store: TableStore) -> None:
         .select(*SERIES, "log", "log_peak", "usual", _load_step().alias("load_step"))
     )
     trust = F.count("*") / (F.count("*") + _PRIOR_HOURS)
-    load_effect = trust * _network_median(F.col("log") - F.col("usual"))
+    load_effect = (trust * _network_median(log - F.col("usual"))).alias("load_effect")
+    site_level = F.median(log - F.col("load_effect")).alias("site_level")
+    tech_level = _network_median(log).alias("tech_level")
     with store.update() as draft:
-        draft.replace("load_curve", hours.groupBy("tech", "load_step").agg(load_effect.alias("load_effect")))
-        levels = (
-            hours.join(draft.read("load_curve"), ["tech", "load_step"])
-            .groupBy(*SERIES, "log_peak")
-            .agg(F.median(F.col("log") - F.col("load_effect")).alias("site_level"))
-        )
-        draft.replace("site_levels", levels)
-        draft.replace("tech_levels", hours.groupBy("tech").agg(_network_median(F.col("log")).alias("tech_level")))
+        draft.replace("load_curve", hours.groupBy("tech", "load_step").agg(load_effect))
+        on_curve = hours.join(draft.read("load_curve"), ["tech", "load_step"])
+        draft.replace("site_levels", on_curve.groupBy(*SERIES, "log_peak").agg(site_level))
+        draft.replace("tech_levels", hours.groupBy("tech").agg(tech_level))
 
 
 def estimate_throughput(

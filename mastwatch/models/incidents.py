@@ -10,9 +10,10 @@ of their site and hour:
 ``no_evidence``     There are no counters.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.config import DEFAULTS, RULES, Settings
 from mastwatch.days import list_days
 from mastwatch.functions.compose import choose
@@ -47,40 +48,7 @@ def group_findings(
     findings = checkpoint(_with_evidence(kpi, lookups, counters, settings))
     hours_observed = HOURS_PER_DAY * len(list_days(kpi))
     bursts = _bursts(findings, hours_observed, min_sites, min_surprise)
-
-    member_of = " OR ".join(f"(b.cause = '{c}' AND b.scope = {s})" for c, s in _BURST_SCOPES.items())
-    traffic = F.col("counter_traffic")
-    remainder = F.when(traffic, "kpi_processing").when(~traffic, "sites_down").otherwise("no_evidence")
-    per_site = (
-        findings.join(bursts, _MOMENT, "left")
-        .withColumn("burst", F.expr(f"array_max(filter(bursts, b -> {member_of}))"))
-        .withColumns(
-            {
-                "cause": F.coalesce("burst.cause", remainder),
-                "scope": F.coalesce("burst.scope", F.when(traffic, F.col("vendor")), F.lit("network")),
-                "episode": F.col("burst.episode"),
-            }
-        )
-    )
-
-    size = F.col("findings")
-    by_rule = (F.struct(F.sum(F.when(F.col("rule") == r, size)).alias("size"), F.lit(r).alias("rule")) for r in RULES)
-    techs = (F.when(F.bool_or(F.col("tech") == tech), str(tech)) for tech in settings.techs)
-    largest_first = Window.partitionBy("run_day").orderBy(F.desc("findings"), "cause", "scope", "episode")
-    return (
-        per_site.groupBy("run_day", "cause", "scope", "episode")
-        .agg(
-            hour_start(F.min("hour")).alias("first_hour"),
-            hour_start(F.max("hour")).alias("last_hour"),
-            F.sum(size).alias("findings"),
-            F.count_distinct("site").alias("sites"),
-            F.concat_ws(",", *techs).alias("techs"),
-            F.greatest(*by_rule)["rule"].alias("main_rule"),
-            (F.sum(F.when(traffic, size).otherwise(0)) / F.sum(size)).alias("counter_traffic_share"),
-        )
-        .select(F.row_number().over(largest_first).alias("incident"), "*")
-        .drop("episode")
-    )
+    return _describe(_with_cause(findings, bursts), settings)
 
 
 def _with_evidence(
@@ -91,34 +59,39 @@ def _with_evidence(
     A technology without counters of its own borrows the evidence of the site's others.
     """
     carried = F.col("volume_kbit") > 0
-    techs = sorted({feed.tech for feed in counters})
-    own = {tech: F.bool_or(F.when(F.col("tech") == tech, carried)) for tech in techs}
+    own = {feed.tech: f"traffic_{feed.tech}g" for feed in counters}
+    by_tech = (F.bool_or(F.when(F.col("tech") == t, carried)).alias(own[t]) for t in own)
     evidence = (
         counter_rows(counters, settings)
         .groupBy("site_id", hour_number("kpi_time").alias("hour"))
-        .agg(F.bool_or(carried).alias("any_tech"), *(own[t].alias(f"tech_{t}") for t in techs))
+        .agg(F.bool_or(carried).alias("any_traffic"), *by_tech)
     )
-    traffic = choose(F.col("tech"), {t: F.col(f"tech_{t}") for t in techs}).otherwise(F.col("any_tech"))
+    own_traffic = choose(F.col("tech"), {tech: F.col(name) for tech, name in own.items()})
+    traffic = own_traffic.otherwise(F.col("any_traffic"))
 
     columns = ["run_day", "site", "tech", "rule", "findings"]
     counted = count_through_exclusions(kpi, lookups, settings).where("findings > 0")
     return (
         with_vendor(counted.select(*columns, "site_id", "kpi_time"), counters, settings)
         .withColumn("hour", hour_number("kpi_time"))
-        .join(evidence, ["site_id", "hour"], "left")
+        .transform(join_hot_keys, evidence, ["site_id", "hour"], "left")
         .withColumns({"region": region_of("site_id"), "dead": F.col("rule") == "all_kpis"})
         .select(*columns, "hour", "dead", "region", "vendor", traffic.alias("counter_traffic"))
     )
 
 
-def _bursts(findings: DataFrame, hours_observed: int, min_sites: int, min_surprise: float) -> DataFrame:
+def _bursts(
+    findings: DataFrame, hours_observed: int, min_sites: int, min_surprise: float
+) -> DataFrame:
     """The ``bursts`` of each moment: at most one per region and vendor, and one for the network."""
     scopes = ", ".join(f"'{cause}', {scope}" for cause, scope in _BURST_SCOPES.items())
     kind = ["cause", "scope", "dead"]
     sites, usual = F.col("sites"), F.col("usual")
-    in_a_row = F.col("hour") - F.row_number().over(Window.partitionBy("run_day", *kind).orderBy("hour"))
+    in_time_order = Window.partitionBy("run_day", *kind).orderBy("hour")
+    in_a_row = F.col("hour") - F.row_number().over(in_time_order)
+    in_each_scope = f"stack({len(_BURST_SCOPES)}, {scopes}) AS (cause, scope)"
     return (
-        findings.selectExpr(*_MOMENT, "site", f"stack({len(_BURST_SCOPES)}, {scopes}) AS (cause, scope)")
+        findings.selectExpr(*_MOMENT, "site", in_each_scope)
         .dropna()
         .groupBy("run_day", "hour", *kind)
         .agg(F.count_distinct("site").alias("sites"))
@@ -129,3 +102,47 @@ def _bursts(findings: DataFrame, hours_observed: int, min_sites: int, min_surpri
         .groupBy(*_MOMENT)
         .agg(F.collect_list(F.struct("surprise", "cause", "scope", "episode")).alias("bursts"))
     )
+
+
+def _with_cause(findings: DataFrame, bursts: DataFrame) -> DataFrame:
+    """Give each finding the ``cause``, ``scope`` and ``episode`` that identify its incident."""
+    is_member = " OR ".join(
+        f"(b.cause = '{cause}' AND b.scope = {scope})" for cause, scope in _BURST_SCOPES.items()
+    )
+    traffic = F.col("counter_traffic")
+    cause = F.when(traffic, "kpi_processing").when(~traffic, "sites_down").otherwise("no_evidence")
+    scope = F.when(traffic, F.col("vendor")).otherwise("network")
+    return (
+        join_hot_keys(findings, bursts, _MOMENT, "left")
+        .withColumn("burst", F.expr(f"array_max(filter(bursts, b -> {is_member}))"))
+        .withColumn("cause", F.coalesce("burst.cause", cause))
+        .withColumn("scope", F.coalesce("burst.scope", scope))
+        .withColumn("episode", F.col("burst.episode"))
+    )
+
+
+def _describe(findings: DataFrame, settings: Settings) -> DataFrame:
+    """One row per incident, with its extent and the evidence for it."""
+
+    def findings_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("findings")).otherwise(0))
+
+    incident = ["cause", "scope", "episode"]
+    by_rule = (F.struct(findings_where(F.col("rule") == r), F.lit(r).alias("rule")) for r in RULES)
+    techs = (F.when(F.bool_or(F.col("tech") == tech), str(tech)) for tech in settings.techs)
+    traffic_share = findings_where(F.col("counter_traffic")) / F.sum("findings")
+    largest_first = Window.partitionBy("run_day").orderBy(F.desc("findings"), *incident)
+    return (
+        findings.groupBy("run_day", *incident)
+        .agg(
+            hour_start(F.min("hour")).alias("first_hour"),
+            hour_start(F.max("hour")).alias("last_hour"),
+            F.sum("findings").alias("findings"),
+            F.count_distinct("site").alias("sites"),
+            F.concat_ws(",", *techs).alias("techs"),
+            F.greatest(*by_rule)["rule"].alias("main_rule"),
+            traffic_share.alias("counter_traffic_share"),
+        )
+        .select(F.row_number().over(largest_first).alias("incident"), "*")
+        .drop("episode")
+    )

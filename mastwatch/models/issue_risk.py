@@ -38,8 +38,9 @@ def describe_days(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     faults = F.log1p("faults")
 
     def odds(window: WindowSpec) -> Column:
-        clean = ~F.col("faulty_before") & (F.col("live") > 0)
-        return F.log((F.count_if("faulty_before").over(window) + 1) / (F.count_if(clean).over(window) + 1))
+        faulty_days = F.count_if("faulty_before").over(window)
+        clean_days = F.count_if(~F.col("faulty_before") & (F.col("live") > 0)).over(window)
+        return F.log((faulty_days + 1) / (clean_days + 1))
 
     return daily.withColumns(
         {

@@ -32,7 +32,8 @@ def find_level_shifts(
     """
     days = fit_rhythm(site_hours, SERIES, weekend).days.where(F.col("hours") >= min_hours_per_day)
     in_order = Window.partitionBy(*SERIES).orderBy("day")
-    just_before, just_after = in_order.rowsBetween(-min_days, -1), in_order.rowsBetween(0, min_days - 1)
+    just_before = in_order.rowsBetween(-min_days, -1)
+    just_after = in_order.rowsBetween(0, min_days - 1)
     sides = days.withColumns(
         {
             "week_before": F.collect_list("level").over(in_order.rowsBetween(-_WEEK, -1)),
@@ -45,13 +46,14 @@ def find_level_shifts(
     step = F.col("after") - F.col("before")
     gap = F.when(step > 0, F.col("gap_up")).otherwise(F.col("gap_down"))
     like_a_unit = any_of(F.abs(F.abs(step) - math.log(f)) <= _UNIT_TOLERANCE for f in UNIT_FACTORS)
+    kind = F.when(like_a_unit, "unit_change").when(step > 0, "rise").otherwise("drop")
     return (
         sides.where(F.least(F.size("week_before"), F.size("week_after")) >= min_days)
         .where((F.abs(step) >= math.log(min_factor)) & (gap >= F.abs(step) / 3))
         .select(
             *SERIES,
             F.col("day").alias("shift_day"),
-            F.when(like_a_unit, "unit_change").when(step > 0, "rise").otherwise("drop").alias("kind"),
+            kind.alias("kind"),
             from_log(step).alias("factor"),
             from_log(F.col("before")).alias("level_before_kb"),
             from_log(F.col("after")).alias("level_after_kb"),

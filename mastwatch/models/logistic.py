@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.functions.compose import fixed_values
 from mastwatch.sources.store import TableStore
 from mastwatch.validation import InputError
 
@@ -28,7 +29,7 @@ def fit_and_store(
     history, or while only one label has been seen.
     """
     blank = _vector([F.lit(0.0)] * len(features))
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(blank, F.col("id").cast("double"))
+    prior = fixed_values(examples.sparkSession, label=[0.0, 1.0]).select(blank, "label")
     training = examples.select(_vector(features), F.col(label).cast("double").alias("label"))
     model = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE).fit(training.union(prior))
 

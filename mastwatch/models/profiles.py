@@ -13,7 +13,7 @@ Centres = dict[int, list[float]]
 
 
 def daily_profiles(site_hours: DataFrame, tech: int = 4) -> DataFrame:
-    """For each site with traffic in all 24 hours: their shares as ``profile``, and its ``peak_hour``."""
+    """The ``peak_hour`` and the hourly shares, as ``profile``, of each site that has all 24."""
     means = F.col("means")
     return (
         site_hours.where((F.col("tech") == tech) & (F.col("payload") > 0))
@@ -34,7 +34,7 @@ def daily_profiles(site_hours: DataFrame, tech: int = 4) -> DataFrame:
 def cluster_profiles(
     profiles: DataFrame, store: TableStore, clusters: int = 4, tolerance: float = 0.001
 ) -> DataFrame:
-    """Give each site a ``cluster`` and its ``distance`` from the mean; publish ``cluster_profiles``.
+    """Give each site a ``cluster`` and a ``distance``; publish the means as ``cluster_profiles``.
 
     This is k-means, started from the parts of the day in which the sites peak. Unlike the random
     start of MLlib's, that is repeatable and can only improve on grouping by peak hour. Each pass
@@ -75,13 +75,15 @@ def _refilled(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:
     empty = [cluster for cluster in range(clusters) if cluster not in centres]
     if not empty:
         return centres
-    distance, profile = profiles.agg(F.max(F.struct(_nearest(centres)["distance"], "profile"))).first()[0]
+    worst_fit = F.max(F.struct(_nearest(centres)["distance"], "profile"))
+    distance, profile = profiles.agg(worst_fit).first()[0]
     return {**centres, empty[0]: profile} if distance > 1e-9 else centres
 
 
 def _as_map(centres: Centres) -> Column:
-    """The centres as one literal."""
-    return F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>").cast("map<int, array<double>>")
+    """The centres as one constant, so that every pass runs the same generated code."""
+    by_name = F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>")
+    return by_name.cast("map<int, array<double>>")
 
 
 def _distance(centre: Column) -> Column:

@@ -73,7 +73,8 @@ def payload_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting changes in a site's traffic level, apart from outages and the weekly rhythm."""
-    return level_shifts.find_level_shifts(to_site_hours(Warehouse(spark, data_dir).kpi, ["payload"]))
+    kpi = Warehouse(spark, data_dir).kpi
+    return level_shifts.find_level_shifts(to_site_hours(kpi, ["payload"]))
 
 
 def finding_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def fit_rhythm(
     same_hour = Window.partitionBy(*shared_by, "hour_of_day")
     shaped = checkpoint(
         site_hours.where("payload > 0")
-        .selectExpr(*SERIES, "date(kpi_time) AS day", "hour(kpi_time) AS hour_of_day", "ln(payload) AS log")
+        .withColumns({"day": F.to_date("kpi_time"), "hour_of_day": F.hour("kpi_time")})
+        .select(*SERIES, "day", "hour_of_day", F.log("payload").alias("log"))
         .withColumn("above_day", log - F.median(log).over(same_day))
         .withColumn("hour_effect", F.median("above_day").over(same_hour))
         .drop("above_day")

@@ -72,10 +72,11 @@ def _context(lines: DataFrame, unsync: DataFrame, settings: Settings) -> DataFra
     usual = F.median("traffic").over(Window.partitionBy("site", F.hour("kpi_time")))
     shortfall = F.least(F.greatest(usual - F.col("traffic"), F.lit(0.0)), F.lit(_LARGEST_SHORTFALL))
     flagged_before = F.count_if(F.col("label") == 1).over(past)
+    past_rate = (flagged_before + 1) / (F.count("*").over(past) + _PRIOR_HOURS)
     return (
         hours.withColumn("shortfall", shortfall)
         .withColumns({f"nearby_{c}": F.avg(c).over(nearby) for c in (*_SYMPTOMS, "shortfall")})
-        .withColumn("past_odds", F.log((flagged_before + 1) / (F.count("*").over(past) + _PRIOR_HOURS)))
+        .withColumn("past_odds", F.log(past_rate))
         .select("site", "kpi_time", "label", *_CONTEXT)
     )
 
@@ -86,6 +87,6 @@ def train(described: DataFrame, store: TableStore) -> None:
 
 
 def score(described: DataFrame, store: TableStore) -> DataFrame:
-    """Each described row with the published model's ``score``, from 0 to 1, for being out of sync."""
+    """Each described row with the published model's ``score`` for being out of sync, 0 to 1."""
     scored = with_probability(described, store, MODEL, "score")
     return scored.select("file_id", "line_no", "site", "kpi_time", "label", "score")

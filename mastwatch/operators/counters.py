@@ -30,7 +30,7 @@ def _by_node(feed: CounterFeed, table: DataFrame) -> DataFrame:
 
 
 def counter_rows(tables: VendorTables, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of all vendor tables, one below the other, with ``tech``, ``vendor`` and ``site_id``."""
+    """The rows of all vendor tables together, with ``tech``, ``vendor`` and ``site_id``."""
     tagged = (
         _by_node(feed, table).withColumns({"tech": F.lit(feed.tech), "vendor": F.lit(feed.vendor)})
         for feed, table in tables.items()
@@ -102,7 +102,9 @@ def attach_counters(
     return left_join_hot_keys(findings, checkpoint(merged), SITE_HOUR)
 
 
-def with_vendor(rows: DataFrame, counters: VendorTables, settings: Settings = DEFAULTS) -> DataFrame:
+def with_vendor(
+    rows: DataFrame, counters: VendorTables, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add the ``vendor`` that last reported counters for the row's technology and site id.
 
     This follows a site through a swap. Of vendors reporting the same hour, the first by name wins.
@@ -116,4 +118,5 @@ def with_vendor(rows: DataFrame, counters: VendorTables, settings: Settings = DE
         .agg(F.min(rank).alias("vendor"))
     )
     name = choose(F.col("vendor"), vendors).otherwise(UNKNOWN_VENDOR)
-    return as_of(rows, history, ["tech", "site_id"], "kpi_time", "vendor").withColumn("vendor", name)
+    ranked = as_of(rows, history, ["tech", "site_id"], "kpi_time", "vendor")
+    return ranked.withColumn("vendor", name)

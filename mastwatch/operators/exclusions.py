@@ -104,7 +104,8 @@ def keep_sites_in_scope(
         return keep_accepted_sites(rows, lookups.register, settings)
     register = lookups.register.select("run_day", "site_id", *settings.acceptance_dates)
     sites = deactivated_sites(lookups.deactivated, settings)
-    # The planner sizes a left join as the product of its sides, and would broadcast the rows instead.
+    # A left join would do, but the planner sizes one as the product of its sides, and would then
+    # take the rows for the smaller side to broadcast.
     listed = stack_tables(
         _join_list(register, sites, F.lit(True), how, settings).withColumn("_off", F.lit(off))
         for how, off in (("left_semi", True), ("left_anti", False))
@@ -113,7 +114,9 @@ def keep_sites_in_scope(
     return _join_list(rows, listed, _accepts_row(settings) & active, "inner", settings).drop("_off")
 
 
-def exclude_unsynced(rows: DataFrame, unsync: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def exclude_unsynced(
+    rows: DataFrame, unsync: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Pair each row with its sync cells and drop the flagged pairs, adding ``unsync_flag``.
 
     A row without cells stays, once, with a null flag. A daily matrix is joined as it is and the

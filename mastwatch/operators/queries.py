@@ -45,7 +45,7 @@ def kpi_by_technology(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_state_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with a true or false verdict for each rule; null and junk give no third value."""
+    """Every reading with a true or false verdict for each rule, whatever its cells hold."""
     checked = screen_readings(Warehouse(spark, data_dir).kpi)
     return checked.select("tech", *ROW_COLUMNS, *(f"fails_{rule}" for rule in RULES))
 
@@ -111,7 +111,8 @@ def deactivated_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted 2G failures that the deactivation list removes, and the entity that does so."""
     tables = Warehouse(spark, data_dir)
     listed = exclusions.match_deactivated(find_failures(tables.kpi), tables.deactivated)
-    accepted = exclusions.keep_accepted_sites(forget_partitioning(listed, "site_id"), tables.register)
+    listed = forget_partitioning(listed, "site_id")
+    accepted = exclusions.keep_accepted_sites(listed, tables.register)
     return accepted.select("rule", *ROW_COLUMNS, "site_id", "moentityname", "admin_state")
 
 

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.config import DEFAULTS, MEASURES, Settings
+from mastwatch.config import DEFAULTS, MEASURES, Settings, Technology
 from mastwatch.functions.cells import is_malformed, to_number
 from mastwatch.functions.compose import stack_tables, with_columns_once
 from mastwatch.functions.identifiers import region_of, site_id_of
@@ -53,6 +53,11 @@ def with_region(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return with_columns_once(rows, {"region": region}).where("region IS NOT NULL")
 
 
+def cells_of(technology: Technology) -> list[Column]:
+    """A technology's three cells in a wide row, as text even if the table stores numbers."""
+    return [F.col(kpi.column).cast("string") for kpi in technology.kpis]
+
+
 def split_by_technology(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per clean row and technology, so that a single plan serves all technologies.
 
@@ -71,8 +76,7 @@ def to_readings(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def _cells_by_technology(settings: Settings) -> Column:
     cells = []
     for technology in settings.technologies:
-        cells.append(F.lit(technology.generation))
-        cells += [F.col(kpi.column).cast("string") for kpi in technology.kpis]
+        cells += [F.lit(technology.generation), *cells_of(technology)]
     return F.stack(F.lit(len(settings.technologies)), *cells).alias("tech", *TEXTS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mastwatch.config import DEFAULTS, MEASURES, RULES, Settings
 from mastwatch.functions.cells import is_missing, may_be_off, to_number
 from mastwatch.functions.compose import any_of, holds, with_columns_once
-from mastwatch.operators.readings import TEXTS, split_by_technology
+from mastwatch.operators.readings import TEXTS, cells_of, split_by_technology
 
 # The rules that a reading fails by contradicting itself, as opposed to being dead.
 CONTRADICTIONS = ("throughput", "payload", "availability")
@@ -106,11 +106,11 @@ def count_failures(kpi: DataFrame, settings: Settings = DEFAULTS, *also_by: str)
 
 
 def with_verdicts(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``dead_<N>g`` and ``failing_<N>g`` to KPI rows, keeping each row's technologies together."""
+    """Add ``dead_<N>g`` and ``failing_<N>g`` to KPI rows, without splitting them by technology."""
     conditions = rule_conditions(settings)
     for technology in settings.technologies:
         tech = technology.generation
-        texts = {text: F.col(kpi.column).cast("string") for text, kpi in zip(TEXTS, technology.kpis)}
+        texts = dict(zip(TEXTS, cells_of(technology)))
         checked = [conditions[rule] for rule in RULES if (tech, rule) not in settings.skipped_rules]
         verdicts = {f"dead_{tech}g": conditions["all_kpis"], f"failing_{tech}g": any_of(checked)}
         parsed = _parse(rows.withColumns(texts), _could_fail())

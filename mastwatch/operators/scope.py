@@ -25,7 +25,9 @@ def fold_lists(lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
     ``register_rows``, ``accepting_<N>g`` and ``deactivated_rows`` count list rows.
     ``flagged_hours`` and ``unflagged_hours`` are masks of the hours that have such a sync cell.
     """
-    accepting = {f"accepting_{t.generation}g": accepts(t).cast("int") for t in settings.technologies}
+    accepting = {
+        f"accepting_{t.generation}g": accepts(t).cast("int") for t in settings.technologies
+    }
     register = lookups.register.withColumns({"register_rows": F.lit(1), **accepting})
     parts = [register.select(*SITE_DAY, "register_rows", *accepting)]
     if lookups.deactivated is not None:

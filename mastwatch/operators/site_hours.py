@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mastwatch.config import DEFAULTS, MEASURES, Settings
 from mastwatch.functions.cells import if_usable, to_number
 from mastwatch.functions.times import on_the_hour
-from mastwatch.operators.readings import clean_rows
+from mastwatch.operators.readings import cells_of, clean_rows
 from mastwatch.operators.rules import with_verdicts
 
 # The columns that name one hourly series.
@@ -40,7 +40,7 @@ def to_site_hours(
 
     numbers, aggregates, stacked = {}, [], []
     for technology in technologies:
-        tech = technology.generation
+        tech, cells = technology.generation, dict(zip(MEASURES, cells_of(technology)))
         stacked.append(str(tech))
         for value in values:
             name = f"_{value}_{tech}"
@@ -48,7 +48,7 @@ def to_site_hours(
             if value in _VERDICTS:
                 aggregates.append(F.expr(_VERDICTS[value].format(tech=tech)).alias(name))
             else:
-                numbers[name] = to_number(F.col(getattr(technology, value).column).cast("string"))
+                numbers[name] = to_number(cells[value])
                 aggregates.append(F.max(if_usable(F.col(name))).alias(name))
 
     hours = rows.withColumns(numbers).groupBy("site", "kpi_time").agg(*aggregates)

@@ -36,7 +36,8 @@ def summarize(
     """For each day of ``totals``, every test with the size of its result, zeros included."""
     labels = dict(RUN_TESTS)
     for tech in settings.techs:
-        labels |= {f"{tech}:{key}": text.format(tech=tech) for key, text in TECHNOLOGY_TESTS.items()}
+        for key, label in TECHNOLOGY_TESTS.items():
+            labels[f"{tech}:{key}"] = label.format(tech=tech)
 
     counted = stack_tables(
         [
@@ -51,4 +52,5 @@ def summarize(
         f"{position}, '{label}', coalesce(`{key}`, 0)"
         for position, (key, label) in enumerate(labels.items(), start=1)
     )
-    return by_day.selectExpr("run_day", f"stack({len(labels)}, {tests}) AS (position, test, result)")
+    one_row_each = f"stack({len(labels)}, {tests}) AS (position, test, result)"
+    return by_day.selectExpr("run_day", one_row_each)

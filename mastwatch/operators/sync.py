@@ -92,7 +92,9 @@ def hour_masks(unsync: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return rows.select("run_day", "site_id", "flagged_hours", unflagged.alias("unflagged_hours"))
 
 
-def with_sync_weight(rows: DataFrame, unsync: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def with_sync_weight(
+    rows: DataFrame, unsync: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add ``sync_weight``: the row's sync cells that are not flagged, or 1 if it has no cells.
 
     This is how often the report lists the row, for jobs that only need to count.

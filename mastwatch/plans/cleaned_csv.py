@@ -27,15 +27,18 @@ LOSSLESS_CSV = {
 }
 
 
-def export_cleaned_csv(kpi: DataFrame, store: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
+def export_cleaned_csv(
+    kpi: DataFrame, store: TableStore, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish the clean rows as CSV with a header of canonical names; return what the files hold.
 
     Every way of writing a missing KPI becomes an empty field. A rerun replaces the earlier export:
     ``store.snapshot().folders("cleaned_csv")`` always names one complete set of files.
     """
     blanked = {name: null_if_missing(F.col(name).cast("string")) for name in settings.kpi_columns}
+    cleaned = clean_rows(kpi, settings).withColumns(blanked)
     with store.update() as draft:
-        draft.replace(CLEANED_CSV, clean_rows(kpi, settings).withColumns(blanked), options=LOSSLESS_CSV)
+        draft.replace(CLEANED_CSV, cleaned, options=LOSSLESS_CSV)
     return draft.read(CLEANED_CSV)
 
 

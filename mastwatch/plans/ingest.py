@@ -6,6 +6,7 @@ earlier rows, so loading twice adds nothing.
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +34,7 @@ def ingest_kpi_exports(
     """Load KPI exports into ``kpi`` and ``kpi_quarantine``; return the stored ``kpi``."""
     delivery = read_delivery(spark, landing, KPI_EXPORT, days)
     parsed = exports.parse_kpi_exports(delivery, settings)
-    return _load(delivery, parsed, lambda lines: exports.kpi_records(lines, settings), output, "kpi")
+    return _load(delivery, parsed, partial(exports.kpi_records, settings=settings), output, "kpi")
 
 
 def ingest_counter_exports(
@@ -59,9 +60,8 @@ def ingest_unsync_sheets(
     """Load unsync sheets into ``unsync_flags``, a row per site and hour, and its quarantine."""
     delivery = read_delivery(spark, landing, UNSYNC_SHEET, days)
     parsed = exports.parse_unsync_sheets(delivery)
-    return _load(
-        delivery, parsed, lambda lines: exports.sheet_flags(lines, settings), output, "unsync_flags"
-    )
+    to_flags = partial(exports.sheet_flags, settings=settings)
+    return _load(delivery, parsed, to_flags, output, "unsync_flags")
 
 
 def _load(

@@ -17,7 +17,7 @@ _NEWEST_SNAPSHOT = "newest_register_snapshot"
 def merge_register_history(
     snapshots: DataFrame, store: TableStore, settings: Settings = DEFAULTS
 ) -> None:
-    """Fold daily register snapshots into the stored history, opening, extending and closing periods.
+    """Fold register snapshots into the stored history: open, extend and close periods.
 
     A period is open, with a null ``valid_to``, while it reaches the newest snapshot ever merged.
     Earlier snapshots are not read again. A snapshot may be merged twice, or late to fill a gap.

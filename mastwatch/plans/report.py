@@ -16,7 +16,7 @@ from mastwatch.sources.exports import kpi_records, parse_kpi_exports
 from mastwatch.sources.lookups import Lookups, load_lookups
 from mastwatch.sources.records import refused_lines
 from mastwatch.sources.store import Draft, Snapshot, TableStore, packed
-from mastwatch.workspace import materialize, run_together
+from mastwatch.workspace import run_together, staged
 
 BY_DAY = ["run_day"]
 
@@ -43,11 +43,9 @@ def run_quality_report(
     lists = (lookups.register, lookups.deactivated, lookups.unsync)
     lookups = load_lookups(spark, *lists, settings=settings)
     delivery = read_delivery(spark, landing, KPI_EXPORT, days)
-    parsed = materialize(parse_kpi_exports(delivery, settings), "parsed-lines")
-    records, refused = kpi_records(parsed, settings), packed(refused_lines(parsed), *BY_DAY)
-
     store = TableStore(spark, output)
-    with store.update() as draft:
+    with staged(parse_kpi_exports(delivery, settings), "lines") as parsed, store.update() as draft:
+        records, refused = kpi_records(parsed, settings), packed(refused_lines(parsed), *BY_DAY)
         run_together(
             spark,
             lambda: write_report(draft, records, lookups, delivery.days, settings),

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT *, run_day - row_number() OVER (PARTITION BY site_id, tech ORDER BY run_day)::INTEGER AS run
+    SELECT *,
+        run_day - row_number() OVER (PARTITION BY site_id, tech ORDER BY run_day)::INTEGER AS run
     FROM (SELECT DISTINCT site_id, tech, run_day FROM accepting WHERE site_id IS NOT NULL)
 )
 SELECT site_id, tech, min(run_day) AS valid_from,

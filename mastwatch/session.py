@@ -4,18 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Daily lists repeat themselves and compress very well. Without this factor, Spark would judge
+    # them by their size on disk and broadcast lists that are far too large in memory.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("mastwatch").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(conf or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("mastwatch")
+    builder = builder.config(map={**RECOMMENDED_CONF, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -153,6 +153,7 @@ def delivery_from_text(located: DataFrame, landing_uri: str, kind: FileKind) ->
     text = located.withColumn("_position", F.monotonically_increasing_id())
     looks_like_header = F.col("line_text").contains(kind.header_word)
     candidate = F.when(looks_like_header, F.struct("_position", "line_text"))
+    first_candidates = F.slice(F.sort_array(F.collect_list("candidate")), 1, kind.header_line)
     blocks = (
         text.groupBy(*_BLOCK, candidate.alias("candidate"))
         .agg(F.count("*").alias("size"), F.min("_position").alias("start"))
@@ -160,7 +161,7 @@ def delivery_from_text(located: DataFrame, landing_uri: str, kind: FileKind) ->
         .agg(
             F.sum("size").alias("size"),
             F.min("start").alias("start"),
-            F.slice(F.sort_array(F.collect_list("candidate")), 1, kind.header_line).alias("opening"),
+            first_candidates.alias("opening"),
         )
     )
 

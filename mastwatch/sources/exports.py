@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.config import COUNTER_FEEDS, DEFAULTS, Settings
 from mastwatch.functions.cells import exact_int, is_malformed, to_number
+from mastwatch.functions.compose import choose
 from mastwatch.functions.identifiers import site_id_of
 from mastwatch.functions.times import hour_label_to_time
 from mastwatch.sources.deliveries import Delivery
@@ -16,22 +17,20 @@ from mastwatch.sources.records import Layout, parse_records
 
 _LINE = ("run_day", "file_id", "file_name", "line_no")
 
-COUNTER_LAYOUT = Layout(
-    required={"kpi_time": ("Time",), "node": tuple(feed.node_header for feed in COUNTER_FEEDS)}
-)
-SHEET_LAYOUT = Layout(required={"site_name": ("site_id",)}, optional={"total": "DAILY_SUMMATION"})
-
 
 def kpi_layout(settings: Settings = DEFAULTS) -> Layout:
-    kpis = {kpi.column: kpi.header for kpi in settings.kpis}
-    return Layout({"kpi_time": ("Time",), "site": ("SITE",)}, {**kpis, "remark": "Remark"})
+    """What a KPI export must and may hold. This is where its headers get their canonical names."""
+    return Layout(
+        required={"kpi_time": ("Time",), "site": ("SITE",)},
+        optional={kpi.column: kpi.header for kpi in settings.kpis} | {"remark": "Remark"},
+        time_format=settings.time_format,
+        checks={"malformed": is_malformed(settings)},
+    )
 
 
 def parse_kpi_exports(delivery: Delivery, settings: Settings = DEFAULTS) -> DataFrame:
-    """The data lines of KPI exports. A malformed record gets the reason ``malformed``."""
-    parsed = parse_records(delivery, kpi_layout(settings), settings.time_format)
-    malformed = F.when(is_malformed(settings), "malformed")
-    return parsed.withColumn("reason", F.coalesce("reason", malformed))
+    """The data lines of KPI exports, whatever the order of their columns."""
+    return parse_records(delivery, kpi_layout(settings))
 
 
 def kpi_records(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,7 +41,8 @@ def kpi_records(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def parse_counter_exports(delivery: Delivery, settings: Settings = DEFAULTS) -> DataFrame:
     """The data lines of counter exports, whichever vendor wrote them."""
-    return parse_records(delivery, COUNTER_LAYOUT, settings.time_format)
+    required = {"kpi_time": ("Time",), "node": tuple(feed.node_header for feed in COUNTER_FEEDS)}
+    return parse_records(delivery, Layout(required, time_format=settings.time_format))
 
 
 def counter_values(parsed: DataFrame) -> DataFrame:
@@ -50,18 +50,14 @@ def counter_values(parsed: DataFrame) -> DataFrame:
 
     The node header tells the vendor and technology; the file name is not trusted for that.
     """
-    feeds = (
-        F.when(
-            F.array_contains("header", feed.node_header),
-            F.struct(F.lit(feed.vendor).alias("vendor"), F.lit(feed.tech).alias("tech")),
-        )
-        for feed in COUNTER_FEEDS
-    )
+    header = F.col("node_header")
+    vendor = choose(header, {feed.node_header: feed.vendor for feed in COUNTER_FEEDS})
+    tech = choose(header, {feed.node_header: feed.tech for feed in COUNTER_FEEDS})
     counter = F.explode("other_fields").alias("counter_name", "cell")
     return (
         parsed.where("reason IS NULL")
-        .withColumn("feed", F.coalesce(*feeds))
-        .select(*_LINE, counter, "feed.vendor", "feed.tech", "node", "kpi_time")
+        .withColumns({"vendor": vendor, "tech": tech})
+        .select(*_LINE, counter, "vendor", "tech", "node", "kpi_time")
         .withColumn("counter_value", to_number(F.col("cell")))
         .drop("cell")
     )
@@ -69,7 +65,8 @@ def counter_values(parsed: DataFrame) -> DataFrame:
 
 def parse_unsync_sheets(delivery: Delivery) -> DataFrame:
     """The data lines of unsync sheets, whose hour columns are named anew each day."""
-    return parse_records(delivery, SHEET_LAYOUT)
+    layout = Layout(required={"site_name": ("site_id",)}, optional={"total": "DAILY_SUMMATION"})
+    return parse_records(delivery, layout)
 
 
 def sheet_flags(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,33 +1,39 @@
 """Folder listings and small text files, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """A location as a Hadoop path, and the file system that it lies on."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._hadoop_path(self.path).getFileSystem(hadoop_conf)
+        self._location, self._fs = hadoop_path(spark, self.path)
 
-    def _resolve(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def _resolve(self, name: str) -> JavaObject:
+        return self._location.suffix(f"/{name}")
 
-    def _glob(self, pattern: str):
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
         return self._fs.globStatus(self._resolve(pattern)) or []
 
     @property
     def uri(self) -> str:
         """The folder's address as Spark reports it in ``_metadata.file_path``."""
-        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+        return self._fs.makeQualified(self._location).toUri().toString()
 
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
-        return self._fs.getFileStatus(self._hadoop_path(self.path)).isFile()
+        return self._fs.getFileStatus(self._location).isFile()
 
     def contains(self, pattern: str) -> bool:
         return len(self._glob(pattern)) > 0

@@ -17,7 +17,8 @@ def _parsed_kpi_lines(tables: Warehouse) -> DataFrame:
 
 def rename_kpi_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean records of the waiting KPI exports, their headers mapped to canonical columns."""
-    return exports.kpi_records(_parsed_kpi_lines(Warehouse(spark, data_dir))).select(*RECORD_COLUMNS)
+    parsed = _parsed_kpi_lines(Warehouse(spark, data_dir))
+    return exports.kpi_records(parsed).select(*RECORD_COLUMNS)
 
 
 def union_exports(spark: SparkSession, data_dir: str) -> DataFrame:

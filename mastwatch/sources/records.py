@@ -23,65 +23,79 @@ class Layout:
     Attributes:
         required: For each column, the header names of which a file must have exactly one.
         optional: For each column, its header name. It is null in files that lack the name.
+        time_format: How the column ``kpi_time``, if there is one, is written.
+        checks: Further reasons to refuse a record, each with its condition on the columns.
     """
 
     required: Mapping[str, tuple[str, ...]]
     optional: Mapping[str, str] = field(default_factory=dict)
+    time_format: str = ISO_TIME_FORMAT
+    checks: Mapping[str, Column] = field(default_factory=dict)
 
     @property
     def columns(self) -> dict[str, tuple[str, ...]]:
         return {**self.required, **{column: (name,) for column, name in self.optional.items()}}
 
-    @property
-    def names(self) -> list[str]:
-        return [name for names in self.columns.values() for name in names]
+    def names_for(self, column: str, header: Column) -> Column:
+        """The names of a required column that an array of header names has."""
+        return F.array_intersect(header, F.lit(list(self.required[column])))
 
     def fits(self, header: Column) -> Column:
         """Whether an array of header names has what is required. Never null."""
-        found = (F.array_intersect(header, F.lit(list(names))) for names in self.required.values())
-        return holds(all_of(F.size(names) == 1 for names in found))
+        return holds(all_of(F.size(self.names_for(c, header)) == 1 for c in self.required))
 
 
-def parse_records(delivery: Delivery, layout: Layout, time_format: str = ISO_TIME_FORMAT) -> DataFrame:
-    """One row per data line, with its fields and, if the line is rejected, the ``reason``.
+def parse_records(delivery: Delivery, layout: Layout) -> DataFrame:
+    """One row per data line: a record, or a ``reason`` and the ``line_text`` if it is refused.
 
-    Besides the line's own columns there is one per column of the layout, the ``header`` names, and
-    the map ``other_fields`` for the names that the layout does not know. Missing cells are null,
-    and of equal header names the first counts. A column ``kpi_time`` is parsed as a time.
+    A record has the layout's columns, ``<column>_header`` for the name under which each required
+    one was found, and the map ``other_fields`` for the names that the layout does not know.
+    Missing cells are null, and of equal header names the first counts.
 
-    The reason is the first that applies of ``no_header``, ``bad_quotes``, ``too_many_fields`` and
-    ``bad_time``. A bad line never affects its neighbours.
+    The reason is the first that applies of ``no_header``, ``bad_quotes``, ``too_many_fields``,
+    ``bad_time`` and the layout's own checks. A bad line never affects its neighbours.
     """
-    names = split_fields(F.col("header_text"))
-    lines = delivery.data_lines({"header": F.when(layout.fits(names), names), **_slots(names, layout)})
     cells = F.transform(split_fields(F.col("line_text")), null_if_missing)
-    lines = with_columns_once(lines, {"_cells": cells})
+    lines = with_columns_once(delivery.data_lines(_read_header(layout)), {"_cells": cells})
 
-    fields = {column: F.expr(f"get(_cells, _slots[{i}])") for i, column in enumerate(layout.columns)}
-    fields["other_fields"] = F.expr("transform_values(_other_slots, (_, slot) -> get(_cells, slot))")
+    fields = {name: F.expr(f"get(_cells, _slots[{i}])") for i, name in enumerate(layout.columns)}
+    fields["other_fields"] = F.expr("transform_values(_other_slots, (_, i) -> get(_cells, i))")
     reason = (
-        F.when(F.col("header").isNull(), "no_header")
+        F.when(F.col("_width").isNull(), "no_header")
         .when(F.col("_cells").isNull(), "bad_quotes")
-        .when(F.size("_cells") > F.size("header"), "too_many_fields")
+        .when(F.size("_cells") > F.col("_width"), "too_many_fields")
     )
     if "kpi_time" in fields:
         time_text = fields.pop("kpi_time")
-        lines = with_columns_once(lines, {"kpi_time": parse_time(time_text, time_format)})
+        lines = with_columns_once(lines, {"kpi_time": parse_time(time_text, layout.time_format)})
         reason = reason.when(time_text.isNotNull() & F.col("kpi_time").isNull(), "bad_time")
-    return lines.withColumns({**fields, "reason": reason}).drop("_cells", "_slots", "_other_slots")
+    for name, condition in layout.checks.items():
+        reason = reason.when(condition, name)
+    return (
+        lines.withColumns(fields)
+        .withColumn("reason", reason)
+        .withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+        .drop("_cells", "_width", "_slots", "_other_slots")
+    )
 
 
-def _slots(header: Column, layout: Layout) -> dict[str, Column]:
-    """Where in a line each field is, counted from 0; -1 for one that the header lacks."""
+def _read_header(layout: Layout) -> dict[str, Column]:
+    """What a file's header says: how many fields a line may have, and where each of them is.
+
+    The width is null if the header is unusable. Slots count from 0; that of an absent name is -1.
+    """
+    header = split_fields(F.col("header_text"))
 
     def slot(name: Column) -> Column:
         return F.array_position(header, name).cast("int") - 1
 
-    wanted = F.lit([list(names) for names in layout.columns.values()])
-    others = F.array_except(header, F.lit(layout.names))
+    known = F.lit([list(names) for names in layout.columns.values()])
+    others = F.array_except(header, F.flatten(known))
     return {
-        "_slots": F.transform(wanted, lambda names: F.array_max(F.transform(names, slot))),
+        "_width": F.when(layout.fits(header), F.size(header)),
+        "_slots": F.transform(known, lambda names: F.array_max(F.transform(names, slot))),
         "_other_slots": F.map_from_arrays(others, F.transform(others, slot)),
+        **{f"{c}_header": F.get(layout.names_for(c, header), 0) for c in layout.required},
     }
 
 

@@ -107,7 +107,8 @@ class Draft(Snapshot):
         options: Mapping[str, str],
     ) -> None:
         version = f"version=v{self.number + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).save(f"{self._root.path}/{table}/{version}", **options)
+        target = f"{self._root.path}/{table}/{version}"
+        rows.write.partitionBy(*partition_by).save(target, **options)
         written = [version]
         if partition_by:
             names = self._root.names(f"{table}/{version}/{partition_by[0]}=*")

@@ -48,7 +48,7 @@ def start_export_ingest(
 
 
 def load_log(files: DataFrame, parsed: DataFrame) -> DataFrame:
-    """One row per file, also one without data lines: what became of its lines, and what it covers."""
+    """One row per file, even an empty one: what became of its lines, and what it covers."""
     lines = parsed.withColumn("outcome", F.coalesce("reason", F.lit("loaded")))
     loaded = "FILTER (WHERE outcome = 'loaded')"
     return (

@@ -83,14 +83,13 @@ def _line_verdicts(rows: DataFrame, settings: Settings) -> DataFrame:
 
 def _per_period(lines: DataFrame, period_hours: int, settings: Settings) -> DataFrame:
     """Count by hour first, so that only the hourly counts are copied into their periods."""
-    by_tech = (
-        F.struct(F.lit(tech).alias("tech"), F.count_if(f"failing_{tech}g").alias("failing_readings"))
-        for tech in settings.techs
-    )
+    failing = {str(tech): F.count_if(f"failing_{tech}g") for tech in settings.techs}
+    starts = F.transform(F.sequence(F.col("hour") - (period_hours - 1), "hour"), hour_start)
     periods = (
         lines.groupBy(hour_number("kpi_time").alias("hour"), "region")
-        .agg(F.count("*").alias("readings"), F.array(*by_tech).alias("by_tech"))
-        .withColumn("start", F.explode(F.sequence(F.col("hour") - (period_hours - 1), "hour")))
-        .select(hour_start("start").alias("period_start"), "region", "readings", F.inline("by_tech"))
+        .agg(F.count("*").alias("readings"), *(failing[tech].alias(tech) for tech in failing))
+        .withColumn("period_start", F.explode(starts))
+        .unpivot(["period_start", "region", "readings"], list(failing), "tech", "failing_readings")
+        .withColumn("tech", F.col("tech").cast("int"))
     )
     return with_kpi_day(periods, "period_start")

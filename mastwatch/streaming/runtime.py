@@ -13,6 +13,7 @@ from mastwatch.functions.compose import stack_tables
 from mastwatch.sources.filesystem import Folder
 from mastwatch.sources.store import Draft, TableStore
 from mastwatch.sources.warehouse import Warehouse
+from mastwatch.validation import InputError
 
 # The keyword arguments of ``DataStreamWriter.trigger``, such as {"processingTime": "5 minutes"}.
 Trigger = Mapping[str, Any]
@@ -55,7 +56,10 @@ def publish_batches(
 
     def publish(batch: DataFrame, number: int) -> None:
         store = TableStore(batch.sparkSession, output)
-        if store.snapshot().notes.get(_LAST_BATCH) == number:
+        published = store.snapshot().notes.get(_LAST_BATCH, -1)
+        if number not in (published, published + 1):
+            raise InputError(f"the checkpoint in {output} does not belong to the tables there")
+        if number == published:
             # Spark saves the state of an aggregation only if its batch is run to the end.
             batch.write.format("noop").mode("append").save()
             return

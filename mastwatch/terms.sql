@@ -138,7 +138,8 @@ parsed_readings AS NOT MATERIALIZED (
         missing[3] OR numbers[3] <= 0 AS availability_off
     FROM (
         SELECT r.*,
-            list_transform(texts, lambda t: t IS NULL OR list_contains(missing_tokens, t)) AS missing,
+            list_transform(texts, lambda t: t IS NULL OR list_contains(missing_tokens, t))
+                AS missing,
             list_transform(texts, lambda t: CASE WHEN regexp_full_match(replace(t, ',', ''),
                 ' *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity)) *')
                 THEN try_cast(replace(t, ',', '') AS DOUBLE) END) AS numbers

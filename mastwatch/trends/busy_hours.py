@@ -8,7 +8,7 @@ from mastwatch.operators.site_hours import SERIES, to_site_hours
 
 
 def find_busy_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each site, technology and day, the earliest hour with the most payload, and its verdict."""
+    """Per site, technology and day, the earliest hour with the most payload, and its verdict."""
     same_day = Window.partitionBy(*SERIES, "kpi_day").orderBy(F.desc("payload"), "kpi_time")
     whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (

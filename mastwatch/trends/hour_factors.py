@@ -22,7 +22,7 @@ def polish_hour_factors(site_hours: DataFrame, sweeps: int = 5) -> DataFrame:
     """
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, not {sweeps}")
-    logs = site_hours.where("throughput > 0").selectExpr(*SERIES, "kpi_time", "ln(throughput) AS log")
+    logs = site_hours.where("throughput > 0").selectExpr("site", *_HOUR, "ln(throughput) AS log")
     site_effect = F.median(F.col("log") - F.col("hour_effect")).over(Window.partitionBy(*SERIES))
 
     with cached(logs.sortWithinPartitions(*SERIES)) as logs:

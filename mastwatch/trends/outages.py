@@ -139,7 +139,9 @@ def unsynced_periods(kpi: DataFrame, unsync: DataFrame, settings: Settings = DEF
     return periods.select("site_id", *hour_span(), "failures")
 
 
-def regional_dips(kpi: DataFrame, min_percent: int = 90, settings: Settings = DEFAULTS) -> DataFrame:
+def regional_dips(
+    kpi: DataFrame, min_percent: int = 90, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The hours in which a region's reporting sites fell below a share of its last 24 hours' peak.
 
     All hours of all run days are considered, so an hour without a single row is a dip too.

@@ -27,6 +27,7 @@ def fill_gaps(site_hours: DataFrame, max_hours: int = 6) -> DataFrame:
     in_order = Window.partitionBy(*SERIES).orderBy("hour")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     known_hour = F.when(F.col("payload").isNotNull(), F.col("hour"))
+    hours_before = (F.lag("hour", n).over(in_order) for n in range(1, max_hours + 1))
     gap, step = F.col("gap_hours"), F.col("step")
     hour = F.col("start_hour") + step
     rise = F.col("payload") - F.col("start_payload")
@@ -36,7 +37,7 @@ def fill_gaps(site_hours: DataFrame, max_hours: int = 6) -> DataFrame:
             {
                 "start_hour": F.max(known_hour).over(earlier),
                 "start_payload": F.last("payload", True).over(earlier),
-                "seen": F.array(*(F.lag("hour", n).over(in_order) for n in range(1, max_hours + 1))),
+                "seen": F.array(*hours_before),
             }
         )
         .withColumn("gap_hours", (F.col("hour") - F.col("start_hour") - 1).cast("int"))
@@ -63,11 +64,11 @@ def unusual_payloads(site_hours: DataFrame, max_spreads: float = 6, min_days: in
     return (
         site_hours.where("payload > 0")
         .withColumn("hour_of_day", F.hour("kpi_time"))
-        .withColumns(
-            {"usual_payload": F.median("payload").over(same_hour), "days": F.count("*").over(same_hour)}
-        )
+        .withColumn("usual_payload", F.median("payload").over(same_hour))
+        .withColumn("days", F.count("*").over(same_hour))
         .withColumn("spread", F.median(F.abs(deviation)).over(same_hour))
-        .where((F.col("days") >= min_days) & (spread > 0) & (F.abs(deviation) > max_spreads * spread))
+        .where((F.col("days") >= min_days) & (spread > 0))
+        .where(F.abs(deviation) > max_spreads * spread)
         .withColumn("score", deviation / spread)
         .select(*SERIES, "kpi_time", "payload", "usual_payload", "spread", "score")
     )
@@ -106,7 +107,11 @@ def clipped_baselines(site_hours: DataFrame, max_deviations: float = 3) -> DataF
 
 
 def _describe(ascending: Column, passes: Column, max_deviations: float) -> Column:
-    """The mean and population deviation of sorted values, and whether none of them is an outlier."""
+    """The mean and population deviation of sorted values, and whether none is an outlier.
+
+    Each step is applied to an array of one element, so that it sees the result of the step before
+    as a value and does not compute it again for every payload.
+    """
 
     def total(values: Column, term) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))

@@ -17,10 +17,10 @@ from mastwatch.sources.lookups import Lookups
 
 
 def finding_changes(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each site's problems against the day before: ``new``, ``persisting``, ``cleared`` or ``silent``.
+    """Each site's problems compared with the run of the day before, if there was one.
 
-    A problem that is gone is only cleared if the site still reports. A run is compared only if
-    there was one on the day before.
+    A problem is ``new`` or ``persisting``. One that is gone is ``cleared`` if the site still
+    reports, and otherwise ``silent``.
     """
     days = run_days(kpi)
     compared = days.intersect(days.select(F.date_add("run_day", 1)))
@@ -28,7 +28,7 @@ def finding_changes(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAU
         stack(2, run_day, findings, 0L, date_add(run_day, 1), 0L, findings)
         AS (run_day, today, before)
     """
-    reporting = clean_rows(kpi, settings).selectExpr("run_day", "site", "true AS reports").distinct()
+    reporting = clean_rows(kpi, settings).selectExpr("run_day", "site", "true AS reports")
     status = (
         F.when(F.col("findings_before") == 0, "new")
         .when(F.col("findings_today") > 0, "persisting")
@@ -42,7 +42,7 @@ def finding_changes(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAU
         .groupBy("run_day", "site", "tech", "rule")
         .agg(F.sum("today").alias("findings_today"), F.sum("before").alias("findings_before"))
         .join(compared, "run_day", "left_semi")
-        .join(reporting, ["run_day", "site"], "left")
+        .join(reporting.distinct(), ["run_day", "site"], "left")
         .withColumn("status", status)
         .drop("reports")
     )

@@ -19,6 +19,7 @@ from mastwatch.operators.rules import with_verdicts
 from mastwatch.workspace import checkpoint
 
 _BLACKOUT = ["region", "first", "last"]
+_HISTORY = ["region", "history"]
 _COUPLE = ["region", "one", "other"]
 
 
@@ -37,49 +38,70 @@ def find_blackouts(kpi: DataFrame, min_hours: int = 2, settings: Settings = DEFA
 
 
 def group_sites(blackouts: DataFrame) -> DataFrame:
-    """For each linked site: its group's smallest name, its group's size, and its direct links."""
-    members = checkpoint(_couples(checkpoint(blackouts)))
-    centres = members.groupBy(*_COUPLE).agg(F.min("site").alias("centre"))
-    stars = join_hot_keys(members, centres, _COUPLE).select("site", "centre")
-    groups = connected_components(stars).toDF("site", "group_site")
-    sizes = groups.groupBy("group_site").agg(F.count("*").alias("group_size"))
-    return join_hot_keys(groups, sizes, ["group_site"]).join(_count_links(members), "site")
+    """For each linked site: its group's smallest name, its group's size, and its direct links.
+
+    Sites with the same history have the same links, so one ``delegate`` stands for them all.
+    """
+    histories = checkpoint(_shared_histories(checkpoint(blackouts)))
+    delegates = histories.groupBy(*_HISTORY).agg(
+        F.min("site").alias("delegate"), F.count("*").alias("sites")
+    )
+    couples = checkpoint(_couples(delegates))
+
+    centres = couples.groupBy(*_COUPLE).agg(F.min("delegate").alias("centre"))
+    stars = join_hot_keys(couples, centres, _COUPLE).select("delegate", "centre")
+    grouped = checkpoint(
+        delegates.join(_count_links(couples).where("link_count > 0"), "delegate")
+        .join(connected_components(stars).withColumnRenamed("node", "delegate"), "delegate", "left")
+        .withColumn("group_site", F.coalesce("root", "delegate"))
+    )
+    sizes = grouped.groupBy("group_site").agg(F.sum("sites").alias("group_size"))
+    sites = join_hot_keys(histories, join_hot_keys(grouped, sizes, ["group_site"]), _HISTORY)
+    return sites.select("site", "group_site", "group_size", "link_count")
 
 
-def _couples(blackouts: DataFrame) -> DataFrame:
-    """For each site, every couple of its blackouts that other sites have too.
+def _shared_histories(blackouts: DataFrame) -> DataFrame:
+    """For each site that shares two or more blackouts with others, their ids as ``history``.
 
-    All sites order their blackouts alike, the most widespread first. ``skipped`` holds the site's
-    blackouts that come before the couple's second and are not its first. The calendar bounds the
-    number of blackouts of one site.
+    All sites order them alike, the most widespread first. The calendar bounds a history's length.
     """
     shared = blackouts.groupBy(*_BLACKOUT).count().where("count > 1")
-    blackout = F.struct((-F.col("count")).alias("rarity"), "first", "last")
+    blackout = F.expr("struct(-count AS rarity, shiftleft(first, 32) + last - first AS id)")
     return (
         join_hot_keys(blackouts, shared, _BLACKOUT)
         .groupBy("site", "region")
-        .agg(F.sort_array(F.collect_list(blackout)).alias("history"))
-        .selectExpr("*", "posexplode(history) AS (place, other)")
-        .selectExpr("site", "region", "other", "slice(history, 1, place) AS before")
+        .agg(F.sort_array(F.collect_list(blackout))["id"].alias("history"))
+        .where("size(history) > 1")
+    )
+
+
+def _couples(delegates: DataFrame) -> DataFrame:
+    """Every couple of blackouts in each history: ``one`` and, further down the history, ``other``.
+
+    ``skipped`` holds the rest of the blackouts that come before ``other``.
+    """
+    return (
+        delegates.selectExpr("*", "posexplode(history) AS (place, other)")
+        .withColumn("before", F.expr("slice(history, 1, place)"))
         .withColumn("one", F.explode("before"))
-        .selectExpr("site", *_COUPLE, "array_remove(before, one) AS skipped")
+        .selectExpr("delegate", "sites", *_COUPLE, "array_remove(before, one) AS skipped")
     )
 
 
-def _count_links(members: DataFrame) -> DataFrame:
-    """Each site's number of direct links: its partners, less itself.
+def _count_links(couples: DataFrame) -> DataFrame:
+    """Each delegate's number of direct links: its partners, less itself.
 
     A link is counted once, at the first two blackouts that both sites have. A couple is those two
     exactly if the sites skipped no common blackout. Sites that skipped the same ones are counted
     as one class, and the more widespread a couple is, the fewer classes it can have.
     """
-    classes = members.groupBy(*_COUPLE, "skipped").count()
-    partners = classes.withColumnsRenamed({"skipped": "theirs", "count": "partners"})
+    classes = couples.groupBy(*_COUPLE, "skipped").agg(F.sum("sites").alias("partners"))
     reach = (
-        classes.join(partners, _COUPLE)
+        classes.drop("partners")
+        .transform(join_hot_keys, classes.withColumnRenamed("skipped", "theirs"), _COUPLE)
         .where(~F.arrays_overlap("skipped", "theirs"))
         .groupBy(*_COUPLE, "skipped")
         .agg(F.sum("partners").alias("partners"))
     )
-    counted = join_hot_keys(members, reach, [*_COUPLE, "skipped"])
-    return counted.groupBy("site").agg((F.sum("partners") - 1).alias("link_count"))
+    counted = join_hot_keys(couples, reach, [*_COUPLE, "skipped"])
+    return counted.groupBy("delegate").agg((F.sum("partners") - 1).alias("link_count"))

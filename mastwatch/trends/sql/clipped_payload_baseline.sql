@@ -3,7 +3,9 @@ WITH RECURSIVE passes(site, tech, hours, kept, number) AS (
     UNION ALL
     SELECT site, tech, hours, remaining, number + 1
     FROM (
-        SELECT *, list_filter(kept, lambda v: deviation = 0 OR abs(v - mean) <= 3 * deviation) AS remaining
+        SELECT *,
+            list_filter(kept, lambda v: deviation = 0 OR abs(v - mean) <= 3 * deviation)
+                AS remaining
         FROM (SELECT *, list_avg(kept) AS mean, list_stddev_pop(kept) AS deviation FROM passes))
     WHERE len(remaining) < len(kept)
 )

@@ -1,6 +1,7 @@
 WITH absent AS (
     SELECT *, kpi_time - to_hours(row_number() OVER (PARTITION BY site_id ORDER BY kpi_time)) AS run
-    FROM (SELECT DISTINCT site_id, run_day + to_hours(h) AS kpi_time FROM accepting, range(24) AS t(h))
+    FROM (SELECT DISTINCT site_id, run_day + to_hours(h) AS kpi_time
+        FROM accepting, range(24) AS t(h))
     ANTI JOIN clean_rows USING (site_id, kpi_time)
     WHERE site_id IS NOT NULL
 )

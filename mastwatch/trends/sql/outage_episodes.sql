@@ -1,7 +1,10 @@
 WITH runs AS (
-    SELECT site, tech, min(kpi_time) AS first_hour, max(kpi_time) AS last_hour, count(*) AS hour_count
+    SELECT site, tech,
+        min(kpi_time) AS first_hour, max(kpi_time) AS last_hour, count(*) AS hour_count
     FROM (
-        SELECT *, kpi_time - to_hours(row_number() OVER (PARTITION BY site, tech ORDER BY kpi_time)) AS run
+        SELECT *,
+            kpi_time - to_hours(row_number() OVER (PARTITION BY site, tech ORDER BY kpi_time))
+                AS run
         FROM site_hours WHERE down)
     GROUP BY site, tech, run
 ),

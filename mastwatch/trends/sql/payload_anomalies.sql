@@ -7,6 +7,7 @@ WITH usual AS (
 SELECT *, (payload - usual_payload) / spread AS score
 FROM (
     SELECT *,
-        median(abs(payload - usual_payload)) OVER (PARTITION BY site, tech, hour(kpi_time)) AS spread
+        median(abs(payload - usual_payload)) OVER (
+            PARTITION BY site, tech, hour(kpi_time)) AS spread
     FROM usual)
 WHERE spread > 0 AND abs(payload - usual_payload) > 6 * spread

@@ -4,7 +4,8 @@ WITH trusted AS (
         AND isfinite(throughput) AND throughput >= 0 AND isfinite(payload) AND payload >= 0
         AND availability BETWEEN 0 AND 100
     QUALIFY row_number() OVER (
-        PARTITION BY site, tech, kpi_time ORDER BY delivered_at DESC, file_id DESC, line_no DESC) = 1
+        PARTITION BY site, tech, kpi_time
+        ORDER BY delivered_at DESC, file_id DESC, line_no DESC) = 1
 )
 SELECT kpi_time::DATE AS kpi_day, site_id[1] AS region, tech, count(*) AS readings,
     sum(payload) AS payload_kb,

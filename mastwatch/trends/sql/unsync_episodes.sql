@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT site_id, min(kpi_time) AS first_hour, max(kpi_time) AS last_hour, count(*) AS hour_count
     FROM (
-        SELECT *, kpi_time - to_hours(row_number() OVER (PARTITION BY site_id ORDER BY kpi_time)) AS run
+        SELECT *,
+            kpi_time - to_hours(row_number() OVER (PARTITION BY site_id ORDER BY kpi_time)) AS run
         FROM sync_hours WHERE any_flagged)
     GROUP BY site_id, run
 )

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from mastwatch.sources.filesystem import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -52,10 +54,23 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     Later steps read only the columns they need, and the planner decides on a broadcast from the
     table's measured size instead of an estimate.
     """
-    spark = table.sparkSession
-    path = new_folder(spark, label)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _write_and_read(table, new_folder(table.sparkSession, label))
+
+
+@contextmanager
+def staged(table: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a large table: its new folder is removed after the block."""
+    folder = new_folder(table.sparkSession, label)
+    try:
+        yield _write_and_read(table, folder)
+    finally:
+        path, file_system = hadoop_path(table.sparkSession, folder)
+        file_system.delete(path, True)
+
+
+def _write_and_read(table: DataFrame, folder: str) -> DataFrame:
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 @contextmanager

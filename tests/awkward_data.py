@@ -31,7 +31,20 @@ ODD_CELLS = [
     *[None, "0"] * 8,
     *("-0", "0.00", "-3", "0.01", "8", "40.96", "40.96000000000001", "40.959999", "128", "101"),
     *("1,234.5", "1,000", "1000.0", ",", "1,2e,3", ".5", "73.", "+64", "1.2E+02", " 57.5 ", "007"),
-    *("inf", "-Infinity", "+INF", "1e-999", "1d", "7f", "0x1p3", "1_000", "NAN", " N/A", "\t5", "."),
+    *(
+        "inf",
+        "-Infinity",
+        "+INF",
+        "1e-999",
+        "1d",
+        "7f",
+        "0x1p3",
+        "1_000",
+        "NAN",
+        " N/A",
+        "\t5",
+        ".",
+    ),
     *("1.2.3", "١٢٣", "-", " ", "1e", "-,123", "- 1"),
 ]
 REMARKS = [None, "", "NA", '""', '"', "a,b", "line\nbreak", "cr\r\nlf\r", "back\\slash\\", " é "]
@@ -71,7 +84,9 @@ def _kpi_rows(chance: random.Random) -> list[dict]:
                 continue
             for _ in range(0 if hour == 33 else chance.choices([0, 1, 2, 4], [3, 20, 3, 1])[0]):
                 when = chance.choices([hour, hour + 0.5, hour + 1 / 3.6e9, None], [40, 1, 1, 1])[0]
-                delay = timedelta(hours=chance.choice([-1, 1, 2, 24, 30]), seconds=chance.choice([0, 0.5]))
+                delay = timedelta(
+                    hours=chance.choice([-1, 1, 2, 24, 30]), seconds=chance.choice([0, 0.5])
+                )
                 row = kpi_row(
                     name,
                     when,
@@ -87,7 +102,15 @@ def _kpi_rows(chance: random.Random) -> list[dict]:
 
 
 def _lists(chance: random.Random) -> dict[str, list[dict]]:
-    dates = [None] * 4 + ["2020-01-01", "2099-01-01", "2099-01-01", "2099-02-30", "2099-1-1", "", "pending"]
+    dates = [None] * 4 + [
+        "2020-01-01",
+        "2099-01-01",
+        "2099-01-01",
+        "2099-02-30",
+        "2099-1-1",
+        "",
+        "pending",
+    ]
     register, deactivated, unsync = [], [], []
     for run_day in map(day, (*DAYS, 5)):
         for site_id in [*IDS, "T0008", "t0001", "T0002 ", "T0003\n", None]:
@@ -125,7 +148,12 @@ def _damaged(chance: random.Random, cells: list) -> str:
 
 def _file(chance: random.Random, names: list[str], size: int, banner: list[str]) -> list[str]:
     times = [str(at(hour)) for hour in range(24, 48)] + [None, "N/A", "2024-03-10 02:30:00"]
-    times += ["2024-02-30 00:00:00", "2024-03-09 24:00:00", "2024-3-9 1:00:00", "2024-03-09T01:00:00"]
+    times += [
+        "2024-02-30 00:00:00",
+        "2024-03-09 24:00:00",
+        "2024-3-9 1:00:00",
+        "2024-03-09T01:00:00",
+    ]
 
     def cell(name: str) -> str | None:
         if name == "Time":

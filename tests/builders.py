@@ -174,7 +174,11 @@ def write_worked_example(landing: Path, folder: Path) -> list[str]:
     sheets = {
         "register.csv": [",".join(row) for row in (REGISTER_HEADERS, *register)],
         "deactivated.csv": ["MOENTITYNAME", "BSC1/T0004A", "BSC1/T0004B"],
-        "unsync.csv": ["site_id,2024030900,2024030901,DAILY_SUMMATION", "T0005,1,0,1", "T0002,,0,0"],
+        "unsync.csv": [
+            "site_id,2024030900,2024030901,DAILY_SUMMATION",
+            "T0005,1,0,1",
+            "T0002,,0,0",
+        ],
     }
     for name, lines in sheets.items():
         (folder / name).write_text("\n".join(lines))

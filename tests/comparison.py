@@ -33,9 +33,9 @@ def assert_matches_definition(result, query, data_dir: str) -> None:
     """Same columns, types and rows as the query's SQL; doubles agree to nine digits."""
     actual, expected = result.toArrow(), run_duckdb(sql_definition(query), data_dir)
     assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, data_dir
     for got, wanted in zip(_tuples(actual), _tuples(expected)):
-        assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
+        assert got == wanted or all(map(_same, got, wanted)), f"{data_dir}: {got} != {wanted}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

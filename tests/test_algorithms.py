@@ -37,7 +37,9 @@ def test_rows_are_numbered_across_partitions(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance = random.Random(1)
     rows = [(chance.choice("hhhhhhab"), chance.randrange(4), f"site {n}") for n in range(900)]
-    numbered = number_rows(table_of(spark, rows, "g", "score", "name"), ["g"], [F.desc("score"), "name"], "n")
+    numbered = number_rows(
+        table_of(spark, rows, "g", "score", "name"), ["g"], [F.desc("score"), "name"], "n"
+    )
 
     expected = []
     for group in "abh":
@@ -56,20 +58,34 @@ def test_merged_runs_equal_the_runs_of_their_steps(spark):
     expected = [(key, first, last) for (key, first), (_, last) in zip(firsts, lasts)]
 
     assert rows_of(merge_runs(table_of(spark, runs, "key", "first", "last"), ["key"])) == expected
-    assert rows_of(consecutive_runs(table_of(spark, steps, "key", "step"), ["key"], "step")) == expected
+    assert rows_of(
+        consecutive_runs(table_of(spark, steps, "key", "step"), ["key"], "step")
+    ) == expected
 
 
 @pytest.mark.parametrize("largest_group", [0, medians.MAX_VALUES_IN_ONE_TASK + 1])
 def test_medians_are_exact_on_both_ways(spark, largest_group):
     chance = random.Random(3)
-    groups = {size: [chance.gauss(0, 1) for _ in range(size)] for size in (*range(1, 45), 3000, 3001)}
-    groups |= {-1: [5.0] * 500, -2: [0.0] * 400 + [9.0] * 400, -3: [float(n % 3) for n in range(999)]}
-    rows = table_of(spark, [(key, v) for key, values in groups.items() for v in values], "key", "value")
+    groups = {
+        size: [chance.gauss(0, 1) for _ in range(size)] for size in (*range(1, 45), 3000, 3001)
+    }
+    groups |= {
+        -1: [5.0] * 500,
+        -2: [0.0] * 400 + [9.0] * 400,
+        -3: [float(n % 3) for n in range(999)],
+    }
+    rows = table_of(
+        spark, [(key, v) for key, values in groups.items() for v in values], "key", "value"
+    )
     found = medians.exact_medians(rows.repartition(7), ["key"], "value", largest_group, accuracy=20)
-    assert dict(rows_of(found)) == {key: statistics.median(values) for key, values in groups.items()}
+    assert dict(rows_of(found)) == {
+        key: statistics.median(values) for key, values in groups.items()
+    }
 
 
-def test_hour_factors_are_the_same_when_hours_are_too_large_for_one_task(spark, awkward_dir, monkeypatch):
+def test_hour_factors_are_the_same_when_hours_are_too_large_for_one_task(
+    spark, awkward_dir, monkeypatch
+):
     monkeypatch.setattr(medians, "MAX_VALUES_IN_ONE_TASK", 1)
     query = all_queries()["network_hour_factors"]
     assert_matches_definition(query(spark, awkward_dir), query, awkward_dir)
@@ -88,7 +104,9 @@ def test_links_are_counted_exactly_despite_region_wide_blackouts(spark):
     chance = random.Random(5)
     shares = {"T": [0.9, 0.8, 0.5] + [0.08] * 12, "K": [0.05] * 30}
     suffered = {
-        f"{region}{number:04d}": {start for start, share in enumerate(odds) if chance.random() < share}
+        f"{region}{number:04d}": {
+            start for start, share in enumerate(odds) if chance.random() < share
+        }
         for region, odds in shares.items()
         for number in range(150)
     }
@@ -100,9 +118,13 @@ def test_links_are_counted_exactly_despite_region_wide_blackouts(spark):
     roots, degree = components_of(links), defaultdict(int)
     for site in (site for link in links for site in link):
         degree[site] += 1
-    expected = [(site, root, [*roots.values()].count(root), degree[site]) for site, root in roots.items()]
+    expected = [
+        (site, root, [*roots.values()].count(root), degree[site]) for site, root in roots.items()
+    ]
 
-    blackouts = [(site, site[0], 5 * n, 5 * n + 1) for site, starts in suffered.items() for n in starts]
+    blackouts = [
+        (site, site[0], 5 * n, 5 * n + 1) for site, starts in suffered.items() for n in starts
+    ]
     found = group_sites(table_of(spark, blackouts, "site", "region", "first", "last"))
     assert len(set(roots.values())) > 2
     assert rows_of(found) == sorted(expected)
@@ -117,7 +139,11 @@ def test_as_of_looks_back_over_any_number_of_days(spark):
         earlier = [when for k, when in history if k == key and when <= hour]
         return history[key, max(earlier)] if earlier else None
 
-    rows = table_of(spark, [(n, key, at(hour)) for n, key, hour in asked] + [(400, 0, None)], "n", "key", "time")
-    changes = table_of(spark, [(key, at(hour), v) for (key, hour), v in history.items()], "key", "time", "v")
+    rows = table_of(
+        spark, [(n, key, at(hour)) for n, key, hour in asked] + [(400, 0, None)], "n", "key", "time"
+    )
+    changes = table_of(
+        spark, [(key, at(hour), v) for (key, hour), v in history.items()], "key", "time", "v"
+    )
     expected = [(n, in_force(key, hour)) for n, key, hour in asked] + [(400, None)]
     assert rows_of(as_of(rows, changes, ["key"], "time", "v"), "n", "v") == expected

@@ -47,7 +47,9 @@ def test_ingest_and_watch_load_the_same_rows(spark, landing, tmp_path):
     write_worked_example(landing, tmp_path)
     assert run("ingest", "kpi", "--landing", landing, "--output", tmp_path / "batch") == 0
     assert run("watch", "--landing", landing, "--output", tmp_path / "live") == 0
-    batch, live = (rows_of(TableStore(spark, tmp_path / name).read("kpi")) for name in ("batch", "live"))
+    batch, live = (
+        rows_of(TableStore(spark, tmp_path / name).read("kpi")) for name in ("batch", "live")
+    )
     assert len(batch) == 9 and batch == live
 
 

@@ -13,7 +13,9 @@ from tests.comparison import rows_of
 def counters_of(spark, **volumes: list[tuple]) -> dict:
     """The 4G tables, given each vendor's rows as node, hour and volume."""
     return {
-        feed: frame(spark, feed.table, [counter_row(feed.table, *r) for r in volumes.get(feed.vendor, [])])
+        feed: frame(
+            spark, feed.table, [counter_row(feed.table, *r) for r in volumes.get(feed.vendor, [])]
+        )
         for feed in COUNTER_FEEDS
         if feed.tech == 4
     }
@@ -21,7 +23,9 @@ def counters_of(spark, **volumes: list[tuple]) -> dict:
 
 def test_rows_of_one_node_and_hour_are_combined_in_every_way(spark):
     tables = counters_of(
-        spark, ericsson=[("T0001L", 0, v) for v in (1, 2)], nsn=[("T0001L", 0, v) for v in (7, 8, 9)]
+        spark,
+        ericsson=[("T0001L", 0, volume) for volume in (1, 2)],
+        nsn=[("T0001L", 0, volume) for volume in (7, 8, 9)],
     )
     volumes = [f"{vendor}_volume_kbit" for vendor in ("ericsson", "huawei", "nsn")]
     expected = [(one, None, other) for one in (1, 2) for other in (7, 8, 9)]
@@ -36,7 +40,9 @@ def test_null_keys_match_nothing_and_are_kept(spark):
 
 def test_a_finding_meets_every_node_of_its_site(spark):
     kpi = frame(spark, "kpi_hourly", [kpi_row("T0001X", hour, g4=NO_THROUGHPUT) for hour in (0, 1)])
-    tables = counters_of(spark, huawei=[("T0001L", 0, 5), ("T0002L", 0, 6)], nsn=[("x_T0001", 0, 7)])
+    tables = counters_of(
+        spark, huawei=[("T0001L", 0, 5), ("T0002L", 0, 6)], nsn=[("x_T0001", 0, 7)]
+    )
     paired = attach_counters(find_failures(kpi), tables)
     assert rows_of(paired, "kpi_time", "node", "node_id") == [
         (at(0), "T0001L", "T0001L"),
@@ -47,7 +53,9 @@ def test_a_finding_meets_every_node_of_its_site(spark):
 
 def test_tables_may_keep_their_export_headers_and_any_counters(spark):
     feed = COUNTER_FEEDS[0]
-    table = spark.sql(f"SELECT 'T0001L' {feed.node_header}, TIMESTAMP_NTZ '2024-03-09' Time, 3 `L.Bits`")
+    table = spark.sql(
+        f"SELECT 'T0001L' {feed.node_header}, TIMESTAMP_NTZ '2024-03-09' Time, 3 `L.Bits`"
+    )
     assert rows_of(merge_counters({feed: table}), "site_id", "`ericsson_L.Bits`") == [("T0001", 3)]
     with pytest.raises(InputError, match=f"{feed.table} lacks required columns: kpi_time"):
         merge_counters({feed: table.drop("Time")})

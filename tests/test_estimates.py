@@ -39,7 +39,10 @@ def many_sites(spark, rows: int, site: str, hour: str = "0"):
 
 
 def test_coverage(spark, any_dir):
-    exact = "SELECT kpi_time, count(*), count(DISTINCT site) FROM clean_rows WHERE kpi_time NOT NULL GROUP BY 1"
+    exact = """
+        SELECT kpi_time, count(*), count(DISTINCT site)
+        FROM clean_rows WHERE kpi_time IS NOT NULL GROUP BY kpi_time
+    """
     estimated = rows_of(queries.approx_hourly_coverage(spark, any_dir))
     assert_only_the_last_column_is_estimated(estimated, ask(exact, any_dir))
 
@@ -68,18 +71,25 @@ def test_sketches_stay_small_and_can_be_stored_day_by_day(spark, store):
     register = frame(spark, "site_register", [register_row("T0001", day(n)) for n in (0, 6, 7)])
     for offset, first in ((0, 0), (6, 25_000), (7, 50_000), (7, 50_000)):
         kpi = many_sites(spark, 50_000, f"concat('T0001_', id + {first})")
-        daily = sketches.store_failure_sketches(kpi.withColumn("run_day", F.lit(day(offset))), register, store)
+        daily = sketches.store_failure_sketches(
+            kpi.withColumn("run_day", F.lit(day(offset))), register, store
+        )
     assert daily.agg(F.max(F.length("sites"))).first()[0] < 17_000
 
-    weekly = rows_of(sketches.estimate_affected_sites(daily).where("tech = 2 AND rule = 'all_kpis'"))
+    weekly = rows_of(
+        sketches.estimate_affected_sites(daily).where("tech = 2 AND rule = 'all_kpis'")
+    )
     exact = [(0, 50_000, 50_000), (6, 100_000, 75_000), (7, 100_000, 75_000)]
-    assert_only_the_last_column_is_estimated(weekly, [(day(n), 2, "all_kpis", *c) for n, *c in exact])
+    assert_only_the_last_column_is_estimated(
+        weekly, [(day(n), 2, "all_kpis", *c) for n, *c in exact]
+    )
 
 
 def test_quantiles(spark, any_dir):
     exact = """
         SELECT tech, site_id[1], kpi, list_sort(list(value))
-        FROM (SELECT *, unnest(['throughput', 'payload', 'availability']) kpi, unnest(numbers) AS value
+        FROM (SELECT *, unnest(['throughput', 'payload', 'availability']) AS kpi,
+                  unnest(numbers) AS value
               FROM readings)
         WHERE site_id IS NOT NULL AND value > 0 AND isfinite(value)
         GROUP BY ALL
@@ -106,13 +116,18 @@ def assert_floods_are_found(estimated: list[tuple], rows_by_name: dict) -> None:
 
 
 def test_flooding_sites(spark, any_dir):
-    exact = ask("SELECT run_day, site, count(*) FROM clean_rows WHERE site NOT NULL GROUP BY ALL", any_dir)
+    exact = ask(
+        "SELECT run_day, site, count(*) FROM clean_rows WHERE site NOT NULL GROUP BY ALL", any_dir
+    )
     estimated = rows_of(queries.approx_flooding_sites(spark, any_dir))
     assert_floods_are_found(estimated, {row[:2]: row[2] for row in exact})
 
 
 def test_flooding_sites_among_more_names_than_the_sketch_tracks(spark):
-    site = "CASE WHEN id % 3 = 0 THEN 'hub' WHEN id < 6100 THEN 'early' WHEN id % 101 = 1 THEN 'near' ELSE string(id) END"
+    site = """CASE
+        WHEN id % 3 = 0 THEN 'hub' WHEN id < 6100 THEN 'early' WHEN id % 101 = 1 THEN 'near'
+        ELSE string(id)
+    END"""
     kpi = many_sites(spark, 200_000, site)
     estimated = rows_of(sketches.estimate_flooding_sites(kpi))
     assert [row[1] for row in estimated] == ["early", "hub"]
@@ -128,7 +143,9 @@ def test_the_sample_is_full_fair_and_weighted(spark, any_dir):
     groups = {row[:3]: row[3] for row in ask(exact, any_dir)}
     sample = rows_of(failure_review_sample(spark, any_dir))
     assert len(set(sample)) == len(sample)
-    assert Counter(row[:3] for row in sample) == {g: min(len(lines), 25) for g, lines in groups.items()}
+    assert Counter(row[:3] for row in sample) == {
+        g: min(len(lines), 25) for g, lines in groups.items()
+    }
 
     in_first_half = []
     for row in sample:

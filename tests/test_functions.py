@@ -92,11 +92,17 @@ def test_times_must_be_exactly_in_format(spark):
     check(spark, times.parse_time, {"2024-03-10 02:30:00": in_the_gap} | dict.fromkeys(wrong))
     other = {"10/03/2024 02:30": in_the_gap, "30/02/2024 02:30": None, "2024-03-10 02:30:00": None}
     check(spark, lambda text: times.parse_time(text, "dd/MM/yyyy HH:mm"), other)
-    check(spark, times.parse_date, {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024": None})
+    check(
+        spark, times.parse_date, {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024": None}
+    )
 
 
 def test_hours_ignore_daylight_saving_and_the_epoch(spark):
-    moments = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 59), datetime(1969, 12, 31, 23, 1)]
+    moments = [
+        datetime(2024, 3, 10, 2, 30),
+        datetime(2024, 11, 3, 1, 59),
+        datetime(1969, 12, 31, 23, 1),
+    ]
     floors = {moment: moment.replace(minute=0) for moment in moments}
     check(spark, lambda time: times.hour_start(times.hour_number(time)), floors, pa.timestamp("us"))
 

@@ -34,13 +34,17 @@ def test_files_cut_into_many_blocks_keep_their_line_numbers_and_headers(spark, l
     set_conf("spark.sql.files.maxPartitionBytes", 700)
     set_conf("spark.sql.files.openCostInBytes", 0)
     sites = [f"T{number:04d}" for number in range(3, 120)]
-    write_file(landing, "long banner.csv", ["SITE " * 400, KPI_HEADER, *(export_line(s, 0) for s in sites)])
+    write_file(
+        landing, "long banner.csv", ["SITE " * 400, KPI_HEADER, *(export_line(s, 0) for s in sites)]
+    )
     write_file(landing, "reordered.csv", ["", "SITE,Time", *(f"{site},{at(0)}" for site in sites)])
 
     delivery = read_delivery(spark, str(landing), KPI_EXPORT)
     assert delivery.parts.count() > 10
     expected = [(f, int(s[1:]), s) for f in ("long banner.csv", "reordered.csv") for s in sites]
-    assert rows_of(kpi_records(parse_kpi_exports(delivery)), "file_name", "line_no", "site") == expected
+    assert rows_of(
+        kpi_records(parse_kpi_exports(delivery)), "file_name", "line_no", "site"
+    ) == expected
 
 
 def test_columns_are_matched_by_name_and_unknown_ones_kept(spark, landing, store):
@@ -63,7 +67,9 @@ def test_refused_lines_are_quarantined_without_harming_their_neighbours(spark, l
         KPI_HEADER: "bad_time",
         export_line("T0001X", 0, g4=("-,123", "1", "1")): "malformed",
     }
-    write_file(landing, "a.csv", ["banner", KPI_HEADER, *(x for bad in refused for x in (bad, "", good))])
+    write_file(
+        landing, "a.csv", ["banner", KPI_HEADER, *(x for bad in refused for x in (bad, "", good))]
+    )
     write_file(landing, "no banner.csv", [KPI_HEADER, good, "lost"])
     assert ingest_kpi_exports(spark, str(landing), store.path).count() == len(refused)
     quarantine = dict(rows_of(store.read("kpi_quarantine"), "line_text", "reason"))
@@ -88,7 +94,8 @@ def test_strays_are_no_exports(spark, landing, store, stray):
 def test_another_time_format(spark, landing, store):
     write_file(landing, "a.csv", ["", "Time,SITE", "09/03/2024 05:00,T0001", f"{at(6)},T0002"])
     local = Settings(time_format="dd/MM/yyyy HH:mm")
-    assert rows_of(ingest_kpi_exports(spark, str(landing), store.path, local), "kpi_time") == [(at(5),)]
+    stored = ingest_kpi_exports(spark, str(landing), store.path, local)
+    assert rows_of(stored, "kpi_time") == [(at(5),)]
     assert rows_of(store.read("kpi_quarantine"), "line_no", "reason") == [(4, "bad_time")]
 
 
@@ -105,20 +112,28 @@ def test_the_node_header_names_the_vendor(spark, landing, store):
 
 
 def test_loaded_unsync_sheets_can_excuse_findings(spark, landing, store):
-    sheet = ["site_id,2024030900,202403090130,2024030924,DAILY_SUMMATION", "T0001A,0.5,1.0,1,2", '"cut']
+    sheet = [
+        "site_id,2024030900,202403090130,2024030924,DAILY_SUMMATION",
+        "T0001A,0.5,1.0,1,2",
+        '"cut',
+    ]
     write_file(landing, "unsync/sheet.csv", sheet)
     flags = ingest_unsync_sheets(spark, str(landing), store.path)
     assert rows_of(flags, "kpi_time", "unsync_flag") == [(None, 1), (at(0), None), (at(1), 1)]
     assert rows_of(store.read("unsync_flags_quarantine"), "reason") == [("bad_quotes",)]
 
     kpi = frame(spark, "kpi_hourly", [kpi_row("T0001X", hour, DEAD) for hour in (0, 1)])
-    lookups = load_lookups(spark, frame(spark, "site_register", [register_row("T0001")]), None, flags)
+    lookups = load_lookups(
+        spark, frame(spark, "site_register", [register_row("T0001")]), None, flags
+    )
     assert rows_of(find_findings(kpi, lookups), "kpi_time") == [(at(0),)]
 
 
 def test_cleaned_csv_is_plain_csv_and_a_rerun_replaces_it(spark, store):
     for site in ("earlier", 'later, "quoted"'):
-        export_cleaned_csv(frame(spark, "kpi_hourly", [kpi_row(site, 0, ("NA", "1,000", " "))]), store)
+        export_cleaned_csv(
+            frame(spark, "kpi_hourly", [kpi_row(site, 0, ("NA", "1,000", " "))]), store
+        )
     (folder,) = store.snapshot().folders("cleaned_csv")
     files = Path(folder).glob("*.csv")
     (row,) = (row for path in files for row in csv.DictReader(path.read_text().splitlines()))

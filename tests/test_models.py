@@ -65,7 +65,9 @@ def assert_same_predictions(one, other, key_length: int) -> None:
     assert all(first[key] == pytest.approx(second[key], rel=1e-6) for key in shared)
 
 
-@pytest.mark.parametrize("name", [n for n, q in all_queries().items() if q.__module__ == queries.__name__])
+@pytest.mark.parametrize(
+    "name", [n for n, q in all_queries().items() if q.__module__ == queries.__name__]
+)
 def test_no_history_gives_no_rows(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).collect() == []
 
@@ -89,7 +91,13 @@ def test_unsync_scores_beat_counting_missing_cells(spark, sample_dir):
 
 def test_unsync_scores_ignore_the_days_own_sheet(spark, awkward_dir, tmp_path):
     all_flagged = dict.fromkeys(HOUR_COLUMNS, 1)
-    other = altered(awkward_dir, tmp_path, "unsync_matrix", lambda r: r["run_day"] >= AWKWARD_LAST_DAY, **all_flagged)
+    other = altered(
+        awkward_dir,
+        tmp_path,
+        "unsync_matrix",
+        lambda r: r["run_day"] >= AWKWARD_LAST_DAY,
+        **all_flagged,
+    )
     assert_same_predictions(*(queries.unsync_classifier(spark, d) for d in (awkward_dir, other)), 2)
 
 
@@ -117,13 +125,16 @@ def test_risk_ignores_the_target_days_rows(spark, sample_dir, tmp_path):
 
 def test_imputed_throughput_beats_the_sites_median(spark, sample_dir):
     wanted = f"""
-        SELECT site, tech, kpi_time, if(throughput > 0, 'holdout', 'imputed'), nullif(throughput, 0),
+        SELECT site, tech, kpi_time, if(throughput > 0, 'holdout', 'imputed'),
+            nullif(throughput, 0),
             median(throughput) FILTER (throughput > 0 AND kpi_time < {LAST_DAY})
                 OVER (PARTITION BY site, tech)
         FROM site_hours WHERE payload > 0
         QUALIFY coalesce(throughput, 0) = 0 OR kpi_time >= {LAST_DAY}
     """
-    exact, estimated = ask(wanted, sample_dir), rows_of(queries.throughput_imputation(spark, sample_dir))
+    exact, estimated = ask(wanted, sample_dir), rows_of(
+        queries.throughput_imputation(spark, sample_dir)
+    )
     assert [row[:5] for row in estimated] == [row[:5] for row in exact]
     assert all(0 < row[5] < math.inf for row in estimated)
     scored = [(ours[5], row[5], row[4]) for ours, row in zip(estimated, exact) if row[4] and row[5]]
@@ -133,13 +144,16 @@ def test_imputed_throughput_beats_the_sites_median(spark, sample_dir):
 def test_imputation_ignores_held_out_throughput(spark, awkward_dir, tmp_path):
     changed = {DEFAULTS.kpi_columns[0]: "7777", DEFAULTS.kpi_columns[3]: "7777"}
     other = altered(awkward_dir, tmp_path, "kpi_hourly", is_dated_last_day, **changed)
-    assert_same_predictions(*(queries.throughput_imputation(spark, d) for d in (awkward_dir, other)), 3)
+    assert_same_predictions(
+        *(queries.throughput_imputation(spark, d) for d in (awkward_dir, other)), 3
+    )
 
 
 def test_imputation_covers_sites_and_technologies_never_seen(spark, tmp_path):
     rows = [kpi_row("old", 0, g4=DEAD), kpi_row("new", 24, NO_THROUGHPUT, DEAD, NO_THROUGHPUT)]
     estimated = queries.throughput_imputation(spark, write_warehouse(tmp_path, kpi_hourly=rows))
-    assert dict(rows_of(estimated, "tech", "estimate_kbps")) == pytest.approx({2: 100, 4: 42}, rel=0.01)
+    by_tech = dict(rows_of(estimated, "tech", "estimate_kbps"))
+    assert by_tech == pytest.approx({2: 100, 4: 42}, rel=0.01)
 
 
 def test_forecast_beats_the_sites_median(spark, sample_dir):
@@ -173,17 +187,25 @@ def test_clusters_improve_on_grouping_by_peak_hour(spark, sample_dir, store):
     names, means = zip(*ask(hourly_means, sample_dir))
     shapes = np.array(means) / np.sum(means, axis=1, keepdims=True)
     site_hours = to_site_hours(Warehouse(spark, sample_dir).kpi)
-    sites, peaks, clusters, distances = map(np.array, zip(*rows_of(cluster_profiles(daily_profiles(site_hours), store))))
+    sites, peaks, clusters, distances = map(
+        np.array, zip(*rows_of(cluster_profiles(daily_profiles(site_hours), store)))
+    )
     assert tuple(sites) == names and list(peaks) == list(shapes.argmax(axis=1))
 
     centres = np.array([shapes[clusters == cluster].mean(axis=0) for cluster in range(4)])
-    stored = [mean for _, mean in rows_of(store.read("cluster_profiles"), "cluster", "mean_profile")]
+    stored = [
+        mean for _, mean in rows_of(store.read("cluster_profiles"), "cluster", "mean_profile")
+    ]
     to_centres = np.linalg.norm(shapes[:, None] - centres, axis=2)
-    assert np.allclose(stored, centres) and np.allclose(distances, to_centres[range(len(sites)), clusters])
+    assert np.allclose(stored, centres) and np.allclose(
+        distances, to_centres[range(len(sites)), clusters]
+    )
     assert np.mean(to_centres.argmin(axis=1) == clusters) >= 0.99
 
     by_peak = [shapes[peaks // 6 == quarter] for quarter in set(peaks // 6)]
-    assert np.sum(distances**2) <= sum(np.sum((group - group.mean(axis=0)) ** 2) for group in by_peak)
+    assert np.sum(distances**2) <= sum(
+        np.sum((group - group.mean(axis=0)) ** 2) for group in by_peak
+    )
 
 
 def test_sites_that_peak_alike_are_still_told_apart(spark, store):
@@ -197,7 +219,7 @@ def test_sites_that_peak_alike_are_still_told_apart(spark, store):
         for hour in range(24)
     ]
     found = cluster_profiles(daily_profiles(to_site_hours(frame(spark, "kpi_hourly", rows))), store)
-    assert sorted(Counter(cluster for (cluster,) in rows_of(found, "cluster")).values()) == [2, 2, 2]
+    assert sorted(Counter(rows_of(found, "cluster")).values()) == [2, 2, 2]
     assert max(rows_of(found, "distance")) == (pytest.approx(0),)
 
 
@@ -235,20 +257,35 @@ def test_every_finding_is_in_exactly_one_of_a_few_incidents(spark, any_dir):
 
 def test_planted_causes_are_recognised(spark, tmp_path):
     ids = [f"{region}{number:04d}" for region in "TK" for number in range(12)]
-    table_of = {site: "counters_2g_nsn" if int(site[1:]) < 4 else "counters_2g_huawei" for site in ids}
+    table_of = {
+        site: "counters_2g_nsn" if int(site[1:]) < 4 else "counters_2g_huawei" for site in ids
+    }
     power_cut = {(site, hour): DEAD for site in ids[:12] for hour in (3, 4)}
     bad_release = {(site, 15): NO_THROUGHPUT for site in ids if table_of[site].endswith("nsn")}
     alone = {("K0007", 9): DEAD, ("K0008", 20): NO_THROUGHPUT}
     faults = power_cut | bad_release | alone
 
-    tables = {"kpi_hourly": [kpi_row("K0009", None, DEAD)], "counters_2g_nsn": [], "counters_2g_huawei": []}
+    tables = {
+        "kpi_hourly": [kpi_row("K0009", None, DEAD)],
+        "counters_2g_nsn": [],
+        "counters_2g_huawei": [],
+    }
     for site, hour in ((site, hour) for site in ids for hour in range(24)):
         reading = faults.get((site, hour), HEALTHY)
         tables["kpi_hourly"].append(kpi_row(site, hour, reading))
         tables[table_of[site]].append(counter_row(table_of[site], site, hour, int(reading != DEAD)))
     folder = write_warehouse(tmp_path, site_register=list(map(register_row, ids)), **tables)
 
-    columns = ["incident", "cause", "scope", "first_hour", "last_hour", "findings", "sites", "main_rule"]
+    columns = [
+        "incident",
+        "cause",
+        "scope",
+        "first_hour",
+        "last_hour",
+        "findings",
+        "sites",
+        "main_rule",
+    ]
     assert rows_of(queries.finding_cause_groups(spark, folder), *columns) == [
         (1, "regional_burst", "T", at(3), at(4), 24, 12, "all_kpis"),
         (2, "vendor_burst", "nsn", at(15), at(15), 8, 8, "throughput"),

@@ -40,15 +40,27 @@ def test_each_cell_is_parsed_once(spark, sample_dir):
 def test_coverage_reads_only_the_columns_it_needs(spark, sample_dir):
     plan = plan_of(low_coverage(Warehouse(spark, sample_dir).kpi))
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
-    assert set(re.findall(r"(\w+)#", scanned)) == {"run_day", "kpi_time", "site", DEFAULTS.malformed_column}
+    assert set(re.findall(r"(\w+)#", scanned)) == {
+        "run_day",
+        "kpi_time",
+        "site",
+        DEFAULTS.malformed_column,
+    }
     assert "PushedFilters: [IsNotNull(kpi_time)]" in plan
 
 
 @pytest.mark.parametrize(
-    "name", ["outage_episodes", "frozen_payload_runs", "payload_anomalies", "clipped_payload_baseline"]
+    "name", [
+        "outage_episodes",
+        "frozen_payload_runs",
+        "payload_anomalies",
+        "clipped_payload_baseline",
+    ]
 )
 def test_series_are_combined_first_and_then_shuffled_once(spark, sample_dir, name):
-    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_for(spark, name, sample_dir))
+    shuffles = re.findall(
+        r"Exchange hashpartitioning\((.*?), \d+\)", plan_for(spark, name, sample_dir)
+    )
     assert [re.sub(r"#\d+", "", keys) for keys in shuffles] == ["site", "site, kpi_time"]
 
 

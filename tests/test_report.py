@@ -58,7 +58,14 @@ def test_worked_example_from_files_to_summary(spark, landing, store, tmp_path):
     assert rows_of(report.read("site_summary"), "tech", "site", "issue_count") == [(2, "T0005X", 2)]
     assert rows_of(report.read("quarantine"), "file_name", "reason") == [("b.csv", "malformed")]
 
-    kept = ["site", "rule", DEFAULTS.kpi_columns[0], "other_fields.Integrity", "soac_date_2g", "unsync_flag"]
+    kept = [
+        "site",
+        "rule",
+        DEFAULTS.kpi_columns[0],
+        "other_fields.Integrity",
+        "soac_date_2g",
+        "unsync_flag",
+    ]
     assert rows_of(report.read("findings"), *kept) == [
         ("T0001X", "availability", "40.97", "100%", "2020-01-01", None),
         ("T0001X", "payload", "40.97", "100%", "2020-01-01", None),
@@ -108,7 +115,10 @@ def test_backfill_of_a_range_writes_sites_in_order(spark, awkward_dir, store):
     ledger = backfill_reports(tables.kpi, tables.lookups, store, first_day=day(1), last_day=day(3))
     assert rows_of(ledger, "run_day") == [(day(1),), (day(2),)]
     for folder in store.snapshot().folders("site_summary"):
-        written = [(row["tech"], row["site"]) for row in pq.read_table(folder, partitioning=None).to_pylist()]
+        written = [
+            (row["tech"], row["site"])
+            for row in pq.read_table(folder, partitioning=None).to_pylist()
+        ]
         assert len(written) > 10 and written == sorted(written)
 
 
@@ -122,6 +132,7 @@ def test_rerun_redoes_one_day_of_a_whole_report(spark, store):
     for _ in range(2):
         rerun_day(day(1), kpi, late, lookups, store)
     after = store.snapshot()
-    assert rows_of(compare_findings(before, after), "findings_before", "findings_after") == [(1, 1), (1, 2)]
+    changes = compare_findings(before, after)
+    assert rows_of(changes, "findings_before", "findings_after") == [(1, 1), (1, 2)]
     assert rows_of(report_ledger(after)) == [(day(0), 1, 1, 1, 1), (day(1), 2, 2, 2, 1)]
     assert before.folders("findings")[0] in after.folders("findings")

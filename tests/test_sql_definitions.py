@@ -1,14 +1,20 @@
 """Every query that SQL can state returns what its SQL returns."""
 
+from functools import partial
+
 import pytest
 
 from mastwatch.catalog import all_queries
 from mastwatch.sql_definitions import sql_definition
+from mastwatch.workspace import run_together
 from tests.comparison import assert_matches_definition
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql(spark, any_dir, name):
-    assert_matches_definition(DEFINED[name](spark, any_dir), DEFINED[name], any_dir)
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        assert_matches_definition(DEFINED[name](spark, data_dir), DEFINED[name], data_dir)
+
+    run_together(spark, *(partial(compare, d) for d in (sample_dir, awkward_dir, empty_dir)))

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from mastwatch import InputError
-from mastwatch.workspace import materialize, shared_folder
+from mastwatch.sources.filesystem import Folder
+from mastwatch.workspace import materialize, shared_folder, staged
 from tests.builders import day
 from tests.comparison import rows_of
 
@@ -89,6 +90,14 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in written
 
 
+def test_a_staged_table_is_removed_but_not_its_neighbours(spark):
+    neighbour = materialize(spark.range(3), "staging-test")
+    with staged(spark.range(2), "staging-test") as table:
+        assert table.count() == 2
+    assert len(Folder(spark, shared_folder(spark)).names("staging-test-*")) == 1
+    assert neighbour.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -31,14 +31,18 @@ from tests.builders import (
 )
 from tests.comparison import assert_matches_definition, rows_of
 
-# For each query: its table, and how to start it from a KPI stream, a warehouse and an output folder.
+# For each query: its table, and how to start it from a KPI stream, a warehouse and an output.
 STREAMS = {
-    queries.stream_findings: ("findings", lambda kpi, w, out: findings.start_findings(kpi, w.lookups, out)),
+    queries.stream_findings: (
+        "findings", lambda kpi, w, out: findings.start_findings(kpi, w.lookups, out)
+    ),
     queries.stream_counter_attach: (
         "pairs",
         lambda kpi, w, out: findings.start_counter_pairs(kpi, stream_counters(w, 4), out),
     ),
-    queries.stream_hourly_coverage: ("coverage", lambda kpi, w, out: network.start_hourly_coverage(kpi, out)),
+    queries.stream_hourly_coverage: (
+        "coverage", lambda kpi, w, out: network.start_hourly_coverage(kpi, out)
+    ),
     queries.stream_failure_rates: (
         "failure_rates",
         lambda kpi, w, out: network.start_failure_rates(kpi, out),
@@ -47,7 +51,9 @@ STREAMS = {
         "site_summary",
         lambda kpi, w, out: sites.start_site_summary(kpi, w.lookups, out),
     ),
-    queries.stream_site_status: ("site_status", lambda kpi, w, out: sites.start_site_status(kpi, out)),
+    queries.stream_site_status: (
+        "site_status", lambda kpi, w, out: sites.start_site_status(kpi, out)
+    ),
     queries.stream_outage_alerts: (
         "alerts",
         lambda kpi, w, out: sites.start_outage_alerts(kpi, w.register, out),
@@ -76,7 +82,9 @@ def run_until_it_stops(start, monkeypatch, after_publishing: bool) -> None:
             create_text(*args)
         raise ConnectionError("stopped for the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="stopped for"
+    ):
         patch.setattr(Folder, "create_text", failing)
         start().awaitTermination()
 
@@ -101,13 +109,23 @@ def test_stops_and_disorder_change_nothing(spark, awkward_dir, store, arrive, mo
     assert_matches_definition(shown, query, awkward_dir)
 
 
+def test_a_checkpoint_that_does_not_fit_the_tables_is_refused(store, arrive):
+    with store.update() as draft:
+        draft.notes["last_batch"] = 5
+    with pytest.raises(StreamingQueryException, match="does not belong to the tables"):
+        network.start_hourly_coverage(arrive([kpi_row("A", 0)]), store.path).awaitTermination()
+
+
 def test_a_late_row_clears_the_low_coverage_flag(store, arrive):
     def coverage_after(*rows):
         stream = arrive(list(rows))
-        network.start_hourly_coverage(stream, store.path, Settings(coverage_threshold=1)).awaitTermination()
+        network.start_hourly_coverage(
+            stream, store.path, Settings(coverage_threshold=1)
+        ).awaitTermination()
         return rows_of(store.read("coverage"), "kpi_time", "site_count", "row_count", "is_low")[0]
 
-    assert coverage_after(kpi_row("A", 0), kpi_row(None, 0), kpi_row("A", 500)) == (at(0), 1, 2, True)
+    weeks_later = kpi_row("A", 500)
+    assert coverage_after(kpi_row("A", 0), kpi_row(None, 0), weeks_later) == (at(0), 1, 2, True)
     assert coverage_after(kpi_row("A", 0), kpi_row("B", 0)) == (at(0), 2, 4, False)
 
 
@@ -131,7 +149,8 @@ def test_rows_over_a_day_late_are_set_aside(store, arrive):
         network.start_failure_rates(arrive(rows), store.path).awaitTermination()
     assert rows_of(store.read("late_rows"), "site") == [("T0002X",)]
     rates = store.read("failure_rates").where("tech = 2")
-    assert rows_of(rates, "period_start", "readings", "failing_share") == [(at(h), 1, 1) for h in range(-5, 1)]
+    expected = [(at(hour), 1, 1) for hour in range(-5, 1)]
+    assert rows_of(rates, "period_start", "readings", "failing_share") == expected
 
 
 def test_an_unmatched_failure_gives_way_to_counters_that_come_later(store, arrive):
@@ -139,7 +158,9 @@ def test_an_unmatched_failure_gives_way_to_counters_that_come_later(store, arriv
     kpi = arrive([kpi_row("T0001X", 0, g4=NO_THROUGHPUT)])
 
     def nodes_after(*rows):
-        findings.start_counter_pairs(kpi, {feed: arrive(list(rows), feed.table)}, store.path).awaitTermination()
+        findings.start_counter_pairs(
+            kpi, {feed: arrive(list(rows), feed.table)}, store.path
+        ).awaitTermination()
         return [node for (node,) in rows_of(store.read("pairs"), "node")]
 
     assert nodes_after(counter_row(feed.table, "T0001L", 9000)) == [None]
