@@ -47,7 +47,8 @@ def deactivation_effect(
 
     An excluded row counts once per listed entity of its site.
     """
-    failures = count_failures(kpi, settings).where(deactivation_applies(settings))
+    excusable = find_failures(kpi, settings, settings.deactivation_techs)
+    failures = count_failures(excusable.where(deactivation_applies(settings)))
     per_result = """
         stack(2, rule, failures, IF(rule = 'all_kpis', 'site_summary', NULL), 1L)
         AS (result_name, candidates)

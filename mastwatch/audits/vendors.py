@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
-from mastwatch.operators.counters import VendorTables, counter_rows, with_vendor
+from mastwatch.operators.counters import VendorTables, counter_rows
 from mastwatch.operators.readings import with_site_id
 from mastwatch.operators.rules import fails, screen_readings
 from mastwatch.operators.scope import only_accepted
 from mastwatch.operators.site_hours import to_site_hours
+from mastwatch.operators.vendors import coarsen_times, vendor_history, with_vendor
+from mastwatch.workspace import materialize
 
 _SITE_HOUR = ["tech", "site_id", "kpi_time"]
 _MS_PER_SECOND = 1000
@@ -21,32 +23,34 @@ def _techs_of(counters: VendorTables) -> list[int]:
 def reconcile_throughput(
     kpi: DataFrame, counters: VendorTables, tolerance: float = 0.2, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The site-hours whose throughput is ``absent``, or ``differs`` from that of the counters."""
-    volume = F.sum(F.col("volume_kbit").cast("decimal(28, 0)")).cast("double")
-    active = F.sum(F.col("active_ms").cast("decimal(28, 0)")).cast("double")
-    recomputed = (
-        counter_rows(counters, settings)
-        .where("volume_kbit >= 0 AND active_ms > 0")
-        .distinct()
-        .groupBy(*_SITE_HOUR)
-        .agg(
-            (_MS_PER_SECOND * volume / active).alias("counter_kbps"),
-            F.count_distinct("node").alias("node_count"),
-        )
-        .where("counter_kbps > 0")
-    )
+    """The site-hours whose throughput is ``absent``, or ``differs`` from that of the counters.
+
+    Nodes are counted only for those few site-hours, which saves a shuffle of all counters.
+    """
+    usable = counter_rows(counters, settings).where("volume_kbit >= 0 AND active_ms > 0")
+    volume, active = (F.sum(F.col(name).cast("double")) for name in ("volume_kbit", "active_ms"))
+    counter_kbps = (_MS_PER_SECOND * volume / active).alias("counter_kbps")
+    recomputed = usable.distinct().groupBy(*_SITE_HOUR).agg(counter_kbps).where("counter_kbps > 0")
+
     reported, expected = F.col("throughput"), F.col("counter_kbps")
-    status = F.when(reported.isNull() | (reported == 0), "absent").when(
-        F.abs(reported - expected) > tolerance * expected, "differs"
-    )
+    absent = reported.isNull() | (reported == 0)
+    differs = F.abs(reported - expected) > tolerance * expected
     site_hours = to_site_hours(kpi, ["throughput"], settings, _techs_of(counters), by_site=False)
-    return (
+    disagreeing = materialize(
         with_site_id(site_hours, settings)
         .join(recomputed, _SITE_HOUR)
-        .withColumns({"status": status, "reported_kbps": reported})
-        .where("status IS NOT NULL")
-        .select("site", "tech", "kpi_time", "status", "reported_kbps", "counter_kbps", "node_count")
+        .where(absent | differs)
+        .withColumn("status", F.when(absent, "absent").otherwise("differs"))
+        .withColumnRenamed("throughput", "reported_kbps"),
+        "disagreeing-hours",
+    )
+    nodes = (
+        usable.join(disagreeing, _SITE_HOUR, "left_semi")
+        .groupBy(*_SITE_HOUR)
+        .agg(F.count_distinct("node").alias("node_count"))
     )
+    columns = ["site", "tech", "kpi_time", "status", "reported_kbps", "counter_kbps", "node_count"]
+    return disagreeing.join(nodes, _SITE_HOUR).select(*columns)
 
 
 def failure_rates_by_vendor(
@@ -58,14 +62,14 @@ def failure_rates_by_vendor(
         "failing_readings": F.count_if(fails()),
         "throughput_failures": F.count_if(fails("throughput")),
     }
-    hourly = (
-        screen_readings(kpi, settings)
-        .where(F.col("tech").isin(_techs_of(counters)))
+    history = vendor_history(counters, settings)
+    per_site = (
+        coarsen_times(screen_readings(kpi, settings, _techs_of(counters)), history)
         .groupBy("run_day", *_SITE_HOUR)
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
     return (
-        with_vendor(only_accepted(hourly, register, settings), counters, settings)
+        with_vendor(only_accepted(per_site, register, settings), history)
         .groupBy("run_day", "tech", "vendor")
         .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("failing_share", F.col("failing_readings") / F.col("readings"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from typing import Any
 
@@ -139,9 +139,7 @@ class Settings:
 
         if not self.techs or len(set(self.techs)) < len(self.techs):
             raise ValueError(f"the catalogue must list each technology once, not {self.techs}")
-        for tech in (*self.deactivation_techs, *(tech for tech, _ in self.skipped_rules)):
-            if tech not in self.techs:
-                raise ValueError(f"unknown technology {tech!r}; the catalogue has {self.techs}")
+        self._require_known([*self.deactivation_techs, *(tech for tech, _ in self.skipped_rules)])
         for _, rule in self.skipped_rules:
             if rule not in RULES:
                 raise ValueError(f"unknown rule {rule!r}; the rules are {RULES}")
@@ -166,6 +164,16 @@ class Settings:
     def acceptance_dates(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys(d for tech in self.technologies for d in tech.acceptance_dates))
 
+    def chosen(self, techs: Sequence[int] | None) -> tuple[Technology, ...]:
+        """The catalogue's entries for some technologies, or all of them if none is named."""
+        self._require_known(techs or ())
+        return tuple(t for t in self.technologies if not techs or t.generation in techs)
+
+    def _require_known(self, techs: Sequence[int]) -> None:
+        for tech in techs:
+            if tech not in self.techs:
+                raise ValueError(f"unknown technology {tech!r}; the catalogue has {self.techs}")
+
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
         """Build settings from parsed JSON, refusing names that are not settings."""

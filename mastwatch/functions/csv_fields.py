@@ -11,14 +11,24 @@ from pyspark.sql import functions as F
 # The possessive quantifiers keep the match from recursing, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_FIELD = rf"\G({_FIELD}),"
+_FIELD_AS_WRITTEN = rf"\G({_FIELD}),"
+_FIELD_WITHOUT_QUOTES = r'\G"?+((?<=")[^"]*+|[^,]*+)"?+,'
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, null if a quoted field does not end where it should."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(quoted, _unquote)
+    """The unquoted fields of a line, null if a quoted field does not end where it should.
+
+    Only a line with a doubled quote needs its fields unquoted one by one.
+    """
+
+    def fields(pattern: str) -> Column:
+        return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(pattern), 1)
+
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(~line.rlike(_WELL_QUOTED_LINE), None)
+        .when(~line.contains('""'), fields(_FIELD_WITHOUT_QUOTES))
+        .otherwise(F.transform(fields(_FIELD_AS_WRITTEN), _unquote))
     )
 
 

@@ -19,8 +19,9 @@ from mastwatch.days import list_days
 from mastwatch.functions.compose import choose
 from mastwatch.functions.identifiers import region_of
 from mastwatch.functions.times import HOURS_PER_DAY, hour_number, hour_start
-from mastwatch.operators.counters import UNKNOWN_VENDOR, VendorTables, counter_rows, with_vendor
+from mastwatch.operators.counters import VendorTables, counter_rows
 from mastwatch.operators.scope import count_through_exclusions
+from mastwatch.operators.vendors import UNKNOWN_VENDOR, vendor_history, with_vendor
 from mastwatch.sources.lookups import Lookups
 from mastwatch.workspace import checkpoint
 
@@ -71,8 +72,9 @@ def _with_evidence(
 
     columns = ["run_day", "site", "tech", "rule", "findings"]
     counted = count_through_exclusions(kpi, lookups, settings).where("findings > 0")
+    history = vendor_history(counters, settings)
     return (
-        with_vendor(counted.select(*columns, "site_id", "kpi_time"), counters, settings)
+        with_vendor(counted.select(*columns, "site_id", "kpi_time"), history)
         .withColumn("hour", hour_number("kpi_time"))
         .transform(join_hot_keys, evidence, ["site_id", "hour"], "left")
         .withColumns({"region": region_of("site_id"), "dead": F.col("rule") == "all_kpis"})

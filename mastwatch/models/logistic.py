@@ -14,6 +14,7 @@ from mastwatch.validation import InputError
 
 _REGULARIZATION = 1e-4
 _TOLERANCE = 1e-4
+_STEPS_PER_UNIT = 20
 
 
 def _vector(features: Sequence[Column | str]) -> Column:
@@ -25,13 +26,18 @@ def fit_and_store(
 ) -> None:
     """Fit a model of a true-or-false ``label`` and publish it in the store under ``name``.
 
-    One blank example of each label is added. That keeps the fit defined on the first day of a
-    history, or while only one label has been seen.
+    Most examples are healthy and nearly alike. Features are therefore rounded to a fine grid and
+    equal examples merged into a weighted one, so that the passes of the fit read few rows however
+    long the history is. One blank example of each label is added, which keeps the fit defined on
+    the first day of a history, or while only one label has been seen.
     """
+    rounded = [(F.rint(F.col(f) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT).alias(f) for f in features]
+    merged = examples.groupBy(*rounded, F.col(label).cast("double").alias("label")).count()
     blank = _vector([F.lit(0.0)] * len(features))
-    prior = fixed_values(examples.sparkSession, label=[0.0, 1.0]).select(blank, "label")
-    training = examples.select(_vector(features), F.col(label).cast("double").alias("label"))
-    model = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE).fit(training.union(prior))
+    prior = fixed_values(examples.sparkSession, label=[0.0, 1.0]).select(blank, "label", F.lit(1))
+    training = merged.select(_vector(features), "label", "count").union(prior)
+    regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=_TOLERANCE)
+    model = regression.fit(training)
 
     folder = f"{name}/model-{uuid.uuid4().hex}"
     with store.update() as draft:

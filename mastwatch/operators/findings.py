@@ -1,5 +1,7 @@
 """The two results of the daily check that name sites: findings, and dead rows per site."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,18 @@ from mastwatch.sources.lookups import Lookups
 FINDING_COLUMNS = ("tech", "rule", *ROW_COLUMNS, "site_id", *MEASURES)
 
 
-def find_findings(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
-    """The failures without an excuse, for all technologies and rules in one scan.
+def find_findings(
+    kpi: DataFrame,
+    lookups: Lookups,
+    settings: Settings = DEFAULTS,
+    techs: Sequence[int] | None = None,
+) -> DataFrame:
+    """The failures without an excuse, for all rules and all or some ``techs``, in one scan.
 
     Each keeps every column of its KPI row, and gains the register's dates and its sync flag.
     ``kpi`` may be a stream.
     """
-    in_scope = keep_sites_in_scope(find_failures(kpi, settings), lookups, settings)
+    in_scope = keep_sites_in_scope(find_failures(kpi, settings, techs), lookups, settings)
     if lookups.unsync is None:
         return in_scope.withColumn("unsync_flag", F.lit(None).cast("int"))
     return exclude_unsynced(in_scope, lookups.unsync, settings)

@@ -110,7 +110,7 @@ def exclude_unsynced(spark: SparkSession, data_dir: str) -> DataFrame:
 def deactivated_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted 2G failures that the deactivation list removes, and the entity that does so."""
     tables = Warehouse(spark, data_dir)
-    listed = exclusions.match_deactivated(find_failures(tables.kpi), tables.deactivated)
+    listed = exclusions.match_deactivated(find_failures(tables.kpi, techs=[2]), tables.deactivated)
     listed = forget_partitioning(listed, "site_id")
     accepted = exclusions.keep_accepted_sites(listed, tables.register)
     return accepted.select("rule", *ROW_COLUMNS, "site_id", "moentityname", "admin_state")

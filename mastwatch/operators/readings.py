@@ -1,6 +1,6 @@
 """From wide KPI rows to readings: one technology's throughput, payload and availability."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -58,13 +58,16 @@ def cells_of(technology: Technology) -> list[Column]:
     return [F.col(kpi.column).cast("string") for kpi in technology.kpis]
 
 
-def split_by_technology(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def split_by_technology(
+    kpi: DataFrame, settings: Settings = DEFAULTS, techs: Sequence[int] | None = None
+) -> DataFrame:
     """One row per clean row and technology, so that a single plan serves all technologies.
 
-    Adds ``site_id``, ``tech`` and, for each measure, its raw ``<measure>_text``.
+    Adds ``site_id``, ``tech`` and, for each measure, its raw ``<measure>_text``. Naming ``techs``,
+    unlike filtering afterwards, also keeps the other technologies' columns out of the scan.
     """
     rows = with_site_id(clean_rows(kpi, settings), settings)
-    return rows.select("*", _cells_by_technology(settings))
+    return rows.select("*", _cells_by_technology(settings.chosen(techs)))
 
 
 def to_readings(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,11 +76,11 @@ def to_readings(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 @cache
-def _cells_by_technology(settings: Settings) -> Column:
+def _cells_by_technology(technologies: tuple[Technology, ...]) -> Column:
     cells = []
-    for technology in settings.technologies:
+    for technology in technologies:
         cells += [F.lit(technology.generation), *cells_of(technology)]
-    return F.stack(F.lit(len(settings.technologies)), *cells).alias("tech", *TEXTS)
+    return F.stack(F.lit(len(technologies)), *cells).alias("tech", *TEXTS)
 
 
 @cache

@@ -3,6 +3,7 @@
 A missing cell counts as 0. Junk meets no comparison, so it can only keep a rule from firing.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -57,24 +58,26 @@ def _parse(cells: DataFrame, wanted: Column) -> DataFrame:
     return with_columns_once(cells.withColumn("_wanted", wanted), _parsed_cells()).drop("_wanted")
 
 
-def _check(kpi: DataFrame, wanted: Column, settings: Settings) -> DataFrame:
+def _check(cells: DataFrame, wanted: Column, settings: Settings) -> DataFrame:
     flags = {f"fails_{rule}": condition for rule, condition in rule_conditions(settings).items()}
     for tech, rule in settings.skipped_rules:
         flags[f"fails_{rule}"] &= F.col("tech") != tech
-    return _parse(split_by_technology(kpi, settings), wanted).withColumns(flags)
+    return _parse(cells, wanted).withColumns(flags)
 
 
 def check_readings(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The readings of a KPI table, with ``<measure>_missing`` and ``fails_<rule>`` columns."""
-    return _check(kpi, F.lit(True), settings)
+    return _check(split_by_technology(kpi, settings), F.lit(True), settings)
 
 
-def screen_readings(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def screen_readings(
+    kpi: DataFrame, settings: Settings = DEFAULTS, techs: Sequence[int] | None = None
+) -> DataFrame:
     """The same verdicts as :func:`check_readings`, at little more than the cost of the scan.
 
     Readings that cannot fail are not parsed, so use the numbers of failing readings only.
     """
-    return _check(kpi, _could_fail(), settings)
+    return _check(split_by_technology(kpi, settings, techs), _could_fail(), settings)
 
 
 def fails(*rules: str) -> Column:
@@ -87,11 +90,13 @@ def failed_rule_list() -> Column:
     return F.concat_ws(",", *(F.when(fails(rule), rule) for rule in sorted(RULES)))
 
 
-def find_failures(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def find_failures(
+    kpi: DataFrame, settings: Settings = DEFAULTS, techs: Sequence[int] | None = None
+) -> DataFrame:
     """One row per reading and ``rule`` that it fails, before any excuse. One scan, no shuffle."""
     failed = F.explode(F.array(*(F.when(fails(rule), rule) for rule in RULES)))
     return (
-        screen_readings(kpi, settings)
+        screen_readings(kpi, settings, techs)
         .where(fails())
         .withColumn("rule", failed)
         .where("rule IS NOT NULL")
@@ -99,9 +104,9 @@ def find_failures(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def count_failures(kpi: DataFrame, settings: Settings = DEFAULTS, *also_by: str) -> DataFrame:
+def count_failures(failures: DataFrame, *also_by: str) -> DataFrame:
     """The number of ``failures`` per run, site name, technology and rule."""
-    groups = find_failures(kpi, settings).groupBy("run_day", "site", "tech", "rule", *also_by)
+    groups = failures.groupBy("run_day", "site", "tech", "rule", *also_by)
     return groups.agg(F.count("*").alias("failures"))
 
 

@@ -12,7 +12,7 @@ from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.compose import choose, stack_tables
 from mastwatch.operators.exclusions import accepts, deactivated_entities, deactivation_applies
 from mastwatch.operators.readings import with_site_id
-from mastwatch.operators.rules import count_failures
+from mastwatch.operators.rules import count_failures, find_failures
 from mastwatch.operators.sync import hour_masks, mask_covers, with_sync_weight
 from mastwatch.sources.lookups import Lookups
 
@@ -101,7 +101,8 @@ def count_accepted_failures(
     kpi: DataFrame, register: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The number of ``failures`` per run, accepted site name, technology and rule."""
-    return only_accepted(with_site_id(count_failures(kpi, settings), settings), register, settings)
+    counts = count_failures(find_failures(kpi, settings))
+    return only_accepted(with_site_id(counts, settings), register, settings)
 
 
 def count_through_exclusions(
@@ -112,7 +113,7 @@ def count_through_exclusions(
     The stages are ``failures``, ``after_register``, ``after_deactivation`` and ``findings``. They
     come from multiplying counts, so repeated list rows cost nothing.
     """
-    failures = with_site_id(count_failures(kpi, settings, "kpi_time"), settings)
+    failures = with_site_id(count_failures(find_failures(kpi, settings), "kpi_time"), settings)
     if lookups.unsync is None:
         weighted = failures.withColumn("sync_weight", F.lit(1))
     else:

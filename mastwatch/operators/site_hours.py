@@ -33,7 +33,7 @@ def to_site_hours(
     more rows than the history has hours, even a name that floods the feed. That makes it safe to
     partition the result ``by_site``, after which windows over a site need no further shuffle.
     """
-    technologies = [t for t in settings.technologies if techs is None or t.generation in techs]
+    technologies = settings.chosen(techs)
     rows = clean_rows(kpi, settings).where(F.col("site").isNotNull() & on_the_hour("kpi_time"))
     if set(values) & set(_VERDICTS):
         rows = with_verdicts(rows, settings)

@@ -8,25 +8,38 @@ from mastwatch.config import DEFAULTS, Settings
 from mastwatch.days import list_days
 from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows
 from mastwatch.sources.store import TableStore, packed
+from mastwatch.workspace import materialize
 
 CURRENT_KPIS = "current_kpis"
 
+_KEY = ["site", "kpi_time"]
+
 
 def merge_current_kpis(batch: DataFrame, store: TableStore, settings: Settings = DEFAULTS) -> None:
     """Insert the batch's new site-hours, and let its later deliveries replace stored rows.
 
     The table is kept by ``kpi_day``, and only the days that the batch touches are read and
-    rewritten. The latest delivery wins whole, so batches may come in any order or twice.
+    rewritten. Within them, only the stored rows whose key the batch repeats compete with it; the
+    others are copied. The latest delivery wins whole, so batches may come in any order or twice.
     """
     arrivals = (
         clean_rows(batch, settings)
-        .dropna(subset=["site", "kpi_time"])
-        .select("site", "kpi_time", *settings.kpi_columns, *ARRIVAL_ORDER)
+        .dropna(subset=_KEY)
+        .select(*_KEY, *settings.kpi_columns, *ARRIVAL_ORDER)
         .withColumn("kpi_day", F.to_date("kpi_time"))
     )
-    days = list_days(arrivals, "kpi_day")
     with store.update() as draft:
-        if CURRENT_KPIS in draft:
-            arrivals = arrivals.unionByName(draft.read(CURRENT_KPIS, days))
-        winners = latest_rows(arrivals, ["site", "kpi_time"], ARRIVAL_ORDER)
-        draft.replace(CURRENT_KPIS, packed(winners, "kpi_day"), ["kpi_day"], days)
+        if CURRENT_KPIS not in draft:
+            draft.replace(CURRENT_KPIS, _winners(arrivals), ["kpi_day"])
+            return
+        of_stored_days = arrivals.where(F.col("kpi_day").isin(draft.partitions(CURRENT_KPIS)))
+        keys = materialize(of_stored_days.select(*_KEY, "kpi_day").distinct(), "corrected-keys")
+        days = list_days(keys, "kpi_day")
+        stored = draft.read(CURRENT_KPIS, days)
+        winners = _winners(arrivals.unionByName(stored.join(keys, _KEY, "left_semi")))
+        merged = winners.unionByName(stored.join(keys, _KEY, "left_anti"))
+        draft.replace(CURRENT_KPIS, merged, ["kpi_day"], days)
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    return packed(latest_rows(rows, _KEY, ARRIVAL_ORDER), "kpi_day")

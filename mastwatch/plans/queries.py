@@ -94,13 +94,13 @@ def register_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def throughput_diagnosis_4g(spark: SparkSession, data_dir: str) -> DataFrame:
     """4G throughput findings with every vendor's node counters for that hour."""
     tables = Warehouse(spark, data_dir)
-    findings = find_findings(tables.kpi, Lookups(tables.register, unsync=tables.unsync))
+    findings = find_findings(tables.kpi, Lookups(tables.register, unsync=tables.unsync), techs=[4])
     return diagnose_throughput(findings, tables.counters(4), 4, scratch_store(spark, "diagnosis"))
 
 
 def throughput_diagnosis_2g(spark: SparkSession, data_dir: str) -> DataFrame:
     """2G throughput findings with every vendor's base-station counters for that hour."""
     tables = Warehouse(spark, data_dir)
-    findings = find_findings(tables.kpi, tables.lookups)
+    findings = find_findings(tables.kpi, tables.lookups, techs=[2])
     store = scratch_store(spark, "diagnosis")
     return diagnose_throughput(findings, tables.counters(2), 2, store).drop("node_id")

@@ -55,11 +55,14 @@ def parse_records(delivery: Delivery, layout: Layout) -> DataFrame:
     The reason is the first that applies of ``no_header``, ``bad_quotes``, ``too_many_fields``,
     ``bad_time`` and the layout's own checks. A bad line never affects its neighbours.
     """
-    cells = F.transform(split_fields(F.col("line_text")), null_if_missing)
-    lines = with_columns_once(delivery.data_lines(_read_header(layout)), {"_cells": cells})
+    cells = {"_cells": split_fields(F.col("line_text"))}
+    lines = with_columns_once(delivery.data_lines(_read_header(layout)), cells)
 
-    fields = {name: F.expr(f"get(_cells, _slots[{i}])") for i, name in enumerate(layout.columns)}
-    fields["other_fields"] = F.expr("transform_values(_other_slots, (_, i) -> get(_cells, i))")
+    def cell(slot: Column) -> Column:
+        return null_if_missing(F.get("_cells", slot))
+
+    fields = {name: cell(F.col("_slots")[index]) for index, name in enumerate(layout.columns)}
+    fields["other_fields"] = F.transform_values("_other_slots", lambda _, slot: cell(slot))
     reason = (
         F.when(F.col("_width").isNull(), "no_header")
         .when(F.col("_cells").isNull(), "bad_quotes")

@@ -53,9 +53,8 @@ def start_counter_pairs(
     """
     failure_columns = [*ROW_COLUMNS, "site_id", "kpi_day"]
     counter_columns = [*PAIR_COLUMNS[len(ROW_COLUMNS) :], *SITE_HOUR, "kpi_day"]
-    of_tech = F.col("tech") == tech
-    failures = screen_readings(kpi, settings).where(of_tech & fails("throughput"))
-    matchable = counter_rows(counters, settings).where(of_tech).dropna(subset=SITE_HOUR)
+    failures = screen_readings(kpi, settings, [tech]).where(fails("throughput"))
+    matchable = counter_rows(counters, settings).where(f"tech = {tech}").dropna(subset=SITE_HOUR)
     both = (
         stack_tables([failures, matchable])
         .withColumn("kpi_day", F.coalesce(F.to_date("kpi_time"), "run_day"))

@@ -9,7 +9,7 @@ from mastwatch.config import DEFAULTS, MEASURES, Settings
 from mastwatch.days import list_days
 from mastwatch.functions.compose import stack_tables
 from mastwatch.functions.times import hour_number, hour_start, on_the_hour
-from mastwatch.operators.readings import ARRIVAL_ORDER, with_site_id
+from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows, with_site_id
 from mastwatch.operators.rules import check_readings, failed_rule_list, fails, screen_readings
 from mastwatch.operators.scope import only_accepted, only_in_scope
 from mastwatch.operators.site_hours import SERIES
@@ -55,17 +55,19 @@ def start_site_status(
     """Keep the table ``site_status``: each site and technology's newest reading and its verdict.
 
     A late row about an older hour changes nothing, while a correction of the newest hour does.
+    The state is one raw row per site, and only those newest rows are parsed and checked.
     """
-    reading = F.struct("kpi_time", *ARRIVAL_ORDER, *MEASURES, failed_rule_list().alias("rules"))
+    row = F.struct("kpi_time", *ARRIVAL_ORDER, "run_day", *settings.kpi_columns)
     newest = (
-        check_readings(kpi, settings)
+        clean_rows(kpi, settings)
         .dropna(subset=["site", "kpi_time"])
-        .groupBy(*SERIES)
-        .agg(F.max(reading).alias("newest"))
-        .select(*SERIES, "newest.*")
-        .drop(*ARRIVAL_ORDER)
+        .groupBy("site")
+        .agg(F.max(row).alias("newest"))
+        .select("site", "newest.*")
     )
-    return publish_batches(newest, output, upsert_into("site_status", SERIES), trigger, "update")
+    rules = failed_rule_list().alias("rules")
+    status = check_readings(newest, settings).select(*SERIES, "kpi_time", *MEASURES, rules)
+    return publish_batches(status, output, upsert_into("site_status", SERIES), trigger, "update")
 
 
 def start_outage_alerts(
