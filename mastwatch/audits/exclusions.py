@@ -7,13 +7,21 @@ report's counts without forming its pairs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.config import DEFAULTS, RULES, Settings
 from mastwatch.days import run_days
 from mastwatch.functions.compose import each_of, sums_with_zeros
+from mastwatch.functions.times import hour_of_day
 from mastwatch.operators.exclusions import deactivation_applies
 from mastwatch.operators.readings import ROW_COLUMNS, with_site_id
 from mastwatch.operators.rules import count_failures, find_failures
-from mastwatch.operators.scope import count_through_exclusions, out_of_sync, with_scope
+from mastwatch.operators.scope import (
+    count_through_exclusions,
+    fold_lists,
+    only_in_scope,
+    out_of_sync,
+    with_scope,
+)
 from mastwatch.sources.lookups import Lookups
 
 
@@ -40,6 +48,28 @@ def excuses(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) ->
     )
 
 
+def missed_excuses(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
+    """The failures that are reported although their hour is known to have been out of sync.
+
+    A run consults only its own sheet, and only for rows on the full hour. The ``reason`` is
+    ``other_folder`` for a row that came in another day's run, and otherwise ``off_the_hour``.
+    """
+    beyond_own_sheet = kpi.where(hour_of_day("kpi_time", F.col("run_day")).isNull())
+    reported = only_in_scope(find_failures(beyond_own_sheet, settings), lookups, settings)
+    excused = (
+        fold_lists(lookups, settings)
+        .selectExpr("run_day AS kpi_day", "site_id", "flagged_hours & ~unflagged_hours AS excused")
+        .where("excused != 0")
+    )
+    dated = reported.withColumn("kpi_day", F.to_date("kpi_time"))
+    reason = F.expr("IF(kpi_day = run_day, 'off_the_hour', 'other_folder') AS reason")
+    return (
+        join_hot_keys(dated, excused, ["kpi_day", "site_id"])
+        .where("getbit(excused, hour(kpi_time)) = 1")
+        .select("tech", "rule", *ROW_COLUMNS, "site_id", reason)
+    )
+
+
 def deactivation_effect(
     kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
 ) -> DataFrame:

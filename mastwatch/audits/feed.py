@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.config import DEFAULTS, FULL_AVAILABILITY, MEASURES, Settings
 from mastwatch.functions.cells import INFINITY, null_if_missing, to_number
 from mastwatch.functions.times import seconds_between
-from mastwatch.operators.readings import clean_rows, to_readings, with_region
+from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows, to_readings, with_region
+from mastwatch.operators.rules import failed_rule_list, screen_readings
+from mastwatch.workspace import materialize
+
+_SITE_TIME = ["site", "kpi_time"]
 
 
 def profile_cells(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,19 +48,20 @@ def profile_cells(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def repeated_site_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The sites and times delivered more than once; a ``version_count`` above 1 means a conflict.
+def _repeated_rows(kpi: DataFrame, settings: Settings) -> DataFrame:
+    """The clean rows that share their site and time with another, found on that key alone."""
+    rows = clean_rows(kpi, settings).dropna(subset=_SITE_TIME)
+    repeated = rows.groupBy(*_SITE_TIME).count().where("count > 1").drop("count")
+    return rows.join(materialize(repeated, "repeated-keys"), _SITE_TIME, "left_semi")
 
-    Repeats are found on the key alone, so the cells of all other rows are never parsed or moved.
-    """
-    keys = ["site", "kpi_time"]
-    rows = clean_rows(kpi, settings).dropna(subset=keys)
-    repeated = rows.groupBy(*keys).count().where("count > 1")
+
+def repeated_site_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The sites and times delivered more than once. A ``version_count`` above 1 is a conflict."""
     cells = F.array(*(F.col(name).cast("string") for name in settings.kpi_columns))
     return (
-        join_hot_keys(rows, repeated, keys, "left_semi")
+        _repeated_rows(kpi, settings)
         .withColumn("version", F.transform(cells, _meaning))
-        .groupBy(*keys)
+        .groupBy(*_SITE_TIME)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("file_id", "line_no").alias("line_count"),
@@ -72,6 +76,35 @@ def _meaning(cell: Column) -> Column:
     return F.coalesce(to_number(cell).cast("string"), null_if_missing(cell))
 
 
+def changed_verdicts(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The resent readings whose latest delivery fails other rules than their first.
+
+    The report lists every delivery, so a ``cured`` reading still has a finding that needs no more
+    work. A ``broken`` one was sound until it was resent, and a ``changed`` one fails either way.
+    """
+    delivery = F.struct(*ARRIVAL_ORDER, "run_day", *settings.kpi_columns)
+    ends = (
+        _repeated_rows(kpi, settings)
+        .groupBy(*_SITE_TIME)
+        .agg(F.min(delivery).alias("first"), F.max(delivery).alias("last"))
+        .unpivot(_SITE_TIME, ["first", "last"], "end", "delivery")
+        .select(*_SITE_TIME, "end", "delivery.*")
+    )
+    outcome = (
+        F.when(F.col("last_rules") == "", "cured")
+        .when(F.col("first_rules") == "", "broken")
+        .otherwise("changed")
+    )
+    return (
+        screen_readings(ends, settings)
+        .groupBy("site", "tech", "kpi_time")
+        .pivot("end", ["first", "last"])
+        .agg(F.max("delivered_at").alias("delivered_at"), F.max(failed_rule_list()).alias("rules"))
+        .where("first_rules != last_rules")
+        .withColumn("outcome", outcome)
+    )
+
+
 def delivery_delays(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each day and region, how long site-hours took to arrive for the first time.
 

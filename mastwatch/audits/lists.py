@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mastwatch.config import DEFAULTS, Settings, Technology
 from mastwatch.functions.cells import if_positive
 from mastwatch.functions.compose import all_of, choose, holds, stack_tables, with_columns_once
-from mastwatch.functions.identifiers import site_id_of
+from mastwatch.functions.identifiers import in_standard_characters, site_id_of
 from mastwatch.functions.times import parse_date
 from mastwatch.operators.exclusions import (
     accepted_technologies,
@@ -15,7 +15,8 @@ from mastwatch.operators.exclusions import (
     deactivation_applies,
 )
 from mastwatch.operators.readings import clean_rows, to_readings, with_site_id
-from mastwatch.operators.scope import SITE_DAY
+from mastwatch.operators.rules import fails, screen_readings
+from mastwatch.operators.scope import SITE_DAY, only_accepted
 from mastwatch.operators.sync import OUT_OF_SYNC
 from mastwatch.sources.lookups import HOUR_COLUMNS
 from mastwatch.validation import require_columns
@@ -93,6 +94,47 @@ def reconcile_register(
     )
 
 
+def mistyped_names(kpi: DataFrame, register: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each run's names that hide an accepted site's id behind small letters or foreign digits.
+
+    The report drops such rows unseen. ``readings`` counts those of the site's accepted
+    technologies, and ``failing_readings`` the ones among them that fail a rule.
+    """
+    without_id = kpi.where(~F.col("site").rlike(settings.site_id_pattern))
+    meant = site_id_of(in_standard_characters("site"), settings.site_id_pattern)
+    per_tech = (
+        screen_readings(without_id, settings)
+        .groupBy("run_day", "site", "tech")
+        .agg(F.count("*").alias("size"), F.count_if(fails()).alias("failing"))
+        .withColumn("site_id", meant)
+    )
+    return (
+        only_accepted(per_tech, register, settings)
+        .groupBy("run_day", "site", F.col("site_id").alias("likely_site_id"))
+        .agg(F.sum("size").alias("readings"), F.sum("failing").alias("failing_readings"))
+    )
+
+
+def unproven_acceptances(register: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each day's sites that count as accepted for a technology without a date that has come.
+
+    Any text in a date column accepts a site, also ``pending``, a blank or a day in the future.
+    """
+    dates = {
+        t.generation: F.array(*(F.col(name).cast("string") for name in t.acceptance_dates))
+        for t in settings.technologies
+    }
+    day = parse_date(F.col("text"))
+    return (
+        accepted_technologies(register, settings)
+        .select(*SITE_DAY, "tech", F.explode(choose(F.col("tech"), dates)).alias("text"))
+        .dropna()
+        .groupBy(*SITE_DAY, "tech")
+        .agg(F.min(day).alias("due_on"), F.count_if(day.isNull()).alias("unreadable_dates"))
+        .where("due_on IS NULL OR due_on > run_day")
+    )
+
+
 def stale_excuses(
     kpi: DataFrame, register: DataFrame, deactivated: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

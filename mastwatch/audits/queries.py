@@ -43,6 +43,12 @@ def excused_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclusions.excuses(tables.kpi, tables.lookups)
 
 
+def missed_sync_excuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures of out-of-sync hours that are reported because they came late or off the hour."""
+    tables = Warehouse(spark, data_dir)
+    return exclusions.missed_excuses(tables.kpi, tables.lookups)
+
+
 def deactivation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2G rows of each result before and after the deactivation filter."""
     tables = Warehouse(spark, data_dir)
@@ -61,6 +67,17 @@ def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.reconcile_register(tables.kpi, tables.register)
 
 
+def recoverable_site_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that the report drops only because an accepted site's id is mistyped in them."""
+    tables = Warehouse(spark, data_dir)
+    return lists.mistyped_names(tables.kpi, tables.register)
+
+
+def doubtful_acceptances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites that are checked although their acceptance dates are unreadable or yet to come."""
+    return lists.unproven_acceptances(Warehouse(spark, data_dir).register)
+
+
 def traffic_out_of_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites that carry traffic although listed as unaccepted, deactivated or not yet due."""
     tables = Warehouse(spark, data_dir)
@@ -77,6 +94,11 @@ def duplicate_site_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.repeated_site_hours(Warehouse(spark, data_dir).kpi)
 
 
+def corrected_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that a later delivery of the same site and hour cured, broke or changed."""
+    return feed.changed_verdicts(Warehouse(spark, data_dir).kpi)
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each region's measurements take to arrive, to choose when the daily run starts."""
     return feed.delivery_delays(Warehouse(spark, data_dir).kpi)
@@ -100,6 +122,11 @@ def vendor_issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.failure_rates_by_vendor(tables.kpi, tables.register, tables.counters(2, 4))
 
 
+def counter_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's daily counter rows: unmatchable, incomplete, impossible or in conflict."""
+    return vendors.profile_counters(Warehouse(spark, data_dir).counters(2, 4))
+
+
 def vendor_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes that several vendors report for the same hour."""
     return vendors.overlapping_nodes(Warehouse(spark, data_dir).counters(2, 4))

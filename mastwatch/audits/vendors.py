@@ -1,9 +1,10 @@
-"""The KPIs held against the vendors' raw counters."""
+"""The health of the vendors' raw counters, and the KPIs held against them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
+from mastwatch.functions.identifiers import site_id_of
 from mastwatch.operators.counters import VendorTables, counter_rows
 from mastwatch.operators.readings import with_site_id
 from mastwatch.operators.rules import fails, screen_readings
@@ -76,6 +77,38 @@ def failure_rates_by_vendor(
     )
 
 
+def profile_counters(counters: VendorTables, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each technology, vendor and day, the counter rows that a diagnosis cannot rely on.
+
+    A row is ``unmatchable`` without a site id or a time, ``incomplete`` without its volume or
+    active time, and ``impossible`` if either is negative or data was sent in no time. A node-hour
+    is ``repeated`` if it has several rows, and ``conflicting`` if their values differ.
+    """
+    impossible = "volume_kbit < 0 OR active_ms < 0 OR (volume_kbit > 0 AND active_ms = 0)"
+    differ = "min(volume_kbit) < max(volume_kbit) OR min(active_ms) < max(active_ms)"
+    node_hours = (
+        counter_rows(counters, settings)
+        .groupBy("tech", "vendor", "node", "kpi_time")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("count_if(volume_kbit IS NULL OR active_ms IS NULL)").alias("incomplete"),
+            F.count_if(F.expr(impossible)).alias("impossible"),
+            F.expr(differ).alias("conflicting"),
+        )
+    )
+    timed = F.col("kpi_time").isNotNull()
+    keyed = timed & F.col("node").isNotNull()
+    matchable = timed & site_id_of("node", settings.site_id_pattern).isNotNull()
+    return node_hours.groupBy("tech", "vendor", F.to_date("kpi_time").alias("kpi_day")).agg(
+        F.sum("size").alias("row_count"),
+        F.sum(F.when(matchable, 0).otherwise(F.col("size"))).alias("unmatchable_rows"),
+        F.sum("incomplete").alias("incomplete_rows"),
+        F.sum("impossible").alias("impossible_rows"),
+        F.count_if(keyed & (F.col("size") > 1)).alias("repeated_hours"),
+        F.count_if(keyed & F.col("conflicting")).alias("conflicting_hours"),
+    )
+
+
 def overlapping_nodes(counters: VendorTables) -> DataFrame:
     """The nodes that several vendors report for the same time, so that traffic counts twice."""
     vendors = sorted({feed.vendor for feed in counters})

@@ -1,10 +1,15 @@
 """Ids embedded in the names that exports, lists and vendors give to one and the same site."""
 
+from string import ascii_lowercase, ascii_uppercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mastwatch.config import NODE_ID_PATTERN, SITE_ID_PATTERN
 
+# The digits 0 to 9 as other keyboards type them: Arabic-Indic, Persian and full-width.
+OTHER_DIGITS = ("٠١٢٣٤٥٦٧٨٩", "۰۱۲۳۴۵۶۷۸۹", "０１２３４５６７８９")
+
 
 def site_id_of(name: Column | str, pattern: str = SITE_ID_PATTERN) -> Column:
     """The first site id anywhere in the name, null if there is none."""
@@ -19,3 +24,9 @@ def node_id_of(name: Column | str) -> Column:
 def region_of(site_id: Column | str) -> Column:
     """The region letter of a site id."""
     return F.substring(site_id, 1, 1)
+
+
+def in_standard_characters(name: Column | str) -> Column:
+    """The name in capitals and ASCII digits, the only characters in which an id is recognised."""
+    typed = ascii_lowercase + "".join(OTHER_DIGITS)
+    return F.translate(name, typed, ascii_uppercase + digits * len(OTHER_DIGITS))

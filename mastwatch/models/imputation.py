@@ -73,3 +73,21 @@ def estimate_throughput(
         .join(model.read("tech_levels"), "tech", "left")
         .select(*site_hours.columns, from_log(log).alias("estimate_kbps"))
     )
+
+
+def train(site_hours: DataFrame, store: TableStore, day: Column) -> None:
+    """Fit the model to the hours before ``day``, and publish it."""
+    fit_throughput_model(site_hours.where(F.to_date("kpi_time") < day), store)
+
+
+def score(site_hours: DataFrame, store: TableStore, day: Column) -> DataFrame:
+    """Estimates for hours with traffic, each in one ``role``.
+
+    Those of any date that lack throughput are ``imputed``. Those from ``day`` on that have it are
+    a ``holdout``, with ``actual_kbps`` to measure the model by.
+    """
+    actual = F.nullif("throughput", F.lit(0.0))
+    role = F.when(actual.isNull(), "imputed").when(F.to_date("kpi_time") >= day, "holdout")
+    wanted = site_hours.withColumns({"role": role, "actual_kbps": actual}).dropna(subset="role")
+    estimated = estimate_throughput(wanted, store)
+    return estimated.select(*SERIES, "kpi_time", "role", "actual_kbps", "estimate_kbps")

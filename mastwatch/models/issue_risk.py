@@ -56,14 +56,15 @@ def describe_days(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def train(described: DataFrame, store: TableStore, until: Column) -> None:
-    """Fit the model to the outcomes of the runs before the day ``until``, and publish it."""
-    outcome_days = run_days(described).where(F.col("run_day") < until)
+def train(described: DataFrame, store: TableStore, day: Column) -> None:
+    """Fit the model to the outcomes of the runs before ``day``, and publish it."""
+    outcome_days = run_days(described).where(F.col("run_day") < day)
     eves = outcome_days.select(F.date_sub("run_day", 1).alias("run_day"))
     fit_and_store(described.join(eves, "run_day", "left_semi"), FEATURES, "faulty", store, MODEL)
 
 
-def score(described: DataFrame, store: TableStore) -> DataFrame:
-    """Each described site-day with the published model's ``risk`` of a faulty next day."""
-    scored = with_probability(described, store, MODEL, "risk")
+def score(described: DataFrame, store: TableStore, day: Column) -> DataFrame:
+    """For the series seen on the eve of ``day``, the published model's ``risk`` of a fault."""
+    on_the_eve = described.where(F.col("run_day") == F.date_sub(day, 1))
+    scored = with_probability(on_the_eve, store, MODEL, "risk")
     return scored.select(*SERIES, "faulty_before", "faulty", "risk")

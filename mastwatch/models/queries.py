@@ -8,19 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.days import last_run_day
-from mastwatch.models import (
-    forecast,
-    imputation,
-    incidents,
-    issue_risk,
-    level_shifts,
-    profiles,
-    unsync,
-)
-from mastwatch.operators.site_hours import SERIES, to_site_hours
+from mastwatch.models import forecast, incidents, jobs, level_shifts, profiles
+from mastwatch.operators.site_hours import to_site_hours
 from mastwatch.sources.store import scratch_store
 from mastwatch.sources.warehouse import Warehouse
-from mastwatch.workspace import checkpoint
+
+
+def _backtest(model: jobs.Model, spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Warehouse(spark, data_dir)
+    return model.backtest(tables, scratch_store(spark, "model"), last_run_day(tables.kpi))
 
 
 def traffic_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,34 +28,17 @@ def traffic_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unsync_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run's rows, scored for being out of sync without looking at that day's sheet."""
-    tables, store = Warehouse(spark, data_dir), scratch_store(spark, "unsync-classifier")
-    today = F.lit(last_run_day(tables.kpi))
-    described = checkpoint(unsync.describe_rows(tables.kpi, tables.unsync))
-    unsync.train(described.where(F.col("run_day") < today), store)
-    return unsync.score(described.where(F.col("run_day") == today), store)
+    return _backtest(jobs.UNSYNC, spark, data_dir)
 
 
 def next_day_issue_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's risk of contradictory numbers in the newest run, as seen the day before."""
-    tables, store = Warehouse(spark, data_dir), scratch_store(spark, "issue-risk")
-    target = F.lit(last_run_day(tables.kpi)).cast("date")
-    described = checkpoint(issue_risk.describe_days(tables.kpi))
-    issue_risk.train(described, store, until=target)
-    return issue_risk.score(described.where(F.col("run_day") == F.date_sub(target, 1)), store)
+    return _backtest(jobs.ISSUE_RISK, spark, data_dir)
 
 
 def throughput_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for hours with traffic but no throughput, and for the newest day's known hours."""
-    tables, store = Warehouse(spark, data_dir), scratch_store(spark, "throughput-model")
-    is_past = F.to_date("kpi_time") < F.lit(last_run_day(tables.kpi))
-    carrying = checkpoint(to_site_hours(tables.kpi, ["throughput", "payload"]).where("payload > 0"))
-    imputation.fit_throughput_model(carrying.where(is_past), store)
-
-    actual = F.nullif("throughput", F.lit(0.0))
-    role = F.when(actual.isNull(), "imputed").when(~is_past, "holdout")
-    wanted = carrying.withColumns({"role": role, "actual_kbps": actual}).where("role IS NOT NULL")
-    estimated = imputation.estimate_throughput(wanted, store)
-    return estimated.select(*SERIES, "kpi_time", "role", "actual_kbps", "estimate_kbps")
+    return _backtest(jobs.THROUGHPUT, spark, data_dir)
 
 
 def payload_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ A site that loses sync sends blank rows, contradictions and a fraction of its us
 some hours on end, and some sites lose it again and again. A real outage sends zeros instead.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, MEASURES, Settings
@@ -81,12 +81,12 @@ def _context(lines: DataFrame, unsync: DataFrame, settings: Settings) -> DataFra
     )
 
 
-def train(described: DataFrame, store: TableStore) -> None:
-    """Fit the classifier to described rows whose sheets have arrived, and publish it."""
-    fit_and_store(described, FEATURES, "label", store, MODEL)
+def train(described: DataFrame, store: TableStore, day: Column) -> None:
+    """Fit the classifier to the rows of the runs before ``day``, and publish it."""
+    fit_and_store(described.where(F.col("run_day") < day), FEATURES, "label", store, MODEL)
 
 
-def score(described: DataFrame, store: TableStore) -> DataFrame:
-    """Each described row with the published model's ``score`` for being out of sync, 0 to 1."""
-    scored = with_probability(described, store, MODEL, "score")
+def score(described: DataFrame, store: TableStore, day: Column) -> DataFrame:
+    """The rows of the day's run with the published model's ``score`` for being out of sync."""
+    scored = with_probability(described.where(F.col("run_day") == day), store, MODEL, "score")
     return scored.select("file_id", "line_no", "site", "kpi_time", "label", "score")

@@ -43,6 +43,11 @@ def export_cleaned_csv(
 
 
 def write_csv(table: DataFrame, folder: str) -> None:
-    """Write any result table to a new folder as CSV, with maps and arrays as JSON text."""
+    """Write any result table to a new folder as CSV."""
+    flattened(table).write.save(folder, **LOSSLESS_CSV)
+
+
+def flattened(table: DataFrame) -> DataFrame:
+    """The table with its maps, arrays and structs as JSON text, which a CSV field can hold."""
     nested = [name for name, kind in table.dtypes if kind.startswith(("map", "array", "struct"))]
-    table.withColumns({name: F.to_json(name) for name in nested}).write.save(folder, **LOSSLESS_CSV)
+    return table.withColumns({name: F.to_json(name) for name in nested})

@@ -20,6 +20,7 @@ def diagnose_throughput(
     """Publish ``throughput_diagnosis_<N>g``: each throughput finding with its site's node counters.
 
     A site has several nodes, so this is a table of its own and never changes a count of findings.
+    It replaces the technology's earlier diagnosis.
     """
     tables = {feed: table for feed, table in counters.items() if feed.tech == tech}
     if not tables:

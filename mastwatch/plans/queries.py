@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.config import DEFAULTS
-from mastwatch.days import split_at_last_run_day
+from mastwatch.days import list_days, split_at_last_run_day
 from mastwatch.operators.coverage import low_coverage
 from mastwatch.operators.findings import FINDING_COLUMNS, find_findings, summarize_sites
 from mastwatch.operators.readings import RECORD_COLUMNS
-from mastwatch.operators.scope import site_scope
 from mastwatch.plans.backfill import backfill_reports
 from mastwatch.plans.cleaned_csv import export_cleaned_csv
 from mastwatch.plans.current_kpis import CURRENT_KPIS, merge_current_kpis
 from mastwatch.plans.diagnosis import diagnose_throughput
 from mastwatch.plans.register_history import REGISTER_HISTORY, merge_register_history
-from mastwatch.plans.report import in_site_order
+from mastwatch.plans.report import in_site_order, write_report
 from mastwatch.plans.rerun import compare_findings, rerun_day, store_findings
+from mastwatch.plans.sheets import export_sheets
+from mastwatch.plans.site_scope import store_site_scope
 from mastwatch.sources.deliveries import KPI_EXPORT, delivery_from_lines
 from mastwatch.sources.exports import kpi_records, parse_kpi_exports
 from mastwatch.sources.lookups import Lookups
@@ -45,8 +46,7 @@ def low_site_count_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_scope_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, which sites are in scope for which technology."""
-    scope = packed(site_scope(Warehouse(spark, data_dir).lookups), "run_day")
-    return scratch_store(spark, "site-scope").publish("site_scope", scope, ["run_day"])
+    return store_site_scope(Warehouse(spark, data_dir).lookups, scratch_store(spark, "site-scope"))
 
 
 def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,14 @@ def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_reports(tables.kpi, tables.lookups, scratch_store(spark, "backfill"))
 
 
+def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index of the CSV sheets into which the report of every stored day was exported."""
+    tables, store = Warehouse(spark, data_dir), scratch_store(spark, "sheets")
+    with store.update() as draft:
+        write_report(draft, tables.kpi, tables.lookups, list_days(tables.kpi))
+    return export_sheets(store.snapshot(), store)
+
+
 def report_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored findings before and after the newest day with further exports is redone."""
     tables = Warehouse(spark, data_dir)

@@ -117,7 +117,12 @@ class Draft(Snapshot):
         if kept:
             earlier = self.tables[table]["schema"]["fields"]
             schema["fields"] += [field for field in earlier if field["name"] not in rows.columns]
-        self.tables[table] = {"schema": schema, "options": dict(options), "folders": kept + written}
+        self.tables[table] = {
+            "schema": schema,
+            "partition_by": list(partition_by),
+            "options": dict(options),
+            "folders": kept + written,
+        }
 
 
 class TableStore:
@@ -154,6 +159,13 @@ class TableStore:
             draft.replace(table, rows, partition_by)
         return draft.read(table)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that has grown by many appends into few files. Its rows stay the same."""
+        with self.update() as draft:
+            rows, entry = draft.read(table), draft.tables[table]
+            columns = entry["partition_by"]
+            draft.replace(table, packed(rows, *columns), columns, options=entry["options"])
+
     def superseded_folders(self) -> list[str]:
         """The version folders of which the newest manifest uses nothing.
 

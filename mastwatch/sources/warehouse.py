@@ -1,9 +1,12 @@
 """A folder of landed Parquet tables, each at ``<folder>/<name>.parquet``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastwatch.config import COUNTER_FEEDS, DEFAULTS, CounterFeed, Settings
 from mastwatch.sources.lookups import Lookups, load_deactivated, load_register, load_unsync
@@ -14,17 +17,24 @@ LINE_COLUMNS = ("file_id", "line_no", "run_day", "file_name", "line_text")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Opens each table when it is first needed, and checks its columns."""
+    """Opens each table when it is first needed, and checks its columns.
+
+    With ``days``, tables that have a ``run_day`` show only the rows of those runs.
+    """
 
     spark: SparkSession
     folder: str
     settings: Settings = DEFAULTS
+    days: Sequence[date] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        rows = self.spark.read.parquet(self.path(name))
+        if self.days is None or "run_day" not in rows.columns:
+            return rows
+        return rows.where(F.col("run_day").isin(*self.days))
 
     @cached_property
     def kpi(self) -> DataFrame:
@@ -37,15 +47,15 @@ class Warehouse:
 
     @cached_property
     def register(self) -> DataFrame:
-        return load_register(self.spark, self.path("site_register"), settings=self.settings)
+        return load_register(self.spark, self.table("site_register"), settings=self.settings)
 
     @cached_property
     def deactivated(self) -> DataFrame:
-        return load_deactivated(self.spark, self.path("deactivated_list"))
+        return load_deactivated(self.spark, self.table("deactivated_list"))
 
     @cached_property
     def unsync(self) -> DataFrame:
-        return load_unsync(self.spark, self.path("unsync_matrix"))
+        return load_unsync(self.spark, self.table("unsync_matrix"))
 
     @property
     def lookups(self) -> Lookups:

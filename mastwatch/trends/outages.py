@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mastwatch.algorithms.runs import consecutive_runs, hour_span
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.days import run_days
-from mastwatch.functions.compose import all_of, stack_tables
+from mastwatch.functions.compose import all_of, each_of, stack_tables
 from mastwatch.functions.times import (
     HOURS_PER_DAY,
     hour_number,
@@ -94,30 +94,61 @@ def _union_of(mask: str) -> Column:
     return F.expr(f"coalesce(bit_or({mask}), 0) AS {mask}")
 
 
-def reporting_gaps(
-    kpi: DataFrame, register: DataFrame, unsync: DataFrame, settings: Settings = DEFAULTS
+def _attendance(
+    kpi: DataFrame, register: DataFrame, unsync: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Each run of hours in which an accepted site sent no row, and how many were out of sync.
-
-    A site's day is a mask of 24 bits, so only the hours that are absent ever become rows.
-    """
+    """Each accepted site's day as two masks of 24 hours: ``absent`` and ``flagged_hours``."""
     reported = with_site_id(clean_rows(kpi, settings), settings).where(on_the_hour("kpi_time"))
     masks = stack_tables(
         [
             reported.selectExpr(
                 "to_date(kpi_time) AS run_day", "site_id", "shiftleft(1, hour(kpi_time)) AS present"
             ),
-            register.where(accepts_any(settings)).selectExpr(*SITE_DAY, f"{WHOLE_DAY} AS expected"),
+            register.where(accepts_any(settings)).selectExpr(*SITE_DAY, "true AS accepted"),
             hour_masks(unsync, settings),
         ]
     )
-    days = (
+    expected = F.expr("bool_or(accepted AND site_id IS NOT NULL) AS expected")
+    return (
         masks.groupBy(*SITE_DAY)
-        .agg(*map(_union_of, ("present", "expected", "flagged_hours")))
-        .withColumn("absent", F.expr("IF(site_id IS NULL, 0, expected & ~present)"))
+        .agg(expected, _union_of("present"), _union_of("flagged_hours"))
+        .where("expected")
+        .selectExpr(*SITE_DAY, f"{WHOLE_DAY} & ~present AS absent", "flagged_hours")
+    )
+
+
+def coverage_of_register(
+    kpi: DataFrame, register: DataFrame, unsync: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For each hour of the register's days, the share of the accepted sites that sent a row.
+
+    Unlike a fixed threshold, this follows the network as it grows, and it lists hours without any
+    row. ``unsynced_sites`` are those of the absent ones that were out of sync.
+    """
+    return (
+        each_of(_attendance(kpi, register, unsync, settings), bit=range(HOURS_PER_DAY))
+        .groupBy("run_day", "bit")
+        .agg(
+            F.count("*").alias("expected_sites"),
+            F.expr("count_if(getbit(absent, bit) = 0) AS reporting_sites"),
+            F.expr("count_if(getbit(absent & flagged_hours, bit) = 1) AS unsynced_sites"),
+        )
+        .select(hour_start(midnight_number("run_day") + F.col("bit")).alias("kpi_time"), "*")
+        .withColumn("reporting_share", F.col("reporting_sites") / F.col("expected_sites"))
+        .drop("run_day", "bit")
     )
+
+
+def reporting_gaps(
+    kpi: DataFrame, register: DataFrame, unsync: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each run of hours in which an accepted site sent no row, and how many were out of sync.
+
+    Only the hours that are absent ever become rows.
+    """
+    absent = _hours_in(_attendance(kpi, register, unsync, settings), "absent")
     unsynced = F.expr("count_if(getbit(flagged_hours, bit) = 1) AS unsynced_hours")
-    gaps = consecutive_runs(_hours_in(days, "absent"), ["site_id"], "hour", unsynced)
+    gaps = consecutive_runs(absent, ["site_id"], "hour", unsynced)
     return gaps.select("site_id", *hour_span(), "unsynced_hours")
 
 

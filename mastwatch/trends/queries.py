@@ -7,6 +7,7 @@ from mastwatch.sources.store import scratch_store
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.trends import (
     busy_hours,
+    drift,
     hour_factors,
     outages,
     payload,
@@ -37,6 +38,12 @@ def missing_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.reporting_gaps(tables.kpi, tables.register, tables.unsync)
 
 
+def expected_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hour, the share of the register's accepted sites that reported."""
+    tables = Warehouse(spark, data_dir)
+    return outages.coverage_of_register(tables.kpi, tables.register, tables.unsync)
+
+
 def unsync_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily unsync sheets as continuous periods, with the failures inside each."""
     tables = Warehouse(spark, data_dir)
@@ -77,6 +84,11 @@ def trusted_network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trusted_kpis(tables.kpi, tables.lookups)
 
 
+def kpi_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each KPI's values in each run and region have moved from the week before."""
+    return drift.distribution_drift(Warehouse(spark, data_dir).kpi)
+
+
 def busy_hour_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily busy hour, and whether its readings passed the rules."""
     return busy_hours.find_busy_hours(Warehouse(spark, data_dir).kpi)
