@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.identifiers import site_id_of
-from mastwatch.operators.counters import VendorTables, counter_rows
+from mastwatch.operators.counters import VendorTables, counter_rows, with_node_site
 from mastwatch.operators.readings import with_site_id
 from mastwatch.operators.rules import fails, screen_readings
 from mastwatch.operators.scope import only_accepted
@@ -28,10 +28,10 @@ def reconcile_throughput(
 
     Nodes are counted only for those few site-hours, which saves a shuffle of all counters.
     """
-    usable = counter_rows(counters, settings).where("volume_kbit >= 0 AND active_ms > 0")
+    usable = counter_rows(counters).where("volume_kbit >= 0 AND active_ms > 0")
     volume, active = (F.sum(F.col(name).cast("double")) for name in ("volume_kbit", "active_ms"))
     counter_kbps = (_MS_PER_SECOND * volume / active).alias("counter_kbps")
-    recomputed = usable.distinct().groupBy(*_SITE_HOUR).agg(counter_kbps).where("counter_kbps > 0")
+    recomputed = with_node_site(usable.distinct(), settings).groupBy(*_SITE_HOUR).agg(counter_kbps)
 
     reported, expected = F.col("throughput"), F.col("counter_kbps")
     absent = reported.isNull() | (reported == 0)
@@ -40,13 +40,14 @@ def reconcile_throughput(
     disagreeing = materialize(
         with_site_id(site_hours, settings)
         .join(recomputed, _SITE_HOUR)
-        .where(absent | differs)
+        .where((expected > 0) & (absent | differs))
         .withColumn("status", F.when(absent, "absent").otherwise("differs"))
         .withColumnRenamed("throughput", "reported_kbps"),
         "disagreeing-hours",
     )
     nodes = (
-        usable.join(disagreeing, _SITE_HOUR, "left_semi")
+        with_node_site(usable, settings)
+        .join(disagreeing, _SITE_HOUR, "left_semi")
         .groupBy(*_SITE_HOUR)
         .agg(F.count_distinct("node").alias("node_count"))
     )
@@ -87,7 +88,7 @@ def profile_counters(counters: VendorTables, settings: Settings = DEFAULTS) -> D
     impossible = "volume_kbit < 0 OR active_ms < 0 OR (volume_kbit > 0 AND active_ms = 0)"
     differ = "min(volume_kbit) < max(volume_kbit) OR min(active_ms) < max(active_ms)"
     node_hours = (
-        counter_rows(counters, settings)
+        counter_rows(counters)
         .groupBy("tech", "vendor", "node", "kpi_time")
         .agg(
             F.count("*").alias("size"),

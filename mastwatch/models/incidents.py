@@ -19,7 +19,7 @@ from mastwatch.days import list_days
 from mastwatch.functions.compose import choose
 from mastwatch.functions.identifiers import region_of
 from mastwatch.functions.times import HOURS_PER_DAY, hour_number, hour_start
-from mastwatch.operators.counters import VendorTables, counter_rows
+from mastwatch.operators.counters import VendorTables, counter_rows, with_node_site
 from mastwatch.operators.scope import count_through_exclusions
 from mastwatch.operators.vendors import UNKNOWN_VENDOR, vendor_history, with_vendor
 from mastwatch.sources.lookups import Lookups
@@ -63,7 +63,7 @@ def _with_evidence(
     own = {feed.tech: f"traffic_{feed.tech}g" for feed in counters}
     by_tech = (F.bool_or(F.when(F.col("tech") == t, carried)).alias(own[t]) for t in own)
     evidence = (
-        counter_rows(counters, settings)
+        with_node_site(counter_rows(counters), settings)
         .groupBy("site_id", hour_number("kpi_time").alias("hour"))
         .agg(F.bool_or(carried).alias("any_traffic"), *by_tech)
     )

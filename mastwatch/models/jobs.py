@@ -51,8 +51,8 @@ def _site_days(tables: Warehouse) -> DataFrame:
 
 
 def _hours_with_traffic(tables: Warehouse) -> DataFrame:
-    site_hours = to_site_hours(tables.kpi, ["throughput", "payload"], tables.settings)
-    return site_hours.where("payload > 0")
+    measures = ["throughput", "payload"]
+    return to_site_hours(tables.kpi, measures, tables.settings, by_site=False).where("payload > 0")
 
 
 UNSYNC = Model(_sheet_examples, unsync.train, unsync.score)

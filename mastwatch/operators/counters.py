@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.algorithms.joins import join_hot_keys, left_join_hot_keys
 from mastwatch.config import DEFAULTS, CounterFeed, Settings
-from mastwatch.functions.compose import stack_tables
+from mastwatch.functions.compose import stack_tables, with_columns_once
 from mastwatch.functions.identifiers import node_id_of, site_id_of
 from mastwatch.validation import require_columns
 from mastwatch.workspace import checkpoint, materialize
@@ -26,13 +26,17 @@ def _by_node(feed: CounterFeed, table: DataFrame) -> DataFrame:
     return table.withColumnRenamed(feed.node_column, "node")
 
 
-def counter_rows(tables: VendorTables, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of all vendor tables together, with ``tech``, ``vendor`` and ``site_id``."""
-    tagged = (
+def counter_rows(tables: VendorTables) -> DataFrame:
+    """The rows of all vendor tables together, with ``tech`` and ``vendor``."""
+    return stack_tables(
         _by_node(feed, table).withColumns({"tech": F.lit(feed.tech), "vendor": F.lit(feed.vendor)})
         for feed, table in tables.items()
     )
-    return stack_tables(tagged).withColumn("site_id", site_id_of("node", settings.site_id_pattern))
+
+
+def with_node_site(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the ``site_id`` that the name in ``node`` embeds."""
+    return with_columns_once(rows, {"site_id": site_id_of("node", settings.site_id_pattern)})
 
 
 def _prefixed(tables: VendorTables) -> tuple[DataFrame, dict[str, list[str]]]:
@@ -92,7 +96,7 @@ def attach_counters(
     ``findings`` is read several times, so pass a stored table.
     """
     rows, counters = _prefixed(tables)
-    rows = rows.withColumn("site_id", site_id_of("node", settings.site_id_pattern))
+    rows = with_node_site(rows, settings)
     hours = findings.select(*SITE_HOUR).distinct()
     wanted = join_hot_keys(rows, hours, SITE_HOUR, "left_semi").drop("site_id")
     merged = _with_ids(_merge(materialize(wanted, "wanted-counters"), counters), settings)

@@ -14,7 +14,7 @@ from mastwatch.operators.rules import with_verdicts
 # The columns that name one hourly series.
 SERIES = ("site", "tech")
 
-_VERDICTS = {"down": "bool_and(dead_{tech}g)", "has_failure": "bool_or(failing_{tech}g)"}
+HAS_FAILURE = "has_failure"
 
 
 def to_site_hours(
@@ -26,8 +26,8 @@ def to_site_hours(
 ) -> DataFrame:
     """One row per ``site``, ``tech`` and ``kpi_time`` with the ``values`` asked for.
 
-    A measure is the greatest finite number of at least 0 among the hour's readings. ``down`` says
-    that all of them are dead, and ``has_failure`` that any fails a rule.
+    A measure is the greatest finite number of at least 0 among the hour's readings.
+    ``has_failure`` says that any of them fails a rule.
 
     Rows are combined before the shuffle and split by technology only after it. No site then has
     more rows than the history has hours, even a name that floods the feed. That makes it safe to
@@ -35,22 +35,22 @@ def to_site_hours(
     """
     technologies = settings.chosen(techs)
     rows = clean_rows(kpi, settings).where(F.col("site").isNotNull() & on_the_hour("kpi_time"))
-    if set(values) & set(_VERDICTS):
+    if HAS_FAILURE in values:
         rows = with_verdicts(rows, settings)
 
     numbers, aggregates, stacked = {}, [], []
     for technology in technologies:
         tech, cells = technology.generation, dict(zip(MEASURES, cells_of(technology)))
-        stacked.append(str(tech))
+        stacked.append(F.lit(tech))
         for value in values:
             name = f"_{value}_{tech}"
-            stacked.append(name)
-            if value in _VERDICTS:
-                aggregates.append(F.expr(_VERDICTS[value].format(tech=tech)).alias(name))
+            stacked.append(F.col(name))
+            if value == HAS_FAILURE:
+                aggregates.append(F.bool_or(f"failing_{tech}g").alias(name))
             else:
                 numbers[name] = to_number(cells[value])
                 aggregates.append(F.max(if_usable(F.col(name))).alias(name))
 
     hours = rows.withColumns(numbers).groupBy("site", "kpi_time").agg(*aggregates)
-    by_tech = f"stack({len(technologies)}, {', '.join(stacked)}) AS (tech, {', '.join(values)})"
-    return (hours.repartition("site") if by_site else hours).selectExpr("site", "kpi_time", by_tech)
+    by_tech = F.stack(F.lit(len(technologies)), *stacked).alias("tech", *values)
+    return (hours.repartition("site") if by_site else hours).select("site", "kpi_time", by_tech)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from mastwatch.algorithms.as_of import as_of
 from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.config import DEFAULTS, Settings
-from mastwatch.functions.identifiers import site_id_of
-from mastwatch.operators.counters import VendorTables, counter_rows
+from mastwatch.operators.counters import VendorTables, counter_rows, with_node_site
 from mastwatch.workspace import materialize
 
 UNKNOWN_VENDOR = "unknown"
@@ -24,18 +23,17 @@ def vendor_history(counters: VendorTables, settings: Settings = DEFAULTS) -> Dat
     vendors are kept time by time; of vendors reporting the same time, the first by name wins.
     """
     reports = (
-        counter_rows(counters, settings)
+        counter_rows(counters)
         .where("kpi_time IS NOT NULL")
         .select("tech", "node", "vendor", "kpi_time", F.to_date("kpi_time").alias("kpi_day"))
     )
     firsts = reports.groupBy(*_NODE_DAY, "vendor").agg(F.min("kpi_time").alias("kpi_time"))
-    site_id = site_id_of("node", settings.site_id_pattern)
-    firsts = materialize(firsts.withColumn("site_id", site_id), "first-reports").dropna()
+    firsts = materialize(with_node_site(firsts, settings), "first-reports").dropna()
 
     vendors = F.count_distinct("vendor").alias("vendors")
     swap_days = firsts.groupBy(*_SERVED_DAY).agg(vendors).where("vendors > 1")
     swapping = join_hot_keys(firsts, swap_days, _SERVED_DAY, "left_semi").select(*_NODE_DAY)
-    during_swaps = reports.join(swapping, _NODE_DAY, "left_semi").withColumn("site_id", site_id)
+    during_swaps = with_node_site(reports.join(swapping, _NODE_DAY, "left_semi"), settings)
     times = firsts.unionByName(during_swaps).groupBy(*_SERVED, "kpi_time")
     return materialize(times.agg(F.min("vendor").alias("vendor")), "vendor-history")
 

@@ -88,8 +88,11 @@ def write_report(
 
 
 def by_day_and_rule(findings: DataFrame) -> DataFrame:
-    """Arrange findings for writing by day, with each technology's rules together in the files."""
-    return packed(findings, *BY_DAY).sortWithinPartitions("run_day", "tech", "rule")
+    """Arrange findings for writing by day, with each technology's rules together in the files.
+
+    A task's rows come from few days, so this largest table is written where it is, unshuffled.
+    """
+    return findings.sortWithinPartitions("run_day", "tech", "rule")
 
 
 def in_site_order(site_summary: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ RECOMMENDED_CONF = {
     # Daily lists repeat themselves and compress very well. Without this factor, Spark would judge
     # them by their size on disk and broadcast lists that are far too large in memory.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # Enough for a day's lists of the largest possible network; longer histories are shuffled.
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

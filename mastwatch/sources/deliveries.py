@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastwatch.days import list_days
+from mastwatch.functions.compose import with_columns_once
 from mastwatch.sources.filesystem import Folder
 from mastwatch.validation import InputError
 from mastwatch.workspace import materialize
@@ -171,7 +172,7 @@ def delivery_from_text(located: DataFrame, landing_uri: str, kind: FileKind) ->
     parts = (
         blocks.withColumn("_shift", lines_before + 1 - F.col("start"))
         .withColumn("header_text", F.max(header["line_text"]).over(whole_file))
-        .withColumns(_day_and_name(F.col("_path"), landing_uri))
+        .transform(with_columns_once, _day_and_name(F.col("_path"), landing_uri))
         .where(F.col("run_day").isNotNull() & kind.includes(F.col("file_name")))
         .withColumn("file_id", F.xxhash64("run_day", "file_name"))
         .select(*_BLOCK, *FILE_COLUMNS, "header_text", "_shift")

@@ -8,7 +8,7 @@ from mastwatch.algorithms.joins import left_join_hot_keys
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.days import list_days
 from mastwatch.functions.compose import stack_tables
-from mastwatch.operators.counters import SITE_HOUR, VendorTables, counter_rows
+from mastwatch.operators.counters import SITE_HOUR, VendorTables, counter_rows, with_node_site
 from mastwatch.operators.findings import find_findings
 from mastwatch.operators.readings import ROW_COLUMNS
 from mastwatch.operators.rules import fails, screen_readings
@@ -54,7 +54,8 @@ def start_counter_pairs(
     failure_columns = [*ROW_COLUMNS, "site_id", "kpi_day"]
     counter_columns = [*PAIR_COLUMNS[len(ROW_COLUMNS) :], *SITE_HOUR, "kpi_day"]
     failures = screen_readings(kpi, settings, [tech]).where(fails("throughput"))
-    matchable = counter_rows(counters, settings).where(f"tech = {tech}").dropna(subset=SITE_HOUR)
+    of_tech = counter_rows(counters).where(F.col("tech") == tech)
+    matchable = with_node_site(of_tech, settings).dropna(subset=SITE_HOUR)
     both = (
         stack_tables([failures, matchable])
         .withColumn("kpi_day", F.coalesce(F.to_date("kpi_time"), "run_day"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, MEASURES, Settings
-from mastwatch.operators.site_hours import SERIES, to_site_hours
+from mastwatch.operators.site_hours import HAS_FAILURE, SERIES, to_site_hours
 
 
 def find_busy_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -12,7 +12,7 @@ def find_busy_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     same_day = Window.partitionBy(*SERIES, "kpi_day").orderBy(F.desc("payload"), "kpi_time")
     whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        to_site_hours(kpi, [*MEASURES, "has_failure"], settings)
+        to_site_hours(kpi, [*MEASURES, HAS_FAILURE], settings)
         .where("payload > 0")
         .withColumn("kpi_day", F.to_date("kpi_time"))
         .withColumns(
@@ -23,5 +23,5 @@ def find_busy_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         )
         .where("rank = 1")
         .withColumnRenamed("kpi_time", "busy_hour")
-        .select(*SERIES, "kpi_day", "busy_hour", *MEASURES, "payload_share", "has_failure")
+        .select(*SERIES, "kpi_day", "busy_hour", *MEASURES, "payload_share", HAS_FAILURE)
     )

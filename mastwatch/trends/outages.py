@@ -1,4 +1,7 @@
-"""Stretches of time in which sites were down, silent or out of sync."""
+"""Stretches of time in which sites were down, silent or out of sync.
+
+A site's day is folded into masks with one bit for each of its 24 hours before it is shuffled.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 from mastwatch.algorithms.runs import consecutive_runs, hour_span
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.days import run_days
+from mastwatch.functions.cells import if_positive, to_number
 from mastwatch.functions.compose import all_of, each_of, stack_tables
 from mastwatch.functions.times import (
     HOURS_PER_DAY,
@@ -16,35 +20,59 @@ from mastwatch.functions.times import (
 )
 from mastwatch.operators.exclusions import accepts_any
 from mastwatch.operators.readings import clean_rows, with_region, with_site_id
-from mastwatch.operators.rules import find_failures, with_verdicts
+from mastwatch.operators.rules import fails, find_failures, screen_readings, with_verdicts
 from mastwatch.operators.scope import SITE_DAY, fold_lists
-from mastwatch.operators.site_hours import to_site_hours
+from mastwatch.operators.site_hours import SERIES
 from mastwatch.operators.sync import WHOLE_DAY, hour_masks
 from mastwatch.sources.lookups import Lookups
 
 
+def _hours_in(days: DataFrame, mask: str) -> DataFrame:
+    """One row per bit of a day's 24-bit mask, with its place as ``bit`` and its ``hour`` number."""
+    return (
+        each_of(days.where(f"({mask}) != 0"), bit=range(HOURS_PER_DAY))
+        .where(f"getbit({mask}, bit) = 1")
+        .withColumn("hour", midnight_number("run_day") + F.col("bit"))
+    )
+
+
+def _union_of(mask: str) -> Column:
+    return F.expr(f"coalesce(bit_or({mask}), 0) AS {mask}")
+
+
 def find_outages(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run of hours in which a site's technology was dead, and when it next carried traffic.
 
-    A technology that never carried traffic at a site is taken as not installed.
+    A technology that never carried traffic at a site is taken as not installed. Only the hours
+    that are down, and those in which traffic resumes, ever become rows.
     """
-    series = Window.partitionBy("site", "tech")
-    later = series.orderBy(F.desc("kpi_time")).rowsBetween(Window.unboundedPreceding, 0)
-    carrying = F.col("payload") > 0
+    bit = F.expr("shiftleft(1, hour(kpi_time))")
+    masks = {
+        "seen": bit,
+        "alive": F.when(~fails("all_kpis"), bit),
+        "carrying": F.when(if_positive(F.col("payload")).isNotNull(), bit),
+    }
+    series = Window.partitionBy(*SERIES)
+    days = (
+        screen_readings(kpi.where(F.col("site").isNotNull() & on_the_hour("kpi_time")), settings)
+        .withColumn("payload", to_number(F.col("payload_text")))
+        .withColumns(masks)
+        .groupBy(*SERIES, F.to_date("kpi_time").alias("run_day"))
+        .agg(*map(_union_of, masks))
+        .withColumn("installed", F.max("carrying").over(series) > 0)
+        .where("installed")
+        .selectExpr("*", "seen & ~alive AS down", "carrying & ~shiftleft(carrying, 1) AS resumes")
+    )
+    later = series.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, 0)
     down = (
-        to_site_hours(kpi, ["payload", "down"], settings)
-        .withColumns(
-            {
-                "next_traffic": F.min(F.when(carrying, F.col("kpi_time"))).over(later),
-                "installed": F.bool_or(carrying).over(series),
-            }
-        )
-        .where("down AND installed")
-        .withColumn("hour", hour_number("kpi_time"))
+        _hours_in(days, "down | resumes")
+        .withColumn("is_down", F.expr("getbit(down, bit) = 1"))
+        .withColumn("next_traffic", F.expr("min(IF(is_down, NULL, hour))").over(later))
+        .where("is_down")
     )
-    recovery = F.min("next_traffic").alias("recovered_at")
-    outages = consecutive_runs(down, ["site", "tech"], "hour", recovery)
-    return outages.select("site", "tech", *hour_span(), "recovered_at")
+    recovery = hour_start(F.min("next_traffic")).alias("recovered_at")
+    outages = consecutive_runs(down, SERIES, "hour", recovery)
+    return outages.select(*SERIES, *hour_span(), "recovered_at")
 
 
 def blackouts_and_partial_outages(
@@ -80,20 +108,6 @@ def blackouts_and_partial_outages(
     )
 
 
-def _hours_in(days: DataFrame, mask: str) -> DataFrame:
-    """One row per bit of a day's 24-bit mask, with its place as ``bit`` and its ``hour`` number."""
-    bits = F.expr(f"filter(sequence(0, {HOURS_PER_DAY - 1}), bit -> getbit({mask}, bit) = 1)")
-    return (
-        days.where(f"{mask} != 0")
-        .withColumn("bit", F.explode(bits))
-        .withColumn("hour", midnight_number("run_day") + F.col("bit"))
-    )
-
-
-def _union_of(mask: str) -> Column:
-    return F.expr(f"coalesce(bit_or({mask}), 0) AS {mask}")
-
-
 def _attendance(
     kpi: DataFrame, register: DataFrame, unsync: DataFrame, settings: Settings
 ) -> DataFrame:

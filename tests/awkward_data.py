@@ -31,20 +31,8 @@ ODD_CELLS = [
     *[None, "0"] * 8,
     *("-0", "0.00", "-3", "0.01", "8", "40.96", "40.96000000000001", "40.959999", "128", "101"),
     *("1,234.5", "1,000", "1000.0", ",", "1,2e,3", ".5", "73.", "+64", "1.2E+02", " 57.5 ", "007"),
-    *(
-        "inf",
-        "-Infinity",
-        "+INF",
-        "1e-999",
-        "1d",
-        "7f",
-        "0x1p3",
-        "1_000",
-        "NAN",
-        " N/A",
-        "\t5",
-        ".",
-    ),
+    *("inf", "-Infinity", "+INF", "1e-999"),
+    *("1d", "7f", "0x1p3", "1_000", "NAN", " N/A", "\t5", "."),
     *("1.2.3", "١٢٣", "-", " ", "1e", "-,123", "- 1"),
 ]
 REMARKS = [None, "", "NA", '""', '"', "a,b", "line\nbreak", "cr\r\nlf\r", "back\\slash\\", " é "]
@@ -102,15 +90,8 @@ def _kpi_rows(chance: random.Random) -> list[dict]:
 
 
 def _lists(chance: random.Random) -> dict[str, list[dict]]:
-    dates = [None] * 4 + [
-        "2020-01-01",
-        "2099-01-01",
-        "2099-01-01",
-        "2099-02-30",
-        "2099-1-1",
-        "",
-        "pending",
-    ]
+    real = ["2020-01-01", "2099-01-01", "2099-01-01"]
+    dates = [*[None] * 4, *real, "2099-02-30", "2099-1-1", "", "pending"]
     register, deactivated, unsync = [], [], []
     for run_day in map(day, (*DAYS, 5)):
         for site_id in [*IDS, "T0008", "t0001", "T0002 ", "T0003\n", None]:

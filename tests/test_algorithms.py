@@ -37,9 +37,8 @@ def test_rows_are_numbered_across_partitions(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance = random.Random(1)
     rows = [(chance.choice("hhhhhhab"), chance.randrange(4), f"site {n}") for n in range(900)]
-    numbered = number_rows(
-        table_of(spark, rows, "g", "score", "name"), ["g"], [F.desc("score"), "name"], "n"
-    )
+    table = table_of(spark, rows, "g", "score", "name")
+    numbered = number_rows(table, ["g"], [F.desc("score"), "name"], "n")
 
     expected = []
     for group in "abh":
@@ -57,10 +56,9 @@ def test_merged_runs_equal_the_runs_of_their_steps(spark):
     lasts = sorted(pair for pair in steps if (pair[0], pair[1] + 1) not in steps)
     expected = [(key, first, last) for (key, first), (_, last) in zip(firsts, lasts)]
 
-    assert rows_of(merge_runs(table_of(spark, runs, "key", "first", "last"), ["key"])) == expected
-    assert rows_of(
-        consecutive_runs(table_of(spark, steps, "key", "step"), ["key"], "step")
-    ) == expected
+    merged = merge_runs(table_of(spark, runs, "key", "first", "last"), ["key"])
+    found = consecutive_runs(table_of(spark, steps, "key", "step"), ["key"], "step")
+    assert rows_of(merged) == rows_of(found) == expected
 
 
 @pytest.mark.parametrize("largest_group", [0, medians.MAX_VALUES_IN_ONE_TASK + 1])
@@ -74,13 +72,10 @@ def test_medians_are_exact_on_both_ways(spark, largest_group):
         -2: [0.0] * 400 + [9.0] * 400,
         -3: [float(n % 3) for n in range(999)],
     }
-    rows = table_of(
-        spark, [(key, v) for key, values in groups.items() for v in values], "key", "value"
-    )
-    found = medians.exact_medians(rows.repartition(7), ["key"], "value", largest_group, accuracy=20)
-    assert dict(rows_of(found)) == {
-        key: statistics.median(values) for key, values in groups.items()
-    }
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = table_of(spark, pairs, "key", "value").repartition(7)
+    found = medians.exact_medians(rows, ["key"], "value", largest_group, accuracy=20)
+    assert dict(rows_of(found)) == {key: statistics.median(groups[key]) for key in groups}
 
 
 def test_hour_factors_are_the_same_when_hours_are_too_large_for_one_task(
@@ -139,11 +134,9 @@ def test_as_of_looks_back_over_any_number_of_days(spark):
         earlier = [when for k, when in history if k == key and when <= hour]
         return history[key, max(earlier)] if earlier else None
 
-    rows = table_of(
-        spark, [(n, key, at(hour)) for n, key, hour in asked] + [(400, 0, None)], "n", "key", "time"
-    )
-    changes = table_of(
-        spark, [(key, at(hour), v) for (key, hour), v in history.items()], "key", "time", "v"
-    )
+    timed = [(n, key, at(hour)) for n, key, hour in asked]
+    rows = table_of(spark, [*timed, (400, 0, None)], "n", "key", "time")
+    values = [(key, at(hour), value) for (key, hour), value in history.items()]
+    changes = table_of(spark, values, "key", "time", "v")
     expected = [(n, in_force(key, hour)) for n, key, hour in asked] + [(400, None)]
     assert rows_of(as_of(rows, changes, ["key"], "time", "v"), "n", "v") == expected

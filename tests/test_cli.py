@@ -1,5 +1,6 @@
 """The command line, from arguments to published tables."""
 
+import csv
 import json
 from pathlib import Path
 
@@ -13,6 +14,8 @@ from tests.builders import (
     DEAD,
     KPI_HEADER,
     at,
+    counter_row,
+    day,
     export_line,
     kpi_row,
     register_row,
@@ -47,10 +50,78 @@ def test_ingest_and_watch_load_the_same_rows(spark, landing, tmp_path):
     write_worked_example(landing, tmp_path)
     assert run("ingest", "kpi", "--landing", landing, "--output", tmp_path / "batch") == 0
     assert run("watch", "--landing", landing, "--output", tmp_path / "live") == 0
-    batch, live = (
-        rows_of(TableStore(spark, tmp_path / name).read("kpi")) for name in ("batch", "live")
+    batch, live = (TableStore(spark, tmp_path / name).read("kpi") for name in ("batch", "live"))
+    assert batch.count() == 9 and rows_of(batch) == rows_of(live)
+
+
+def test_sheets_and_diagnosis_of_a_published_report(spark, landing, store, tmp_path):
+    register, *_ = write_worked_example(landing, tmp_path)
+    that_day = ["--output", store.path, "--days", DAY]
+    assert run("report", "--landing", landing, "--register", register, *that_day) == 0
+
+    assert run("sheets", *that_day) == 0
+    (folder,) = store.snapshot().folders("findings_sheets")
+    files = Path(folder).glob("sheet=All 2g KPIs issues/*.csv")
+    rows = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
+    assert sorted(row["other_fields"] for row in rows) == ['{"Integrity":"100%"}', "{}"]
+
+    counters = [counter_row("counters_2g_nsn", "T0002A", 0, volume=77)]
+    tables = write_warehouse(tmp_path / "tables", counters_2g_nsn=counters)
+    assert run("diagnose", 2, "--warehouse", tables, *that_day) == 0
+    diagnosis = store.read("throughput_diagnosis_2g")
+    assert rows_of(diagnosis, "site", "nsn_volume_kbit") == [("T0002X", 77)]
+
+
+def test_a_stream_goes_on_after_its_table_was_compacted(spark, landing, store):
+    def watch_after(*hours):
+        for hour in hours:
+            write_file(landing, f"{hour}.csv", ["banner", KPI_HEADER, export_line("T0001X", hour)])
+        return run("watch", "--landing", landing, "--output", store.path, "--files-per-batch", 1)
+
+    assert watch_after(0, 1) == 0
+    assert run("compact", "kpi", "--output", store.path) == 0
+    assert len(store.read("kpi").inputFiles()) == 1
+    assert watch_after(2) == 0
+    assert rows_of(store.read("kpi"), "run_day", "kpi_time") == [(DAY, at(h)) for h in range(3)]
+
+
+@pytest.mark.parametrize(
+    ("table", "sizes"),
+    [
+        ("current_kpis", [1, 2]),
+        ("register_history", [3, 3]),
+        ("site_scope", [1, 2]),
+        ("failure_sketches", [12, 24]),
+    ],
+)
+def test_kept_tables_take_one_day_at_a_time(spark, store, tmp_path, table, sizes):
+    tables = write_warehouse(
+        tmp_path / "tables",
+        kpi_hourly=[kpi_row("T0001X", hour, DEAD) for hour in (0, 24)],
+        site_register=[register_row("T0001", day(offset)) for offset in (0, 1)],
     )
-    assert len(batch) == 9 and batch == live
+    places = ["--warehouse", tables, "--output", store.path]
+    for offset, size in enumerate(sizes):
+        assert run("update", table, *places, "--days", day(offset)) == 0
+        assert store.read(table).count() == size
+
+
+def test_a_model_trained_once_serves_later_days(spark, awkward_dir, store):
+    places = ["--warehouse", awkward_dir, "--output", store.path]
+    assert run("predict", "issue_risk", day(2), *places) == 1
+    assert run("train", "issue_risk", day(2), *places) == 0
+    for offset in (2, 5):
+        assert run("predict", "issue_risk", day(offset), *places) == 0
+    assert store.snapshot().partitions("issue_risk_predictions") == [str(day(2)), str(day(5))]
+
+
+def test_forecast_and_export(spark, store, tmp_path, capsys):
+    tables = write_warehouse(tmp_path / "tables", kpi_hourly=[kpi_row("T0001X", 0)])
+    places = ["--warehouse", tables, "--output", store.path]
+    assert run("export", *places) == 0
+    assert spark.read.csv(capsys.readouterr().out.strip(), header=True).count() == 1
+    assert run("forecast", day(1), *places) == 0
+    assert rows_of(store.read("payload_forecast"), "forecast_kb") == [(pytest.approx(100),)] * 72
 
 
 def test_backfill_then_rerun(spark, landing, store, tmp_path):

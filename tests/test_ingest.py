@@ -34,17 +34,15 @@ def test_files_cut_into_many_blocks_keep_their_line_numbers_and_headers(spark, l
     set_conf("spark.sql.files.maxPartitionBytes", 700)
     set_conf("spark.sql.files.openCostInBytes", 0)
     sites = [f"T{number:04d}" for number in range(3, 120)]
-    write_file(
-        landing, "long banner.csv", ["SITE " * 400, KPI_HEADER, *(export_line(s, 0) for s in sites)]
-    )
+    lines = [export_line(site, 0) for site in sites]
+    write_file(landing, "long banner.csv", ["SITE " * 400, KPI_HEADER, *lines])
     write_file(landing, "reordered.csv", ["", "SITE,Time", *(f"{site},{at(0)}" for site in sites)])
 
     delivery = read_delivery(spark, str(landing), KPI_EXPORT)
     assert delivery.parts.count() > 10
     expected = [(f, int(s[1:]), s) for f in ("long banner.csv", "reordered.csv") for s in sites]
-    assert rows_of(
-        kpi_records(parse_kpi_exports(delivery)), "file_name", "line_no", "site"
-    ) == expected
+    records = kpi_records(parse_kpi_exports(delivery))
+    assert rows_of(records, "file_name", "line_no", "site") == expected
 
 
 def test_columns_are_matched_by_name_and_unknown_ones_kept(spark, landing, store):
@@ -67,9 +65,8 @@ def test_refused_lines_are_quarantined_without_harming_their_neighbours(spark, l
         KPI_HEADER: "bad_time",
         export_line("T0001X", 0, g4=("-,123", "1", "1")): "malformed",
     }
-    write_file(
-        landing, "a.csv", ["banner", KPI_HEADER, *(x for bad in refused for x in (bad, "", good))]
-    )
+    lines = [line for bad in refused for line in (bad, "", good)]
+    write_file(landing, "a.csv", ["banner", KPI_HEADER, *lines])
     write_file(landing, "no banner.csv", [KPI_HEADER, good, "lost"])
     assert ingest_kpi_exports(spark, str(landing), store.path).count() == len(refused)
     quarantine = dict(rows_of(store.read("kpi_quarantine"), "line_text", "reason"))

@@ -37,19 +37,16 @@ def test_register_history_does_not_depend_on_the_order_of_snapshots(spark, awkwa
     register = Warehouse(spark, awkward_dir).register
     for offset in (0, 2, 5, 5, 4, 1):
         merge_register_history(register.where(F.col("run_day") == day(offset)), store)
-    assert_matches_definition(
-        store.read(REGISTER_HISTORY), queries.register_history_merge, awkward_dir
-    )
+    stored = store.read(REGISTER_HISTORY)
+    assert_matches_definition(stored, queries.register_history_merge, awkward_dir)
 
 
 def test_periods_open_extend_and_close(spark, store):
     def merge(offset, **dates):
-        merge_register_history(
-            frame(spark, "site_register", [register_row("T1", day(offset), **dates)]), store
-        )
-        return rows_of(
-            store.read(REGISTER_HISTORY).where("tech = 2"), "valid_from", "valid_to", "day_count"
-        )
+        snapshot = frame(spark, "site_register", [register_row("T1", day(offset), **dates)])
+        merge_register_history(snapshot, store)
+        periods = store.read(REGISTER_HISTORY).where("tech = 2")
+        return rows_of(periods, "valid_from", "valid_to", "day_count")
 
     assert merge(0) == [(day(0), None, 1)]
     assert merge(1) == [(day(0), None, 2)]

@@ -132,9 +132,8 @@ def test_imputed_throughput_beats_the_sites_median(spark, sample_dir):
         FROM site_hours WHERE payload > 0
         QUALIFY coalesce(throughput, 0) = 0 OR kpi_time >= {LAST_DAY}
     """
-    exact, estimated = ask(wanted, sample_dir), rows_of(
-        queries.throughput_imputation(spark, sample_dir)
-    )
+    exact = ask(wanted, sample_dir)
+    estimated = rows_of(queries.throughput_imputation(spark, sample_dir))
     assert [row[:5] for row in estimated] == [row[:5] for row in exact]
     assert all(0 < row[5] < math.inf for row in estimated)
     scored = [(ours[5], row[5], row[4]) for ours, row in zip(estimated, exact) if row[4] and row[5]]
@@ -144,9 +143,8 @@ def test_imputed_throughput_beats_the_sites_median(spark, sample_dir):
 def test_imputation_ignores_held_out_throughput(spark, awkward_dir, tmp_path):
     changed = {DEFAULTS.kpi_columns[0]: "7777", DEFAULTS.kpi_columns[3]: "7777"}
     other = altered(awkward_dir, tmp_path, "kpi_hourly", is_dated_last_day, **changed)
-    assert_same_predictions(
-        *(queries.throughput_imputation(spark, d) for d in (awkward_dir, other)), 3
-    )
+    results = (queries.throughput_imputation(spark, folder) for folder in (awkward_dir, other))
+    assert_same_predictions(*results, key_length=3)
 
 
 def test_imputation_covers_sites_and_technologies_never_seen(spark, tmp_path):
@@ -187,25 +185,20 @@ def test_clusters_improve_on_grouping_by_peak_hour(spark, sample_dir, store):
     names, means = zip(*ask(hourly_means, sample_dir))
     shapes = np.array(means) / np.sum(means, axis=1, keepdims=True)
     site_hours = to_site_hours(Warehouse(spark, sample_dir).kpi)
-    sites, peaks, clusters, distances = map(
-        np.array, zip(*rows_of(cluster_profiles(daily_profiles(site_hours), store)))
-    )
+    members = rows_of(cluster_profiles(daily_profiles(site_hours), store))
+    sites, peaks, clusters, distances = map(np.array, zip(*members))
     assert tuple(sites) == names and list(peaks) == list(shapes.argmax(axis=1))
 
     centres = np.array([shapes[clusters == cluster].mean(axis=0) for cluster in range(4)])
-    stored = [
-        mean for _, mean in rows_of(store.read("cluster_profiles"), "cluster", "mean_profile")
-    ]
+    _, stored = zip(*rows_of(store.read("cluster_profiles"), "cluster", "mean_profile"))
     to_centres = np.linalg.norm(shapes[:, None] - centres, axis=2)
-    assert np.allclose(stored, centres) and np.allclose(
-        distances, to_centres[range(len(sites)), clusters]
-    )
+    assert np.allclose(stored, centres)
+    assert np.allclose(distances, to_centres[range(len(sites)), clusters])
     assert np.mean(to_centres.argmin(axis=1) == clusters) >= 0.99
 
     by_peak = [shapes[peaks // 6 == quarter] for quarter in set(peaks // 6)]
-    assert np.sum(distances**2) <= sum(
-        np.sum((group - group.mean(axis=0)) ** 2) for group in by_peak
-    )
+    spread_by_peak = sum(np.sum((group - group.mean(axis=0)) ** 2) for group in by_peak)
+    assert np.sum(distances**2) <= spread_by_peak
 
 
 def test_sites_that_peak_alike_are_still_told_apart(spark, store):
@@ -276,17 +269,9 @@ def test_planted_causes_are_recognised(spark, tmp_path):
         tables[table_of[site]].append(counter_row(table_of[site], site, hour, int(reading != DEAD)))
     folder = write_warehouse(tmp_path, site_register=list(map(register_row, ids)), **tables)
 
-    columns = [
-        "incident",
-        "cause",
-        "scope",
-        "first_hour",
-        "last_hour",
-        "findings",
-        "sites",
-        "main_rule",
-    ]
-    assert rows_of(queries.finding_cause_groups(spark, folder), *columns) == [
+    incidents = queries.finding_cause_groups(spark, folder)
+    extent = ["first_hour", "last_hour", "findings", "sites"]
+    assert rows_of(incidents, "incident", "cause", "scope", *extent, "main_rule") == [
         (1, "regional_burst", "T", at(3), at(4), 24, 12, "all_kpis"),
         (2, "vendor_burst", "nsn", at(15), at(15), 8, 8, "throughput"),
         (3, "kpi_processing", "huawei", at(20), at(20), 1, 1, "throughput"),

@@ -50,18 +50,26 @@ def test_coverage_reads_only_the_columns_it_needs(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "name", [
-        "outage_episodes",
-        "frozen_payload_runs",
-        "payload_anomalies",
-        "clipped_payload_baseline",
-    ]
+    ("name", "combined_by", "partitioned_by"),
+    [
+        ("outage_episodes", "site, tech, _groupingexpression", "site, tech"),
+        ("frozen_payload_runs", "site, kpi_time", "site"),
+        ("payload_anomalies", "site, kpi_time", "site"),
+        ("clipped_payload_baseline", "site, kpi_time", "site"),
+    ],
 )
-def test_series_are_combined_first_and_then_shuffled_once(spark, sample_dir, name):
-    shuffles = re.findall(
-        r"Exchange hashpartitioning\((.*?), \d+\)", plan_for(spark, name, sample_dir)
-    )
-    assert [re.sub(r"#\d+", "", keys) for keys in shuffles] == ["site", "site, kpi_time"]
+def test_series_are_combined_first_and_then_shuffled_once(
+    spark, sample_dir, name, combined_by, partitioned_by
+):
+    plan = re.sub(r"#\d+", "", plan_for(spark, name, sample_dir))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert shuffles == [partitioned_by, combined_by]
+
+
+def test_checking_one_technology_reads_only_its_columns(spark, sample_dir):
+    plan = plan_of(find_failures(Warehouse(spark, sample_dir).kpi, techs=[4]).select("rule"))
+    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert re.findall(r"(\w+)#", scanned) == list(DEFAULTS.kpi_columns[6:])
 
 
 @pytest.mark.parametrize("name", ["chronic_sites", "failure_review_sample", "trusted_network_kpis"])

@@ -34,14 +34,16 @@ from tests.comparison import assert_matches_definition, rows_of
 # For each query: its table, and how to start it from a KPI stream, a warehouse and an output.
 STREAMS = {
     queries.stream_findings: (
-        "findings", lambda kpi, w, out: findings.start_findings(kpi, w.lookups, out)
+        "findings",
+        lambda kpi, w, out: findings.start_findings(kpi, w.lookups, out),
     ),
     queries.stream_counter_attach: (
         "pairs",
         lambda kpi, w, out: findings.start_counter_pairs(kpi, stream_counters(w, 4), out),
     ),
     queries.stream_hourly_coverage: (
-        "coverage", lambda kpi, w, out: network.start_hourly_coverage(kpi, out)
+        "coverage",
+        lambda kpi, w, out: network.start_hourly_coverage(kpi, out),
     ),
     queries.stream_failure_rates: (
         "failure_rates",
@@ -52,7 +54,8 @@ STREAMS = {
         lambda kpi, w, out: sites.start_site_summary(kpi, w.lookups, out),
     ),
     queries.stream_site_status: (
-        "site_status", lambda kpi, w, out: sites.start_site_status(kpi, out)
+        "site_status",
+        lambda kpi, w, out: sites.start_site_status(kpi, out),
     ),
     queries.stream_outage_alerts: (
         "alerts",
@@ -82,11 +85,10 @@ def run_until_it_stops(start, monkeypatch, after_publishing: bool) -> None:
             create_text(*args)
         raise ConnectionError("stopped for the test")
 
-    with monkeypatch.context() as patch, pytest.raises(
-        StreamingQueryException, match="stopped for"
-    ):
+    with monkeypatch.context() as patch:
         patch.setattr(Folder, "create_text", failing)
-        start().awaitTermination()
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            start().awaitTermination()
 
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
@@ -118,10 +120,8 @@ def test_a_checkpoint_that_does_not_fit_the_tables_is_refused(store, arrive):
 
 def test_a_late_row_clears_the_low_coverage_flag(store, arrive):
     def coverage_after(*rows):
-        stream = arrive(list(rows))
-        network.start_hourly_coverage(
-            stream, store.path, Settings(coverage_threshold=1)
-        ).awaitTermination()
+        settings = Settings(coverage_threshold=1)
+        network.start_hourly_coverage(arrive(list(rows)), store.path, settings).awaitTermination()
         return rows_of(store.read("coverage"), "kpi_time", "site_count", "row_count", "is_low")[0]
 
     weeks_later = kpi_row("A", 500)
@@ -158,9 +158,8 @@ def test_an_unmatched_failure_gives_way_to_counters_that_come_later(store, arriv
     kpi = arrive([kpi_row("T0001X", 0, g4=NO_THROUGHPUT)])
 
     def nodes_after(*rows):
-        findings.start_counter_pairs(
-            kpi, {feed: arrive(list(rows), feed.table)}, store.path
-        ).awaitTermination()
+        counters = {feed: arrive(list(rows), feed.table)}
+        findings.start_counter_pairs(kpi, counters, store.path).awaitTermination()
         return [node for (node,) in rows_of(store.read("pairs"), "node")]
 
     assert nodes_after(counter_row(feed.table, "T0001L", 9000)) == [None]
