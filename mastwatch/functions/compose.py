@@ -6,6 +6,7 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -49,6 +50,11 @@ def fixed_values(spark: SparkSession, **values: Sequence[object]) -> DataFrame:
     return each_of(spark.range(1, numPartitions=1), **values).drop("id")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that, unlike one from ``createDataFrame``, the planner knows to be empty."""
+    return spark.range(1).where("false").select(F.lit(None).cast(schema).alias("r")).select("r.*")
+
+
 def sums_with_zeros(rows: DataFrame, groups: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sum some columns by the columns of ``groups``, giving 0 to the groups that have no rows."""
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns)

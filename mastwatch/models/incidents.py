@@ -1,29 +1,40 @@
 """Bundling each day's findings into a few incidents with a likely common cause.
 
-A finding first joins the most surprising burst that it is part of. A burst is an hour in which far
-more sites than usual fail in one region, for one vendor, or across the network; bursts in
-consecutive hours are one incident. The findings that remain are sorted by what the raw counters say
-of their site and hour:
-
-``kpi_processing``  The counters show traffic, so the site worked and the KPI is wrong. By vendor.
-``sites_down``      The counters came and show no traffic: scattered real outages.
-``no_evidence``     There are no counters.
+A finding gets the first cause that fits. Its ``scope`` says whom to tell, or where to look.
+
+==================  =======  =====================================================================
+Cause               Scope    Evidence
+==================  =======  =====================================================================
+flooded_name        network  The name has far more rows than one site can: cells are unmapped.
+not_in_service      tech     An accepted technology has always been blank: the register is wrong.
+regional_burst      region   Far more sites than usual fail in the same hours. Of the region, the
+vendor_burst        vendor   vendor and the whole network, the one whose count is the most
+network_burst       network  surprising is blamed.
+shared_outage       region   A few sites go dark and return together: shared power or backhaul.
+measurements_lost   vendor   The reading is blank although the counters show traffic.
+kpi_processing      vendor   The reading has wrong numbers although the counters show traffic.
+sites_down          network  The counters came and show no traffic: scattered real outages.
+no_evidence         network  There are no counters.
+==================  =======  =====================================================================
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.algorithms.joins import join_hot_keys
+from mastwatch.algorithms.runs import consecutive_runs
 from mastwatch.config import DEFAULTS, RULES, Settings
 from mastwatch.days import list_days
-from mastwatch.functions.compose import choose
-from mastwatch.functions.identifiers import region_of
-from mastwatch.functions.times import HOURS_PER_DAY, hour_number, hour_start
-from mastwatch.operators.counters import VendorTables, counter_rows, with_node_site
-from mastwatch.operators.scope import count_through_exclusions
-from mastwatch.operators.vendors import UNKNOWN_VENDOR, vendor_history, with_vendor
+from mastwatch.functions.compose import choose, holds
+from mastwatch.functions.times import HOURS_PER_DAY, hour_start
+from mastwatch.models.evidence import findings_with_evidence
+from mastwatch.operators.counters import VendorTables
+from mastwatch.operators.vendors import UNKNOWN_VENDOR
 from mastwatch.sources.lookups import Lookups
-from mastwatch.workspace import checkpoint
+from mastwatch.workspace import materialize
 
 _BURST_SCOPES = {
     "regional_burst": "region",
@@ -31,119 +42,170 @@ _BURST_SCOPES = {
     "network_burst": "'network'",
 }
 _MOMENT = ["run_day", "hour", "dead"]
+_INCIDENT = ["run_day", "cause", "scope", "episode"]
+
+
+@dataclass(frozen=True)
+class Thresholds:
+    """How strong the evidence for a cause must be.
+
+    Attributes:
+        flood_readings: More readings than this in one run make a flooded name.
+        blank_share: A technology with this share of blank readings is not in service.
+        burst_sites: The fewest sites in a burst.
+        shared_outage_sites: The fewest sites in a shared outage.
+        surprise: Both must also have twice their usual number of sites, and exceed it by this many
+            Poisson standard deviations.
+    """
+
+    flood_readings: int = 4 * HOURS_PER_DAY
+    blank_share: float = 0.9
+    burst_sites: int = 4
+    shared_outage_sites: int = 3
+    surprise: float = 5
 
 
-def group_findings(
+DEFAULT_THRESHOLDS = Thresholds()
+
+
+def assign_causes(
     kpi: DataFrame,
     lookups: Lookups,
     counters: VendorTables,
-    min_sites: int = 4,
-    min_surprise: float = 5,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """One row per incident, numbered from the largest within each run. Each finding is in one.
-
-    A burst needs ``min_sites`` sites, twice the usual number, and an excess of ``min_surprise``
-    Poisson standard deviations. Dead and contradictory readings burst separately.
-    """
-    findings = checkpoint(_with_evidence(kpi, lookups, counters, settings))
-    hours_observed = HOURS_PER_DAY * len(list_days(kpi))
-    bursts = _bursts(findings, hours_observed, min_sites, min_surprise)
-    return _describe(_with_cause(findings, bursts), settings)
-
+    """Counted findings with the ``cause``, ``scope`` and ``episode`` that name their incident."""
+    traffic = F.col("counter_traffic")
+    never_live = F.col("blank") & (F.col("blank_share") >= thresholds.blank_share) & ~holds(traffic)
+    flooded = F.col("readings") > thresholds.flood_readings
+    standing = F.when(flooded, "flooded_name").when(never_live, "not_in_service")
+    findings = materialize(
+        findings_with_evidence(kpi, lookups, counters, settings).withColumns(
+            {"dead": F.col("rule") == "all_kpis", "standing_cause": standing}
+        ),
+        "evidence",
+    )
 
-def _with_evidence(
-    kpi: DataFrame, lookups: Lookups, counters: VendorTables, settings: Settings
-) -> DataFrame:
-    """Counted findings with their hour, region, vendor and ``counter_traffic``.
+    unexplained = findings.where("standing_cause IS NULL AND hour IS NOT NULL")
+    hours_observed = HOURS_PER_DAY * max(len(list_days(kpi)), 1)
+    bursts = _bursts(unexplained, hours_observed, thresholds)
+    outages = _shared_outages(unexplained, hours_observed, thresholds)
 
-    A technology without counters of its own borrows the evidence of the site's others.
-    """
-    carried = F.col("volume_kbit") > 0
-    own = {feed.tech: f"traffic_{feed.tech}g" for feed in counters}
-    by_tech = (F.bool_or(F.when(F.col("tech") == t, carried)).alias(own[t]) for t in own)
-    evidence = (
-        with_node_site(counter_rows(counters), settings)
-        .groupBy("site_id", hour_number("kpi_time").alias("hour"))
-        .agg(F.bool_or(carried).alias("any_traffic"), *by_tech)
+    is_member = " OR ".join(
+        f"(b.cause = '{cause}' AND b.scope = {scope})" for cause, scope in _BURST_SCOPES.items()
     )
-    own_traffic = choose(F.col("tech"), {tech: F.col(name) for tech, name in own.items()})
-    traffic = own_traffic.otherwise(F.col("any_traffic"))
-
-    columns = ["run_day", "site", "tech", "rule", "findings"]
-    counted = count_through_exclusions(kpi, lookups, settings).where("findings > 0")
-    history = vendor_history(counters, settings)
+    cause = (
+        F.when(F.col("outage").isNotNull(), "shared_outage")
+        .when(traffic & F.col("blank"), "measurements_lost")
+        .when(traffic, "kpi_processing")
+        .when(~traffic, "sites_down")
+        .otherwise("no_evidence")
+    )
+    scopes = {
+        "not_in_service": F.format_string("%dG", "tech"),
+        **dict.fromkeys(["regional_burst", "shared_outage"], F.col("region")),
+        **dict.fromkeys(["vendor_burst", "measurements_lost", "kpi_processing"], F.col("vendor")),
+    }
+    episodes = {
+        "shared_outage": F.col("outage"),
+        **dict.fromkeys(_BURST_SCOPES, F.col("burst.episode")),
+    }
     return (
-        with_vendor(counted.select(*columns, "site_id", "kpi_time"), history)
-        .withColumn("hour", hour_number("kpi_time"))
-        .transform(join_hot_keys, evidence, ["site_id", "hour"], "left")
-        .withColumns({"region": region_of("site_id"), "dead": F.col("rule") == "all_kpis"})
-        .select(*columns, "hour", "dead", "region", "vendor", traffic.alias("counter_traffic"))
+        join_hot_keys(findings, bursts, _MOMENT, "left")
+        .transform(join_hot_keys, outages, [*_MOMENT, "site_id"], "left")
+        .withColumn("burst", F.expr(f"array_max(filter(bursts, b -> {is_member}))"))
+        .withColumn("cause", F.coalesce("standing_cause", "burst.cause", cause))
+        .withColumn("scope", choose(F.col("cause"), scopes).otherwise("network"))
+        .withColumn("episode", choose(F.col("cause"), episodes))
+        .drop("standing_cause", "bursts", "burst", "outage")
     )
 
 
-def _bursts(
-    findings: DataFrame, hours_observed: int, min_sites: int, min_surprise: float
+def _surprising(
+    counts: DataFrame, kind: Sequence[str], hours_observed: int, thresholds: Thresholds
 ) -> DataFrame:
-    """The ``bursts`` of each moment: at most one per region and vendor, and one for the network."""
+    """The counts of ``sites`` far above the hourly mean of their kind, with their ``surprise``."""
+    sites, usual = F.col("sites"), F.col("usual")
+    return (
+        counts.withColumn("usual", F.sum(sites).over(Window.partitionBy(*kind)) / hours_observed)
+        .withColumn("surprise", (sites - usual) / F.sqrt(usual))
+        .where((sites >= 2 * usual) & (F.col("surprise") >= thresholds.surprise))
+    )
+
+
+def _bursts(findings: DataFrame, hours_observed: int, thresholds: Thresholds) -> DataFrame:
+    """The ``bursts`` of each moment: at most one per region and vendor, and one for the network.
+
+    Dead and contradictory readings burst separately. Bursts in consecutive hours are one episode.
+    """
     scopes = ", ".join(f"'{cause}', {scope}" for cause, scope in _BURST_SCOPES.items())
+    in_each_scope = f"stack({len(_BURST_SCOPES)}, {scopes}) AS (cause, scope)"
     kind = ["cause", "scope", "dead"]
-    sites, usual = F.col("sites"), F.col("usual")
     in_time_order = Window.partitionBy("run_day", *kind).orderBy("hour")
     in_a_row = F.col("hour") - F.row_number().over(in_time_order)
-    in_each_scope = f"stack({len(_BURST_SCOPES)}, {scopes}) AS (cause, scope)"
     return (
         findings.selectExpr(*_MOMENT, "site", in_each_scope)
         .dropna()
         .groupBy("run_day", "hour", *kind)
         .agg(F.count_distinct("site").alias("sites"))
-        .withColumn("usual", F.sum(sites).over(Window.partitionBy(*kind)) / max(hours_observed, 1))
-        .withColumn("surprise", (sites - usual) / F.sqrt(usual))
-        .where((sites >= min_sites) & (sites >= 2 * usual) & (F.col("surprise") >= min_surprise))
-        .withColumn("episode", F.struct("dead", in_a_row.alias("run")))
+        .transform(_surprising, kind, hours_observed, thresholds)
+        .where(F.col("sites") >= thresholds.burst_sites)
+        .withColumn("episode", F.array(in_a_row, F.col("dead").cast("long")))
         .groupBy(*_MOMENT)
         .agg(F.collect_list(F.struct("surprise", "cause", "scope", "episode")).alias("bursts"))
     )
 
 
-def _with_cause(findings: DataFrame, bursts: DataFrame) -> DataFrame:
-    """Give each finding the ``cause``, ``scope`` and ``episode`` that identify its incident."""
-    is_member = " OR ".join(
-        f"(b.cause = '{cause}' AND b.scope = {scope})" for cause, scope in _BURST_SCOPES.items()
+def _shared_outages(findings: DataFrame, hours_observed: int, thresholds: Thresholds) -> DataFrame:
+    """Each site's hours in an ``outage`` whose start and end it shares with too many for chance."""
+    site = ["run_day", "region", "site_id"]
+    span = ["run_day", "region", "first", "last"]
+    dark = findings.where("dead AND counter_traffic IS NOT TRUE").select(*site, "hour").distinct()
+    outages = consecutive_runs(dark, site, "hour").where("last > first")
+    shared = (
+        outages.groupBy(*span)
+        .agg(F.count("*").alias("sites"))
+        .withColumn("length", F.col("last") - F.col("first"))
+        .transform(_surprising, ["region", "length"], hours_observed, thresholds)
+        .where(F.col("sites") >= thresholds.shared_outage_sites)
     )
-    traffic = F.col("counter_traffic")
-    cause = F.when(traffic, "kpi_processing").when(~traffic, "sites_down").otherwise("no_evidence")
-    scope = F.when(traffic, F.col("vendor")).otherwise("network")
-    return (
-        join_hot_keys(findings, bursts, _MOMENT, "left")
-        .withColumn("burst", F.expr(f"array_max(filter(bursts, b -> {is_member}))"))
-        .withColumn("cause", F.coalesce("burst.cause", cause))
-        .withColumn("scope", F.coalesce("burst.scope", scope))
-        .withColumn("episode", F.col("burst.episode"))
+    return join_hot_keys(outages, shared, span, "left_semi").selectExpr(
+        "run_day",
+        "explode(sequence(first, last)) AS hour",
+        "true AS dead",
+        "site_id",
+        "array(first, last) AS outage",
     )
 
 
-def _describe(findings: DataFrame, settings: Settings) -> DataFrame:
-    """One row per incident, with its extent and the evidence for it."""
-
-    def findings_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("findings")).otherwise(0))
-
-    incident = ["cause", "scope", "episode"]
-    by_rule = (F.struct(findings_where(F.col("rule") == r), F.lit(r).alias("rule")) for r in RULES)
-    techs = (F.when(F.bool_or(F.col("tech") == tech), str(tech)) for tech in settings.techs)
-    traffic_share = findings_where(F.col("counter_traffic")) / F.sum("findings")
-    largest_first = Window.partitionBy("run_day").orderBy(F.desc("findings"), *incident)
+def describe_incidents(assigned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per incident of :func:`assign_causes`, numbered from the largest within each run."""
+    parts = {
+        "with_traffic": F.col("counter_traffic"),
+        **{rule: F.col("rule") == rule for rule in RULES},
+        **{f"in_{tech}g": F.col("tech") == tech for tech in settings.techs},
+    }
+    per_site = assigned.groupBy(*_INCIDENT, "site").agg(
+        F.min("hour").alias("first"),
+        F.max("hour").alias("last"),
+        F.sum("findings").alias("size"),
+        *(F.sum(F.when(parts[name], F.col("findings")).otherwise(0)).alias(name) for name in parts),
+    )
+    by_rule = (F.struct(F.sum(rule), F.lit(rule).alias("rule")) for rule in RULES)
+    techs = (F.when(F.sum(f"in_{tech}g") > 0, str(tech)) for tech in settings.techs)
+    largest_first = Window.partitionBy("run_day").orderBy(F.desc("findings"), *_INCIDENT)
     return (
-        findings.groupBy("run_day", *incident)
+        per_site.groupBy(*_INCIDENT)
         .agg(
-            hour_start(F.min("hour")).alias("first_hour"),
-            hour_start(F.max("hour")).alias("last_hour"),
-            F.sum("findings").alias("findings"),
-            F.count_distinct("site").alias("sites"),
+            hour_start(F.min("first")).alias("first_hour"),
+            hour_start(F.max("last")).alias("last_hour"),
+            F.sum("size").alias("findings"),
+            F.count("*").alias("sites"),
+            F.expr("min_by(site, (-size, site))").alias("worst_site"),
             F.concat_ws(",", *techs).alias("techs"),
             F.greatest(*by_rule)["rule"].alias("main_rule"),
-            traffic_share.alias("counter_traffic_share"),
+            (F.sum("with_traffic") / F.sum("size")).alias("counter_traffic_share"),
         )
         .select(F.row_number().over(largest_first).alias("incident"), "*")
         .drop("episode")

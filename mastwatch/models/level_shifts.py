@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.compose import any_of
-from mastwatch.models.rhythm import SATURDAY_AND_SUNDAY, fit_rhythm, from_log
+from mastwatch.functions.times import days_from, hour_start, midnight_number
+from mastwatch.models.rhythm import SATURDAY_AND_SUNDAY, Rhythm, fit_rhythm, from_log, is_weekend
 from mastwatch.operators.site_hours import SERIES
 
 # Bits for bytes, and one decimal or binary prefix more or less.
@@ -23,14 +24,16 @@ def find_level_shifts(
     min_hours_per_day: int = 12,
     weekend: tuple[int, ...] = SATURDAY_AND_SUNDAY,
 ) -> DataFrame:
-    """One row per series and first day on a new level, as a ``drop``, ``rise`` or ``unit_change``.
+    """One row per series and new level: a ``drop``, ``rise`` or ``unit_change``, and its start.
 
     Days are compared with the rhythm removed and without the hours of outages. A day starts a shift
     if the medians of the weeks before and after differ by ``min_factor``, and the ``min_days`` on
     either side of it lie wholly apart. The first test passes over dips that recover; the second
-    passes over slow drift and pins the day. Levels are the payload of a typical weekday hour.
+    passes over slow drift and pins the ``shift_day``, the first that is mostly on the new level.
+    ``first_hour`` is when the change came. Levels are the payload of a typical weekday hour.
     """
-    days = fit_rhythm(site_hours, SERIES, weekend).days.where(F.col("hours") >= min_hours_per_day)
+    rhythm = fit_rhythm(site_hours, SERIES, weekend)
+    days = rhythm.days.where(F.col("hours") >= min_hours_per_day)
     in_order = Window.partitionBy(*SERIES).orderBy("day")
     just_before = in_order.rowsBetween(-min_days, -1)
     just_after = in_order.rowsBetween(0, min_days - 1)
@@ -50,16 +53,18 @@ def find_level_shifts(
     return (
         sides.where(F.least(F.size("week_before"), F.size("week_after")) >= min_days)
         .where((F.abs(step) >= math.log(min_factor)) & (gap >= F.abs(step) / 3))
+        .withColumns({"shift_day": F.col("day"), "gap": gap})
+        .transform(_sharpest_of_neighbours)
+        .transform(_with_first_hour, rhythm, weekend)
         .select(
             *SERIES,
-            F.col("day").alias("shift_day"),
+            "shift_day",
+            "first_hour",
             kind.alias("kind"),
             from_log(step).alias("factor"),
             from_log(F.col("before")).alias("level_before_kb"),
             from_log(F.col("after")).alias("level_after_kb"),
-            gap.alias("gap"),
         )
-        .transform(_sharpest_of_neighbours)
     )
 
 
@@ -73,4 +78,21 @@ def _sharpest_of_neighbours(shifts: DataFrame) -> DataFrame:
     """A shift at midday can pass for one on either of two days; keep the one with the wider gap."""
     adjacent = Window.partitionBy(*SERIES).orderBy(F.unix_date("shift_day")).rangeBetween(-1, 1)
     sharpest = F.max(F.struct("gap", "shift_day")).over(adjacent)["shift_day"]
-    return shifts.withColumn("best", sharpest).where("shift_day = best").drop("gap", "best")
+    return shifts.withColumn("best", sharpest).where("shift_day = best")
+
+
+def _with_first_hour(shifts: DataFrame, rhythm: Rhythm, weekend: tuple[int, ...]) -> DataFrame:
+    """Each hour around a shift votes for the nearer level; the cut that fewest oppose is taken."""
+    shift = [*SERIES, "shift_day", "before", "after"]
+    around = F.explode(days_from(F.date_sub("shift_day", 1), 3)).alias("day")
+    level = F.col("log") - is_weekend("day", weekend) * F.col("weekend_effect")
+    is_new = F.abs(level - F.col("after")) < F.abs(level - F.col("before"))
+    from_then_on = Window.partitionBy(*shift).orderBy(F.desc("hour"))
+    return (
+        shifts.select(*shift, "weekend_effect", around)
+        .join(rhythm.flattened, [*SERIES, "day"])
+        .withColumn("hour", midnight_number("day") + F.col("hour_of_day"))
+        .withColumn("majority", F.sum(F.when(is_new, 1).otherwise(-1)).over(from_then_on))
+        .groupBy(*shift)
+        .agg(hour_start(F.max_by("hour", F.struct("majority", "hour"))).alias("first_hour"))
+    )

@@ -59,4 +59,5 @@ def payload_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def finding_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's findings as a few incidents, by time, region, vendor and counter evidence."""
     tables = Warehouse(spark, data_dir)
-    return incidents.group_findings(tables.kpi, tables.lookups, tables.counters(2, 4))
+    assigned = incidents.assign_causes(tables.kpi, tables.lookups, tables.counters(2, 4))
+    return incidents.describe_incidents(assigned)

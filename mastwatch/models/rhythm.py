@@ -28,10 +28,13 @@ class Rhythm:
         hours: Per rhythm and ``hour_of_day``, the ``hour_effect``.
         days: Per ``site``, ``tech`` and ``day``: the ``level`` as on a weekday, the number of
             ``hours`` it rests on, and the site's ``weekend_effect``.
+        flattened: Per ``site``, ``tech``, ``day`` and ``hour_of_day``, the ``log`` of the payload
+            without its hour effect.
     """
 
     hours: DataFrame
     days: DataFrame
+    flattened: DataFrame
 
 
 def is_weekend(day: Column | str, weekend: Sequence[int] = SATURDAY_AND_SUNDAY) -> Column:
@@ -78,4 +81,6 @@ def fit_rhythm(
         .withColumn("level", F.expr("raw_level - weekend * weekend_effect"))
         .select(*SERIES, "day", "level", "hours", "weekend_effect")
     )
-    return Rhythm(shaped.select(*shared_by, "hour_of_day", "hour_effect").distinct(), days)
+    hours = shaped.select(*shared_by, "hour_of_day", "hour_effect").distinct()
+    flattened = shaped.selectExpr(*SERIES, "day", "hour_of_day", "log - hour_effect AS log")
+    return Rhythm(hours, days, flattened)

@@ -104,7 +104,7 @@ def find_failures(
     )
 
 
-def count_failures(failures: DataFrame, *also_by: str) -> DataFrame:
+def count_failures(failures: DataFrame, *also_by: Column | str) -> DataFrame:
     """The number of ``failures`` per run, site name, technology and rule."""
     groups = failures.groupBy("run_day", "site", "tech", "rule", *also_by)
     return groups.agg(F.count("*").alias("failures"))

@@ -106,14 +106,15 @@ def count_accepted_failures(
 
 
 def count_through_exclusions(
-    kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
+    kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS, *also_by: Column
 ) -> DataFrame:
     """The rows that the report has at each stage, per run, site name, time, technology and rule.
 
     The stages are ``failures``, ``after_register``, ``after_deactivation`` and ``findings``. They
     come from multiplying counts, so repeated list rows cost nothing.
     """
-    failures = with_site_id(count_failures(find_failures(kpi, settings), "kpi_time"), settings)
+    counts = count_failures(find_failures(kpi, settings), "kpi_time", *also_by)
+    failures = with_site_id(counts, settings)
     if lookups.unsync is None:
         weighted = failures.withColumn("sync_weight", F.lit(1))
     else:

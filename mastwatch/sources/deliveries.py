@@ -17,15 +17,17 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mastwatch.days import list_days
-from mastwatch.functions.compose import with_columns_once
+from mastwatch.functions.compose import no_rows, with_columns_once
 from mastwatch.sources.filesystem import Folder
 from mastwatch.validation import InputError
 from mastwatch.workspace import materialize
 
 FILE_COLUMNS = ("file_id", "run_day", "file_name")
 
+_LINE_SCHEMA = "file_id bigint, run_day date, file_name string, line_no bigint, line_text string"
 _ANY_DAY = "[0-9]" * 8
 _BLOCK = ["_path", "_block"]
 _MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
@@ -33,12 +35,13 @@ _MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 @dataclass(frozen=True)
 class FileKind:
-    """Where in a dated folder a kind of file lies, and where its header is."""
+    """Where in a dated folder a kind of file lies, where its header is, and whether one is due."""
 
     label: str
     subfolder: str | None
     header_line: int
     header_word: str
+    required: bool = False
 
     def includes(self, file_name: Column) -> Column:
         """Whether a path inside a dated folder names a file of this kind."""
@@ -52,7 +55,7 @@ class FileKind:
         return f"{folders}/{self.subfolder or '*.csv'}"
 
 
-KPI_EXPORT = FileKind("KPI export", None, header_line=2, header_word="SITE")
+KPI_EXPORT = FileKind("KPI export", None, header_line=2, header_word="SITE", required=True)
 COUNTER_EXPORT = FileKind("counter export", "counters", header_line=2, header_word="Time")
 UNSYNC_SHEET = FileKind("unsync sheet", "unsync", header_line=1, header_word="site_id")
 
@@ -109,30 +112,38 @@ def delivery_from_lines(lines: DataFrame, kind: FileKind) -> Delivery:
     return Delivery(kind, text, materialize(files, "files"), list(FILE_COLUMNS))
 
 
+def empty_delivery(spark: SparkSession, kind: FileKind) -> Delivery:
+    """No files at all, from which every loader makes an empty table with its usual columns."""
+    return delivery_from_lines(no_rows(spark, StructType.fromDDL(_LINE_SCHEMA)), kind)
+
+
 def read_delivery(
     spark: SparkSession, landing: str, kind: FileKind, days: Iterable[date] | None = None
 ) -> Delivery:
     """The files of one kind in the dated folders of a landing area, or in those of some days.
 
-    As everywhere in Spark, files whose names start with ``.`` or ``_`` are hidden.
+    As everywhere in Spark, files of no bytes and names that start with ``.`` or ``_`` are ignored.
+
+    Raises:
+        InputError: If the kind is required and there is no such file.
     """
-    root = Folder(spark, landing)
-    pattern = kind.pattern(days)
-    absent = InputError(f"there is no {kind.label} in {root.path}/{pattern}")
-    if not root.contains(pattern):
-        raise absent
+    root, pattern = Folder(spark, landing), kind.pattern(days)
+    if root.contains(pattern):
+        delivery = delivery_from_text(_scan(spark, f"{root.path}/{pattern}"), root.uri, kind)
+    else:
+        delivery = empty_delivery(spark, kind)
+    if kind.required and not delivery.days:
+        raise InputError(f"there is no {kind.label} in {root.path}/{pattern}")
+    return delivery
 
+
+def _scan(spark: SparkSession, pattern: str) -> DataFrame:
     # The text is scanned twice, and both scans must cut the files into the same blocks. By default
     # the cut follows the number of live cores, which changes when executors come and go.
     if spark.conf.get(_MIN_PARTITIONS, None) is None:
         spark.conf.set(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
-    scan = spark.read.text(
-        f"{root.path}/{pattern}", lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    delivery = delivery_from_text(located_text(scan), root.uri, kind)
-    if not delivery.days:
-        raise absent
-    return delivery
+    scan = spark.read.text(pattern, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return located_text(scan)
 
 
 def located_text(scan: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mastwatch.functions.compose import no_rows
 from mastwatch.sources.filesystem import Folder
 from mastwatch.validation import InputError
 from mastwatch.workspace import new_folder
@@ -64,8 +64,7 @@ class Snapshot:
         entry = self.tables[table]
         schema = StructType.fromJson(entry["schema"])
         if not folders:
-            no_rows = self.spark.range(1).where("false")
-            return no_rows.select(F.lit(None).cast(schema).alias("row")).select("row.*")
+            return no_rows(self.spark, schema)
         base = f"{self._root.path}/{table}"
         rows = self.spark.read.load(folders, schema=schema, basePath=base, **entry["options"])
         return rows.selectExpr(*("`" + name.replace("`", "``") + "`" for name in schema.names))

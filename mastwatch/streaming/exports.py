@@ -6,11 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.compose import stack_tables
-from mastwatch.sources.deliveries import FILE_COLUMNS, KPI_EXPORT, delivery_from_text, located_text
+from mastwatch.sources.deliveries import (
+    FILE_COLUMNS,
+    KPI_EXPORT,
+    delivery_from_text,
+    empty_delivery,
+    located_text,
+)
 from mastwatch.sources.exports import kpi_records, parse_kpi_exports
 from mastwatch.sources.filesystem import Folder
 from mastwatch.sources.records import refused_lines
-from mastwatch.sources.store import Draft, packed
+from mastwatch.sources.store import Draft, Snapshot, packed
 from mastwatch.streaming.runtime import CATCH_UP, Trigger, publish_batches
 from mastwatch.workspace import cached, run_together
 
@@ -47,6 +53,14 @@ def start_export_ingest(
     return publish_batches(text, output, load, trigger)
 
 
+def read_load_log(tables: Snapshot) -> DataFrame:
+    """The published ``load_log``, which is empty until the first export has come."""
+    if "load_log" in tables:
+        return tables.read("load_log")
+    nothing = empty_delivery(tables.spark, KPI_EXPORT)
+    return load_log(nothing.files(), parse_kpi_exports(nothing))
+
+
 def load_log(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per file, even an empty one: what became of its lines, and what it covers."""
     lines = parsed.withColumn("outcome", F.coalesce("reason", F.lit("loaded")))

@@ -88,6 +88,12 @@ def test_strays_are_no_exports(spark, landing, store, stray):
         ingest_kpi_exports(spark, str(landing), store.path)
 
 
+def test_a_day_without_counters_or_sheets_loads_as_empty_tables(spark, landing, store):
+    write_file(landing, "counters/notes.txt", ["not an export"])
+    for ingest in (ingest_counter_exports, ingest_unsync_sheets):
+        assert rows_of(ingest(spark, str(landing), store.path), "file_name", "kpi_time") == []
+
+
 def test_another_time_format(spark, landing, store):
     write_file(landing, "a.csv", ["", "Time,SITE", "09/03/2024 05:00,T0001", f"{at(6)},T0002"])
     local = Settings(time_format="dd/MM/yyyy HH:mm")

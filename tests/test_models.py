@@ -239,6 +239,8 @@ def test_level_shifts_are_told_from_outages_weekends_dips_and_drift(spark):
         ("new carrier on a weekend", 2, day(7), "rise", pytest.approx(1.6, rel=0.1)),
         ("new unit", 2, day(12), "unit_change", pytest.approx(1024, rel=0.1)),
     ]
+    for (_, found), planted in zip(rows_of(shifts, "site", "first_hour"), (240, 168, 292)):
+        assert at(planted - 2) <= found <= at(planted + 2)
 
 
 def test_every_finding_is_in_exactly_one_of_a_few_incidents(spark, any_dir):
@@ -278,3 +280,26 @@ def test_planted_causes_are_recognised(spark, tmp_path):
         (4, "no_evidence", "network", None, None, 1, 1, "all_kpis"),
         (5, "sites_down", "network", at(9), at(9), 1, 1, "all_kpis"),
     ]
+
+
+def test_standing_faults_and_small_shared_outages_are_recognised(spark, tmp_path):
+    ids, blank = [f"T{number:04d}" for number in range(7)], (None, None, None)
+    dark = {(site, hour) for site in ids[:3] for hour in (3, 4, 5)} | {("T0003", 9), ("T0003", 10)}
+    rows = [kpi_row("T0006_POOL", hour % 24, NO_THROUGHPUT) for hour in range(120)]
+    counters = []
+    for site, hour in ((site, hour) for site in ids[:6] for hour in range(24)):
+        in_2g = DEAD if (site, hour) in dark else HEALTHY
+        in_3g = blank if (site, hour) == ("T0005", 20) else HEALTHY
+        rows.append(kpi_row(site, hour, in_2g, in_3g, blank if site == "T0004" else HEALTHY))
+        counters.append(counter_row("counters_2g_nsn", site, hour, int(in_2g != DEAD)))
+    register = list(map(register_row, ids))
+    tables = {"kpi_hourly": rows, "site_register": register, "counters_2g_nsn": counters}
+
+    incidents = queries.finding_cause_groups(spark, write_warehouse(tmp_path, **tables))
+    assert rows_of(incidents, "incident", "cause", "scope", "findings", "sites", "worst_site") == [
+        (1, "flooded_name", "network", 120, 1, "T0006_POOL"),
+        (2, "not_in_service", "4G", 24, 1, "T0004"),
+        (3, "shared_outage", "T", 9, 3, "T0000"),
+        (4, "sites_down", "network", 2, 1, "T0003"),
+        (5, "measurements_lost", "nsn", 1, 1, "T0005"),
+    ]
