@@ -11,9 +11,10 @@ from mastwatch.functions.compose import stack_tables, with_columns_once
 def forget_partitioning(table: DataFrame, key: str) -> DataFrame:
     """The same rows, without the planner knowing that they may be partitioned by ``key``.
 
-    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle.
-    A side that was just grouped or joined by the join keys would be used where it lies, and the
-    whole hot key would go to one task. If the side is broadcast, this costs nothing.
+    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle,
+    and if nothing after the join counts on its partitioning. Apply this to a side that was just
+    grouped by the join keys, and to a join's result that is about to be. It adds no shuffle to a
+    join that is broadcast.
     """
     return with_columns_once(table, {key: F.col(key)})
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import forget_partitioning
 from mastwatch.config import DEFAULTS, FULL_AVAILABILITY, MEASURES, Settings
 from mastwatch.functions.cells import INFINITY, null_if_missing, to_number
 from mastwatch.functions.times import seconds_between
@@ -52,7 +53,8 @@ def _repeated_rows(kpi: DataFrame, settings: Settings) -> DataFrame:
     """The clean rows that share their site and time with another, found on that key alone."""
     rows = clean_rows(kpi, settings).dropna(subset=_SITE_TIME)
     repeated = rows.groupBy(*_SITE_TIME).count().where("count > 1").drop("count")
-    return rows.join(materialize(repeated, "repeated-keys"), _SITE_TIME, "left_semi")
+    matching = rows.join(materialize(repeated, "repeated-keys"), _SITE_TIME, "left_semi")
+    return forget_partitioning(matching, "site")
 
 
 def repeated_site_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

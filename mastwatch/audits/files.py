@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastwatch.algorithms.joins import join_hot_keys
+from mastwatch.algorithms.joins import forget_partitioning, join_hot_keys
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.csv_fields import split_fields
 from mastwatch.sources.deliveries import FILE_COLUMNS, Delivery
@@ -25,7 +25,8 @@ def audit_files(
     absent = F.array_except(F.lit(kpi_headers), header)
     extra = F.array_except(header, F.lit(["Time", "SITE", *kpi_headers]))
 
-    contents = checkpoint(_fingerprints(delivery.data_lines(), lines_per_stretch))
+    lines = forget_partitioning(delivery.data_lines(), "file_id")
+    contents = checkpoint(_fingerprints(lines, lines_per_stretch))
     originals = contents.groupBy("fingerprint").agg(F.min("file_id").alias("original"))
     return (
         delivery.files()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import forget_partitioning
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.identifiers import site_id_of
 from mastwatch.operators.counters import VendorTables, counter_rows, with_node_site
@@ -48,6 +49,7 @@ def reconcile_throughput(
     nodes = (
         with_node_site(usable, settings)
         .join(disagreeing, _SITE_HOUR, "left_semi")
+        .transform(forget_partitioning, "site_id")
         .groupBy(*_SITE_HOUR)
         .agg(F.count_distinct("node").alias("node_count"))
     )

@@ -32,6 +32,7 @@ _SHARED_OPTIONS = {
     "--landing": {"required": True, "help": "folder that holds the dated folders (YYYYMMDD)"},
     "--warehouse": {"required": True, "help": "folder that holds the tables (NAME.parquet)"},
     "--output": {"required": True, "help": "folder of the published tables"},
+    "--register": {"required": True, "help": "site register: CSV, Parquet or table"},
     "--settings": {"type": _settings_file, "default": DEFAULTS, "help": "JSON file of settings"},
     "--days": {"nargs": "+", "help": "only these run days (default: all)", **_DAY},
     "--files-per-batch": {"type": _positive, "help": "most new files in one micro-batch"},
@@ -52,8 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_SHARED_OPTIONS[option])
         return subparser
 
-    report = command(commands.report, *_FROM_FILES, "--days", "--rows")
-    report.add_argument("--register", required=True, help="site register: CSV, Parquet or table")
+    report = command(commands.report, *_FROM_FILES, "--register", "--days", "--rows")
     report.add_argument("--deactivated", help="deactivation list: CSV, Parquet or table")
     report.add_argument("--unsync", help="unsync sheet: CSV, Parquet or table")
 
@@ -73,6 +73,10 @@ def build_parser() -> argparse.ArgumentParser:
     ingest = command(commands.ingest, *_FROM_FILES, "--days", "--rows")
     ingest.add_argument("kind", choices=commands.LOADERS)
 
+    lists = command(commands.lists, "--output", "--settings", "--register")
+    lists.add_argument("--deactivated", required=True, help="deactivation list, likewise")
+    lists.add_argument("day", **_DAY)
+
     watch = command(commands.watch, *_FROM_FILES, "--files-per-batch")
     watch.add_argument("--every", help="keep running and look this often, as in '5 minutes'")
 

@@ -16,7 +16,12 @@ from mastwatch.plans.backfill import backfill_reports
 from mastwatch.plans.cleaned_csv import CLEANED_CSV, export_cleaned_csv, write_csv
 from mastwatch.plans.current_kpis import CURRENT_KPIS, merge_current_kpis
 from mastwatch.plans.diagnosis import diagnose_throughput
-from mastwatch.plans.ingest import ingest_counter_exports, ingest_kpi_exports, ingest_unsync_sheets
+from mastwatch.plans.ingest import (
+    ingest_counter_exports,
+    ingest_kpi_exports,
+    ingest_lists,
+    ingest_unsync_sheets,
+)
 from mastwatch.plans.register_history import REGISTER_HISTORY, merge_register_history
 from mastwatch.plans.report import run_quality_report
 from mastwatch.plans.rerun import compare_findings, rerun_day
@@ -110,6 +115,11 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     _show(stored.groupBy("run_day").count().orderBy("run_day"), args)
 
 
+def lists(spark: SparkSession, args: Namespace) -> None:
+    """Load one day's site register and deactivation list."""
+    ingest_lists(spark, args.day, args.register, args.deactivated, args.output, args.settings)
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load each new KPI export of a landing area exactly once."""
     trigger = {"processingTime": args.every} if args.every else CATCH_UP

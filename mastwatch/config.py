@@ -89,6 +89,9 @@ class CounterFeed:
         return self.node_header.lower()
 
 
+# The counters that every vendor has: data sent, and sending time summed over users.
+COMMON_COUNTERS = ("volume_kbit", "active_ms")
+
 # Each vendor's own header for the column that names the node.
 COUNTER_FEEDS = (
     CounterFeed(4, "ericsson", "Ericsson_ENodeB"),

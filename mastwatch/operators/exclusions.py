@@ -120,14 +120,22 @@ def exclude_unsynced(
     """Pair each row with its sync cells and drop the flagged pairs, adding ``unsync_flag``.
 
     A row without cells stays, once, with a null flag. A daily matrix is joined as it is and the
-    hour picked afterwards, which moves a 24th of the rows that unpivoting it would.
+    hour picked afterwards, which moves a 24th of the rows that unpivoting it would. Spark cannot
+    split the right side of a left join, so equal sheet rows are joined as one and repeated after.
     """
+
+    def pair_with(sheet: DataFrame, condition: Column) -> DataFrame:
+        distinct = sheet.groupBy(*sheet.columns).agg(F.count("*").alias("_copies"))
+        return _join_list(rows, distinct, condition, "left", settings)
+
     if is_daily_matrix(unsync):
         its_day = F.when(on_the_hour("kpi_time"), F.to_date("kpi_time")) == F.col("_listed_day")
-        paired = _join_list(rows, daily_flags(unsync, settings), its_day, "left", settings)
-        paired = paired.withColumn("unsync_flag", F.get("flags", F.hour("kpi_time"))).drop("flags")
+        days = daily_flags(unsync, settings).withColumnRenamed("flags", "_flags")
+        flag = F.get("_flags", F.hour("kpi_time"))
+        paired = pair_with(days, its_day).withColumn("unsync_flag", flag)
     else:
         cells = sync_cells(unsync, settings).withColumnRenamed("kpi_time", "_listed_time")
-        its_hour = F.col("kpi_time") == F.col("_listed_time")
-        paired = _join_list(rows, cells, its_hour, "left", settings).drop("_listed_time")
-    return paired.where(~is_flagged())
+        paired = pair_with(cells, F.col("kpi_time") == F.col("_listed_time"))
+    each_copy = F.expr("explode(array_repeat(true, int(coalesce(_copies, 1)))) AS _copy")
+    in_sync = paired.where(~is_flagged()).select("*", each_copy)
+    return in_sync.drop("_flags", "_listed_time", "_copies", "_copy")

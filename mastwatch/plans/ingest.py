@@ -1,7 +1,8 @@
 """Loading the files of a landing area into tables, with a quarantine for the lines refused.
 
 Each job publishes its table and its quarantine together. A day that is loaded again replaces its
-earlier rows, so loading twice adds nothing.
+earlier rows, so loading twice adds nothing. The output folder can serve the other jobs as their
+warehouse.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,6 +10,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.sources import exports
@@ -19,6 +21,7 @@ from mastwatch.sources.deliveries import (
     Delivery,
     read_delivery,
 )
+from mastwatch.sources.lookups import Source, load_deactivated, load_register
 from mastwatch.sources.records import refused_lines
 from mastwatch.sources.store import TableStore, packed
 from mastwatch.workspace import cached
@@ -64,6 +67,24 @@ def ingest_unsync_sheets(
     return _load(delivery, parsed, to_flags, output, "unsync_flags")
 
 
+def ingest_lists(
+    spark: SparkSession,
+    day: date,
+    register: Source,
+    deactivated: Source,
+    output: str,
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Load one day's lists into ``site_register`` and ``deactivated_list``."""
+    lists = {
+        "site_register": load_register(spark, register, day, settings),
+        "deactivated_list": load_deactivated(spark, deactivated, day),
+    }
+    with TableStore(spark, output).update() as draft:
+        for table, rows in lists.items():
+            draft.replace(table, rows.where(F.col("run_day") == day), ["run_day"], [day])
+
+
 def _load(
     delivery: Delivery,
     parsed: DataFrame,

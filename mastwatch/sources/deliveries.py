@@ -68,7 +68,8 @@ class Delivery:
         kind: What the files are.
         text: One row per line: the key, ``_position`` and ``line_text``.
         parts: One row per key, that is per file or block of a file: the file's columns, its
-            ``header_text``, and the ``_shift`` that turns a position into a line number.
+            ``header_text``, when it was ``delivered_at`` if that is known, and the ``_shift`` that
+            turns a position into a line number.
         key: The columns that join the two.
     """
 
@@ -94,7 +95,7 @@ class Delivery:
             .join(parts, self.key)
             .withColumn("line_no", F.col("_position") + F.col("_shift"))
             .where(F.col("line_no") > self.kind.header_line)
-            .select(*FILE_COLUMNS, "line_no", "line_text", *(per_file or ()))
+            .select(*FILE_COLUMNS, "delivered_at", "line_no", "line_text", *(per_file or ()))
         )
 
 
@@ -107,6 +108,7 @@ def delivery_from_lines(lines: DataFrame, kind: FileKind) -> Delivery:
         .distinct()
         .groupBy(*FILE_COLUMNS)
         .agg(F.max("header_text").alias("header_text"), F.lit(0).alias("_shift"))
+        .withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
     )
     text = lines.withColumnRenamed("line_no", "_position")
     return Delivery(kind, text, materialize(files, "files"), list(FILE_COLUMNS))
@@ -151,6 +153,7 @@ def located_text(scan: DataFrame) -> DataFrame:
     return scan.selectExpr(
         "_metadata.file_path AS _path",
         "_metadata.file_block_start AS _block",
+        "_metadata.file_modification_time AS _written",
         "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text",
     )
 
@@ -160,16 +163,17 @@ def delivery_from_text(located: DataFrame, landing_uri: str, kind: FileKind) ->
 
     Positions count up within a block, so a line's number is its distance from the start of its
     block plus the sizes of the blocks before. Only those sizes are shuffled, never the text.
-    A file's ``file_id`` is a hash of its day and name, and so the same in every run.
+    A file's ``file_id`` is a hash of its day and name, and so the same in every run. Its
+    ``delivered_at`` is when it was last written, on the clock of the session's zone.
     """
     text = located.withColumn("_position", F.monotonically_increasing_id())
     looks_like_header = F.col("line_text").contains(kind.header_word)
     candidate = F.when(looks_like_header, F.struct("_position", "line_text"))
     first_candidates = F.slice(F.sort_array(F.collect_list("candidate")), 1, kind.header_line)
     blocks = (
-        text.groupBy(*_BLOCK, candidate.alias("candidate"))
+        text.groupBy(*_BLOCK, "_written", candidate.alias("candidate"))
         .agg(F.count("*").alias("size"), F.min("_position").alias("start"))
-        .groupBy(*_BLOCK)
+        .groupBy(*_BLOCK, F.col("_written").cast("timestamp_ntz").alias("delivered_at"))
         .agg(
             F.sum("size").alias("size"),
             F.min("start").alias("start"),
@@ -186,7 +190,7 @@ def delivery_from_text(located: DataFrame, landing_uri: str, kind: FileKind) ->
         .transform(with_columns_once, _day_and_name(F.col("_path"), landing_uri))
         .where(F.col("run_day").isNotNull() & kind.includes(F.col("file_name")))
         .withColumn("file_id", F.xxhash64("run_day", "file_name"))
-        .select(*_BLOCK, *FILE_COLUMNS, "header_text", "_shift")
+        .select(*_BLOCK, *FILE_COLUMNS, "header_text", "delivered_at", "_shift")
     )
     return Delivery(kind, text, materialize(parts, "blocks"), _BLOCK)
 

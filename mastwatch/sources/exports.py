@@ -7,7 +7,7 @@ the accepted lines into a table. :func:`mastwatch.sources.records.refused_lines`
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.config import COUNTER_FEEDS, DEFAULTS, Settings
+from mastwatch.config import COMMON_COUNTERS, COUNTER_FEEDS, DEFAULTS, CounterFeed, Settings
 from mastwatch.functions.cells import exact_int, is_malformed, to_number
 from mastwatch.functions.compose import choose
 from mastwatch.functions.identifiers import site_id_of
@@ -35,8 +35,8 @@ def parse_kpi_exports(delivery: Delivery, settings: Settings = DEFAULTS) -> Data
 
 def kpi_records(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean records under canonical names. Unknown columns are kept in ``other_fields``."""
-    columns = [*_LINE, "kpi_time", "site", *settings.kpi_columns, "remark", "other_fields"]
-    return parsed.where("reason IS NULL").select(*columns)
+    fields = ["kpi_time", "site", *settings.kpi_columns, "remark", "other_fields"]
+    return parsed.where("reason IS NULL").select(*_LINE, "delivered_at", *fields)
 
 
 def parse_counter_exports(delivery: Delivery, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,6 +63,20 @@ def counter_values(parsed: DataFrame) -> DataFrame:
     )
 
 
+def vendor_table(values: DataFrame, feed: CounterFeed) -> DataFrame:
+    """One vendor's part of :func:`counter_values`, with a column for each of its counters."""
+    own = values.where((F.col("tech") == feed.tech) & (F.col("vendor") == feed.vendor))
+    wide = (
+        own.withColumn("counter_name", F.lower("counter_name"))
+        .groupBy("file_id", "line_no", F.col("node").alias(feed.node_column), "kpi_time")
+        .pivot("counter_name")
+        .agg(F.max("counter_value"))
+        .drop("file_id", "line_no")
+    )
+    absent = [name for name in COMMON_COUNTERS if name not in wide.columns]
+    return wide.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
+
+
 def parse_unsync_sheets(delivery: Delivery) -> DataFrame:
     """The data lines of unsync sheets, whose hour columns are named anew each day."""
     layout = Layout(required={"site_name": ("site_id",)}, optional={"total": "DAILY_SUMMATION"})

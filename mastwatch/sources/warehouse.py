@@ -1,4 +1,8 @@
-"""A folder of landed Parquet tables, each at ``<folder>/<name>.parquet``."""
+"""The folder of tables from which the reports, audits and models read.
+
+A table is either what the loaders of :mod:`mastwatch.plans.ingest` published in that folder, or
+Parquet that another tool put at ``<folder>/<name>.parquet``.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.config import COUNTER_FEEDS, DEFAULTS, CounterFeed, Settings
+from mastwatch.sources.exports import vendor_table
 from mastwatch.sources.lookups import Lookups, load_deactivated, load_register, load_unsync
+from mastwatch.sources.store import Snapshot, TableStore
 from mastwatch.validation import require_columns
 
 LINE_COLUMNS = ("file_id", "line_no", "run_day", "file_name", "line_text")
 
+_PUBLISHED_AS = {"kpi_hourly": "kpi", "unsync_matrix": "unsync_flags"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -30,7 +38,14 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    @cached_property
+    def _published(self) -> Snapshot:
+        return TableStore(self.spark, self.folder).snapshot()
+
     def table(self, name: str) -> DataFrame:
+        published_name = _PUBLISHED_AS.get(name, name)
+        if published_name in self._published:
+            return self._published.read(published_name, self.days)
         rows = self.spark.read.parquet(self.path(name))
         if self.days is None or "run_day" not in rows.columns:
             return rows
@@ -63,4 +78,7 @@ class Warehouse:
 
     def counters(self, *techs: int) -> dict[CounterFeed, DataFrame]:
         """Every vendor's counter table for these technologies."""
-        return {feed: self.table(feed.table) for feed in COUNTER_FEEDS if feed.tech in techs}
+        feeds = [feed for feed in COUNTER_FEEDS if feed.tech in techs]
+        if "counters" in self._published:
+            return {feed: vendor_table(self._published.read("counters"), feed) for feed in feeds}
+        return {feed: self.table(feed.table) for feed in feeds}

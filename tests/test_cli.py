@@ -72,6 +72,26 @@ def test_sheets_and_diagnosis_of_a_published_report(spark, landing, store, tmp_p
     assert rows_of(diagnosis, "site", "nsn_volume_kbit") == [("T0002X", 77)]
 
 
+def test_what_the_loaders_publish_is_a_warehouse(spark, landing, store, tmp_path):
+    register, deactivated, unsync = write_worked_example(landing, tmp_path)
+    write_file(landing, "unsync/sheet.csv", Path(unsync).read_text().splitlines())
+    counters = ["banner", "Time,NSN_BTS,VOLUME_KBIT,L.Drops", f"{at(0)},T0002A,77,3"]
+    write_file(landing, "counters/nsn.csv", counters)
+
+    loaded = ["--output", tmp_path / "loaded"]
+    for kind in ("kpi", "counters", "unsync"):
+        assert run("ingest", kind, "--landing", landing, *loaded) == 0
+    assert run("lists", DAY, "--register", register, "--deactivated", deactivated, *loaded) == 0
+
+    places = ["--warehouse", tmp_path / "loaded", "--output", store.path]
+    assert run("backfill", *places) == run("diagnose", 2, *places) == 0
+    assert store.read("findings").count() == 4
+    diagnosis = store.read("throughput_diagnosis_2g")
+    assert rows_of(diagnosis, "site", "nsn_volume_kbit", "`nsn_l.drops`") == [("T0002X", 77, 3)]
+    assert run("update", "current_kpis", *places, "--days", DAY) == 0
+    assert store.read("current_kpis").where("delivered_at IS NOT NULL").count() == 9
+
+
 def test_a_stream_goes_on_after_its_table_was_compacted(spark, landing, store):
     def watch_after(*hours):
         for hour in hours:
