@@ -43,7 +43,7 @@ class Model:
 
 
 def _sheet_examples(tables: Warehouse) -> DataFrame:
-    return unsync.describe_rows(tables.kpi, tables.unsync, tables.settings)
+    return unsync.describe_hours(tables.kpi, tables.unsync, tables.settings)
 
 
 def _site_days(tables: Warehouse) -> DataFrame:

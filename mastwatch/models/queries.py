@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.days import last_run_day
-from mastwatch.models import forecast, incidents, jobs, level_shifts, profiles
+from mastwatch.models import forecast, incidents, jobs, level_shifts, profiles, unsync
 from mastwatch.operators.site_hours import to_site_hours
 from mastwatch.sources.store import scratch_store
 from mastwatch.sources.warehouse import Warehouse
@@ -28,7 +28,10 @@ def traffic_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unsync_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run's rows, scored for being out of sync without looking at that day's sheet."""
-    return _backtest(jobs.UNSYNC, spark, data_dir)
+    tables = Warehouse(spark, data_dir)
+    day = last_run_day(tables.kpi)
+    hours = jobs.UNSYNC.backtest(tables, scratch_store(spark, "model"), day)
+    return unsync.score_lines(tables.kpi.where(F.col("run_day") == F.lit(day)), hours)
 
 
 def next_day_issue_risk(spark: SparkSession, data_dir: str) -> DataFrame:

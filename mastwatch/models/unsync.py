@@ -2,20 +2,23 @@
 
 A site that loses sync sends blank rows, contradictions and a fraction of its usual payload for
 some hours on end, and some sites lose it again and again. A real outage sends zeros instead.
+
+A sheet flags a site's whole hour, so the model learns from and scores hours, not lines.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.config import DEFAULTS, MEASURES, Settings
-from mastwatch.functions.cells import if_positive, is_missing
+from mastwatch.functions.cells import if_positive, to_number
 from mastwatch.functions.times import hour_number, hour_of_day
 from mastwatch.models.logistic import fit_and_store, with_probability
-from mastwatch.operators.rules import CONTRADICTIONS, check_readings, fails
+from mastwatch.operators.readings import ROW_COLUMNS, clean_rows, with_site_id
+from mastwatch.operators.rules import CONTRADICTIONS, fails, screen_readings
 from mastwatch.operators.scope import SITE_DAY
 from mastwatch.operators.sync import hour_masks, mask_covers
 from mastwatch.sources.store import TableStore
-from mastwatch.workspace import checkpoint
 
 MODEL = "unsync_classifier"
 
@@ -28,24 +31,16 @@ _PRIOR_HOURS = 24
 _LARGEST_SHORTFALL = 3.0
 
 
-def describe_rows(kpi: DataFrame, unsync: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ``FEATURES`` and ``label`` of each line that an unsync sheet could speak about.
-
-    Only the label uses the sheet of the line's own day; features use earlier sheets at most.
-    """
-    lines = checkpoint(_symptoms(kpi, settings))
-    return lines.drop("traffic").join(_context(lines, unsync, settings), ["site", "kpi_time"])
-
-
 def _symptoms(kpi: DataFrame, settings: Settings) -> DataFrame:
-    """What is wrong with each line. Means over its readings ignore a line being loaded twice."""
-    missing_cells = sum(is_missing(F.col(f"{measure}_text")).cast("int") for measure in MEASURES)
+    """What is wrong with the readings of each site and full hour that came in their own run."""
+    missing_cells = sum(F.col(f"{measure}_missing").cast("int") for measure in MEASURES)
     missing = F.avg(missing_cells) / len(MEASURES)
-    on_own_day = kpi.where(hour_of_day("kpi_time", F.col("run_day")).isNotNull())
+    on_own_day = hour_of_day("kpi_time", F.col("run_day")).isNotNull()
+    listable = kpi.where(on_own_day & F.col("site").rlike(settings.site_id_pattern))
     return (
-        check_readings(on_own_day, settings)
-        .where("site_id IS NOT NULL")
-        .groupBy("file_id", "line_no", "site", "kpi_time", *SITE_DAY)
+        screen_readings(listable, settings)
+        .withColumn("payload", to_number(F.col("payload_text")))
+        .groupBy("run_day", "site", "kpi_time")
         .agg(
             missing.alias("missing"),
             (missing == 1).cast("double").alias("blank"),
@@ -56,12 +51,15 @@ def _symptoms(kpi: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _context(lines: DataFrame, unsync: DataFrame, settings: Settings) -> DataFrame:
-    """For each site and hour: its label, its neighbouring hours, and the site's record so far."""
+def describe_hours(kpi: DataFrame, unsync: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``FEATURES`` and ``label`` of each site and hour that an unsync sheet could speak about.
+
+    Features are the hour's symptoms, those of its neighbours, and the site's record so far. Only
+    the label uses the sheet of the hour's own day.
+    """
     flagged = F.bit_or("flagged_hours").alias("flagged_hours")
     hours = (
-        lines.groupBy("site", "kpi_time", *SITE_DAY)
-        .agg(*(F.avg(name).alias(name) for name in (*_SYMPTOMS, "traffic")))
+        with_site_id(_symptoms(kpi, settings), settings)
         .join(hour_masks(unsync, settings).groupBy(*SITE_DAY).agg(flagged), SITE_DAY, "left")
         .withColumn("label", mask_covers("flagged_hours").cast("int"))
         .repartition("site")
@@ -77,16 +75,23 @@ def _context(lines: DataFrame, unsync: DataFrame, settings: Settings) -> DataFra
         hours.withColumn("shortfall", shortfall)
         .withColumns({f"nearby_{c}": F.avg(c).over(nearby) for c in (*_SYMPTOMS, "shortfall")})
         .withColumn("past_odds", F.log(past_rate))
-        .select("site", "kpi_time", "label", *_CONTEXT)
+        .select("run_day", "site", "kpi_time", "label", *FEATURES)
     )
 
 
 def train(described: DataFrame, store: TableStore, day: Column) -> None:
-    """Fit the classifier to the rows of the runs before ``day``, and publish it."""
+    """Fit the classifier to the hours of the runs before ``day``, and publish it."""
     fit_and_store(described.where(F.col("run_day") < day), FEATURES, "label", store, MODEL)
 
 
 def score(described: DataFrame, store: TableStore, day: Column) -> DataFrame:
-    """The rows of the day's run with the published model's ``score`` for being out of sync."""
+    """The hours of the day's run with the published model's ``score`` for being out of sync."""
     scored = with_probability(described.where(F.col("run_day") == day), store, MODEL, "score")
+    return scored.select("run_day", "site", "kpi_time", "label", "score")
+
+
+def score_lines(kpi: DataFrame, scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each clean line of the scored hours, once, with its hour's ``label`` and ``score``."""
+    lines = clean_rows(kpi, settings).select(*ROW_COLUMNS).distinct()
+    scored = join_hot_keys(lines, scores, ["run_day", "site", "kpi_time"])
     return scored.select("file_id", "line_no", "site", "kpi_time", "label", "score")

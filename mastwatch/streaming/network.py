@@ -1,5 +1,8 @@
 """Live views of the whole network: reporting sites per hour, and failure rates per region."""
 
+import math
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.days import list_days
 from mastwatch.functions.compose import stack_tables
-from mastwatch.functions.times import hour_number, hour_start
+from mastwatch.functions.times import HOURS_PER_DAY, hour_number, hour_start
 from mastwatch.operators.readings import clean_rows, with_region
 from mastwatch.operators.rules import with_verdicts
 from mastwatch.sources.store import Draft
@@ -58,6 +61,7 @@ def start_failure_rates(
     """
     too_late = F.expr(f"delivered_at > kpi_time + INTERVAL {max_delay_hours} HOURS")
     counts = ["readings", "failing_readings"]
+    days_back = range(math.ceil((period_hours - 1) / HOURS_PER_DAY) + 1)
 
     def count(batch: DataFrame, draft: Draft) -> None:
         draft.append("late_rows", batch.where(too_late))
@@ -65,8 +69,8 @@ def start_failure_rates(
         days = list_days(lines, "kpi_day")
         new_lines = first_sightings(draft, "seen_lines", lines, ["file_id", "line_no"], days)
 
-        increments = checkpoint(_per_period(new_lines, period_hours, settings))
-        period_days = list_days(increments, "kpi_day")
+        increments = _per_period(new_lines, period_hours, settings)
+        period_days = sorted({day - timedelta(back) for day in days for back in days_back})
         totals = running_totals(draft, "failure_rates", increments, counts, period_days)
         rates = totals.withColumn("failing_share", F.col("failing_readings") / F.col("readings"))
         replace_days(draft, "failure_rates", rates, period_days)
