@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, MEASURES, Settings
+from mastwatch.functions.compose import with_columns_once
+from mastwatch.functions.identifiers import site_id_of
 from mastwatch.operators.exclusions import exclude_unsynced, keep_sites_in_scope
 from mastwatch.operators.readings import ROW_COLUMNS, with_site_id
-from mastwatch.operators.rules import fails, find_failures, screen_readings
+from mastwatch.operators.rules import failing_readings, fails, find_failures
 from mastwatch.sources.lookups import Lookups
 
 FINDING_COLUMNS = ("tech", "rule", *ROW_COLUMNS, "site_id", *MEASURES)
@@ -25,7 +27,10 @@ def find_findings(
     Each keeps every column of its KPI row, and gains the register's dates and its sync flag.
     ``kpi`` may be a stream.
     """
-    in_scope = keep_sites_in_scope(find_failures(kpi, settings, techs), lookups, settings)
+    # Derived anew, so that the join's test for null ids is not pushed down to all healthy rows.
+    site_id = {"site_id": site_id_of("site", settings.site_id_pattern)}
+    failures = with_columns_once(find_failures(kpi, settings, techs), site_id)
+    in_scope = keep_sites_in_scope(failures, lookups, settings)
     if lookups.unsync is None:
         return in_scope.withColumn("unsync_flag", F.lit(None).cast("int"))
     return exclude_unsynced(in_scope, lookups.unsync, settings)
@@ -34,7 +39,7 @@ def find_findings(
 def count_dead_rows(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per run, technology and site name, the dead readings that have a time, as ``issue_count``."""
     return (
-        screen_readings(kpi, settings)
+        failing_readings(kpi, settings)
         .where(fails("all_kpis") & F.col("site").isNotNull())
         .groupBy("run_day", "tech", "site")
         .agg(F.count("kpi_time").alias("issue_count"))

@@ -20,7 +20,7 @@ from mastwatch.operators.findings import (
     summarize_sites,
 )
 from mastwatch.operators.readings import ROW_COLUMNS, clean_rows, to_readings
-from mastwatch.operators.rules import fails, find_failures, screen_readings
+from mastwatch.operators.rules import failing_readings, fails, find_failures, screen_readings
 from mastwatch.operators.summary import count_clean_rows, summarize
 from mastwatch.operators.sync import sync_cells
 from mastwatch.sources.warehouse import Warehouse
@@ -51,8 +51,8 @@ def kpi_state_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _failing(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    checked = screen_readings(Warehouse(spark, data_dir).kpi)
-    return checked.where(fails(rule)).select("tech", *ROW_COLUMNS, *MEASURES)
+    failing = failing_readings(Warehouse(spark, data_dir).kpi)
+    return failing.where(fails(rule)).select("tech", *ROW_COLUMNS, *MEASURES)
 
 
 def throughput_issues(spark: SparkSession, data_dir: str) -> DataFrame:

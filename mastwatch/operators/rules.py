@@ -80,6 +80,14 @@ def screen_readings(
     return _check(split_by_technology(kpi, settings, techs), _could_fail(), settings)
 
 
+def failing_readings(
+    kpi: DataFrame, settings: Settings = DEFAULTS, techs: Sequence[int] | None = None
+) -> DataFrame:
+    """The checked readings that fail at least one rule."""
+    suspects = split_by_technology(kpi, settings, techs).where(_could_fail())
+    return _check(suspects, F.lit(True), settings).where(fails())
+
+
 def fails(*rules: str) -> Column:
     """Whether a checked reading fails any of these rules, or any rule at all if none is named."""
     return F.expr(" OR ".join(f"fails_{rule}" for rule in rules or RULES))
@@ -96,8 +104,7 @@ def find_failures(
     """One row per reading and ``rule`` that it fails, before any excuse. One scan, no shuffle."""
     failed = F.explode(F.array(*(F.when(fails(rule), rule) for rule in RULES)))
     return (
-        screen_readings(kpi, settings, techs)
-        .where(fails())
+        failing_readings(kpi, settings, techs)
         .withColumn("rule", failed)
         .where("rule IS NOT NULL")
         .drop(*TEXTS, *_MISSING, *_FLAGS)

@@ -35,7 +35,15 @@ _MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 @dataclass(frozen=True)
 class FileKind:
-    """Where in a dated folder a kind of file lies, where its header is, and whether one is due."""
+    """A kind of delivered file.
+
+    Attributes:
+        label: What error messages call it.
+        subfolder: Where in a dated folder it lies, if not at the top.
+        header_line: The number of the line that holds its header.
+        header_word: Text that every usable header has, by which candidates are picked out cheaply.
+        required: Whether it is an error to find no such file.
+    """
 
     label: str
     subfolder: str | None

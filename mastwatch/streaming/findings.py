@@ -11,7 +11,7 @@ from mastwatch.functions.compose import stack_tables
 from mastwatch.operators.counters import SITE_HOUR, VendorTables, counter_rows, with_node_site
 from mastwatch.operators.findings import find_findings
 from mastwatch.operators.readings import ROW_COLUMNS
-from mastwatch.operators.rules import fails, screen_readings
+from mastwatch.operators.rules import failing_readings, fails
 from mastwatch.sources.lookups import Lookups
 from mastwatch.sources.store import Draft, packed
 from mastwatch.streaming.daily_state import append_days, replace_days
@@ -53,7 +53,7 @@ def start_counter_pairs(
     """
     failure_columns = [*ROW_COLUMNS, "site_id", "kpi_day"]
     counter_columns = [*PAIR_COLUMNS[len(ROW_COLUMNS) :], *SITE_HOUR, "kpi_day"]
-    failures = screen_readings(kpi, settings, [tech]).where(fails("throughput"))
+    failures = failing_readings(kpi, settings, [tech]).where(fails("throughput"))
     of_tech = counter_rows(counters).where(F.col("tech") == tech)
     matchable = with_node_site(of_tech, settings).dropna(subset=SITE_HOUR)
     both = (

@@ -10,7 +10,7 @@ from mastwatch.days import list_days
 from mastwatch.functions.compose import stack_tables
 from mastwatch.functions.times import hour_number, hour_start, on_the_hour
 from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows, with_site_id
-from mastwatch.operators.rules import check_readings, failed_rule_list, fails, screen_readings
+from mastwatch.operators.rules import check_readings, failed_rule_list, failing_readings, fails
 from mastwatch.operators.scope import only_accepted, only_in_scope
 from mastwatch.operators.site_hours import SERIES
 from mastwatch.sources.lookups import Lookups
@@ -28,7 +28,7 @@ def start_site_summary(
     trigger: Trigger = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the table ``site_summary``: the dead rows of each site in scope, over all days."""
-    dead = screen_readings(kpi, settings).where(fails("all_kpis") & F.col("kpi_time").isNotNull())
+    dead = failing_readings(kpi, settings).where(fails("all_kpis") & F.col("kpi_time").isNotNull())
     sightings = dead.selectExpr(
         "run_day", "tech", "site", "1L AS issue_count", "kpi_time first_dead", "kpi_time last_dead"
     )
@@ -84,7 +84,7 @@ def start_outage_alerts(
     merged into the runs that end no earlier than the hour before its oldest, so a late row can
     extend an alert or fuse two into one.
     """
-    dead = screen_readings(kpi, settings).where(fails("all_kpis") & on_the_hour("kpi_time"))
+    dead = failing_readings(kpi, settings).where(fails("all_kpis") & on_the_hour("kpi_time"))
     bad_hours = dead.select("run_day", "site_id", *SERIES, hour_number("kpi_time").alias("hour"))
 
     def revise(batch: DataFrame, draft: Draft) -> None:

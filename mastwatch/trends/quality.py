@@ -10,7 +10,7 @@ from mastwatch.functions.cells import if_usable
 from mastwatch.functions.compose import with_columns_once
 from mastwatch.functions.times import days_from
 from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows, with_region
-from mastwatch.operators.rules import check_readings, fails, screen_readings
+from mastwatch.operators.rules import check_readings, failing_readings, fails, screen_readings
 from mastwatch.operators.scope import count_through_exclusions, only_in_scope, only_open
 from mastwatch.operators.sync import mask_covers
 from mastwatch.sources.lookups import Lookups
@@ -58,7 +58,7 @@ def persistent_problem_sites(
 ) -> DataFrame:
     """For each run and region, the sites that failed on the most days of the past week."""
     daily = (
-        only_open(screen_readings(kpi, settings).where(fails()), lookups, settings)
+        only_open(failing_readings(kpi, settings), lookups, settings)
         .groupBy("run_day", "site")
         .count()
     )

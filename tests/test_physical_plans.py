@@ -10,7 +10,9 @@ from mastwatch.config import DEFAULTS
 from mastwatch.operators.coverage import low_coverage
 from mastwatch.operators.findings import find_findings
 from mastwatch.operators.rules import find_failures
+from mastwatch.sources import deliveries
 from mastwatch.sources.warehouse import Warehouse
+from tests.builders import KPI_HEADER, write_file
 
 
 def plan_of(table, run: bool = False) -> str:
@@ -37,6 +39,14 @@ def test_each_cell_is_parsed_once(spark, sample_dir):
     assert plan_for(spark, "availability_issues", sample_dir).count("try_cast") == 3
 
 
+def test_file_names_are_taken_apart_per_block_and_not_per_line(spark, landing, monkeypatch):
+    monkeypatch.setattr(deliveries, "materialize", lambda table, label: table)
+    write_file(landing, "a.csv", ["banner", KPI_HEADER])
+    blocks = deliveries.read_delivery(spark, str(landing), deliveries.KPI_EXPORT).parts
+    per_block, _, per_line = plan_of(blocks).rpartition("HashAggregate")
+    assert "split(" in per_block and "split(" not in per_line
+
+
 def test_coverage_reads_only_the_columns_it_needs(spark, sample_dir):
     plan = plan_of(low_coverage(Warehouse(spark, sample_dir).kpi))
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
