@@ -43,9 +43,12 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
 
 
 def _sweep(bins: list[Bin], capacity: int) -> bool:
-    """Top each bin up from the emptier ones, fullest first. Tell whether anything moved."""
+    """Top each bin up from those yet to come, and tell whether anything moved.
+
+    The emptiest go first: they are the hardest to fill, so they get the widest choice.
+    """
     market, moved = _Market(bins), False
-    for number in sorted(range(len(bins)), key=lambda n: -sum(bins[n])):
+    for number in sorted(range(len(bins)), key=lambda n: sum(bins[n])):
         market.withdraw(number)
         taker = bins[number]
         while taker and (trade := market.best_trade(taker, capacity)):
