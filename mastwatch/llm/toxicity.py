@@ -24,7 +24,7 @@ from mastwatch.llm.segments import ExtremeValues, maximal_segments
 from mastwatch.llm.texts import runs, small_letters, text_chunks
 from mastwatch.validation import require_columns
 
-STEM_LETTERS = 4
+STEM_LETTERS = 5
 PRIOR_COUNT = 2.0
 MIN_LOG_ODDS = 2.0
 MIN_Z_SCORE = 2.5
@@ -112,14 +112,13 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each kind a term is found."""
+    """Each term's uses in toxic and in clean documents. A word counts once per document."""
     for chunk in text_chunks(batches):
         terms, _, _, offsets = _words(chunk["text"])
-        coded = pa.array(terms.ravel()).dictionary_encode()
-        code = coded.indices.to_numpy().astype(np.int64)
-        uses = np.sort(code * len(chunk) + np.tile(arrays.owners(offsets), 2))
-        term, text = np.divmod(uses[arrays.run_offsets(uses)[:-1]], len(chunk))
-        label = chunk["toxic"].to_numpy()[text]
+        text = arrays.owners(offsets)
+        _, firsts = np.unique(terms[0] ^ text, return_index=True)
+        coded = pa.array(terms[:, firsts].ravel()).dictionary_encode()
+        term, label = coded.indices.to_numpy(), np.tile(chunk["toxic"].to_numpy()[text[firsts]], 2)
         toxic, clean = (
             np.bincount(term[label == wanted], minlength=len(coded.dictionary)) for wanted in (1, 0)
         )
@@ -193,8 +192,8 @@ def _calibrate(examples: DataFrame, lexicon: Lexicon) -> tuple[ExtremeValues, tu
     scanned = map_batches(examples, scan, "toxic int, words bigint, scores array<double>").toArrow()
     toxic, words = scanned["toxic"].to_numpy(), scanned["words"].to_numpy()
     lists = scanned["scores"].combine_chunks()
-    scores, offsets = lists.flatten().to_numpy(), arrays.offsets_of(lists.value_lengths().to_numpy())
-    text = arrays.owners(offsets)
+    offsets = arrays.offsets_of(lists.value_lengths().to_numpy())
+    scores, text = lists.flatten().to_numpy(), arrays.owners(offsets)
     chance = ExtremeValues.fit(scores[toxic[text] == 0], words[toxic == 0].sum(), MIN_LOG_ODDS)
     evidence = _evidence(chance.surprise(scores, words[text]), offsets)
     return chance, _fit_logistic(np.log1p(evidence), toxic)
