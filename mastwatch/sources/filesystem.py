@@ -1,7 +1,7 @@
 """Folder listings and small text files, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -42,10 +42,25 @@ class Folder:
         """The last parts of the paths that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._resolve(name))
+
+    def entries(self, subfolder: str, recursive: bool = False) -> Iterator[tuple[str, int | None]]:
+        """Everything in a subfolder, whatever it is called: its path there, and a file's size."""
+        for status in self._fs.listStatus(self._resolve(subfolder)):
+            name = status.getPath().getName()
+            size = None if status.isDirectory() else status.getLen()
+            yield name, size
+            if recursive and size is None:
+                for inner, inner_size in self.entries(f"{subfolder}/{name}", recursive):
+                    yield f"{name}/{inner}", inner_size
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder; raise ``FileExistsError`` if the new name is taken."""
+        target = self._resolve(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._resolve(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
@@ -56,12 +71,10 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all; raise ``FileExistsError`` if it is there."""
-        target = self._resolve(name)
-        draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._resolve(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)

@@ -24,7 +24,6 @@ from mastwatch.sources.filesystem import Folder
 from mastwatch.validation import InputError
 from mastwatch.workspace import new_folder
 
-_MANIFESTS = "_manifests"
 _PARQUET = {"format": "parquet"}
 
 
@@ -133,8 +132,14 @@ class TableStore:
         self.path = self._root.path
 
     def _manifest(self) -> dict[str, Any]:
-        newest = self._root.last_name(f"{_MANIFESTS}/*.json")
-        return json.loads(self._root.read_text(f"{_MANIFESTS}/{newest}")) if newest else {}
+        """The newest manifest. They are numbered without gaps, so a few probes find it."""
+        newest, step = 0, 1
+        while step:
+            if self._root.exists(_manifest_name(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        return json.loads(self._root.read_text(_manifest_name(newest))) if newest else {}
 
     def snapshot(self) -> Snapshot:
         """The newest published state, for reading several tables that belong together."""
@@ -150,7 +155,7 @@ class TableStore:
         yield draft
         number = draft.number + 1
         manifest = {"number": number, "notes": draft.notes, "tables": draft.tables}
-        self._root.create_text(f"{_MANIFESTS}/{number:012d}.json", json.dumps(manifest))
+        self._root.create_text(_manifest_name(number), json.dumps(manifest))
 
     def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table and return what was stored."""
@@ -189,5 +194,9 @@ def packed(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+def _manifest_name(number: int) -> str:
+    return f"_manifests/{number:012d}.json"
+
+
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]

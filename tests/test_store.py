@@ -102,3 +102,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_newest_manifest_is_found_without_listing_them(store, monkeypatch):
+    monkeypatch.setattr(Folder, "_glob", None)
+    for number in range(1, 20):
+        with store.update():
+            pass
+        assert store.snapshot().number == number
