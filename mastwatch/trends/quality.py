@@ -8,8 +8,8 @@ from mastwatch.config import DEFAULTS, FULL_AVAILABILITY, MEASURES, Settings
 from mastwatch.days import run_days
 from mastwatch.functions.cells import if_usable
 from mastwatch.functions.compose import with_columns_once
-from mastwatch.functions.times import days_from
-from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows, with_region
+from mastwatch.functions.times import days_from, hour_of_day
+from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows, with_region, with_site_id
 from mastwatch.operators.rules import check_readings, failing_readings, fails, screen_readings
 from mastwatch.operators.scope import count_through_exclusions, only_in_scope, only_open
 from mastwatch.operators.sync import mask_covers
@@ -85,10 +85,17 @@ def quality_rollup(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAUL
 
     ``level`` is the number of those three columns that a row uses.
     """
+    # Only a full hour of the run's own day has sync cells, so a site's day folds into 25 rows.
+    has_cells = hour_of_day("kpi_time", F.col("run_day")).isNotNull()
+    hourly = (
+        screen_readings(kpi, settings)
+        .groupBy("tech", "run_day", "site", F.when(has_cells, F.col("kpi_time")).alias("kpi_time"))
+        .agg(F.count("*").alias("size"), F.count_if(fails()).alias("failing"))
+    )
     per_site = (
-        only_open(screen_readings(kpi, settings), lookups, settings)
+        only_open(with_site_id(hourly, settings), lookups, settings)
         .groupBy("tech", "run_day", "site")
-        .agg(F.count("*").alias("size"), F.count_if(fails()).alias("failing"))
+        .agg(F.sum("size").alias("size"), F.sum("failing").alias("failing"))
     )
     groups = ["tech", "region", "run_day"]
     return (
@@ -117,8 +124,11 @@ def trusted_kpis(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
         .dropna(subset=list(MEASURES))
         .where(F.col("availability") <= FULL_AVAILABILITY)
     )
-    trusted = only_in_scope(possible, lookups, settings).where(~mask_covers("flagged_hours"))
     keys = ["site", "tech", "kpi_time"]
+    # The lists treat all readings of one run and key alike, so only the latest needs to meet them.
+    possible = possible.select("run_day", *keys, *MEASURES, *ARRIVAL_ORDER)
+    newest = with_site_id(latest_rows(possible, ["run_day", *keys], ARRIVAL_ORDER), settings)
+    trusted = only_in_scope(newest, lookups, settings).where(~mask_covers("flagged_hours"))
     current = latest_rows(trusted.select(*keys, *MEASURES, *ARRIVAL_ORDER), keys, ARRIVAL_ORDER)
     return (
         with_region(current, settings)

@@ -2,14 +2,15 @@
 
 Two sites of a region are linked if two of their blackouts agree in first and last hour. Two
 region-wide power cuts link every site to every other, so links are never listed: groups are found
-through stars, and links are counted between classes of sites that behave alike.
+through stars, and links are counted in bitmaps, 64 sites at a time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.algorithms.components import connected_components
 from mastwatch.algorithms.joins import join_hot_keys
+from mastwatch.algorithms.ranking import number_rows
 from mastwatch.algorithms.runs import consecutive_runs
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.compose import all_of
@@ -18,6 +19,8 @@ from mastwatch.operators.readings import clean_rows, with_region
 from mastwatch.operators.rules import with_verdicts
 from mastwatch.workspace import checkpoint
 
+BLOCK_WORDS = 32
+
 _BLACKOUT = ["region", "first", "last"]
 _HISTORY = ["region", "history"]
 _COUPLE = ["region", "one", "other"]
@@ -46,12 +49,13 @@ def group_sites(blackouts: DataFrame) -> DataFrame:
     delegates = histories.groupBy(*_HISTORY).agg(
         F.min("site").alias("delegate"), F.count("*").alias("sites")
     )
-    couples = checkpoint(_couples(delegates))
+    delegates = checkpoint(delegates)
+    couples = _couples(delegates)
 
     centres = couples.groupBy(*_COUPLE).agg(F.min("delegate").alias("centre"))
     stars = join_hot_keys(couples, centres, _COUPLE).select("delegate", "centre")
     grouped = checkpoint(
-        delegates.join(_count_links(couples).where("link_count > 0"), "delegate")
+        delegates.join(_count_links(delegates, histories).where("link_count > 0"), "delegate")
         .join(connected_components(stars).withColumnRenamed("node", "delegate"), "delegate", "left")
         .withColumn("group_site", F.coalesce("root", "delegate"))
     )
@@ -63,45 +67,58 @@ def group_sites(blackouts: DataFrame) -> DataFrame:
 def _shared_histories(blackouts: DataFrame) -> DataFrame:
     """For each site that shares two or more blackouts with others, their ids as ``history``.
 
-    All sites order them alike, the most widespread first. The calendar bounds a history's length.
+    The calendar bounds a history's length.
     """
     shared = blackouts.groupBy(*_BLACKOUT).count().where("count > 1")
-    blackout = F.expr("struct(-count AS rarity, shiftleft(first, 32) + last - first AS id)")
+    blackout = F.expr("shiftleft(first, 32) + last - first")
     return (
         join_hot_keys(blackouts, shared, _BLACKOUT)
         .groupBy("site", "region")
-        .agg(F.sort_array(F.collect_list(blackout))["id"].alias("history"))
+        .agg(F.sort_array(F.collect_list(blackout)).alias("history"))
         .where("size(history) > 1")
     )
 
 
 def _couples(delegates: DataFrame) -> DataFrame:
-    """Every couple of blackouts in each history: ``one`` and, further down the history, ``other``.
-
-    ``skipped`` holds the rest of the blackouts that come before ``other``.
-    """
-    return (
-        delegates.selectExpr("*", "posexplode(history) AS (place, other)")
-        .withColumn("before", F.expr("slice(history, 1, place)"))
-        .withColumn("one", F.explode("before"))
-        .selectExpr("delegate", "sites", *_COUPLE, "array_remove(before, one) AS skipped")
+    """Every couple of blackouts in each history: ``one`` and a later ``other``."""
+    others = delegates.selectExpr("*", "posexplode(history) AS (place, other)")
+    couples = others.selectExpr("*", "explode(slice(history, 1, place)) AS one")
+    return couples.select("delegate", *_COUPLE)
+
+
+def _member_bitmaps(histories: DataFrame) -> DataFrame:
+    """The sites of each ``blackout`` as ``bits``, a row for each ``block`` that has any."""
+    members = number_rows(histories, ["region"], ["history", "site"], "number").selectExpr(
+        "region",
+        "explode(history) AS blackout",
+        "number div 64 AS word",
+        "shiftleft(1L, number % 64) AS bit",
     )
+    words = members.groupBy("region", "blackout", "word").agg(F.bit_or("bit").alias("bits"))
+    word = F.struct(F.col("word") % BLOCK_WORDS, "bits")
+    blocks = words.groupBy("region", "blackout", F.expr(f"word div {BLOCK_WORDS} AS block"))
+    filled = f"transform(sequence(0L, {BLOCK_WORDS - 1}L), n -> coalesce(bits[n], 0L))"
+    sparse = blocks.agg(F.map_from_entries(F.collect_list(word)).alias("bits"))
+    return sparse.withColumn("bits", F.expr(filled))
 
 
-def _count_links(couples: DataFrame) -> DataFrame:
-    """Each delegate's number of direct links: its partners, less itself.
+def _count_links(delegates: DataFrame, histories: DataFrame) -> DataFrame:
+    """Each delegate's number of direct links: the sites in two of its blackouts, less itself."""
 
-    A link is counted once, at the first two blackouts that both sites have. A couple is those two
-    exactly if the sites skipped no common blackout. Sites that skipped the same ones are counted
-    as one class, and the more widespread a couple is, the fewer classes it can have.
-    """
-    classes = couples.groupBy(*_COUPLE, "skipped").agg(F.sum("sites").alias("partners"))
-    reach = (
-        classes.drop("partners")
-        .transform(join_hot_keys, classes.withColumnRenamed("skipped", "theirs"), _COUPLE)
-        .where(~F.arrays_overlap("skipped", "theirs"))
-        .groupBy(*_COUPLE, "skipped")
-        .agg(F.sum("partners").alias("partners"))
+    def seen_twice(total: Column, word: Column) -> Column:
+        def add(seen: Column, bits: Column) -> Column:
+            again = seen[0].bitwiseAND(bits[word])
+            return F.array(seen[0].bitwiseOR(bits[word]), seen[1].bitwiseOR(again))
+
+        return total + F.bit_count(F.aggregate("bitmaps", F.expr("array(0L, 0L)"), add)[1])
+
+    own = delegates.select("delegate", "region", F.explode("history").alias("blackout"))
+    partners = F.aggregate(F.lit(list(range(BLOCK_WORDS))), F.lit(0), seen_twice)
+    return (
+        join_hot_keys(own, _member_bitmaps(histories), ["region", "blackout"])
+        .groupBy("delegate", "block")
+        .agg(F.collect_list("bits").alias("bitmaps"))
+        .where("size(bitmaps) > 1")
+        .groupBy("delegate")
+        .agg((F.sum(partners) - 1).alias("link_count"))
     )
-    counted = join_hot_keys(couples, reach, [*_COUPLE, "skipped"])
-    return counted.groupBy("delegate").agg((F.sum("partners") - 1).alias("link_count"))

@@ -95,7 +95,8 @@ def test_components_of_a_long_chain_a_hub_and_loose_edges(spark):
     assert rows_of(found) == sorted(components_of(edges).items())
 
 
-def test_links_are_counted_exactly_despite_region_wide_blackouts(spark):
+def test_links_are_counted_exactly_despite_region_wide_blackouts(spark, monkeypatch):
+    monkeypatch.setattr("mastwatch.trends.shared_outages.BLOCK_WORDS", 2)
     chance = random.Random(5)
     shares = {"T": [0.9, 0.8, 0.5] + [0.08] * 12, "K": [0.05] * 30}
     suffered = {
