@@ -6,6 +6,7 @@ from mastwatch.operators.site_hours import to_site_hours
 from mastwatch.sources.store import scratch_store
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.trends import (
+    availability,
     busy_hours,
     drift,
     hour_factors,
@@ -32,6 +33,12 @@ def outage_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.blackouts_and_partial_outages(tables.kpi, tables.register)
 
 
+def weekly_site_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted site's availability by week, with the range that missing hours leave open."""
+    tables = Warehouse(spark, data_dir)
+    return availability.weekly_availability(tables.kpi, tables.lookups)
+
+
 def missing_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which an accepted site sent no row, which no row-level rule can see."""
     tables = Warehouse(spark, data_dir)
