@@ -56,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     report = command(commands.report, *_FROM_FILES, "--register", "--days", "--rows")
     report.add_argument("--deactivated", help="deactivation list: CSV, Parquet or table")
     report.add_argument("--unsync", help="unsync sheet: CSV, Parquet or table")
+    report.add_argument("--counters", help="warehouse with counters, if attach_counters is set")
 
     backfill = command(commands.backfill, *_FROM_TABLES, "--rows")
     backfill.add_argument("--first-day", **_DAY)
@@ -70,6 +71,8 @@ def build_parser() -> argparse.ArgumentParser:
     diagnose = command(commands.diagnose, *_FROM_TABLES, "--days", "--rows")
     diagnose.add_argument("tech", type=int, choices=sorted({feed.tech for feed in COUNTER_FEEDS}))
 
+    command(commands.mend, *_FROM_TABLES, "--rows")
+
     ingest = command(commands.ingest, *_FROM_FILES, "--days", "--rows")
     ingest.add_argument("kind", choices=commands.LOADERS)
 

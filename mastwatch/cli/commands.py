@@ -22,12 +22,13 @@ from mastwatch.plans.ingest import (
     ingest_lists,
     ingest_unsync_sheets,
 )
+from mastwatch.plans.mending import store_mended_site_hours
 from mastwatch.plans.register_history import REGISTER_HISTORY, merge_register_history
 from mastwatch.plans.report import run_quality_report
-from mastwatch.plans.rerun import compare_findings, rerun_day
-from mastwatch.plans.sheets import export_sheets
+from mastwatch.plans.rerun import compare_findings, not_yet_stored, rerun_day
+from mastwatch.plans.sheets import export_sheets, read_sheets, sheet_index
 from mastwatch.plans.site_scope import SITE_SCOPE, store_site_scope
-from mastwatch.sources.deliveries import KPI_EXPORT, read_delivery
+from mastwatch.sources.deliveries import KPI_EXPORT, read_delivery, steady_splits
 from mastwatch.sources.exports import kpi_records, parse_kpi_exports
 from mastwatch.sources.lookups import Lookups, load_lookups
 from mastwatch.sources.store import TableStore
@@ -71,7 +72,10 @@ def report(spark: SparkSession, args: Namespace) -> None:
     only_day = args.days[0] if args.days and len(args.days) == 1 else None
     lists = (args.register, args.deactivated, args.unsync)
     lookups = load_lookups(spark, *lists, run_day=only_day, settings=args.settings)
-    result = run_quality_report(spark, args.landing, lookups, args.output, args.settings, args.days)
+    counters = Warehouse(spark, args.counters, args.settings) if args.counters else None
+    result = run_quality_report(
+        spark, args.landing, lookups, args.output, args.settings, args.days, counters
+    )
     _show(result.read("summary", args.days).orderBy("run_day", "position"), args)
 
 
@@ -79,7 +83,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish the report for every stored day that the output still lacks."""
     tables, store = _open(spark, args)
     steps = (args.first_day, args.last_day, args.days_per_step)
-    ledger = backfill_reports(tables.kpi, tables.lookups, store, *steps, args.settings)
+    ledger = backfill_reports(tables.kpi, tables.lookups, store, *steps, args.settings, tables)
     _show(ledger.orderBy("run_day"), args)
 
 
@@ -87,17 +91,19 @@ def rerun(spark: SparkSession, args: Namespace) -> None:
     """Redo one day of a published report, adding the exports that came late."""
     tables, store = _open(spark, args)
     before = store.snapshot()
-    delivery = read_delivery(spark, args.landing, KPI_EXPORT, [args.day])
-    late = kpi_records(parse_kpi_exports(delivery, args.settings), args.settings)
-    rerun_day(args.day, tables.kpi, late, tables.lookups, store, args.settings)
+    with steady_splits(spark):
+        delivery = read_delivery(spark, args.landing, KPI_EXPORT, [args.day])
+        records = kpi_records(parse_kpi_exports(delivery, args.settings), args.settings)
+        late = not_yet_stored(records, tables.kpi, args.day)
+        rerun_day(args.day, tables.kpi, late, tables.lookups, store, args.settings, tables)
     changes = compare_findings(before, store.snapshot()).where(F.col("run_day") == args.day)
     _show(changes.orderBy("tech", "rule"), args)
 
 
 def sheets(spark: SparkSession, args: Namespace) -> None:
     """Add CSV sheets, one per day and test, to a published report."""
-    store = TableStore(spark, args.output)
-    index = export_sheets(store.snapshot(), store, args.days, args.settings)
+    export_sheets(TableStore(spark, args.output).snapshot(), args.output, args.days, args.settings)
+    index = sheet_index(read_sheets(spark, args.output, args.days))
     _show(index.orderBy("run_day", "position"), args)
 
 
@@ -105,8 +111,13 @@ def diagnose(spark: SparkSession, args: Namespace) -> None:
     """Put the vendors' raw counters next to the throughput findings of a published report."""
     tables, store = _open(spark, args)
     found = store.snapshot().read("findings", args.days)
-    counters = tables.counters(args.tech)
-    _show(diagnose_throughput(found, counters, args.tech, store, args.settings), args)
+    _show(diagnose_throughput(found, tables, args.tech, store, args.days), args)
+
+
+def mend(spark: SparkSession, args: Namespace) -> None:
+    """Publish all site-hours, with absent payload and throughput restored from counters."""
+    tables, store = _open(spark, args)
+    _show(store_mended_site_hours(tables.kpi, tables.counters(2, 4), store, args.settings), args)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -144,8 +155,8 @@ def update(spark: SparkSession, args: Namespace) -> None:
 def export(spark: SparkSession, args: Namespace) -> None:
     """Publish the clean KPI rows as CSV, and print the folder that holds the files."""
     tables, store = _open(spark, args)
-    export_cleaned_csv(tables.kpi, store, args.settings)
-    print(*store.snapshot().folders(CLEANED_CSV))
+    export_cleaned_csv(tables.kpi, store.path, args.settings)
+    print(f"{store.path}/{CLEANED_CSV}")
 
 
 def train(spark: SparkSession, args: Namespace) -> None:

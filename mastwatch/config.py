@@ -121,6 +121,7 @@ class Settings:
         malformed_marker: The text that marks such a row.
         site_id_pattern: The regular expression whose first match in a name is its site id.
         time_format: The Spark datetime pattern of the ``Time`` field in exports.
+        attach_counters: Store the vendors' counters for throughput findings with each report.
     """
 
     technologies: tuple[Technology, ...] = TECHNOLOGIES
@@ -134,6 +135,7 @@ class Settings:
     malformed_marker: str = "-,"
     site_id_pattern: str = SITE_ID_PATTERN
     time_format: str = ISO_TIME_FORMAT
+    attach_counters: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "technologies", tuple(self.technologies))

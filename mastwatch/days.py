@@ -1,8 +1,8 @@
-"""Which days a table holds."""
+"""Which days and times a table holds."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,12 @@ def list_days(rows: DataFrame, column: str = "run_day") -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
+def within_times_of(rows: DataFrame) -> Column:
+    """A filter that scans can use: ``kpi_time`` lies between the first and last of these rows."""
+    span = rows.agg(F.min("kpi_time").cast("string"), F.max("kpi_time").cast("string")).first()
+    return F.col("kpi_time").between(*(F.lit(time).cast("timestamp_ntz") for time in span))
+
+
 def last_run_day(rows: DataFrame) -> date | None:
     """The greatest ``run_day``, or ``None`` if there are no rows."""
     return rows.agg(F.max("run_day")).first()[0]

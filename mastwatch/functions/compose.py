@@ -1,12 +1,13 @@
 """Small tools for putting column expressions together."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -50,6 +51,13 @@ def fixed_values(spark: SparkSession, **values: Sequence[object]) -> DataFrame:
     return each_of(spark.range(1, numPartitions=1), **values).drop("id")
 
 
+def listed_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A table of a few rows of texts and numbers, made without Python workers."""
+    schema = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    return fixed_values(spark).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that, unlike one from ``createDataFrame``, the planner knows to be empty."""
     return spark.range(1).where("false").select(F.lit(None).cast(schema).alias("r")).select("r.*")

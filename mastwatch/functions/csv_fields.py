@@ -1,4 +1,4 @@
-"""Strict splitting of single CSV lines.
+"""Strict splitting and joining of single CSV lines.
 
 Spark's CSV reader repairs bad quoting silently and binds one schema to all files by position.
 Exports differ in layout from file to file, and a damaged line has to be refused with its reason,
@@ -32,6 +32,16 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def join_fields(fields: Column) -> Column:
+    """The line for an array of texts, with an empty field for null."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(field.rlike(r'[",\r\n]'), quoted), field, F.lit(""))
+
+    return F.array_join(F.transform(fields, written), ",")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -4,17 +4,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
-from mastwatch.operators.readings import clean_rows
+from mastwatch.functions.cells import is_malformed
+from mastwatch.operators.readings import require_kpi_columns
 
 
-def low_coverage(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The times of each run with no more distinct site names than the threshold, in time order."""
-    in_time_order = Window.partitionBy("run_day").orderBy("kpi_time")
+def count_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each run and time, null too: its clean ``total_rows`` and their ``site_count``."""
+    clean = ~is_malformed(settings)
+    sites = F.count_distinct(F.when(clean, F.col("site"))).alias("site_count")
+    hours = require_kpi_columns(kpi, settings).groupBy("run_day", "kpi_time")
+    return hours.agg(sites, F.count_if(clean).alias("total_rows"))
+
+
+def low_hours(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The times of :func:`count_hours` with no more sites than the threshold, in time order."""
+    position = F.row_number().over(Window.partitionBy("run_day").orderBy("kpi_time"))
     return (
-        clean_rows(kpi, settings)
-        .where("kpi_time IS NOT NULL")
-        .groupBy("run_day", "kpi_time")
-        .agg(F.count_distinct("site").alias("site_count"))
+        hours.where("kpi_time IS NOT NULL AND total_rows > 0")
         .where(F.col("site_count") <= settings.coverage_threshold)
-        .withColumn("position", F.row_number().over(in_time_order))
+        .select("run_day", "kpi_time", "site_count", position.alias("position"))
     )
+
+
+def low_coverage(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The times of each run with no more distinct site names than the threshold, in time order."""
+    return low_hours(count_hours(kpi, settings), settings)

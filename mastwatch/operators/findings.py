@@ -27,9 +27,14 @@ def find_findings(
     Each keeps every column of its KPI row, and gains the register's dates and its sync flag.
     ``kpi`` may be a stream.
     """
+    return unexcused(find_failures(kpi, settings, techs), lookups, settings)
+
+
+def unexcused(failures: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
+    """The findings among failures that were found before."""
     # Derived anew, so that the join's test for null ids is not pushed down to all healthy rows.
     site_id = {"site_id": site_id_of("site", settings.site_id_pattern)}
-    failures = with_columns_once(find_failures(kpi, settings, techs), site_id)
+    failures = with_columns_once(failures, site_id)
     in_scope = keep_sites_in_scope(failures, lookups, settings)
     if lookups.unsync is None:
         return in_scope.withColumn("unsync_flag", F.lit(None).cast("int"))
@@ -38,12 +43,12 @@ def find_findings(
 
 def count_dead_rows(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per run, technology and site name, the dead readings that have a time, as ``issue_count``."""
-    return (
-        failing_readings(kpi, settings)
-        .where(fails("all_kpis") & F.col("site").isNotNull())
-        .groupBy("run_day", "tech", "site")
-        .agg(F.count("kpi_time").alias("issue_count"))
-    )
+    return _count_by_site(failing_readings(kpi, settings).where(fails("all_kpis")))
+
+
+def _count_by_site(dead: DataFrame) -> DataFrame:
+    sites = dead.where(F.col("site").isNotNull()).groupBy("run_day", "tech", "site")
+    return sites.agg(F.count("kpi_time").alias("issue_count"))
 
 
 def summarize_sites(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,6 +56,16 @@ def summarize_sites(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAU
 
     Out-of-sync hours still count here, so a site can be listed without having a finding.
     """
-    counts = with_site_id(count_dead_rows(kpi, settings), settings)
+    return _counts_in_scope(count_dead_rows(kpi, settings), lookups, settings)
+
+
+def summarize_failing_sites(
+    failures: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What :func:`summarize_sites` gives, from failures that were found before."""
+    return _counts_in_scope(_count_by_site(failures.where("rule = 'all_kpis'")), lookups, settings)
+
+
+def _counts_in_scope(counts: DataFrame, lookups: Lookups, settings: Settings) -> DataFrame:
     columns = ["run_day", "tech", "site", "site_id", "issue_count", *settings.acceptance_dates]
-    return keep_sites_in_scope(counts, lookups, settings).select(*columns)
+    return keep_sites_in_scope(with_site_id(counts, settings), lookups, settings).select(*columns)

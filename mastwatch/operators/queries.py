@@ -12,18 +12,20 @@ from mastwatch.config import DEFAULTS, MEASURES, RULES, Settings
 from mastwatch.functions.cells import cell_state, kbps_to_mbytes
 from mastwatch.operators import exclusions
 from mastwatch.operators.counters import merge_counters
-from mastwatch.operators.coverage import low_coverage
+from mastwatch.operators.coverage import count_hours, low_hours
 from mastwatch.operators.findings import (
     FINDING_COLUMNS,
     count_dead_rows,
     find_findings,
-    summarize_sites,
+    summarize_failing_sites,
+    unexcused,
 )
 from mastwatch.operators.readings import ROW_COLUMNS, clean_rows, to_readings
 from mastwatch.operators.rules import failing_readings, fails, find_failures, screen_readings
 from mastwatch.operators.summary import count_clean_rows, summarize
 from mastwatch.operators.sync import sync_cells
 from mastwatch.sources.warehouse import Warehouse
+from mastwatch.workspace import checkpoint, materialize
 
 
 def drop_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +149,10 @@ def worst_sites_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's summary for every stored day, without writing the report."""
     tables = Warehouse(spark, data_dir)
-    kpi, lookups = tables.kpi, tables.lookups
-    findings, sites = find_findings(kpi, lookups), summarize_sites(kpi, lookups)
-    return summarize(count_clean_rows(kpi), low_coverage(kpi), findings, sites)
+    failures = find_failures(tables.kpi).select("run_day", "kpi_time", "site", "tech", "rule")
+    failures, hours = materialize(failures, "failures"), checkpoint(count_hours(tables.kpi))
+    sites = summarize_failing_sites(failures, tables.lookups)
+    return summarize(hours, low_hours(hours), unexcused(failures, tables.lookups), sites)
 
 
 def merge_counters_4g(spark: SparkSession, data_dir: str) -> DataFrame:

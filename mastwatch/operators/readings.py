@@ -36,10 +36,14 @@ def union_exports(exports: Iterable[DataFrame], settings: Settings = DEFAULTS) -
     return stack_tables(rename_kpi_columns(export, settings) for export in exports)
 
 
+def require_kpi_columns(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    required = ["run_day", "kpi_time", "site", *settings.kpi_columns]
+    return require_columns(kpi, required, "the KPI table")
+
+
 def clean_rows(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that are not malformed. The others are lost to every technology and count."""
-    require_columns(kpi, ["run_day", "kpi_time", "site", *settings.kpi_columns], "the KPI table")
-    return kpi.where(~is_malformed(settings))
+    return require_kpi_columns(kpi, settings).where(~is_malformed(settings))
 
 
 def with_site_id(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,6 +12,7 @@ from mastwatch.operators.summary import RUN_TESTS
 from mastwatch.plans.report import write_report
 from mastwatch.sources.lookups import Lookups
 from mastwatch.sources.store import Snapshot, TableStore
+from mastwatch.sources.warehouse import Warehouse
 
 
 def backfill_reports(
@@ -22,6 +23,7 @@ def backfill_reports(
     last_day: date | None = None,
     days_per_step: int = 7,
     settings: Settings = DEFAULTS,
+    counters: Warehouse | None = None,
 ) -> DataFrame:
     """Report on every ``run_day`` in the range that the store lacks; return the store's ledger.
 
@@ -42,7 +44,7 @@ def backfill_reports(
         steps = [[]]
     for days in steps:
         with store.update() as draft:
-            write_report(draft, kpi, lookups, days, settings)
+            write_report(draft, kpi, lookups, days, settings, counters)
     return report_ledger(store.snapshot())
 
 

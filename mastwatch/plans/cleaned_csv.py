@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.cells import null_if_missing
 from mastwatch.operators.readings import clean_rows
-from mastwatch.sources.store import TableStore
+from mastwatch.sources.handover import Handover
 
 CLEANED_CSV = "cleaned_csv"
 
@@ -27,19 +27,18 @@ LOSSLESS_CSV = {
 }
 
 
-def export_cleaned_csv(
-    kpi: DataFrame, store: TableStore, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Publish the clean rows as CSV with a header of canonical names; return what the files hold.
+def export_cleaned_csv(kpi: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write the clean rows to ``<output>/cleaned_csv``; return what the files hold.
 
-    Every way of writing a missing KPI becomes an empty field. A rerun replaces the earlier export:
-    ``store.snapshot().folders("cleaned_csv")`` always names one complete set of files.
+    Each file has a header of canonical names, and every way of writing a missing KPI becomes an
+    empty field. After a rerun, the folder holds the new files only.
     """
     blanked = {name: null_if_missing(F.col(name).cast("string")) for name in settings.kpi_columns}
-    cleaned = clean_rows(kpi, settings).withColumns(blanked)
-    with store.update() as draft:
-        draft.replace(CLEANED_CSV, cleaned, options=LOSSLESS_CSV)
-    return draft.read(CLEANED_CSV)
+    cleaned = flattened(clean_rows(kpi, settings).withColumns(blanked))
+    handover = Handover(kpi.sparkSession, output)
+    write_csv(cleaned, f"{handover.draft_path}/{CLEANED_CSV}")
+    folder = handover.publish(CLEANED_CSV)
+    return kpi.sparkSession.read.load(folder, schema=cleaned.schema, **LOSSLESS_CSV)
 
 
 def write_csv(table: DataFrame, folder: str) -> None:

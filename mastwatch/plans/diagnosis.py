@@ -1,32 +1,77 @@
 """Throughput findings next to the raw counters from which throughput should have been computed."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.config import DEFAULTS, Settings
-from mastwatch.operators.counters import VendorTables, attach_counters
+from mastwatch.config import COUNTER_FEEDS, DEFAULTS, Settings
+from mastwatch.days import run_days, within_times_of
+from mastwatch.functions.compose import each_of, stack_tables, sums_with_zeros
+from mastwatch.operators.counters import attach_counters
 from mastwatch.operators.readings import ROW_COLUMNS
-from mastwatch.sources.store import TableStore
-from mastwatch.workspace import materialize
+from mastwatch.sources.store import Draft, Snapshot, TableStore
+from mastwatch.sources.warehouse import Warehouse
+from mastwatch.workspace import staged
+
+DIAGNOSIS_TABLES = {feed.tech: f"throughput_diagnosis_{feed.tech}g" for feed in COUNTER_FEEDS}
 
 
 def diagnose_throughput(
     findings: DataFrame,
-    counters: VendorTables,
+    warehouse: Warehouse,
     tech: int,
     store: TableStore,
-    settings: Settings = DEFAULTS,
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Publish ``throughput_diagnosis_<N>g``: each throughput finding with its site's node counters.
+    """Publish a technology's diagnosis for some days, or for all; return what was stored."""
+    with store.update() as draft:
+        write_diagnosis(draft, findings, warehouse, tech, days, warehouse.settings)
+    return draft.read(DIAGNOSIS_TABLES[tech], days)
+
+
+def write_diagnosis(
+    draft: Draft,
+    findings: DataFrame,
+    warehouse: Warehouse,
+    tech: int,
+    days: Sequence[date] | None,
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Write ``throughput_diagnosis_<N>g``: each throughput finding with its site's node counters.
 
     A site has several nodes, so this is a table of its own and never changes a count of findings.
-    It replaces the technology's earlier diagnosis.
+    With ``days``, the diagnosis of other days stays as it is.
     """
-    tables = {feed: table for feed, table in counters.items() if feed.tech == tech}
-    if not tables:
-        raise ValueError(f"no counter tables were given for technology {tech}")
+    if tech not in DIAGNOSIS_TABLES:
+        raise ValueError(f"no vendor has counters for technology {tech}")
+    if days is not None:
+        findings = findings.where(F.col("run_day").isin(*days))
     columns = [*ROW_COLUMNS, "site_id", "throughput", "payload"]
     wanted = findings.where((F.col("tech") == tech) & (F.col("rule") == "throughput"))
-    paired = attach_counters(materialize(wanted.select(*columns), "findings"), tables, settings)
-    attached = [f"`{name}`" for name in paired.columns if name not in columns]
-    return store.publish(f"throughput_diagnosis_{tech}g", paired.select(*columns, *attached))
+    with staged(wanted.select(*columns), "findings") as wanted:
+        counters = warehouse.counters(tech, times=within_times_of(wanted))
+        paired = attach_counters(wanted, counters, settings)
+        attached = [f"`{name}`" for name in paired.columns if name not in columns]
+        draft.replace(DIAGNOSIS_TABLES[tech], paired.select(*columns, *attached), ["run_day"], days)
+
+
+def diagnosis_ledger(report: Snapshot) -> DataFrame:
+    """For each reported day and technology: its throughput findings, and what counters they met."""
+    findings = report.read("findings").where("rule = 'throughput'")
+    counted = [findings.selectExpr("run_day", "tech", "1 AS findings")]
+    for tech, table in DIAGNOSIS_TABLES.items():
+        volumes = [f"{feed.vendor}_volume_kbit" for feed in COUNTER_FEEDS if feed.tech == tech]
+        counted.append(
+            report.read(table).select(
+                "run_day",
+                F.lit(tech).alias("tech"),
+                F.lit(1).alias("diagnosis_rows"),
+                F.isnull("node").cast("int").alias("unmatched_rows"),
+                (F.greatest(*volumes) > 0).cast("int").alias("traffic_rows"),
+            )
+        )
+    rows = stack_tables(counted).where(F.col("tech").isin(*DIAGNOSIS_TABLES))
+    groups = each_of(run_days(report.read("summary")), tech=list(DIAGNOSIS_TABLES))
+    return sums_with_zeros(rows, groups, rows.columns[2:])

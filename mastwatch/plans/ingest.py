@@ -20,11 +20,12 @@ from mastwatch.sources.deliveries import (
     UNSYNC_SHEET,
     Delivery,
     read_delivery,
+    steady_splits,
 )
 from mastwatch.sources.lookups import Source, load_deactivated, load_register
 from mastwatch.sources.records import refused_lines
 from mastwatch.sources.store import TableStore, packed
-from mastwatch.workspace import cached
+from mastwatch.workspace import run_together, staged
 
 
 def ingest_kpi_exports(
@@ -35,9 +36,11 @@ def ingest_kpi_exports(
     days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Load KPI exports into ``kpi`` and ``kpi_quarantine``; return the stored ``kpi``."""
-    delivery = read_delivery(spark, landing, KPI_EXPORT, days)
-    parsed = exports.parse_kpi_exports(delivery, settings)
-    return _load(delivery, parsed, partial(exports.kpi_records, settings=settings), output, "kpi")
+    with steady_splits(spark):
+        delivery = read_delivery(spark, landing, KPI_EXPORT, days)
+        parsed = exports.parse_kpi_exports(delivery, settings)
+        to_records = partial(exports.kpi_records, settings=settings)
+        return _load(delivery, parsed, to_records, output, "kpi")
 
 
 def ingest_counter_exports(
@@ -48,9 +51,10 @@ def ingest_counter_exports(
     days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Load counter exports into ``counters``, by day, technology and vendor, and its quarantine."""
-    delivery = read_delivery(spark, landing, COUNTER_EXPORT, days)
-    parsed = exports.parse_counter_exports(delivery, settings)
-    return _load(delivery, parsed, exports.counter_values, output, "counters", "tech", "vendor")
+    with steady_splits(spark):
+        delivery = read_delivery(spark, landing, COUNTER_EXPORT, days)
+        parsed = exports.parse_counter_exports(delivery, settings)
+        return _load(delivery, parsed, exports.counter_values, output, "counters", "tech", "vendor")
 
 
 def ingest_unsync_sheets(
@@ -61,10 +65,11 @@ def ingest_unsync_sheets(
     days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Load unsync sheets into ``unsync_flags``, a row per site and hour, and its quarantine."""
-    delivery = read_delivery(spark, landing, UNSYNC_SHEET, days)
-    parsed = exports.parse_unsync_sheets(delivery)
-    to_flags = partial(exports.sheet_flags, settings=settings)
-    return _load(delivery, parsed, to_flags, output, "unsync_flags")
+    with steady_splits(spark):
+        delivery = read_delivery(spark, landing, UNSYNC_SHEET, days)
+        parsed = exports.parse_unsync_sheets(delivery)
+        to_flags = partial(exports.sheet_flags, settings=settings)
+        return _load(delivery, parsed, to_flags, output, "unsync_flags")
 
 
 def ingest_lists(
@@ -93,8 +98,13 @@ def _load(
     table: str,
     *within_day: str,
 ) -> DataFrame:
-    with cached(parsed), TableStore(parsed.sparkSession, output).update() as draft:
-        draft.replace(table, to_table(parsed), ["run_day", *within_day], delivery.days)
-        refused = packed(refused_lines(parsed), "run_day")
-        draft.replace(f"{table}_quarantine", refused, ["run_day"], delivery.days)
+    store = TableStore(parsed.sparkSession, output)
+    with staged(parsed, "lines") as lines, store.update() as draft:
+        replace = partial(draft.replace, partitions=delivery.days)
+        refused = packed(refused_lines(lines), "run_day")
+        run_together(
+            store.spark,
+            lambda: replace(table, to_table(lines), ["run_day", *within_day]),
+            lambda: replace(f"{table}_quarantine", refused, ["run_day"]),
+        )
     return draft.read(table)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastwatch.config import DEFAULTS
+from mastwatch.config import DEFAULTS, Settings
 from mastwatch.days import list_days, split_at_last_run_day
 from mastwatch.operators.coverage import low_coverage
 from mastwatch.operators.findings import FINDING_COLUMNS, find_findings, summarize_sites
@@ -10,17 +10,19 @@ from mastwatch.operators.readings import RECORD_COLUMNS
 from mastwatch.plans.backfill import backfill_reports
 from mastwatch.plans.cleaned_csv import export_cleaned_csv
 from mastwatch.plans.current_kpis import CURRENT_KPIS, merge_current_kpis
-from mastwatch.plans.diagnosis import diagnose_throughput
+from mastwatch.plans.diagnosis import diagnose_throughput, diagnosis_ledger
+from mastwatch.plans.mending import store_mended_site_hours
 from mastwatch.plans.register_history import REGISTER_HISTORY, merge_register_history
 from mastwatch.plans.report import in_site_order, write_report
 from mastwatch.plans.rerun import compare_findings, rerun_day, store_findings
-from mastwatch.plans.sheets import export_sheets
+from mastwatch.plans.sheets import export_sheets, read_sheets, sheet_index
 from mastwatch.plans.site_scope import store_site_scope
 from mastwatch.sources.deliveries import KPI_EXPORT, delivery_from_lines
 from mastwatch.sources.exports import kpi_records, parse_kpi_exports
 from mastwatch.sources.lookups import Lookups
 from mastwatch.sources.store import packed, scratch_store
 from mastwatch.sources.warehouse import Warehouse
+from mastwatch.workspace import new_folder
 
 
 def kpi_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,18 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Warehouse(spark, data_dir), scratch_store(spark, "sheets")
     with store.update() as draft:
         write_report(draft, tables.kpi, tables.lookups, list_days(tables.kpi))
-    return export_sheets(store.snapshot(), store)
+    export_sheets(store.snapshot(), store.path)
+    return sheet_index(read_sheets(spark, store.path))
+
+
+def report_with_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's stored diagnosis holds, after adding the newest day to the earlier ones."""
+    tables, store = Warehouse(spark, data_dir), scratch_store(spark, "report")
+    days, settings = list_days(tables.kpi), Settings(attach_counters=True)
+    for step in (days[:-1], days[-1:]) if len(days) > 1 else (days,):
+        with store.update() as draft:
+            write_report(draft, tables.kpi, tables.lookups, step, settings, counters=tables)
+    return diagnosis_ledger(store.snapshot())
 
 
 def report_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +92,14 @@ def report_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned KPI table, written as CSV and read back from those files."""
-    store = scratch_store(spark, "cleaned-csv")
-    return export_cleaned_csv(Warehouse(spark, data_dir).kpi, store).select(*RECORD_COLUMNS)
+    output = new_folder(spark, "export")
+    return export_cleaned_csv(Warehouse(spark, data_dir).kpi, output).select(*RECORD_COLUMNS)
+
+
+def mended_site_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site-hour, with absent payload and throughput restored from the vendors' counters."""
+    tables, store = Warehouse(spark, data_dir), scratch_store(spark, "mended")
+    return store_mended_site_hours(tables.kpi, tables.counters(2, 4), store).drop("kpi_day")
 
 
 def kpi_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +122,7 @@ def throughput_diagnosis_4g(spark: SparkSession, data_dir: str) -> DataFrame:
     """4G throughput findings with every vendor's node counters for that hour."""
     tables = Warehouse(spark, data_dir)
     findings = find_findings(tables.kpi, Lookups(tables.register, unsync=tables.unsync), techs=[4])
-    return diagnose_throughput(findings, tables.counters(4), 4, scratch_store(spark, "diagnosis"))
+    return diagnose_throughput(findings, tables, 4, scratch_store(spark, "diagnosis"))
 
 
 def throughput_diagnosis_2g(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +130,4 @@ def throughput_diagnosis_2g(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, data_dir)
     findings = find_findings(tables.kpi, tables.lookups, techs=[2])
     store = scratch_store(spark, "diagnosis")
-    return diagnose_throughput(findings, tables.counters(2), 2, store).drop("node_id")
+    return diagnose_throughput(findings, tables, 2, store).drop("node_id")

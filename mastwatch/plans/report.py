@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.functions.compose import fixed_values, stack_tables
-from mastwatch.operators.coverage import low_coverage
-from mastwatch.operators.findings import find_findings, summarize_sites
-from mastwatch.operators.summary import count_clean_rows, summarize
-from mastwatch.sources.deliveries import KPI_EXPORT, read_delivery
-from mastwatch.sources.exports import kpi_records, parse_kpi_exports
+from mastwatch.operators.coverage import count_hours, low_hours
+from mastwatch.operators.findings import summarize_failing_sites, unexcused
+from mastwatch.operators.rules import find_failures
+from mastwatch.operators.summary import summarize
+from mastwatch.plans.diagnosis import DIAGNOSIS_TABLES, write_diagnosis
+from mastwatch.sources.deliveries import KPI_EXPORT, read_delivery, steady_splits
+from mastwatch.sources.exports import extra_columns, kpi_records, parse_kpi_exports
 from mastwatch.sources.lookups import Lookups, load_lookups
 from mastwatch.sources.records import refused_lines
 from mastwatch.sources.store import Draft, Snapshot, TableStore, packed
-from mastwatch.workspace import run_together, staged
+from mastwatch.sources.warehouse import Warehouse
+from mastwatch.validation import InputError
+from mastwatch.workspace import cached, run_together, staged
 
 BY_DAY = ["run_day"]
 
@@ -30,27 +35,31 @@ def run_quality_report(
     output: str,
     settings: Settings = DEFAULTS,
     days: Sequence[date] | None = None,
+    counters: Warehouse | None = None,
 ) -> Snapshot:
     """Check the KPI exports in the dated folders of ``landing`` and publish the report.
 
-    The tables ``coverage``, ``findings``, ``site_summary``, ``summary`` and ``quarantine`` appear
-    in ``output`` together or not at all. Each day that has an export is replaced, and other days
-    are left alone, so the job can run daily into one folder and be rerun at will.
+    The tables of :func:`write_report`, the ``quarantine`` and the names of the ``extra_columns``
+    appear in ``output`` together or not at all. Each day that has an export is replaced, and other
+    days are left alone, so the job can run daily into one folder and be rerun at will.
 
     Raises:
         InputError: If there is no KPI export, or a list lacks a required column.
     """
     lists = (lookups.register, lookups.deactivated, lookups.unsync)
     lookups = load_lookups(spark, *lists, settings=settings)
-    delivery = read_delivery(spark, landing, KPI_EXPORT, days)
     store = TableStore(spark, output)
-    with staged(parse_kpi_exports(delivery, settings), "lines") as parsed, store.update() as draft:
-        records, refused = kpi_records(parsed, settings), packed(refused_lines(parsed), *BY_DAY)
-        run_together(
-            spark,
-            lambda: write_report(draft, records, lookups, delivery.days, settings),
-            lambda: draft.replace("quarantine", refused, BY_DAY, delivery.days),
-        )
+    with steady_splits(spark), store.update() as draft:
+        delivery = read_delivery(spark, landing, KPI_EXPORT, days)
+        write = partial(draft.replace, partition_by=BY_DAY, partitions=delivery.days)
+        with staged(parse_kpi_exports(delivery, settings), "lines") as parsed:
+            records = kpi_records(parsed, settings)
+            run_together(
+                spark,
+                lambda: write_report(draft, records, lookups, delivery.days, settings, counters),
+                lambda: write("quarantine", packed(refused_lines(parsed), *BY_DAY)),
+                lambda: write("extra_columns", extra_columns(delivery, settings)),
+            )
     return store.snapshot()
 
 
@@ -60,31 +69,42 @@ def write_report(
     lookups: Lookups,
     days: Sequence[date],
     settings: Settings = DEFAULTS,
+    counters: Warehouse | None = None,
 ) -> None:
-    """Write the four report tables for these days, replacing what the store had for them.
+    """Replace these days' ``coverage``, ``findings``, ``site_summary`` and ``summary``.
 
-    The summary counts the other three as they were written, so it cannot disagree with them.
+    The KPI rows are read twice: for the rules, and for the hourly counts. The summary counts the
+    other three tables as they were written, so it cannot disagree with them. With the setting
+    ``attach_counters``, the days also get their throughput diagnosis from the warehouse
+    ``counters``; without it, they lose any that belonged to their earlier findings.
     """
-    kpi = kpi.where(F.col("run_day").isin(*days))
-    lookups = lookups.for_days(days)
-
-    def write(table: str, rows: DataFrame) -> None:
-        draft.replace(table, rows, BY_DAY, days)
-
-    coverage = packed(low_coverage(kpi, settings), *BY_DAY).sortWithinPartitions(*_IN_ORDER)
-    findings = by_day_and_rule(find_findings(kpi, lookups, settings))
-    sites = in_site_order(summarize_sites(kpi, lookups, settings))
-    run_together(
-        draft.spark,
-        lambda: write("coverage", coverage),
-        lambda: write("findings", findings),
-        lambda: write("site_summary", sites),
-    )
-
-    every_day = fixed_values(draft.spark, run_day=days)
-    totals = stack_tables([count_clean_rows(kpi, settings), every_day])
-    written = (draft.read(table, days) for table in ("coverage", "findings", "site_summary"))
-    write("summary", summarize(totals, *written, settings).sortWithinPartitions(*_IN_ORDER))
+    if settings.attach_counters and counters is None:
+        raise InputError("attach_counters is set, but no warehouse with counters was given")
+    kpi, lookups = kpi.where(F.col("run_day").isin(*days)), lookups.for_days(days)
+    write = partial(draft.replace, partition_by=BY_DAY, partitions=days)
+
+    def check_rules() -> None:
+        with staged(find_failures(kpi, settings), "failures") as failures:
+            sites = summarize_failing_sites(failures, lookups, settings)
+            run_together(
+                draft.spark,
+                lambda: write("findings", by_day_and_rule(unexcused(failures, lookups, settings))),
+                lambda: write("site_summary", in_site_order(sites)),
+            )
+
+    def diagnose(tech: int, table: str) -> None:
+        if settings.attach_counters:
+            write_diagnosis(draft, draft.read("findings", days), counters, tech, days, settings)
+        elif table in draft:
+            write(table, draft.read(table, partitions=[]))
+
+    with cached(count_hours(kpi, settings)) as hours:
+        coverage = packed(low_hours(hours, settings), *BY_DAY).sortWithinPartitions(*_IN_ORDER)
+        run_together(draft.spark, check_rules, lambda: write("coverage", coverage))
+        totals = stack_tables([hours, fixed_values(draft.spark, run_day=days)])
+        written = (draft.read(table, days) for table in ("coverage", "findings", "site_summary"))
+        write("summary", summarize(totals, *written, settings).sortWithinPartitions(*_IN_ORDER))
+    run_together(draft.spark, *(partial(diagnose, *entry) for entry in DIAGNOSIS_TABLES.items()))
 
 
 def by_day_and_rule(findings: DataFrame) -> DataFrame:

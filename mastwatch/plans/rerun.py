@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.operators.findings import find_findings
 from mastwatch.operators.readings import union_exports
 from mastwatch.plans.report import BY_DAY, by_day_and_rule, write_report
 from mastwatch.sources.lookups import Lookups
 from mastwatch.sources.store import Snapshot, TableStore
+from mastwatch.sources.warehouse import Warehouse
 from mastwatch.validation import InputError
 
 
@@ -21,6 +23,12 @@ def store_findings(
     return store.publish("findings", by_day_and_rule(find_findings(kpi, lookups, settings)), BY_DAY)
 
 
+def not_yet_stored(records: DataFrame, kpi: DataFrame, day: date) -> DataFrame:
+    """The records of those of the day's files that were not loaded into ``kpi`` before."""
+    stored = kpi.where(F.col("run_day") == day).select("file_id").distinct()
+    return join_hot_keys(records, stored, ["file_id"], "left_anti")
+
+
 def rerun_day(
     day: date,
     kpi: DataFrame,
@@ -28,6 +36,7 @@ def rerun_day(
     lookups: Lookups,
     store: TableStore,
     settings: Settings = DEFAULTS,
+    counters: Warehouse | None = None,
 ) -> None:
     """Replace the day's findings with those of its stored rows and its late records together.
 
@@ -39,7 +48,7 @@ def rerun_day(
         if "findings" not in draft:
             raise InputError(f"{store.path} holds no findings to redo")
         if "summary" in draft:
-            write_report(draft, rows, lookups, [day], settings)
+            write_report(draft, rows, lookups, [day], settings, counters)
         else:
             findings = find_findings(rows, lookups.for_days([day]), settings)
             draft.replace("findings", by_day_and_rule(findings), BY_DAY, [day])

@@ -1,18 +1,31 @@
-"""The daily report as CSV sheets, for the engineers who work through it in a spreadsheet."""
+"""The daily report as CSV sheets, for the engineers who work through it in a spreadsheet.
 
+Every day has all its sheets, also the empty ones, each as one sorted file with a header::
+
+    sheets/2024-02-27/03 Throughput 2g issues.csv
+
+What a spreadsheet could not hold continues in ``03 Throughput 2g issues (2).csv`` and so on. The
+columns differ from day to day, so rows are turned into lines first and all are written in one job.
+"""
+
+import re
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.joins import join_hot_keys
+from mastwatch.algorithms.ranking import number_rows
 from mastwatch.config import DEFAULTS, RULES, Settings
-from mastwatch.days import run_days
-from mastwatch.functions.compose import choose, each_of, stack_tables, sums_with_zeros
-from mastwatch.plans.cleaned_csv import LOSSLESS_CSV, flattened
-from mastwatch.sources.store import Snapshot, TableStore
-from mastwatch.workspace import run_together
+from mastwatch.functions.compose import choose, each_of, fixed_values, listed_rows, stack_tables
+from mastwatch.functions.csv_fields import join_fields, split_fields
+from mastwatch.operators.findings import FINDING_COLUMNS
+from mastwatch.sources.exports import REMARK_HEADER
+from mastwatch.sources.filesystem import Folder
+from mastwatch.sources.handover import Handover
+from mastwatch.sources.store import Snapshot
+from mastwatch.workspace import checkpoint, materialize
 
 # The titles of a day's sheets in order: two for the run, then five for each technology.
 SUMMARY_SHEET = "Test Result Summary"
@@ -25,60 +38,172 @@ TECHNOLOGY_SHEETS = {
     "sites": "Summarized %dg Sites with issues",
 }
 
-_BY_SHEET = ["run_day", "sheet"]
-_ROW_ORDER = {
-    "summary": ["position"],
-    "coverage": ["kpi_time"],
-    "findings": ["site", "kpi_time"],
-    "site_summary": ["site"],
-}
+SHEETS = "sheets"
+ROWS_PER_FILE = 1_000_000
+
+# In a sheet of findings, the exports' extra columns follow this one. If the report has a column of
+# the same name, or the name starts with the prefix already, it gets the prefix.
+LAST_REPORT_COLUMN = "unsync_flag"
+CLASH_PREFIX = "export:"
+
+_SHEET = ["run_day", "position"]
+_FILE = [*_SHEET, "page"]
+_LINE_END = "\r\n"
+
+
+def sheet_titles(settings: Settings = DEFAULTS) -> list[str]:
+    per_tech = [title % tech for tech in settings.techs for title in TECHNOLOGY_SHEETS.values()]
+    return [SUMMARY_SHEET, COVERAGE_SHEET % settings.coverage_threshold, *per_tech]
 
 
 def export_sheets(
-    report: Snapshot,
-    store: TableStore,
-    days: Sequence[date] | None = None,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Publish a report's tables as CSV, in one folder per day and sheet; return the sheet index.
+    report: Snapshot, output: str, days: Sequence[date] | None = None, settings: Settings = DEFAULTS
+) -> None:
+    """Write the sheets of a report's days, or of some of them, replacing their earlier ones."""
+    reported = map(date.fromisoformat, report.partitions("summary"))
+    days = [day for day in reported if days is None or day in days]
+    lines, headers = map(stack_tables, zip(*_lines_and_headers(report, days, settings)))
+    if not days:
+        return
+    numbered = number_rows(checkpoint(lines), _SHEET, ["site", "kpi_time", "rank", "line"], "row")
+    paged = numbered.withColumn("page", F.expr(f"(row - 1) div {ROWS_PER_FILE}"))
+    files = stack_tables([headers.selectExpr(*_SHEET, "0L AS page"), paged.select(*_FILE)])
+    tops = files.distinct().join(headers, _SHEET).withColumn("row", F.lit(0))
+    ordered = stack_tables([tops, paged]).repartition(*_FILE).sortWithinPartitions(*_FILE, "row")
 
-    With ``days``, the sheets of other days stay as they are.
-    """
-    titles = _title_columns(settings)
-    with store.update() as draft:
+    handover, titles = Handover(report.spark, output), sheet_titles(settings)
+    writer = ordered.select(*_FILE, "line").write.partitionBy(*_FILE).option("maxRecordsPerFile", 0)
+    writer.text(f"{handover.draft_path}/parts", lineSep=_LINE_END)
+    draft = Folder(report.spark, handover.draft_path)
+    for uri in report.spark.read.text(f"{draft.path}/parts").inputFiles():
+        part = re.search(r"parts/run_day=([^/]+)/position=(\d+)/page=(\d+)/[^/]+$", uri)
+        position, page = int(part[2]), int(part[3])
+        name = f"{position:02d} {titles[position - 1]}{f' ({page + 1})' if page else ''}.csv"
+        draft.move(part[0], f"{SHEETS}/{part[1]}/{name}")
+    for day in days:
+        handover.publish(f"{SHEETS}/{day}")
+
+
+def _lines_and_headers(
+    report: Snapshot, days: Sequence[date], settings: Settings
+) -> list[tuple[DataFrame, DataFrame]]:
+    """For each table of the report: its rows as lines with sort keys, and its sheets' headers."""
+    titles = sheet_titles(settings)
+    summary, coverage, findings, sites = (
+        report.read(table, days) for table in ("summary", "coverage", "findings", "site_summary")
+    )
+    every_day = fixed_values(report.spark, run_day=days).select(F.col("run_day").cast("date"))
+    no_extras = every_day.withColumn("_extras", F.array().cast("array<string>"))
+
+    def positions(*keys: str) -> dict[str, int]:
+        pairs = ((tech, key) for tech in settings.techs for key in keys)
+        return {f"{t} {key}": titles.index(TECHNOLOGY_SHEETS[key] % t) + 1 for t, key in pairs}
+
+    findings = _with_extra_cells(findings)
+    extras = _extra_names(report, findings, every_day, days)
+    return [
+        _render(summary, F.lit(""), {"": 1}, no_extras, rank="position"),
+        _render(coverage, F.lit(""), {"": 2}, no_extras, rank="position"),
+        _render(findings, F.concat_ws(" ", "tech", "rule"), positions(*RULES), extras, "line_no"),
+        _render(sites, F.expr("tech || ' sites'"), positions("sites"), no_extras, "issue_count"),
+    ]
 
-        def write(table: str) -> None:
-            rows = flattened(report.read(table, days)).withColumn("sheet", titles[table])
-            in_order = rows.sortWithinPartitions(*_BY_SHEET, *_ROW_ORDER[table])
-            draft.replace(f"{table}_sheets", in_order, _BY_SHEET, days, LOSSLESS_CSV)
 
-        run_together(store.spark, *(partial(write, table) for table in titles))
-    return sheet_index(draft, days, settings)
+def _with_extra_cells(findings: DataFrame) -> DataFrame:
+    """The report's own columns in the order of a sheet, and the others in the map ``_cells``."""
+    cells = F.create_map().cast("map<string, string>")
+    if "other_fields" in findings.columns:
+        cells = F.coalesce("other_fields", cells)
+    if "remark" in findings.columns:
+        remarked = F.map_concat(cells, F.create_map(F.lit(REMARK_HEADER), "remark"))
+        cells = F.when(F.isnull("remark"), cells).otherwise(remarked)
+    placed = {*FINDING_COLUMNS, LAST_REPORT_COLUMN, "other_fields", "remark"}
+    further = [f"`{name}`" for name in findings.columns if name not in placed]
+    return findings.select(*FINDING_COLUMNS, *further, LAST_REPORT_COLUMN, cells.alias("_cells"))
 
 
-def sheet_index(
-    sheets: Snapshot, days: Sequence[date] | None = None, settings: Settings = DEFAULTS
+def _extra_names(
+    report: Snapshot, findings: DataFrame, every_day: DataFrame, days: Sequence[date]
 ) -> DataFrame:
-    """Each day's sheets by ``position``, with the ``row_count`` of their files.
+    """Each day's ``_extras``: those of its findings, and those of its exports' headers if known."""
+    names = [every_day, findings.selectExpr("run_day", "explode(map_keys(_cells)) AS column_name")]
+    if "extra_columns" in report:
+        names.append(report.read("extra_columns", days))
+    extras = F.sort_array(F.collect_set(F.nullif("column_name", F.lit("")))).alias("_extras")
+    return materialize(stack_tables(names).groupBy("run_day").agg(extras), "extra-columns")
 
-    A sheet without rows has no files, and is listed with 0.
+
+def _render(
+    rows: DataFrame, key: Column, positions: dict[str, int], extras: DataFrame, rank: str
+) -> tuple[DataFrame, DataFrame]:
+    """A row goes on the sheet that ``positions`` names for its ``key``."""
+    own = [name for name in rows.columns if name != "_cells"]
+    cells = F.array(*(F.col(f"`{name}`").cast("string") for name in own))
+    if "_cells" in rows.columns:
+        rows = join_hot_keys(rows, extras, ["run_day"])
+        cells = F.concat(cells, F.transform("_extras", lambda name: F.col("_cells")[name]))
+
+    def heading(name: Column) -> Column:
+        clashes = F.lower(name).isin(*map(str.lower, own)) | name.startswith(CLASH_PREFIX)
+        return F.concat(F.when(clashes, CLASH_PREFIX).otherwise(""), name)
+
+    def line(fields: Column) -> Column:
+        """As in spreadsheets, a line break inside a cell is a bare line feed."""
+        return F.regexp_replace(join_fields(fields), r"\r+\n", "\n").alias("line")
+
+    order = [F.col(rank).alias("rank"), *(name for name in ("site", "kpi_time") if name in own)]
+    lines = rows.select("run_day", choose(key, positions).alias("position"), *order, line(cells))
+    header = line(F.concat(F.lit(own), F.transform("_extras", heading)))
+    return lines, each_of(extras, position=list(positions.values())).select(*_SHEET, header)
+
+
+def read_sheets(spark: SparkSession, output: str, days: Sequence[date] | None = None) -> DataFrame:
+    """Every line of the exported sheets: its ``run_day``, ``position``, ``sheet`` and ``fields``.
+
+    ``is_header`` marks the first line of each file.
     """
-    per_tech = [title % tech for tech in settings.techs for title in TECHNOLOGY_SHEETS.values()]
-    titles = [SUMMARY_SHEET, COVERAGE_SHEET % settings.coverage_threshold, *per_tech]
-    tables = (sheets.read(f"{table}_sheets", days) for table in _ROW_ORDER)
-    rows = stack_tables(table.selectExpr(*_BY_SHEET, "1 AS row_count") for table in tables)
-    every_sheet = each_of(run_days(sheets.read("summary_sheets", days)), sheet=titles)
-    position = F.array_position(F.lit(titles), F.col("sheet")).cast("int").alias("position")
-    counts = sums_with_zeros(rows, every_sheet, ["row_count"])
-    return counts.select("run_day", position, "sheet", "row_count")
-
-
-def _title_columns(settings: Settings) -> dict[str, Column]:
-    """For each table of the report, the title of the sheet on which a row belongs."""
-    of_tech = {key: F.format_string(title, "tech") for key, title in TECHNOLOGY_SHEETS.items()}
-    return {
-        "summary": F.lit(SUMMARY_SHEET),
-        "coverage": F.lit(COVERAGE_SHEET % settings.coverage_threshold),
-        "findings": choose(F.col("rule"), {rule: of_tech[rule] for rule in RULES}),
-        "site_summary": of_tech["sites"],
-    }
+    root = Folder(spark, f"{output}/{SHEETS}")
+    wanted = None if days is None else set(map(str, days))
+    folders = [f"{root.path}/{day}" for day in root.names("*") if wanted is None or day in wanted]
+    if folders:
+        text = spark.read.text(folders, lineSep=_LINE_END).select("value", "_metadata.file_path")
+    else:
+        text = listed_rows(spark, [], "value string, file_path string")
+    name = F.url_decode(F.substring_index("file_path", "/", -2))
+    day, position, title = (
+        F.regexp_extract(name, r"^(.*)/(\d+) (.*?)( \(\d+\))?\.csv$", group) for group in (1, 2, 3)
+    )
+    return text.select(
+        day.cast("date").alias("run_day"),
+        position.cast("int").alias("position"),
+        title.alias("sheet"),
+        # Every sheet's first column holds dates or numbers.
+        F.col("value").rlike("^[a-z]").alias("is_header"),
+        split_fields(F.col("value")).alias("fields"),
+    )
+
+
+def sheet_index(lines: DataFrame) -> DataFrame:
+    """Each sheet of :func:`read_sheets` with its ``row_count``."""
+    return lines.groupBy(*_SHEET, "sheet").agg(F.count_if(~F.col("is_header")).alias("row_count"))
+
+
+def extra_cells(lines: DataFrame) -> DataFrame:
+    """From :func:`read_sheets`: a row per finding and extra column, under its exported name."""
+    own = F.array_position("fields", LAST_REPORT_COLUMN).cast("int")
+    headers = lines.where(F.col("is_header") & (own > 0)).select(
+        *_SHEET, own.alias("own"), F.slice("fields", own + 1, F.size("fields")).alias("extras")
+    )
+    rows = join_hot_keys(lines.where("NOT is_header"), headers.distinct(), _SHEET)
+    types = dict(tech="int", rule="string", file_id="long", line_no="long")
+    types |= dict(kpi_time="timestamp_ntz", site="string")
+
+    def field(index: Column | int) -> Column:
+        return F.nullif(F.get("fields", index), F.lit(""))
+
+    return rows.select("*", F.posexplode("extras").alias("number", "name")).select(
+        "run_day",
+        *(field(FINDING_COLUMNS.index(name)).cast(types[name]).alias(name) for name in types),
+        F.regexp_replace("name", rf"\A{CLASH_PREFIX}", "").alias("column_name"),
+        field(F.col("own") + F.col("number")).alias("cell"),
+    )

@@ -10,8 +10,10 @@ Files are read in blocks by as many tasks as their size calls for. No file has t
 no header is collected, so neither the size of a file nor the number of layouts is limited.
 """
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastwatch.days import list_days
-from mastwatch.functions.compose import no_rows, with_columns_once
+from mastwatch.functions.compose import listed_rows, no_rows, stack_tables, with_columns_once
 from mastwatch.sources.filesystem import Folder
 from mastwatch.validation import InputError
 from mastwatch.workspace import materialize
@@ -29,7 +31,8 @@ FILE_COLUMNS = ("file_id", "run_day", "file_name")
 
 _LINE_SCHEMA = "file_id bigint, run_day date, file_name string, line_no bigint, line_text string"
 _ANY_DAY = "[0-9]" * 8
-_BLOCK = ["_path", "_block"]
+_BLOCK = ["_path", "_block", "_block_bytes"]
+_BYTE_ORDER_MARK = "\ufeff"
 _MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
@@ -41,14 +44,12 @@ class FileKind:
         label: What error messages call it.
         subfolder: Where in a dated folder it lies, if not at the top.
         header_line: The number of the line that holds its header.
-        header_word: Text that every usable header has, by which candidates are picked out cheaply.
         required: Whether it is an error to find no such file.
     """
 
     label: str
     subfolder: str | None
     header_line: int
-    header_word: str
     required: bool = False
 
     def includes(self, file_name: Column) -> Column:
@@ -60,12 +61,12 @@ class FileKind:
     def pattern(self, days: Iterable[date] | None = None) -> str:
         """The glob, relative to the landing area, under which such files are looked for."""
         folders = _ANY_DAY if days is None else "{" + ",".join(f"{d:%Y%m%d}" for d in days) + "}"
-        return f"{folders}/{self.subfolder or '*.csv'}"
+        return f"{folders}/{self.subfolder or '[^._]*.csv'}"
 
 
-KPI_EXPORT = FileKind("KPI export", None, header_line=2, header_word="SITE", required=True)
-COUNTER_EXPORT = FileKind("counter export", "counters", header_line=2, header_word="Time")
-UNSYNC_SHEET = FileKind("unsync sheet", "unsync", header_line=1, header_word="site_id")
+KPI_EXPORT = FileKind("KPI export", None, header_line=2, required=True)
+COUNTER_EXPORT = FileKind("counter export", "counters", header_line=2)
+UNSYNC_SHEET = FileKind("unsync sheet", "unsync", header_line=1)
 
 
 @dataclass(frozen=True)
@@ -76,47 +77,70 @@ class Delivery:
         kind: What the files are.
         text: One row per line: the key, ``_position`` and ``line_text``.
         parts: One row per key, that is per file or block of a file: the file's columns, its
-            ``header_text``, when it was ``delivered_at`` if that is known, and the ``_shift`` that
-            turns a position into a line number.
+            ``header_text``, when it was ``delivered_at`` if that is known, the ``_first`` and
+            ``_last`` position, and the ``_shift`` that turns a position into a line number.
         key: The columns that join the two.
+        skipped: If there are any, the files of which no line was read, each with its ``reason``.
     """
 
     kind: FileKind
     text: DataFrame
     parts: DataFrame
     key: list[str]
+    skipped: DataFrame | None = None
 
     @cached_property
     def days(self) -> list[date]:
         """The days that have a file."""
-        return list_days(self.parts)
+        return list_days(self._own(self._all_parts()))
 
     def files(self) -> DataFrame:
         """One row per file, also one without data lines, with its ``header_text``."""
-        return self.parts.select(*FILE_COLUMNS, "header_text").distinct()
+        return self._own(self._all_parts()).select(*FILE_COLUMNS, "header_text").distinct()
 
     def data_lines(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
-        """The non-empty lines below the headers, with columns derived once from ``header_text``."""
-        parts = self.parts.withColumns(per_file or {})
+        """The non-empty lines below the headers, with columns derived once from ``header_text``.
+
+        A line that lies outside every known part fails the job instead of getting lost.
+        """
+        known = F.col("_position").between(F.col("_first"), F.col("_last"))
+        changed = F.raise_error("the files, or the way they are split, changed while being read")
+        line_no = F.when(known, F.col("_position") + F.col("_shift")).otherwise(changed)
+        joined = self.text.join(self.parts.withColumns(per_file or {}), self.key, "left")
+        # The file's columns come out with the check, so that no later filter gets in before it.
+        checked = {"line_no": line_no} | {name: F.col(name) for name in FILE_COLUMNS}
         return (
-            self.text.where("line_text != ''")
-            .join(parts, self.key)
-            .withColumn("line_no", F.col("_position") + F.col("_shift"))
-            .where(F.col("line_no") > self.kind.header_line)
+            self._own(with_columns_once(joined, checked))
+            .where((F.col("line_no") > self.kind.header_line) & (F.col("line_text") != ""))
             .select(*FILE_COLUMNS, "delivered_at", "line_no", "line_text", *(per_file or ()))
         )
 
+    def _all_parts(self) -> DataFrame:
+        return self.parts if self.skipped is None else stack_tables([self.parts, self.skipped])
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("run_day").isNotNull() & self.kind.includes(F.col("file_name")))
+
 
 def delivery_from_lines(lines: DataFrame, kind: FileKind) -> Delivery:
-    """The files of one kind in a table that already holds them as numbered lines."""
-    lines = lines.where(kind.includes(F.col("file_name")))
-    header = F.when(F.col("line_no") == kind.header_line, F.col("line_text"))
+    """The files of one kind in a table that already holds them as numbered lines.
+
+    As in a real file, a byte order mark at the very start is not part of the text.
+    """
+    lines, line = lines.where(kind.includes(F.col("file_name"))), F.col("line_text")
+    if kind.header_line == 1:
+        line = F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}", "")
+    header = F.when(F.col("line_no") == kind.header_line, line).alias("header_text")
     files = (
-        lines.select(*FILE_COLUMNS, header.alias("header_text"))
-        .distinct()
+        lines.groupBy(*FILE_COLUMNS, header)
+        .agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
         .groupBy(*FILE_COLUMNS)
-        .agg(F.max("header_text").alias("header_text"), F.lit(0).alias("_shift"))
-        .withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+        .agg(
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+            F.max("header_text").alias("header_text"),
+        )
+        .withColumns({"_shift": F.lit(0), "delivered_at": F.lit(None).cast("timestamp_ntz")})
     )
     text = lines.withColumnRenamed("line_no", "_position")
     return Delivery(kind, text, materialize(files, "files"), list(FILE_COLUMNS))
@@ -132,28 +156,67 @@ def read_delivery(
 ) -> Delivery:
     """The files of one kind in the dated folders of a landing area, or in those of some days.
 
-    As everywhere in Spark, files of no bytes and names that start with ``.`` or ``_`` are ignored.
-
     Raises:
-        InputError: If the kind is required and there is no such file.
+        InputError: If the kind is required and there is no such file, or a name has a colon.
     """
+    days = None if days is None else list(days)
     root, pattern = Folder(spark, landing), kind.pattern(days)
+    skipped = skipped_files(spark, landing, kind, days)
     if root.contains(pattern):
-        delivery = delivery_from_text(_scan(spark, f"{root.path}/{pattern}"), root.uri, kind)
+        options = {"lineSep": "\n", "pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+        scan = spark.read.text(f"{root.path}/{pattern}", **options)
+        delivery = delivery_from_text(located_text(scan), root.uri, kind)
     else:
         delivery = empty_delivery(spark, kind)
+    delivery = replace(delivery, skipped=skipped)
     if kind.required and not delivery.days:
         raise InputError(f"there is no {kind.label} in {root.path}/{pattern}")
     return delivery
 
 
-def _scan(spark: SparkSession, pattern: str) -> DataFrame:
-    # The text is scanned twice, and both scans must cut the files into the same blocks. By default
-    # the cut follows the number of live cores, which changes when executors come and go.
-    if spark.conf.get(_MIN_PARTITIONS, None) is None:
+def skipped_files(
+    spark: SparkSession, landing: str, kind: FileKind, days: Iterable[date] | None = None
+) -> DataFrame | None:
+    """The files of a kind that Spark passes over in silence, or ``None`` if there are none.
+
+    The ``reason`` is ``hidden_name`` if a part of the path starts with ``.`` or ``_``, and
+    otherwise ``empty_file``.
+
+    Raises:
+        InputError: If a name has a colon, with which Hadoop cannot even search the folder.
+    """
+    root, found = Folder(spark, landing), []
+    inside = f"{kind.subfolder}/" if kind.subfolder else ""
+    for folder in root.names(_ANY_DAY) if days is None else sorted({f"{d:%Y%m%d}" for d in days}):
+        if not root.exists(f"{folder}/{inside}"):
+            continue
+        for name, size in root.entries(f"{folder}/{inside}", recursive=bool(inside)):
+            if ":" in name:
+                raise InputError(f"rename {root.path}/{folder}/{inside}{name}: it has a colon")
+            hidden = re.search("(^|/)[._]", name)
+            if name.endswith(".csv") and size is not None and (hidden or size == 0):
+                found.append((folder, inside + name, "hidden_name" if hidden else "empty_file"))
+    if not found:
+        return None
+    files = listed_rows(spark, found, "run_day string, file_name string, reason string")
+    dated = files.withColumn("run_day", _folder_day(F.col("run_day"))).dropna()
+    return dated.withColumn("file_id", _file_id())
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, files are split alike however many executors come and go.
+
+    A delivery's text is scanned twice, and by default the splits follow the number of live cores.
+    """
+    unset = spark.conf.get(_MIN_PARTITIONS, None) is None
+    if unset:
         spark.conf.set(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
-    scan = spark.read.text(pattern, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return located_text(scan)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_MIN_PARTITIONS)
 
 
 def located_text(scan: DataFrame) -> DataFrame:
@@ -161,6 +224,7 @@ def located_text(scan: DataFrame) -> DataFrame:
     return scan.selectExpr(
         "_metadata.file_path AS _path",
         "_metadata.file_block_start AS _block",
+        "_metadata.file_block_length AS _block_bytes",
         "_metadata.file_modification_time AS _written",
         "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text",
     )
@@ -170,44 +234,51 @@ def delivery_from_text(located: DataFrame, landing_uri: str, kind: FileKind) ->
     """Number the lines of :func:`located_text` and find each file's header, in one pass.
 
     Positions count up within a block, so a line's number is its distance from the start of its
-    block plus the sizes of the blocks before. Only those sizes are shuffled, never the text.
-    A file's ``file_id`` is a hash of its day and name, and so the same in every run. Its
-    ``delivered_at`` is when it was last written, on the clock of the session's zone.
+    block plus the sizes of the blocks before. Of each block, only its size and its first two lines
+    are shuffled. A file's ``delivered_at`` is when it was last written, on the clock of the
+    session's zone.
     """
     text = located.withColumn("_position", F.monotonically_increasing_id())
-    looks_like_header = F.col("line_text").contains(kind.header_word)
-    candidate = F.when(looks_like_header, F.struct("_position", "line_text"))
-    first_candidates = F.slice(F.sort_array(F.collect_list("candidate")), 1, kind.header_line)
-    blocks = (
-        text.groupBy(*_BLOCK, "_written", candidate.alias("candidate"))
-        .agg(F.count("*").alias("size"), F.min("_position").alias("start"))
-        .groupBy(*_BLOCK, F.col("_written").cast("timestamp_ntz").alias("delivered_at"))
-        .agg(
-            F.sum("size").alias("size"),
-            F.min("start").alias("start"),
-            first_candidates.alias("opening"),
-        )
+    # A block's first two lines are its first at an even position and its first at an odd one.
+    openers = [f"min_by(line_text, IF(_position % 2 = {odd}, _position, NULL))" for odd in (0, 1)]
+    blocks = text.groupBy(*_BLOCK).agg(
+        F.count("*").alias("size"),
+        F.min("_position").alias("_first"),
+        F.max("_position").alias("_last"),
+        F.array(*map(F.expr, openers)).alias("openers"),
+        # With a set among the aggregates, Spark hashes the lines instead of sorting them.
+        F.collect_set("_written")[0].cast("timestamp_ntz").alias("delivered_at"),
     )
 
     whole_file = Window.partitionBy("_path")
     lines_before = F.sum("size").over(whole_file.orderBy("_block")) - F.col("size")
-    header = F.expr(f"get(filter(opening, c -> c._position + _shift = {kind.header_line}), 0)")
+    at_header = kind.header_line - F.col("_shift")
+    has_header = at_header.between(F.col("_first"), F.col("_last"))
+    header = F.when(has_header, F.get("openers", (at_header % 2).cast("int")))
     parts = (
-        blocks.withColumn("_shift", lines_before + 1 - F.col("start"))
-        .withColumn("header_text", F.max(header["line_text"]).over(whole_file))
+        blocks.withColumn("_shift", lines_before + 1 - F.col("_first"))
+        .withColumn("header_text", F.max(header).over(whole_file))
         .transform(with_columns_once, _day_and_name(F.col("_path"), landing_uri))
-        .where(F.col("run_day").isNotNull() & kind.includes(F.col("file_name")))
-        .withColumn("file_id", F.xxhash64("run_day", "file_name"))
-        .select(*_BLOCK, *FILE_COLUMNS, "header_text", "delivered_at", "_shift")
+        .withColumn("file_id", _file_id())
+        .drop("size", "openers")
     )
     return Delivery(kind, text, materialize(parts, "blocks"), _BLOCK)
 
 
+def _file_id() -> Column:
+    """A hash of a file's day and name, and so the same in every run."""
+    return F.xxhash64("run_day", "file_name")
+
+
+def _folder_day(name: Column) -> Column:
+    return F.try_to_timestamp(name, F.lit("yyyyMMdd")).cast("date")
+
+
 def _day_and_name(uri: Column, landing_uri: str) -> dict[str, Column]:
     """The dated folder that a file lies in, and its path inside that folder."""
     depth = len([segment for segment in landing_uri.split("/") if segment])
     segments = F.split(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/+")
     return {
-        "run_day": F.try_to_timestamp(segments[depth], F.lit("yyyyMMdd")).cast("date"),
+        "run_day": _folder_day(segments[depth]),
         "file_name": F.array_join(F.slice(segments, depth + 2, F.size(segments)), "/"),
     }

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from mastwatch.config import COMMON_COUNTERS, COUNTER_FEEDS, DEFAULTS, CounterFeed, Settings
 from mastwatch.functions.cells import exact_int, is_malformed, to_number
 from mastwatch.functions.compose import choose
+from mastwatch.functions.csv_fields import split_fields
 from mastwatch.functions.identifiers import site_id_of
 from mastwatch.functions.times import hour_label_to_time
 from mastwatch.sources.deliveries import Delivery
 from mastwatch.sources.records import Layout, parse_records
 
+REMARK_HEADER = "Remark"
+
 _LINE = ("run_day", "file_id", "file_name", "line_no")
 
 
@@ -22,7 +25,7 @@ def kpi_layout(settings: Settings = DEFAULTS) -> Layout:
     """What a KPI export must and may hold. This is where its headers get their canonical names."""
     return Layout(
         required={"kpi_time": ("Time",), "site": ("SITE",)},
-        optional={kpi.column: kpi.header for kpi in settings.kpis} | {"remark": "Remark"},
+        optional={kpi.column: kpi.header for kpi in settings.kpis} | {"remark": REMARK_HEADER},
         time_format=settings.time_format,
         checks={"malformed": is_malformed(settings)},
     )
@@ -39,6 +42,15 @@ def kpi_records(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return parsed.where("reason IS NULL").select(*_LINE, "delivered_at", *fields)
 
 
+def extra_columns(delivery: Delivery, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each ``run_day`` with every ``column_name`` of its usable headers that no check reads."""
+    header = split_fields(F.col("header_text"))
+    checked = ["", "Time", "SITE", *(kpi.header for kpi in settings.kpis)]
+    names = F.explode(F.array_except(header, F.lit(checked))).alias("column_name")
+    usable = delivery.files().where(kpi_layout(settings).fits(header))
+    return usable.select("run_day", names).distinct()
+
+
 def parse_counter_exports(delivery: Delivery, settings: Settings = DEFAULTS) -> DataFrame:
     """The data lines of counter exports, whichever vendor wrote them."""
     required = {"kpi_time": ("Time",), "node": tuple(feed.node_header for feed in COUNTER_FEEDS)}

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, Settings
-from mastwatch.functions.cells import null_if_missing
 from mastwatch.functions.times import HOURS_PER_DAY
 from mastwatch.sources.filesystem import Folder
 from mastwatch.validation import InputError, require_columns
@@ -64,8 +63,12 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    sheet = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    return sheet.withColumns({name: null_if_missing(F.col(f"`{name}`")) for name in sheet.columns})
+    """Cells stay the text that they are; only one with nothing in it, not even quotes, is null.
+
+    A quoted cell may span lines. A row that does not fit the header fails the job.
+    """
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+    return spark.read.csv(path, header=True, escape='"', multiLine=True, nullValue="\0", **strict)
 
 
 def _dated(table: DataFrame, run_day: date | None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.config import ISO_TIME_FORMAT
 from mastwatch.functions.cells import null_if_missing
-from mastwatch.functions.compose import all_of, holds, with_columns_once
+from mastwatch.functions.compose import all_of, holds, stack_tables, with_columns_once
 from mastwatch.functions.csv_fields import split_fields
 from mastwatch.functions.times import parse_time
 from mastwatch.sources.deliveries import Delivery
@@ -53,7 +53,8 @@ def parse_records(delivery: Delivery, layout: Layout) -> DataFrame:
     Missing cells are null, and of equal header names the first counts.
 
     The reason is the first that applies of ``no_header``, ``bad_quotes``, ``too_many_fields``,
-    ``bad_time`` and the layout's own checks. A bad line never affects its neighbours.
+    ``bad_time`` and the layout's own checks. A bad line never affects its neighbours. A file that
+    was skipped whole has one row with its reason and the line number 0.
     """
     cells = {"_cells": split_fields(F.col("line_text"))}
     lines = with_columns_once(delivery.data_lines(_read_header(layout)), cells)
@@ -74,12 +75,15 @@ def parse_records(delivery: Delivery, layout: Layout) -> DataFrame:
         reason = reason.when(time_text.isNotNull() & F.col("kpi_time").isNull(), "bad_time")
     for name, condition in layout.checks.items():
         reason = reason.when(condition, name)
-    return (
+    parsed = (
         lines.withColumns(fields)
         .withColumn("reason", reason)
         .withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
         .drop("_cells", "_width", "_slots", "_other_slots")
     )
+    if delivery.skipped is None:
+        return parsed
+    return stack_tables([parsed, delivery.skipped.withColumn("line_no", F.lit(0))])
 
 
 def _read_header(layout: Layout) -> dict[str, Column]:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.config import COUNTER_FEEDS, DEFAULTS, CounterFeed, Settings
@@ -76,9 +76,11 @@ class Warehouse:
     def lookups(self) -> Lookups:
         return Lookups(self.register, self.deactivated, self.unsync)
 
-    def counters(self, *techs: int) -> dict[CounterFeed, DataFrame]:
-        """Every vendor's counter table for these technologies."""
+    def counters(self, *techs: int, times: Column | None = None) -> dict[CounterFeed, DataFrame]:
+        """Every vendor's counter table for these technologies, or its rows at some ``times``."""
         feeds = [feed for feed in COUNTER_FEEDS if feed.tech in techs]
+        wanted = F.lit(True) if times is None else times
         if "counters" in self._published:
-            return {feed: vendor_table(self._published.read("counters"), feed) for feed in feeds}
-        return {feed: self.table(feed.table) for feed in feeds}
+            values = self._published.read("counters").where(wanted)
+            return {feed: vendor_table(values, feed) for feed in feeds}
+        return {feed: self.table(feed.table).where(wanted) for feed in feeds}

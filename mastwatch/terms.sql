@@ -32,7 +32,11 @@ split_lines AS NOT MATERIALIZED (
                 regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
                 lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END)
         END AS fields
-    FROM export_lines
+    FROM (
+        SELECT * REPLACE (
+            CASE WHEN line_no = 1 THEN regexp_replace(line_text, '^\x{FEFF}', '') ELSE line_text END
+            AS line_text)
+        FROM export_lines)
     WHERE file_name LIKE '%.csv'
 ),
 files AS NOT MATERIALIZED (

@@ -60,10 +60,8 @@ def test_sheets_and_diagnosis_of_a_published_report(spark, landing, store, tmp_p
     assert run("report", "--landing", landing, "--register", register, *that_day) == 0
 
     assert run("sheets", *that_day) == 0
-    (folder,) = store.snapshot().folders("findings_sheets")
-    files = Path(folder).glob("sheet=All 2g KPIs issues/*.csv")
-    rows = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
-    assert sorted(row["other_fields"] for row in rows) == ['{"Integrity":"100%"}', "{}"]
+    sheet = Path(store.path, "sheets", str(DAY), "06 All 2g KPIs issues.csv")
+    assert [row["Integrity"] for row in csv.DictReader(sheet.open(newline=""))] == ["", "100%"]
 
     counters = [counter_row("counters_2g_nsn", "T0002A", 0, volume=77)]
     tables = write_warehouse(tmp_path / "tables", counters_2g_nsn=counters)
@@ -91,6 +89,12 @@ def test_what_the_loaders_publish_is_a_warehouse(spark, landing, store, tmp_path
     assert run("update", "current_kpis", *places, "--days", DAY) == 0
     assert store.read("current_kpis").where("delivered_at IS NOT NULL").count() == 9
 
+    write_file(landing, "late.csv", ["banner", KPI_HEADER, export_line("T0001X", 2)])
+    for _ in range(2):
+        assert run("rerun", DAY, "--landing", landing, *places) == 0
+        assert rows_of(store.read("summary"), "position", "result")[0] == (1, 10)
+        assert store.read("findings").count() == 4
+
 
 def test_a_stream_goes_on_after_its_table_was_compacted(spark, landing, store):
     def watch_after(*hours):

@@ -10,11 +10,17 @@ from hypothesis import strategies as st
 from mastwatch import InputError, Settings
 from mastwatch.config import DEFAULTS
 from mastwatch.operators.findings import find_findings
-from mastwatch.plans.cleaned_csv import export_cleaned_csv
+from mastwatch.operators.scope import site_scope
+from mastwatch.plans.cleaned_csv import export_cleaned_csv, write_csv
 from mastwatch.plans.ingest import ingest_counter_exports, ingest_kpi_exports, ingest_unsync_sheets
-from mastwatch.sources.deliveries import KPI_EXPORT, read_delivery
-from mastwatch.sources.exports import kpi_records, parse_kpi_exports
-from mastwatch.sources.lookups import load_lookups
+from mastwatch.sources.deliveries import (
+    KPI_EXPORT,
+    UNSYNC_SHEET,
+    delivery_from_lines,
+    read_delivery,
+)
+from mastwatch.sources.exports import kpi_records, parse_kpi_exports, parse_unsync_sheets
+from mastwatch.sources.lookups import REGISTER_HEADERS, load_lookups
 from mastwatch.sources.store import scratch_store
 from tests.builders import (
     DEAD,
@@ -22,6 +28,7 @@ from tests.builders import (
     at,
     day,
     export_line,
+    file_lines,
     frame,
     kpi_row,
     register_row,
@@ -73,6 +80,70 @@ def test_refused_lines_are_quarantined_without_harming_their_neighbours(spark, l
     assert quarantine == refused | {"lost": "no_header"}
 
 
+@pytest.mark.parametrize("visible", [[], ["a.csv"]])
+def test_files_that_spark_passes_over_are_quarantined_by_name(spark, landing, store, visible):
+    for name in ("_b.csv", ".c.csv", "_notes.txt", *visible):
+        write_file(landing, name, ["", KPI_HEADER, export_line("T0001X", 0)])
+    write_file(landing, "empty.csv", [], day(1))
+    session_settings = spark.conf.getAll
+    assert ingest_kpi_exports(spark, str(landing), store.path).count() == len(visible)
+    assert rows_of(store.read("kpi_quarantine"), "run_day", "file_name", "reason") == [
+        (day(0), ".c.csv", "hidden_name"),
+        (day(0), "_b.csv", "hidden_name"),
+        (day(1), "empty.csv", "empty_file"),
+    ]
+    assert spark.conf.getAll == session_settings
+
+
+def test_a_file_in_a_hidden_subfolder_is_quarantined(spark, landing, store):
+    write_file(landing, "counters/_late/a.csv", ["", "Time,NSN_BTS"])
+    ingest_counter_exports(spark, str(landing), store.path)
+    assert rows_of(store.read("counters_quarantine"), "file_name") == [("counters/_late/a.csv",)]
+
+
+def test_a_name_with_a_colon_is_refused_by_name(spark, landing, store):
+    write_file(landing, "a 10:00.csv", ["", KPI_HEADER])
+    with pytest.raises(InputError, match="20240309/a 10:00.csv"):
+        ingest_kpi_exports(spark, str(landing), store.path)
+
+
+def test_splitting_files_anew_between_the_two_scans_is_an_error(spark, landing, set_conf):
+    write_file(landing, "a.csv", ["", KPI_HEADER, *[export_line("T0001X", 0)] * 100])
+    delivery = read_delivery(spark, str(landing), KPI_EXPORT)
+    set_conf("spark.sql.files.maxPartitionBytes", 700)
+    with pytest.raises(Exception, match="changed while being read"):
+        kpi_records(parse_kpi_exports(delivery)).where("run_day = '2024-03-09'").count()
+
+
+def test_both_readers_drop_a_byte_order_mark(spark, landing):
+    lines = ["\ufeffsite_id,2024030900", "T0001,1"]
+    write_file(landing, "unsync/a.csv", lines)
+    table = frame(spark, "export_lines", file_lines(1, "unsync/a.csv", lines))
+    from_files = read_delivery(spark, str(landing), UNSYNC_SHEET)
+    for delivery in (from_files, delivery_from_lines(table, UNSYNC_SHEET)):
+        assert rows_of(parse_unsync_sheets(delivery), "site_name", "reason") == [("T0001", None)]
+
+
+def test_a_list_gives_the_same_scope_from_csv_as_from_a_table(spark, tmp_path):
+    dates = ["N/A", "", " ", None, 'two\nlines, "quoted"']
+    rows = [register_row(f"T000{n}", soac_date_2g=date) for n, date in enumerate(dates)]
+    register = frame(spark, "site_register", rows)
+    write_csv(register, f"{tmp_path}/register")
+    for source in (register, f"{tmp_path}/register"):
+        scope = rows_of(site_scope(load_lookups(spark, source)), "site_id", "in_scope_2g")
+        assert scope == [(f"T000{n}", date is not None) for n, date in enumerate(dates)]
+
+
+def test_a_saved_sheet_may_break_lines_in_a_note_but_not_lose_fields(spark, tmp_path):
+    sheet, header = tmp_path / "register.csv", ",".join(["Note", *REGISTER_HEADERS])
+    sheet.write_bytes(f'\ufeff{header}\r\n"two\nlines",T0001,N/A,,,,,\r\n'.encode())
+    scope = site_scope(load_lookups(spark, str(sheet), run_day=day(0)))
+    assert rows_of(scope, "site_id", "in_scope_2g", "in_scope_4g") == [("T0001", True, False)]
+    sheet.write_text(f"{header}\ncut,T0001\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        site_scope(load_lookups(spark, str(sheet), run_day=day(0))).collect()
+
+
 def test_loading_again_adds_nothing_and_other_days_stay(spark, landing, store):
     for offset in (0, 1):
         write_file(landing, "a.csv", ["", KPI_HEADER, export_line("T0001X", 0)], day(offset))
@@ -135,10 +206,9 @@ def test_loaded_unsync_sheets_can_excuse_findings(spark, landing, store):
 def test_cleaned_csv_is_plain_csv_and_a_rerun_replaces_it(spark, store):
     for site in ("earlier", 'later, "quoted"'):
         export_cleaned_csv(
-            frame(spark, "kpi_hourly", [kpi_row(site, 0, ("NA", "1,000", " "))]), store
+            frame(spark, "kpi_hourly", [kpi_row(site, 0, ("NA", "1,000", " "))]), store.path
         )
-    (folder,) = store.snapshot().folders("cleaned_csv")
-    files = Path(folder).glob("*.csv")
+    files = Path(store.path, "cleaned_csv").rglob("*.csv")
     (row,) = (row for path in files for row in csv.DictReader(path.read_text().splitlines()))
     assert [row[name] for name in ("site", *DEFAULTS.kpi_columns[:3])] == [site, "", "1,000", " "]
 
@@ -148,6 +218,6 @@ def test_cleaned_csv_is_plain_csv_and_a_rerun_replaces_it(spark, store):
 def test_cleaned_csv_loses_nothing(spark, texts):
     texts += ["x" * 100_000]
     kpi = frame(spark, "kpi_hourly", [kpi_row(text, 1 / 3.6e9, remark=text) for text in texts])
-    returned = export_cleaned_csv(kpi, scratch_store(spark, "csv"))
+    returned = export_cleaned_csv(kpi, scratch_store(spark, "csv").path)
     expected = kpi.replace("", None)
     assert rows_of(returned) == rows_of(expected)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.catalog import all_queries
 from mastwatch.config import DEFAULTS
+from mastwatch.days import within_times_of
 from mastwatch.operators.coverage import low_coverage
 from mastwatch.operators.findings import find_findings
 from mastwatch.operators.rules import find_failures
@@ -47,6 +48,32 @@ def test_file_names_are_taken_apart_per_block_and_not_per_line(spark, landing, m
     assert "split(" in per_block and "split(" not in per_line
 
 
+def test_finding_headers_shuffles_one_row_per_block(spark, landing, monkeypatch):
+    monkeypatch.setattr(deliveries, "materialize", lambda table, label: table)
+    write_file(landing, "a.csv", ["banner", KPI_HEADER])
+    blocks = deliveries.read_delivery(spark, str(landing), deliveries.KPI_EXPORT).parts
+    before_shuffle = re.sub(r"#\d+L?", "", plan_of(blocks)).rpartition("Exchange")[2]
+    assert "keys=[_path, _block, _block_bytes]" in before_shuffle
+    assert not re.search("Sort|collect_list", before_shuffle)
+
+
+@pytest.mark.parametrize(
+    ("name", "shrinking"),
+    [("regional_quality_rollup", "HashAggregate"), ("trusted_network_kpis", "WindowGroupLimit")],
+)
+def test_readings_shrink_before_they_first_move(spark, sample_dir, set_conf, name, shrinking):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    above_scan = plan_for(spark, name, sample_dir).partition("FileScan parquet [kpi_time")[0]
+    assert shrinking in above_scan.rpartition("Exchange")[2]
+
+
+def test_a_diagnosis_scans_only_the_counters_of_its_hours(spark, sample_dir, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    tables = Warehouse(spark, sample_dir)
+    for counters in tables.counters(4, times=within_times_of(tables.kpi)).values():
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(kpi_time", plan_of(counters))
+
+
 def test_coverage_reads_only_the_columns_it_needs(spark, sample_dir):
     plan = plan_of(low_coverage(Warehouse(spark, sample_dir).kpi))
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)

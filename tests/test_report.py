@@ -8,6 +8,7 @@ from mastwatch.catalog import all_queries
 from mastwatch.config import DEFAULTS
 from mastwatch.plans import report as report_module
 from mastwatch.plans.backfill import backfill_reports, complete_days, report_ledger
+from mastwatch.plans.diagnosis import diagnosis_ledger
 from mastwatch.plans.report import run_quality_report
 from mastwatch.plans.rerun import compare_findings, rerun_day
 from mastwatch.sources.lookups import load_lookups
@@ -16,13 +17,16 @@ from tests.builders import (
     DAY,
     DEAD,
     KPI_HEADER,
+    NO_THROUGHPUT,
     at,
+    counter_row,
     day,
     frame,
     kpi_row,
     lookups_of,
     register_row,
     write_file,
+    write_warehouse,
     write_worked_example,
 )
 from tests.comparison import assert_matches_definition, rows_of
@@ -136,3 +140,23 @@ def test_rerun_redoes_one_day_of_a_whole_report(spark, store):
     assert rows_of(changes, "findings_before", "findings_after") == [(1, 1), (1, 2)]
     assert rows_of(report_ledger(after)) == [(day(0), 1, 1, 1, 1), (day(1), 2, 2, 2, 1)]
     assert before.folders("findings")[0] in after.folders("findings")
+
+
+def test_counters_are_stored_by_day_and_change_no_count(spark, store, tmp_path):
+    nodes = [counter_row("counters_2g_nsn", f"T0001{n}", h) for n in "AB" for h in (0, 24)]
+    folder = write_warehouse(
+        tmp_path / "tables",
+        kpi_hourly=[kpi_row("T0001X", hour, NO_THROUGHPUT) for hour in (0, 1, 24)],
+        site_register=[register_row("T0001", day(offset)) for offset in (0, 1)],
+        counters_2g_nsn=nodes,
+    )
+    tables, settings = Warehouse(spark, folder), Settings(attach_counters=True)
+    backfill_reports(tables.kpi, tables.lookups, store, settings=settings, counters=tables)
+    before = store.snapshot()
+    ledger = rows_of(diagnosis_ledger(before).where("tech = 2"))
+    assert ledger == [(day(0), 2, 2, 3, 1, 2), (day(1), 2, 1, 2, 0, 2)]
+
+    rerun_day(day(1), tables.kpi, tables.kpi.limit(0), tables.lookups, store)
+    after = store.snapshot()
+    assert contents(after) == contents(before)
+    assert after.folders("throughput_diagnosis_2g") == before.folders("throughput_diagnosis_2g")[:1]
