@@ -1,26 +1,56 @@
 """State that grows with time, kept in tables by ``kpi_day``.
 
-Each function reads only the days that the batch touches. The cost of a batch thus depends on how
-many days its rows are spread over, and not on how long the stream has run.
+A batch reads only the days that it touches and, by the files' own statistics, only the hours or
+files within them. Its cost thus depends on what it brings, not on how long the stream has run.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.functions.compose import any_of
 from mastwatch.sources.store import Draft, packed
 
 BY_KPI_DAY = ["kpi_day"]
 
+# A batch that spans more days than this is a catch-up, and reads its days whole.
+_MOST_RANGES = 31
+
 
 def with_kpi_day(rows: DataFrame, time: str = "kpi_time") -> DataFrame:
     return rows.withColumn("kpi_day", F.to_date(time))
 
 
-def append_days(draft: Draft, table: str, rows: DataFrame) -> None:
-    draft.append(table, packed(rows, *BY_KPI_DAY), BY_KPI_DAY)
+@dataclass(frozen=True)
+class Reach:
+    """The ``days`` of a batch, and a filter for the stored rows that it could meet there."""
+
+    days: list[date]
+    nearby: Column
+
+    @classmethod
+    def of(cls, batch: DataFrame, column: str) -> "Reach":
+        """Stored rows are nearby if ``column`` is in the range that the batch has on some day."""
+        kind = batch.schema[column].dataType
+        bounds = [bound(column).cast("string") for bound in (F.min, F.max)]
+        spans = batch.groupBy(*BY_KPI_DAY).agg(*bounds).collect()
+        days = sorted(day for day, _, _ in spans)
+        if len(spans) > _MOST_RANGES:
+            return cls(days, F.lit(True))
+        ranges = ([F.lit(bound).cast(kind) for bound in span[1:]] for span in spans)
+        return cls(days, any_of(F.col(column).between(*ends) for ends in ranges))
+
+    def read(self, draft: Draft, table: str) -> DataFrame:
+        return draft.read(table, self.days).where(self.nearby)
+
+
+def append_days(draft: Draft, table: str, rows: DataFrame, order: str) -> DataFrame:
+    """Add rows, sorted by the column that later batches look them up by; return them as stored."""
+    in_order = packed(rows, *BY_KPI_DAY).sortWithinPartitions(*BY_KPI_DAY, order)
+    return draft.append(table, in_order, BY_KPI_DAY)
 
 
 def replace_days(draft: Draft, table: str, rows: DataFrame, days: Sequence[date]) -> None:
@@ -28,13 +58,13 @@ def replace_days(draft: Draft, table: str, rows: DataFrame, days: Sequence[date]
 
 
 def first_sightings(
-    draft: Draft, table: str, rows: DataFrame, keys: Sequence[str], days: Sequence[date]
+    draft: Draft, table: str, rows: DataFrame, keys: Sequence[str], reach: Reach
 ) -> DataFrame:
     """The distinct rows whose key no earlier batch had. ``table`` remembers them from now on."""
     unseen = rows.distinct()
     if table in draft:
-        unseen = unseen.join(draft.read(table, days), list(keys), "left_anti")
-    return draft.append(table, packed(unseen, *BY_KPI_DAY), BY_KPI_DAY)
+        unseen = unseen.join(reach.read(draft, table), list(keys), "left_anti")
+    return append_days(draft, table, unseen, keys[0])
 
 
 def running_totals(

@@ -1,5 +1,8 @@
 """Loading KPI exports as they appear in a landing area."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,16 +12,18 @@ from mastwatch.functions.compose import stack_tables
 from mastwatch.sources.deliveries import (
     FILE_COLUMNS,
     KPI_EXPORT,
+    Delivery,
     delivery_from_text,
     empty_delivery,
     located_text,
+    skipped_files,
 )
 from mastwatch.sources.exports import kpi_records, parse_kpi_exports
 from mastwatch.sources.filesystem import Folder
 from mastwatch.sources.records import refused_lines
-from mastwatch.sources.store import Draft, Snapshot, packed
-from mastwatch.streaming.runtime import CATCH_UP, Trigger, publish_batches
-from mastwatch.workspace import cached, run_together
+from mastwatch.sources.store import Draft, Snapshot, TableStore, packed
+from mastwatch.streaming.runtime import CATCH_UP, Trigger, file_reader, publish_batches
+from mastwatch.workspace import checkpoint, run_together, staged
 
 
 def start_export_ingest(
@@ -31,26 +36,42 @@ def start_export_ingest(
 ) -> StreamingQuery:
     """Append each new export, exactly once, to the tables ``kpi``, ``quarantine`` and ``load_log``.
 
-    A file must appear whole, for instance by being renamed from ``.csv.tmp`` to ``.csv``.
+    A file must appear whole, for instance by being renamed from ``.csv.tmp`` to ``.csv``. One that
+    is empty or has a hidden name is quarantined: at the start, or with the next file of its day.
+
+    Raises:
+        InputError: If a name in the landing area has a colon.
     """
-    root = Folder(spark, landing)
-    reader = spark.readStream.option("lineSep", "\n")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    text = located_text(reader.text(f"{root.path}/{KPI_EXPORT.pattern()}"))
+    root, store = Folder(spark, landing), TableStore(spark, output)
 
-    def load(batch: DataFrame, draft: Draft) -> None:
+    def unlogged(tables: Snapshot, days: list[date] | None) -> DataFrame | None:
+        skipped = skipped_files(tables.spark, landing, KPI_EXPORT, days)
+        if skipped is None or "load_log" not in tables:
+            return skipped
+        new = checkpoint(skipped.join(tables.read("load_log"), "file_id", "left_anti"))
+        return None if new.isEmpty() else new
+
+    def load_batch(batch: DataFrame, draft: Draft) -> None:
         delivery = delivery_from_text(batch, root.uri, KPI_EXPORT)
-        with cached(parse_kpi_exports(delivery, settings)) as parsed:
-            draft.append("kpi", kpi_records(parsed, settings), ["run_day"])
-            refused = packed(refused_lines(parsed), "run_day")
-            run_together(
-                draft.spark,
-                lambda: draft.append("quarantine", refused, ["run_day"]),
-                lambda: draft.append("load_log", load_log(delivery.files(), parsed)),
-            )
-
-    return publish_batches(text, output, load, trigger)
+        _load(replace(delivery, skipped=unlogged(draft, delivery.days)), draft, settings)
+
+    if (skipped := unlogged(store.snapshot(), None)) is not None:
+        with store.update() as draft:
+            _load(replace(empty_delivery(spark, KPI_EXPORT), skipped=skipped), draft, settings)
+    reader = file_reader(spark, files_per_batch)
+    text = reader.text(f"{root.path}/{KPI_EXPORT.pattern()}", lineSep="\n")
+    return publish_batches(located_text(text), output, load_batch, trigger)
+
+
+def _load(delivery: Delivery, draft: Draft, settings: Settings) -> None:
+    with staged(parse_kpi_exports(delivery, settings), "lines") as parsed:
+        refused = packed(refused_lines(parsed), "run_day")
+        run_together(
+            draft.spark,
+            lambda: draft.append("kpi", kpi_records(parsed, settings), ["run_day"]),
+            lambda: draft.append("quarantine", refused, ["run_day"]),
+            lambda: draft.append("load_log", load_log(delivery.files(), parsed)),
+        )
 
 
 def read_load_log(tables: Snapshot) -> DataFrame:

@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastwatch.algorithms.joins import left_join_hot_keys
+from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.config import DEFAULTS, Settings
 from mastwatch.days import list_days
 from mastwatch.functions.compose import stack_tables
 from mastwatch.operators.counters import SITE_HOUR, VendorTables, counter_rows, with_node_site
 from mastwatch.operators.findings import find_findings
-from mastwatch.operators.readings import ROW_COLUMNS
+from mastwatch.operators.readings import ROW_COLUMNS, with_site_id
 from mastwatch.operators.rules import failing_readings, fails
 from mastwatch.sources.lookups import Lookups
 from mastwatch.sources.store import Draft, packed
-from mastwatch.streaming.daily_state import append_days, replace_days
+from mastwatch.streaming.daily_state import Reach, append_days
 from mastwatch.streaming.runtime import CATCH_UP, Trigger, publish_batches
-from mastwatch.workspace import checkpoint, run_together
+from mastwatch.workspace import checkpoint
 
 PAIR_COLUMNS = (*ROW_COLUMNS, "vendor", "node", "volume_kbit", "active_ms")
 
+_WAITING = "waiting-"
+
 
 def start_findings(
     kpi: DataFrame,
@@ -49,7 +51,9 @@ def start_counter_pairs(
 
     A failure is listed at once, with null counters, and its row gives way to real pairs when they
     come. Spark's outer stream-to-stream join cannot take a row back and needs a limit on lateness,
-    so both sides are stored by day, and the days that a batch touches are paired anew.
+    so both sides are stored by day, and a batch's rows are joined with the stored ones of their
+    hours. Pairs are only ever added. Failures that still wait lie in a ``section`` of the table
+    for each day, and only those of the batch's days are rewritten.
     """
     failure_columns = [*ROW_COLUMNS, "site_id", "kpi_day"]
     counter_columns = [*PAIR_COLUMNS[len(ROW_COLUMNS) :], *SITE_HOUR, "kpi_day"]
@@ -64,16 +68,29 @@ def start_counter_pairs(
 
     def pair(batch: DataFrame, draft: Draft) -> None:
         batch = checkpoint(batch)
-        days = list_days(batch, "kpi_day")
+        reach = Reach.of(batch, "kpi_time")
         new_failures = batch.where("vendor IS NULL").select(*failure_columns)
         new_counters = batch.where("vendor IS NOT NULL").select(*counter_columns)
-        run_together(
-            draft.spark,
-            lambda: append_days(draft, "failures", new_failures),
-            lambda: append_days(draft, "counters", new_counters),
-        )
-        sides = draft.read("failures", days), draft.read("counters", days)
-        pairs = left_join_hot_keys(*sides, [*SITE_HOUR, "kpi_day"])
-        replace_days(draft, "pairs", pairs.select(*PAIR_COLUMNS, "kpi_day"), days)
+        append_days(draft, "counters", new_counters, "kpi_time")
+        all_counters = reach.read(draft, "counters").drop("kpi_day")
+        rows = [_pairs(new_failures, all_counters), _still_waiting(new_failures, all_counters)]
+        sections = [f"{_WAITING}{day}" for day in reach.days]
+        if "pairs" in draft:
+            waited = with_site_id(draft.read("pairs", sections), settings).select(*failure_columns)
+            rows.append(_pairs(reach.read(draft, "failures"), new_counters.drop("kpi_day")))
+            rows.append(_still_waiting(waited, new_counters))
+        append_days(draft, "failures", new_failures, "kpi_time")
+        changed = stack_tables(rows).select(*PAIR_COLUMNS, "kpi_day", "section")
+        draft.replace("pairs", packed(changed, "section"), ["section"], sections)
 
     return publish_batches(both, output, pair, trigger)
+
+
+def _pairs(failures: DataFrame, counters: DataFrame) -> DataFrame:
+    return join_hot_keys(failures, counters, SITE_HOUR).withColumn("section", F.lit("paired"))
+
+
+def _still_waiting(failures: DataFrame, counters: DataFrame) -> DataFrame:
+    served = counters.select(*SITE_HOUR).distinct()
+    section = F.concat(F.lit(_WAITING), F.col("kpi_day").cast("string"))
+    return join_hot_keys(failures, served, SITE_HOUR, "left_anti").withColumn("section", section)

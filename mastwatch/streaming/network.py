@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastwatch.config import DEFAULTS, Settings
-from mastwatch.days import list_days
 from mastwatch.functions.compose import stack_tables
 from mastwatch.functions.times import HOURS_PER_DAY, hour_number, hour_start
 from mastwatch.operators.readings import clean_rows, with_region
 from mastwatch.operators.rules import with_verdicts
 from mastwatch.sources.store import Draft
 from mastwatch.streaming.daily_state import (
+    Reach,
     first_sightings,
     replace_days,
     running_totals,
@@ -31,17 +31,18 @@ def start_hourly_coverage(
     reports = clean_rows(kpi, settings).where("kpi_time IS NOT NULL").select("kpi_time", "site")
 
     def count(batch: DataFrame, draft: Draft) -> None:
-        days = list_days(batch, "kpi_day")
-        new_sites = first_sightings(draft, "seen_sites", batch.dropna(), ["kpi_time", "site"], days)
+        reach, keys = Reach.of(batch, "kpi_time"), ["kpi_time", "site"]
+        new_sites = first_sightings(draft, "seen_sites", batch.dropna(), keys, reach)
         increments = stack_tables(
             [
                 new_sites.selectExpr("kpi_day", "kpi_time", "1 AS site_count", "0 AS row_count"),
                 batch.selectExpr("kpi_day", "kpi_time", "0 AS site_count", "1 AS row_count"),
             ]
         )
-        totals = running_totals(draft, "coverage", increments, ["site_count", "row_count"], days)
+        counts = ["site_count", "row_count"]
+        totals = running_totals(draft, "coverage", increments, counts, reach.days)
         is_low = F.col("site_count") <= settings.coverage_threshold
-        replace_days(draft, "coverage", totals.withColumn("is_low", is_low), days)
+        replace_days(draft, "coverage", totals.withColumn("is_low", is_low), reach.days)
 
     return publish_batches(with_kpi_day(reports), output, count, trigger)
 
@@ -66,11 +67,11 @@ def start_failure_rates(
     def count(batch: DataFrame, draft: Draft) -> None:
         draft.append("late_rows", batch.where(too_late))
         lines = checkpoint(_line_verdicts(batch.where(~too_late), settings))
-        days = list_days(lines, "kpi_day")
-        new_lines = first_sightings(draft, "seen_lines", lines, ["file_id", "line_no"], days)
+        reach = Reach.of(lines, "file_id")
+        new_lines = first_sightings(draft, "seen_lines", lines, ["file_id", "line_no"], reach)
 
         increments = _per_period(new_lines, period_hours, settings)
-        period_days = sorted({day - timedelta(back) for day in days for back in days_back})
+        period_days = sorted({day - timedelta(back) for day in reach.days for back in days_back})
         totals = running_totals(draft, "failure_rates", increments, counts, period_days)
         rates = totals.withColumn("failing_share", F.col("failing_readings") / F.col("readings"))
         replace_days(draft, "failure_rates", rates, period_days)

@@ -8,6 +8,7 @@ from mastwatch.sources.store import scratch_store
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import findings, network, sites
 from mastwatch.streaming.runtime import stream_counters, stream_table
+from mastwatch.streaming.site_state import SITE_BUCKET
 
 
 def _stream(tables: Warehouse) -> DataFrame:
@@ -26,7 +27,7 @@ def stream_counter_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Warehouse(spark, data_dir), scratch_store(spark, "live-counter-pairs")
     counters = stream_counters(tables, 4)
     findings.start_counter_pairs(_stream(tables), counters, store.path).awaitTermination()
-    return store.read("pairs").drop("kpi_day")
+    return store.read("pairs").select(*findings.PAIR_COLUMNS)
 
 
 def stream_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +49,14 @@ def stream_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Warehouse(spark, data_dir), scratch_store(spark, "live-site-summary")
     lookups = Lookups(tables.register, tables.deactivated)
     sites.start_site_summary(_stream(tables), lookups, store.path).awaitTermination()
-    return store.read("site_summary")
+    return store.read("site_summary").drop(SITE_BUCKET)
 
 
 def stream_site_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board with the newest reading and health of every site and technology."""
     tables, store = Warehouse(spark, data_dir), scratch_store(spark, "live-site-status")
     sites.start_site_status(_stream(tables), store.path).awaitTermination()
-    return store.read("site_status")
+    return store.read("site_status").drop(SITE_BUCKET)
 
 
 def stream_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """Opening streams, and applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from mastwatch.algorithms.latest import latest_rows
 from mastwatch.config import COUNTER_FEEDS, CounterFeed
-from mastwatch.functions.compose import stack_tables
 from mastwatch.sources.filesystem import Folder
 from mastwatch.sources.store import Draft, TableStore
 from mastwatch.sources.warehouse import Warehouse
@@ -20,14 +18,18 @@ Trigger = Mapping[str, Any]
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
 _LAST_BATCH = "last_batch"
+_ANY_AGE = "3650000d"
+
+
+def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files of any age. By default, Spark skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder as a stream of the files that are in it or appear later."""
-    table = spark.read.parquet(path)
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_reader(spark, files_per_batch).schema(spark.read.parquet(path).schema)
     if Folder(spark, path).is_file():
         # The file source refuses a lone file, but not a pattern that matches one.
         parent, separator, name = path.rpartition("/")
@@ -74,15 +76,3 @@ def publish_batches(
         .trigger(**trigger)
         .start()
     )
-
-
-def upsert_into(table: str, keys: Sequence[str]) -> Callable[[DataFrame, Draft], None]:
-    """A batch step that inserts rows with new keys and replaces those with known ones."""
-
-    def upsert(changed: DataFrame, draft: Draft) -> None:
-        if table in draft:
-            versions = stack_tables([changed.selectExpr("*", "true AS _new"), draft.read(table)])
-            changed = latest_rows(versions, keys, ["_new"]).drop("_new")
-        draft.replace(table, changed)
-
-    return upsert

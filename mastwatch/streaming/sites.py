@@ -1,13 +1,15 @@
 """Live views of each site: its dead rows so far, its newest reading, and its outage alerts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mastwatch.algorithms.latest import latest_rows
 from mastwatch.algorithms.runs import merge_runs
 from mastwatch.config import DEFAULTS, MEASURES, Settings
 from mastwatch.days import list_days
-from mastwatch.functions.compose import stack_tables
 from mastwatch.functions.times import hour_number, hour_start, on_the_hour
 from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows, with_site_id
 from mastwatch.operators.rules import check_readings, failed_rule_list, failing_readings, fails
@@ -16,7 +18,8 @@ from mastwatch.operators.site_hours import SERIES
 from mastwatch.sources.lookups import Lookups
 from mastwatch.sources.store import Draft
 from mastwatch.streaming.daily_state import replace_days
-from mastwatch.streaming.runtime import CATCH_UP, Trigger, publish_batches, upsert_into
+from mastwatch.streaming.runtime import CATCH_UP, Trigger, publish_batches
+from mastwatch.streaming.site_state import update_sites
 from mastwatch.workspace import checkpoint, run_together
 
 
@@ -41,10 +44,10 @@ def start_site_summary(
     def add(batch: DataFrame, draft: Draft) -> None:
         daily = checkpoint(batch.groupBy("run_day", "tech", "site").agg(*totals))
         lists = lookups.for_days(list_days(daily))
-        counts = [only_in_scope(with_site_id(daily, settings), lists, settings)]
-        if "site_summary" in draft:
-            counts.append(draft.read("site_summary"))
-        draft.replace("site_summary", stack_tables(counts).groupBy("tech", "site").agg(*totals))
+        counts = only_in_scope(with_site_id(daily, settings), lists, settings)
+        update_sites(
+            draft, "site_summary", counts, lambda rows: rows.groupBy("tech", "site").agg(*totals)
+        )
 
     return publish_batches(sightings, output, add, trigger)
 
@@ -67,7 +70,14 @@ def start_site_status(
     )
     rules = failed_rule_list().alias("rules")
     status = check_readings(newest, settings).select(*SERIES, "kpi_time", *MEASURES, rules)
-    return publish_batches(status, output, upsert_into("site_status", SERIES), trigger, "update")
+
+    def newest_of(rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, SERIES, ["is_new"]).drop("is_new")
+
+    def upsert(batch: DataFrame, draft: Draft) -> None:
+        update_sites(draft, "site_status", batch.withColumn("is_new", F.lit(True)), newest_of)
+
+    return publish_batches(status, output, upsert, trigger, "update")
 
 
 def start_outage_alerts(
@@ -81,8 +91,8 @@ def start_outage_alerts(
     """Keep the table ``alerts``: one row per accepted technology and long run of dead hours.
 
     All runs, also short ones, are stored by the day on which they end. A batch's dead hours are
-    merged into the runs that end no earlier than the hour before its oldest, so a late row can
-    extend an alert or fuse two into one.
+    merged into the runs that they touch, so a late row can extend an alert or fuse two into one.
+    Only the days on which such runs end are rewritten.
     """
     dead = failing_readings(kpi, settings).where(fails("all_kpis") & on_the_hour("kpi_time"))
     bad_hours = dead.select("run_day", "site_id", *SERIES, hour_number("kpi_time").alias("hour"))
@@ -93,8 +103,7 @@ def start_outage_alerts(
         runs = only_accepted(batch, listed, settings).selectExpr(*SERIES, "hour first", "hour last")
         days = []
         if "runs" in draft:
-            oldest = batch.agg(F.to_date(hour_start(F.min("hour") - 1))).first()[0]
-            days = [day for day in draft.partitions("runs") if oldest and day >= str(oldest)]
+            days = _days_of_touched_runs(draft, batch)
             runs = runs.unionByName(draft.read("runs", days).drop("kpi_day"))
         merged = merge_runs(runs, SERIES).withColumn("kpi_day", F.to_date(hour_start("last")))
         merged = checkpoint(merged)
@@ -114,3 +123,15 @@ def start_outage_alerts(
         )
 
     return publish_batches(bad_hours, output, revise, trigger)
+
+
+def _days_of_touched_runs(draft: Draft, hours: DataFrame) -> list[date]:
+    """The days on which the stored runs end that reach into a series' new hours of some day."""
+    before, after = F.min("hour") - 1, F.max("hour") + 1
+    oldest, latest = hours.agg(F.to_date(hour_start(before)), after).first()
+    later_days = [day for day in draft.partitions("runs") if oldest and day >= str(oldest)]
+    stored = draft.read("runs", later_days).where(F.col("first") <= F.lit(latest))
+    daily = hours.groupBy(*SERIES, F.to_date(hour_start("hour")).alias("hour_day"))
+    spans = daily.agg(before.alias("before"), after.alias("after"))
+    touched = stored.join(spans, list(SERIES)).where("first <= after AND last >= before")
+    return list_days(touched, "kpi_day")

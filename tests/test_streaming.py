@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order, the batches and the restarts."""
 
+import os
+import time
 from itertools import count
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from mastwatch.operators.findings import FINDING_COLUMNS
 from mastwatch.sources.filesystem import Folder
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import findings, network, queries, sites
+from mastwatch.streaming.daily_state import Reach, with_kpi_day
 from mastwatch.streaming.exports import start_export_ingest
 from mastwatch.streaming.runtime import stream_counters, stream_table
 from tests.builders import (
@@ -28,6 +31,7 @@ from tests.builders import (
     register_row,
     write_file,
     write_table,
+    write_warehouse,
 )
 from tests.comparison import assert_matches_definition, rows_of
 
@@ -64,13 +68,20 @@ STREAMS = {
 }
 
 
+def backdate(path: Path, days: int) -> None:
+    written = time.time() - days * 24 * 3600
+    os.utime(path, (written, written))
+
+
 @pytest.fixture
 def arrive(spark, tmp_path):
     """Add a file of rows to a table's folder, and open that folder as a stream."""
     numbers = count()
 
-    def add_file(rows: list[dict], table: str = "kpi_hourly"):
-        write_table(tmp_path / table / f"{next(numbers)}.parquet", table, rows)
+    def add_file(rows: list[dict], table: str = "kpi_hourly", days_old: int = 0):
+        path = tmp_path / table / f"{next(numbers)}.parquet"
+        write_table(path, table, rows)
+        backdate(path, days_old)
         return stream_table(spark, str(tmp_path / table), files_per_batch=1)
 
     return add_file
@@ -95,7 +106,7 @@ def run_until_it_stops(start, monkeypatch, after_publishing: bool) -> None:
 def test_stops_and_disorder_change_nothing(spark, awkward_dir, store, arrive, monkeypatch, query):
     table, start_stream = STREAMS[query]
     shuffled = read_rows(awkward_dir, "kpi_hourly")
-    for part in (shuffled[::2], [], shuffled[1::2]):
+    for part in (shuffled[::2], []):
         kpi = arrive(part)
 
     def start():
@@ -105,9 +116,11 @@ def test_stops_and_disorder_change_nothing(spark, awkward_dir, store, arrive, mo
     assert table not in store.snapshot()
     run_until_it_stops(start, monkeypatch, after_publishing=True)
     start().awaitTermination()
+    kpi = arrive(shuffled[1::2], days_old=30)
+    start().awaitTermination()
     assert store.snapshot().number == 3
-    stored = store.read(table)
-    shown = stored.select(*FINDING_COLUMNS) if table == "findings" else stored.drop("kpi_day")
+    stored = store.read(table).drop("kpi_day", "site_bucket", "section")
+    shown = stored.select(*FINDING_COLUMNS) if table == "findings" else stored
     assert_matches_definition(shown, query, awkward_dir)
 
 
@@ -178,6 +191,7 @@ def test_each_export_is_loaded_once(spark, landing: Path, store, monkeypatch):
     run_until_it_stops(start, monkeypatch, after_publishing=True)
     write_file(landing, "empty.csv", ["banner", KPI_HEADER], day(1))
     write_file(landing, "copy.csv", ["banner", KPI_HEADER, *lines], day(1))
+    backdate(landing / "20240310" / "copy.csv", days=30)
     start().awaitTermination()
     start().awaitTermination()
 
@@ -188,3 +202,48 @@ def test_each_export_is_loaded_once(spark, landing: Path, store, monkeypatch):
     ]
     assert rows_of(store.read("kpi"), "run_day", "site") == [(day(0), "T0001X"), (day(1), "T0001X")]
     assert store.read("quarantine").count() == 4
+
+
+def test_hidden_and_empty_exports_are_quarantined_once(spark, landing, store):
+    for name in ("a.csv", "_b.csv"):
+        write_file(landing, name, ["banner", KPI_HEADER, export_line("T0001X", 0)])
+    write_file(landing, "c.csv", [])
+    for _ in range(2):
+        start_export_ingest(spark, str(landing), store.path).awaitTermination()
+    refused = rows_of(store.read("quarantine"), "file_name", "reason")
+    assert refused == [("_b.csv", "hidden_name"), ("c.csv", "empty_file")]
+    assert (store.read("load_log").count(), store.read("kpi").count()) == (3, 1)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stream_site_summary,
+        queries.stream_site_status,
+        queries.stream_outage_alerts,
+        queries.stream_counter_attach,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_one_more_row_rewrites_only_its_own_bucket_or_day(spark, store, arrive, tmp_path, query):
+    names = [f"T000{n}" for n in range(6)]
+    register = [register_row(name, day(n)) for n, name in enumerate(names)]
+    tables = Warehouse(spark, write_warehouse(tmp_path / "tables", site_register=register))
+    table, start = STREAMS[query]
+
+    def folders_after(site_hours):
+        rows = [kpi_row(site, hour, DEAD, g4=NO_THROUGHPUT) for site, hour in site_hours]
+        start(arrive(rows), tables, store.path).awaitTermination()
+        return set(store.snapshot().folders(table))
+
+    before = folders_after((name, 24 * n + h) for n, name in enumerate(names) for h in range(3))
+    after = folders_after([(names[0], 3)])
+    assert len(before) > 3 and len(before - after) == len(after - before) == 1
+
+
+def test_a_batch_reads_only_the_stored_rows_of_its_own_hours(spark, store, arrive):
+    rows = [kpi_row("A", hour) for hour in range(48)]
+    network.start_hourly_coverage(arrive(rows), store.path).awaitTermination()
+    batch = with_kpi_day(frame(spark, "kpi_hourly", rows[5:6]))
+    nearby = Reach.of(batch, "kpi_time").read(store.snapshot(), "seen_sites")
+    assert rows_of(nearby, "kpi_time") == [(at(5),)] and len(nearby.inputFiles()) == 1
