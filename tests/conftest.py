@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from mastwatch.catalog import all_queries
 from mastwatch.session import build_session
 from mastwatch.sources.store import TableStore
 from tests.awkward_data import write_awkward_warehouse
 from tests.builders import write_warehouse
+from tests.comparison import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -55,6 +59,18 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a query on a warehouse of a few rows; get its rows, sorted, with rounded doubles."""
+
+    def run(query: str, *columns: str, where: str = "true", **tables: list[dict]) -> list[tuple]:
+        result = all_queries()[query](spark, write_warehouse(tmp_path / query, **tables))
+        rows = rows_of(result.where(where), *columns)
+        return [tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in rows]
+
+    return run
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "out put"))
