@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.algorithms.ranking import number_rows
@@ -49,6 +50,10 @@ CLASH_PREFIX = "export:"
 _SHEET = ["run_day", "position"]
 _FILE = [*_SHEET, "page"]
 _LINE_END = "\r\n"
+_NAMING_COLUMNS = (
+    "tech int, rule string, file_id long, file_name string, line_no long, "
+    "kpi_time timestamp_ntz, site string"
+)
 
 
 def sheet_titles(settings: Settings = DEFAULTS) -> list[str]:
@@ -62,9 +67,9 @@ def export_sheets(
     """Write the sheets of a report's days, or of some of them, replacing their earlier ones."""
     reported = map(date.fromisoformat, report.partitions("summary"))
     days = [day for day in reported if days is None or day in days]
-    lines, headers = map(stack_tables, zip(*_lines_and_headers(report, days, settings)))
     if not days:
         return
+    lines, headers = map(stack_tables, zip(*_lines_and_headers(report, days, settings)))
     numbered = number_rows(checkpoint(lines), _SHEET, ["site", "kpi_time", "rank", "line"], "row")
     paged = numbered.withColumn("page", F.expr(f"(row - 1) div {ROWS_PER_FILE}"))
     files = stack_tables([headers.selectExpr(*_SHEET, "0L AS page"), paged.select(*_FILE)])
@@ -190,20 +195,21 @@ def sheet_index(lines: DataFrame) -> DataFrame:
 
 def extra_cells(lines: DataFrame) -> DataFrame:
     """From :func:`read_sheets`: a row per finding and extra column, under its exported name."""
-    own = F.array_position("fields", LAST_REPORT_COLUMN).cast("int")
-    headers = lines.where(F.col("is_header") & (own > 0)).select(
-        *_SHEET, own.alias("own"), F.slice("fields", own + 1, F.size("fields")).alias("extras")
-    )
-    rows = join_hot_keys(lines.where("NOT is_header"), headers.distinct(), _SHEET)
-    types = dict(tech="int", rule="string", file_id="long", line_no="long")
-    types |= dict(kpi_time="timestamp_ntz", site="string")
+    own = F.array_position("header", LAST_REPORT_COLUMN).cast("int")
+    headers = lines.where("is_header").select(*_SHEET, F.col("fields").alias("header")).distinct()
+    rows = join_hot_keys(lines.where("NOT is_header"), headers.where(own > 0), _SHEET)
+    extra = F.posexplode(F.slice("header", own + 1, F.size("header"))).alias("number", "name")
 
-    def field(index: Column | int) -> Column:
-        return F.nullif(F.get("fields", index), F.lit(""))
+    def field(index: Column) -> Column:
+        return F.nullif(F.get("fields", index.cast("int")), F.lit(""))
 
-    return rows.select("*", F.posexplode("extras").alias("number", "name")).select(
+    naming = (
+        field(F.array_position("header", column.name) - 1).cast(column.dataType).alias(column.name)
+        for column in StructType.fromDDL(_NAMING_COLUMNS)
+    )
+    return rows.select("*", extra).select(
         "run_day",
-        *(field(FINDING_COLUMNS.index(name)).cast(types[name]).alias(name) for name in types),
+        *naming,
         F.regexp_replace("name", rf"\A{CLASH_PREFIX}", "").alias("column_name"),
-        field(F.col("own") + F.col("number")).alias("cell"),
+        field(own + F.col("number")).alias("cell"),
     )

@@ -17,5 +17,7 @@ def with_terms(statement: str) -> str:
 def sql_definition(query: Callable) -> str | None:
     """The SQL for a query function, or ``None`` if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = files(package).joinpath("sql", f"{query.__name__}.sql")
     return with_terms(source.read_text(encoding="utf-8")) if source.is_file() else None

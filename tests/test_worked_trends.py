@@ -3,7 +3,6 @@
 from tests.builders import (
     DAY,
     DEAD,
-    NO_THROUGHPUT,
     at,
     counter_row,
     day,
