@@ -5,6 +5,8 @@ input tables. All but the last return the columns that they were given, further
 An empty table passes through all of them as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from mastwatch.llm.quality import drop_low_quality
 from mastwatch.llm.queries import SOURCE_WEIGHTS
 from mastwatch.llm.runtime import keep
 from mastwatch.llm.tokenizing import Vocabulary, vocabulary_file
+from mastwatch.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
