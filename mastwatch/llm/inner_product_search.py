@@ -40,7 +40,7 @@ def top_inner_products(
     A row takes no part if its id, its vector or a component is null, or if its length is 2 ** 31
     or more, where scores could overflow. Shorter vectors, even empty ones, are padded with zeros.
     A repeated row counts once; different queries with one id share one ranking. If either table
-    is empty, so is the result.
+    is empty, so is the result. Other columns are not read, whatever their names.
     """
     queries, items = keep(_usable(queries), "queries"), keep(_usable(items), "vectors")
     by_length = items.repartitionByRange(1 + items.count() // block_items, F.desc("norm"), "vec_id")

@@ -44,7 +44,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     are null). Words are split at ASCII white space and compared as they are, in texts of any
     length. A text shorter than a shingle is similar to its copies only. A null or empty text is
     similar to nothing. Rows with null or repeated ids count like any others, so repeated rows
-    link to each other. An empty table gives no rows.
+    link to each other. A pair exactly at the threshold is similar. An empty table gives no rows.
+    Other columns are not read, whatever their names.
     """
     return _classify(docs, similarity).select(
         "doc.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links"

@@ -59,6 +59,9 @@ def train_language_filters(
     ``1 / min_share`` entries whatever the corpus. Stray quotations are kept out by also asking
     for ``min_contrast`` times the n-gram's greatest share in any language. Rows without a language
     or a letter teach nothing; repeated rows count each time.
+
+    Raises:
+        InputError: If there are more than ``MAX_LANGUAGES``, which bounds what is broadcast.
     """
     require_columns(docs, ["doc_id", "text", "lang"], "documents")
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
@@ -91,7 +94,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     winner does better. A tie goes to the first language by code point, with the score 0. A text
     that is null or has no letter is ``und`` with the score 0, as is every text if no language was
     learned. Rows are judged alone, so null ids and repeated rows keep their own rows, and an empty
-    table gives no rows.
+    table gives no rows. Other columns are not read, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 

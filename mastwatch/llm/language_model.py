@@ -64,6 +64,8 @@ def train_language_model(
     ``shard_rows`` is how many n-grams a task sorts at once. A null text is an empty one, which is
     just the end token, and repeated rows count each time. Without any text, every word is unknown.
     """
+    if order < 1:
+        raise ValueError(f"the order must be at least 1, not {order}")
     context, home = docs.sparkSession.sparkContext, Folder(docs.sparkSession, folder)
     if home.contains("*"):
         raise InputError(f"{folder} is not empty")
@@ -122,7 +124,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     words share one probability. ``unigram_score`` is a yardstick: the log10 probability by word
     counts alone, with a half added to each. Texts of any length are scored whole, and a null one
     as empty. Rows are scored alone, so null ids and repeated rows keep their own rows, and an
-    empty table gives no rows.
+    empty table gives no rows. Other columns are not read, whatever their names.
     """
     for layout in (model.vocabulary, *model.tables):
         layout.distribute(docs.sparkSession.sparkContext)

@@ -72,14 +72,18 @@ def dedup_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame:
     document with a smaller id (null last; equal ids by a hash of the text), or above it in the
     same document. ``removed_lines`` numbers them from 0. Lines without a word always stay, so
     null and empty texts come back as they are. Lines of any length are compared whole. Rows equal
-    in id and text are one document, and each gets its result. An empty table gives no rows.
+    in id and text are one document, and each gets its result. An empty table gives no rows. Other
+    columns are not read, whatever their names.
     """
     cleaned = _without_repeats(docs, bound)
     return cleaned.select("doc.doc_id", "text", "n_lines", "removed_lines")
 
 
 def drop_repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame:
-    """``docs`` with the texts of :func:`dedup_lines`, less the documents that lost every word."""
+    """``docs`` with the texts of :func:`dedup_lines`, less the documents that lost every word.
+
+    Any ``n_chars`` is brought up to date, and all other columns pass through.
+    """
     cleaned = _without_repeats(docs, bound)
     return rows_with_text(cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(WORD)))
 

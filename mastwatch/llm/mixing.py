@@ -62,8 +62,9 @@ def plan_mixture(
 
     Null is a source like any other. A source without a positive weight gives nothing, and
     repeated weights add up. Null and empty texts have no words and are never taken; long texts
-    span many blocks. Null ids and repeated rows are documents of their own. An empty table gives
-    an empty mix.
+    span many blocks. Null ids and repeated rows are documents of their own, and equal ids are
+    ordered by a hash of the text. An empty table gives an empty mix. Other columns are not read,
+    whatever their names.
     """
     require_columns(docs, ["source"], "documents")
     size = F.size(words_of(F.col("text"))).cast("long").alias("size")
@@ -243,7 +244,8 @@ def words_taken(mixture: Mixture) -> DataFrame:
 def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix in the columns of ``docs``: a row for each document and epoch that takes from it.
 
-    If only some of a document's blocks were drawn, its text is those passages.
+    If only some of a document's blocks were drawn, its text is those passages. Other columns pass
+    through; of rows equal in id, text and source, those of any one.
     """
     whole = F.aggregate("spans.length", F.lit(0).cast("long"), lambda a, b: a + b) == F.col("size")
     text = F.when(whole, F.col("row.text")).otherwise(F.array_join(_passages(), ""))

@@ -40,7 +40,7 @@ def pack_documents(
 
     A null or empty text is just the end id. Every row is packed, also with a null id, and a
     repeated row as often as it comes. Pieces of equal length are taken in the order of a hash.
-    An empty table gives no rows.
+    An empty table gives no rows. Other columns are not read, whatever their names.
     """
     texts = ids_and_texts(docs)
     cut = partial(_cut_pieces, vocabulary=vocabulary, capacity=capacity)

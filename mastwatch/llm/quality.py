@@ -154,7 +154,7 @@ def judge_quality(
     Reported counts are computed for every document, the others only for those that reach a rule
     that needs them. A null text is an empty one: all its counts are 0. Texts of any length are
     read whole. Each row is judged alone, so null ids and repeated rows keep their own rows, and
-    an empty table gives an empty result.
+    an empty table gives an empty result. Other columns are not read, whatever their names.
     """
     return _run(docs, cascade, report).select(
         "doc.doc_id", *report, F.isnull("rejected_by").alias("kept"), "rejected_by"

@@ -53,7 +53,8 @@ def write_token_files(
 
     A null or empty text is just the end id. A text of more than ``block_tokens`` gets a block of
     its own. Null ids come last, equal ids are ordered by a hash of the text, and a repeated row
-    is written as often as it comes. An empty table gives a folder without documents.
+    is written as often as it comes. An empty table gives a folder without documents. Other
+    columns are not read, whatever their names.
     """
     target = Folder(docs.sparkSession, folder)
     if target.contains("*"):

@@ -90,7 +90,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has a ``start`` and an ``end`` in code points, its ``log_odds`` and its ``p_value``.
     Texts of any length are scanned whole; of overlapping segments with equal scores the shorter
     is taken. A null or empty text has no passage and the lowest score. Rows are judged alone, so
-    null ids and repeated rows keep their own rows, and an empty table gives no rows.
+    null ids and repeated rows keep their own rows, and an empty table gives no rows. Other
+    columns are not read, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
