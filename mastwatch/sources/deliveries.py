@@ -107,8 +107,8 @@ class Delivery:
         changed = F.raise_error("the files, or the way they are split, changed while being read")
         line_no = F.when(known, F.col("_position") + F.col("_shift")).otherwise(changed)
         joined = self.text.join(self.parts.withColumns(per_file or {}), self.key, "left")
-        # The file's columns come out with the check, so that no later filter gets in before it.
-        checked = {"line_no": line_no} | {name: F.col(name) for name in FILE_COLUMNS}
+        # Joined columns come out with the check, so that no filter on them gets in before it.
+        checked = {"line_no": line_no} | {c: F.col(c) for c in FILE_COLUMNS if c not in self.key}
         return (
             self._own(with_columns_once(joined, checked))
             .where((F.col("line_no") > self.kind.header_line) & (F.col("line_text") != ""))
