@@ -75,8 +75,8 @@ def plan_mixture(
     sources = _with_targets(sources, total_share, max_epochs)
     documents = keep(_laid_end_to_end(sized, seed), "document-positions")
     draws = _draw_sources(_with_quotas(sources, block_words), shard_blocks, seed)
-    spans = _join_blocks(documents, _choose_blocks(draws, block_words, seed), block_words)
-    return Mixture(sources, documents, spans)
+    chosen = keep(_choose_blocks(draws, block_words, seed), "chosen-blocks")
+    return Mixture(sources, documents, _join_blocks(documents, chosen, block_words))
 
 
 def _origin(source: str) -> Column:
@@ -185,7 +185,7 @@ def _choose_blocks(draws: DataFrame, block_words: int, seed: int) -> DataFrame:
         "shard",
         "slot",
         epoch.alias("epoch"),
-        F.coalesce(F.when(turn < full_blocks, shuffled), turn, F.lit(0)).alias("block"),
+        F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),
         F.least(left, F.lit(block_words)).alias("words"),
     )
 
@@ -211,13 +211,14 @@ def permute(index: Column, size: Column, key: Column) -> Column:
 
 
 def _join_blocks(documents: DataFrame, chosen: DataFrame, block_words: int) -> DataFrame:
+    """Both sides grow with the corpus and look small to the planner, so neither is broadcast."""
     position, block_start = F.col("position"), F.col("block") * block_words
     end = position + F.col("size")
     touched = F.sequence(divide(position, block_words), divide(end - 1, block_words))
     parts = documents.where("size > 0").withColumn("block", F.explode(touched))
     first, last = F.greatest(position, block_start), F.least(end, block_start + F.col("words"))
     return (
-        parts.join(chosen, ["origin", "block"])
+        parts.join(chosen.hint("merge"), ["origin", "block"])
         .where(first < last)
         .select(
             *documents.columns,
@@ -235,7 +236,7 @@ def words_taken(mixture: Mixture) -> DataFrame:
     """For each input row: its ``size``, its source's size and target, and the words ``taken``."""
     row = ["origin", "position", "size"]
     taken = mixture.spans.groupBy(*row).agg(F.sum("length").alias("taken"))
-    counted = mixture.documents.join(taken, row, "left").fillna({"taken": 0})
+    counted = join_hot_keys(mixture.documents, taken, row, "left").fillna({"taken": 0})
     return join_hot_keys(counted, mixture.sources, ["origin"]).select(
         "doc.doc_id", "size", "source_size", "target", "taken", "origin.source"
     )

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -89,6 +90,11 @@ def test_mixed_documents_hold_the_words_taken(docs, mixture):
     assert [row.text for row in rows if row.doc_id == 500] == [" leading\tand  trailing\n"] * 3
 
 
+def test_blocks_are_joined_without_python_or_a_broadcast(mixture, capsys):
+    mixture.spans.explain()
+    assert not re.search("Broadcast|Python|Arrow|Pandas", capsys.readouterr().out)
+
+
 def test_a_source_without_weight_gives_nothing(spark):
     docs = documents(spark, [(1, "a b", "xx", "kept"), (2, prose(2, 50), "xx", "unlisted")])
     weights = spark.createDataFrame([("kept", 1.0)], "source string, weight double")
