@@ -43,7 +43,7 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
 
 
 def _sweep(bins: list[Bin], capacity: int) -> bool:
-    """Top each bin up from those yet to come, and tell whether anything moved.
+    """Top each bin up from the others, and tell whether anything moved.
 
     The emptiest go first: they are the hardest to fill, so they get the widest choice.
     """
@@ -58,6 +58,7 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
             _move(given, taker, bins[giver])
             market.offer(giver)
             moved = True
+        market.offer(number)
     return moved
 
 
