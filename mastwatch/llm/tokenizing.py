@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -23,7 +24,8 @@ from mastwatch.llm.texts import text_chunks
 CHUNK_BYTES = 4_000_000
 REMEMBERED_PIECES = 800_000
 
-_PIECES_PER_CALL = 5000
+_PIECES_PER_CALL = 500
+_WORDS_PER_TEXT = 100
 _PRINTABLE, _LETTER, _VISIBLE_START = 1, 2, 4
 
 
@@ -110,7 +112,7 @@ class _Encoder:
         data, text_offsets = arrays.binary_values(texts)
         cuts = _safe_cuts(data, text_offsets)
         coded = pa.concat_arrays([known, arrays.binary_array(data, cuts)]).dictionary_encode()
-        new_ids, new_offsets = self.whole(coded.dictionary[len(known) :].cast(pa.string()))
+        new_ids, new_offsets = self._learn(coded.dictionary[len(known) :].cast(pa.string()))
         id_offsets = np.concatenate([id_offsets, new_offsets[1:] + len(ids)])
         ids = np.concatenate([ids, new_ids])
 
@@ -126,6 +128,26 @@ class _Encoder:
         offsets = arrays.offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
         return ids[arrays.ranges(starts, counts)], offsets
 
+    def _learn(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`whole`, at half the cost: plain words are encoded many to a text."""
+        is_word = pc.match_substring_regex(pieces, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        words = pieces.filter(is_word)
+        firsts = range(0, len(words), _WORDS_PER_TEXT)
+        parts = [self.whole(pieces.filter(~is_word))]
+        parts += [self._as_one_text(words[first : first + _WORDS_PER_TEXT]) for first in firsts]
+        ids = np.concatenate([ids for ids, _ in parts])
+        counts = np.concatenate([np.diff(offsets) for _, offsets in parts])
+        place = np.argsort(np.argsort(is_word, kind="stable"), kind="stable")
+        starts, counts = arrays.offsets_of(counts)[place], counts[place]
+        return ids[arrays.ranges(starts, counts)], arrays.offsets_of(counts)
+
+    def _as_one_text(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self.tokenizer.encode("".join(words.to_pylist()), add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64))
+        if len(counts) != len(words):
+            return self.whole(words)
+        return np.array(encoding.ids, np.uint32), arrays.offsets_of(counts)
+
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str, plain_specials: bool) -> _Encoder:
