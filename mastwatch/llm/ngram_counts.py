@@ -31,6 +31,7 @@ COUNT, FOLLOWERS, FOLLOWER_KINDS = 0, 1, slice(2, 5)
 ALL_COLUMNS = 5
 
 _START_ID, _FIRST_WORD_ID = 1, 2
+_ID_BITS = 38
 _END_HASH = np.uint64(0)
 _PARCEL_COLUMNS = "shard bigint, planes binary, parcel binary, tally array<bigint>"
 _PARCEL_SCHEMA = pa.schema(
@@ -182,15 +183,18 @@ def _summed(rows: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
 def _parcels(rows: np.ndarray, order: int, layout: Layout) -> pa.RecordBatch:
     """Sum the rows and wrap them by shard.
 
-    A parcel is sorted by first word and lists the same byte of all its rows together, leaving out
-    the bytes that are always 0. That compresses to about four bytes a row.
+    A parcel is sorted by first word, of which it holds the steps. It lists the same byte of all
+    its rows together, leaving out those that are always 0. That compresses to about four a row.
     """
     hashes, rows = _summed(rows, order)
     shards = layout.shard_of(hashes)
-    by_shard = np.argsort(shards << 32 | rows[:, 0] & 0xFFFFFFFF)
+    by_shard = np.argsort(shards << _ID_BITS | rows[:, 0])
+    offsets, rows = arrays.run_offsets(shards[by_shard]), rows.take(by_shard, axis=0)
+    steps = np.diff(rows[:, 0], prepend=0)
+    steps[offsets[:-1]] = rows[offsets[:-1], 0]
+    rows[:, 0] = steps
     planes = np.flatnonzero(np.bitwise_or.reduce(rows, axis=0).view(np.uint8)).astype(np.uint8)
-    content = rows.view(np.uint8)[:, planes].T.take(by_shard, axis=1)
-    offsets, compressor = arrays.run_offsets(shards[by_shard]), zstandard.ZstdCompressor(1)
+    content, compressor = rows.view(np.uint8)[:, planes].T, zstandard.ZstdCompressor(1)
     parcels = [compressor.compress(content[:, a:b].tobytes()) for a, b in pairwise(offsets)]
     columns = [shards[by_shard[offsets[:-1]]], [planes.tobytes()] * len(parcels), parcels]
     return pa.record_batch([*columns, [None] * len(parcels)], schema=_PARCEL_SCHEMA)
@@ -206,4 +210,7 @@ def _unpack(parcels: pa.RecordBatch, columns: int) -> np.ndarray:
     rows = np.zeros((offsets[-1], columns), np.int64)
     for planes, content, (start, end) in zip(by_planes, contents, pairwise(offsets)):
         rows.view(np.uint8)[start:end, list(planes)] = content.T
+    sizes = [part.shape[1] for parts in by_planes.values() for part in parts]
+    climbed = arrays.offsets_of(rows[:, 0])
+    rows[:, 0] = climbed[1:] - np.repeat(climbed[arrays.offsets_of(sizes)[:-1]], sizes)
     return rows
