@@ -90,6 +90,19 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order, shard_rows):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-9)
 
 
+def test_a_model_in_a_store_that_is_not_mounted_is_fetched_by_spark(spark, tmp_path):
+    docs = documents(spark, zipf_rows(1, 100))
+    mounted = train_language_model(docs, str(tmp_path / "model"), order=2)
+    settings, link = spark._jsc.hadoopConfiguration(), "fs.viewfs.mounttable.store.link./models"
+    settings.set(link, tmp_path.as_uri())
+    try:
+        remote = LanguageModel.load(spark, "viewfs://store/models/model")
+        assert not remote.vocabulary.is_mounted
+        assert bag(score_documents(docs, remote)) == bag(score_documents(docs, mounted))
+    finally:
+        settings.unset(link)
+
+
 def test_the_textbook_model_is_a_distribution():
     model = TextbookModel([text for _, text in zipf_rows(1, 300)], 3)
     for context in [(START, START), (b"the", b"the"), (b"unseen", b"1")]:
