@@ -1,11 +1,13 @@
 """Near-duplicate documents: a self-join on the Jaccard index of word shingles.
 
 1. Copies are folded into one text, which gets a MinHash signature.
-2. Texts that share a band meet in a bucket. A large bucket is cut into blocks, and every two
-   blocks form a tile, so no task holds more than two blocks whatever the bucket's size.
-3. A tile compares signatures step by step, and gives up a pair once it is very unlikely to be
+2. Texts that share a band meet in a bucket. Large buckets are searched for cliques (see
+   :mod:`mastwatch.llm.cliques`), whose members need not be compared with each other.
+3. A large bucket is cut into blocks, and two blocks form a tile unless both belong to its largest
+   clique. So no task holds more than two blocks, whatever the bucket's size.
+4. A tile compares signatures step by step, and gives up a pair once it is very unlikely to be
    similar. A pair belongs to the first band that it shares, so it is looked at once.
-4. Texts that still have a partner are fetched, and their pairs are verified exactly.
+5. Texts that still have a partner are fetched, and their pairs are verified exactly.
 
 Pairs exist only inside tasks. A tile hands on one row for each text: its number of links, and
 the smallest text that it is connected to there.
@@ -18,21 +20,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.algorithms.components import connected_components
 from mastwatch.algorithms.joins import join_hot_keys
 from mastwatch.llm import arrays
+from mastwatch.llm.cliques import find_cliques
 from mastwatch.llm.documents import KEY_TYPE, keyed_rows
-from mastwatch.llm.minhash import Similarity
+from mastwatch.llm.minhash import BUCKET, Similarity
 from mastwatch.llm.runtime import keep, map_batches
 from mastwatch.llm.texts import text_chunks, word_hashes
 
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 500_000
 
-_TILE = ("band", "bucket", "low_block", "high_block")
+_TILE = (*BUCKET, "low_block", "high_block")
 _PAIRS_AT_ONCE = 50_000
 _CELLS_AT_ONCE = 4_000_000
 
@@ -74,8 +77,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         *(F.any_value(name).alias(name) for name in ("shingles", "signature")),
     )
     texts = keep(folded.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
-    links = _verified_links(rows, texts, _contenders(texts, similarity), similarity)
-    classed = join_hot_keys(worded, _classes(texts, links), ["fingerprint"])
+    classes = _classes(texts, _links(rows, texts, similarity))
+    classed = join_hot_keys(worded, classes, ["fingerprint"])
     wordless = signed.where(F.isnull("fingerprint"))
     return classed.select("doc", "leader", "n_links").union(wordless.select("doc", "doc", F.lit(0)))
 
@@ -96,24 +99,84 @@ def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator
         )
 
 
-def _contenders(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each tile with the ``node`` and ``block`` of the texts that have a plausible pair in it."""
-    bands = texts.select("node", "shingles", F.posexplode("signature").alias("band", "bucket"))
-    members = F.count("*")
-    load = F.greatest(members / BLOCK_TEXTS, F.sum("shingles") / BLOCK_SHINGLES)
+def _links(rows: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of a ``node``, some of its ``links`` and a connected ``peer``; each link is in one."""
+    placed = _shared_buckets(texts)
+    cliques = find_cliques(rows, texts, placed.where("crowded"), similarity)
+    accompanied = texts.join(placed.select("node").distinct(), "node")
+    labelled = accompanied.join(cliques, "node", "left").select(
+        "node", "shingles", "signature", F.coalesce("clique", "node").alias("clique")
+    )
+    contenders = _contenders(_seats(keep(labelled, "candidate-texts")), similarity)
+    proven = cliques.withColumnRenamed("clique", "peer")
+    return _verified_links(rows, texts, contenders, similarity).unionByName(proven)
+
+
+def _blocks_for(members: Column, shingles: Column) -> Column:
+    return F.least(F.ceil(F.greatest(members / BLOCK_TEXTS, shingles / BLOCK_SHINGLES)), members)
+
+
+def _bands(texts: DataFrame) -> DataFrame:
+    return texts.select("*", F.posexplode("signature").alias(*BUCKET)).drop("signature")
+
+
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """The buckets where each ``node`` is not alone. They are ``crowded`` beyond one block."""
+    bands, members = _bands(texts.select("node", "shingles", "signature")), F.count("*")
+    crowded = _blocks_for(members, F.sum("shingles")) > 1
+    buckets = bands.groupBy(*BUCKET).agg(members.alias("members"), crowded.alias("crowded"))
+    return keep(join_hot_keys(bands, buckets.where("members > 1"), BUCKET), "shared-buckets")
+
+
+def _block_plans(placed: DataFrame) -> DataFrame:
+    """How to cut each bucket that holds more than one ``clique``; a lone text counts as one.
+
+    In a crowded bucket, the largest clique is set ``apart`` in ``closed`` blocks, which are
+    numbered after the ``open`` blocks of all other texts.
+    """
+    members, shingles, largest = F.col("members"), F.col("shingles"), F.col("largest")
     buckets = (
-        bands.groupBy("band", "bucket")
-        .agg(members.alias("members"), F.least(F.ceil(load), members).alias("blocks"))
-        .where("members > 1")
+        placed.groupBy(*BUCKET, "clique")
+        .agg(F.count("*").alias("members"), F.sum(shingles).alias("shingles"))
+        .groupBy(*BUCKET)
+        .agg(
+            F.max(F.struct(members, shingles, "clique")).alias("largest"),
+            F.sum(members).alias("members"),
+            F.sum(shingles).alias("shingles"),
+        )
+        .where(members > largest["members"])
+    )
+    blocks = _blocks_for(members, shingles)
+    split = (blocks > 1) & (largest["members"] > 1)
+    others = _blocks_for(members - largest["members"], shingles - largest["shingles"])
+    closed = _blocks_for(largest["members"], largest["shingles"])
+    return buckets.select(
+        *BUCKET,
+        F.when(split, largest["clique"]).alias("apart"),
+        F.when(split, others).otherwise(blocks).alias("open"),
+        F.when(split, closed).otherwise(0).alias("closed"),
     )
-    block, facing = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("facing")
-    seats = (
-        join_hot_keys(bands.drop("shingles"), buckets, ["band", "bucket"])
+
+
+def _seats(texts: DataFrame) -> DataFrame:
+    """Each text once for every tile of its ``block``. Closed blocks face only the open ones."""
+    lot, open_blocks, closed_blocks = F.xxhash64("node"), F.col("open"), F.col("closed")
+    apart, facing = F.col("clique") == F.col("apart"), F.col("facing")
+    closed_block = open_blocks + F.pmod(lot, F.greatest(closed_blocks, F.lit(1)))
+    block = F.when(apart, closed_block).otherwise(F.pmod(lot, open_blocks))
+    faced = F.when(apart, open_blocks).otherwise(open_blocks + closed_blocks)
+    placed = _bands(texts)
+    return (
+        join_hot_keys(placed, _block_plans(placed), BUCKET)
         .join(texts.select("node", "signature"), "node")
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), faced - 1)))
         .withColumns({"low_block": F.least(block, facing), "high_block": F.greatest(block, facing)})
-        .select(*_TILE, block.alias("block"), "node", "signature")
+        .select(*_TILE, block.alias("block"), "node", "clique", "signature")
     )
+
+
+def _contenders(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats of the texts that have a plausible pair in their tile."""
     tiles = seats.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
     schema = seats.drop("signature").schema.simpleString()
     return keep(map_batches(tiles, partial(_prune, similarity=similarity), schema), "contenders")
@@ -134,6 +197,7 @@ def _plausible_pairs(
     band, block, low, high = (seats[name].to_numpy() for name in ("band", "block", *_TILE[2:]))
     signatures = seats["signature"].flatten().to_numpy().reshape(len(seats), -1)
     row, tile = np.arange(len(seats)), arrays.owners(tile_offsets)
+    clique = seats["clique"].to_numpy()
     end = tile_offsets[tile + 1]
     high_start = end - arrays.sums(block == high, tile_offsets)[tile]
     first_partner = np.select([low == high, block == low], [row + 1, high_start], end)
@@ -141,6 +205,8 @@ def _plausible_pairs(
     for part in arrays.portions(partners, _PAIRS_AT_ONCE):
         one = np.repeat(row[part], partners[part])
         other = arrays.ranges(first_partner[part], partners[part])
+        unsettled = clique[one] != clique[other]
+        one, other = one[unsettled], other[unsettled]
         here = (signatures[one] == signatures[other]).argmax(axis=1) == band[one]
         one, other = one[here], other[here]
         plausible = similarity.plausible(signatures, one, other)

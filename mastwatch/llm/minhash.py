@@ -16,6 +16,9 @@ from mastwatch.llm import arrays
 BAND_VALUES = 4
 STEP_BANDS = 8
 
+# The columns that name a bucket: a band's number and its value.
+BUCKET = ("band", "bucket")
+
 
 @dataclass(frozen=True)
 class Similarity:

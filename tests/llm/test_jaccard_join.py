@@ -51,6 +51,41 @@ def test_equals_brute_force_however_buckets_are_cut(spark, monkeypatch, block_te
     assert bag(similarity_classes(documents(spark, rows))) == brute_force(rows)
 
 
+def edited(original, number, edits):
+    chance, changed = random.Random(number), words(original)
+    for place in chance.sample(range(len(changed)), edits):
+        changed[place] = f"edit{number}"
+    return " ".join(changed)
+
+
+def test_cliques_and_the_texts_around_them_equal_brute_force(spark, monkeypatch):
+    """Two close families with exact copies, each with a fringe that fades out of reach."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 32)
+    first = prose("family", 300)
+    texts = [
+        edited(original, 1000 * family + n, edits)
+        for family, original in enumerate([first, edited(first, -1, 5)])
+        for n, edits in enumerate([0, 0, *[1] * 70, *range(2, 14), *range(2, 14)])
+    ]
+    rows = list(enumerate(texts + texts[::7]))
+    assert bag(similarity_classes(documents(spark, rows))) == brute_force(rows)
+
+
+def test_a_large_group_of_close_copies_is_counted_without_tiles(spark, monkeypatch):
+    seats, contenders = [], jaccard_join._contenders
+
+    def counting(offered, similarity):
+        seats.append(offered.count())
+        return contenders(offered, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_contenders", counting)
+    original, size = prose("template", 120), 3000
+    rows = [(n, f"{original} visitor{n}") for n in range(size)]
+    classes = similarity_classes(documents(spark, rows))
+    assert bag(classes, "class_id", "n_links") == {(0, size - 1): size}
+    assert seats == [0]
+
+
 def test_sample_corpus_equals_brute_force(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     assert bag(similarity_classes(docs)) == brute_force(docs.select("doc_id", "text").collect())
