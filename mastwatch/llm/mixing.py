@@ -159,15 +159,14 @@ def _draw_sources(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     counts = (
         tickets.withColumn("place", place)
         .withColumn("shard", divide(F.col("place"), shard_blocks))
-        .groupBy("origin", "source_size", "quota", "blocks", "shard")
+        .groupBy("origin", "source_size", "quota", "blocks", "first_ticket", "shard")
         .agg(F.sort_array(F.collect_list(F.col("place") % shard_blocks)).alias("slots"))
     )
-    earlier = sum_before(F.size("slots"), Window.partitionBy("origin").orderBy("shard"))
+    # One running total over all sources, so that a large source is not numbered in a single task.
     return (
-        counts.withColumn("earlier", earlier)
-        .repartition("origin", "shard")
+        running_total(counts, ["origin", "shard"], F.size("slots"), "earlier")
         .select("*", F.posexplode("slots").alias("turn", "slot"))
-        .withColumn("draw", F.col("earlier") + F.col("turn"))
+        .withColumn("draw", F.col("earlier") - F.col("first_ticket") + F.col("turn"))
     )
 
 
