@@ -1,5 +1,6 @@
 """Site-hours: one value per site name, technology and full hour, however often it was delivered."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ SERIES = ("site", "tech")
 
 HAS_FAILURE = "has_failure"
 
+# The sites of one task have about this many KPI rows between them.
+ROWS_PER_TASK = 200_000
+
 
 def to_site_hours(
     kpi: DataFrame,
@@ -32,6 +36,9 @@ def to_site_hours(
     Rows are combined before the shuffle and split by technology only after it. No site then has
     more rows than the history has hours, even a name that floods the feed. That makes it safe to
     partition the result ``by_site``, after which windows over a site need no further shuffle.
+
+    Those windows sort all the hours in their task, so ``by_site`` first counts the rows of ``kpi``
+    and gives a larger table more tasks instead of larger ones.
     """
     technologies = settings.chosen(techs)
     rows = clean_rows(kpi, settings).where(F.col("site").isNotNull() & on_the_hour("kpi_time"))
@@ -53,4 +60,12 @@ def to_site_hours(
 
     hours = rows.withColumns(numbers).groupBy("site", "kpi_time").agg(*aggregates)
     by_tech = F.stack(F.lit(len(technologies)), *stacked).alias("tech", *values)
-    return (hours.repartition("site") if by_site else hours).select("site", "kpi_time", by_tech)
+    if by_site:
+        hours = hours.repartition(_task_count(kpi), "site")
+    return hours.select("site", "kpi_time", by_tech)
+
+
+def _task_count(kpi: DataFrame) -> int:
+    """Adaptive execution cannot choose this: it merges a window's partitions but splits none."""
+    cores = kpi.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(kpi.count() / ROWS_PER_TASK))

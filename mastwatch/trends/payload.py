@@ -13,9 +13,21 @@ from mastwatch.operators.site_hours import SERIES
 
 
 def stuck_runs(site_hours: DataFrame, min_hours: int = 3) -> DataFrame:
-    """Each run of consecutive hours in which a series repeats exactly the same positive payload."""
-    carrying = site_hours.where("payload > 0").withColumn("hour", hour_number("kpi_time"))
-    runs = consecutive_runs(carrying, [*SERIES, "payload"], "hour")
+    """Each run of consecutive hours in which a series repeats exactly the same positive payload.
+
+    Nearly every payload occurs too rarely in its series to fill a run. Those are left out before
+    the runs are grouped, where each would take up memory as a group of its own.
+    """
+    keys = [*SERIES, "payload"]
+    in_order = Window.partitionBy(*keys).orderBy("hour")
+    same_payload = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeated = (
+        site_hours.where("payload > 0")
+        .select(*keys, hour_number("kpi_time").alias("hour"))
+        .withColumn("repeats", F.count("*").over(same_payload))
+        .where(F.col("repeats") >= min_hours)
+    )
+    runs = consecutive_runs(repeated, keys, "hour")
     return runs.select(*SERIES, *hour_span(), "payload").where(F.col("hour_count") >= min_hours)
 
 

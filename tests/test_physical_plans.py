@@ -1,6 +1,7 @@
 """The properties of the plans on which running at scale depends."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from mastwatch.days import within_times_of
 from mastwatch.operators.coverage import low_coverage
 from mastwatch.operators.findings import find_findings
 from mastwatch.operators.rules import find_failures
+from mastwatch.operators.site_hours import to_site_hours
 from mastwatch.sources import deliveries
 from mastwatch.sources.warehouse import Warehouse
-from tests.builders import KPI_HEADER, write_file
+from mastwatch.trends import payload
+from tests.builders import KPI_HEADER, at, frame, kpi_row, write_file
+from tests.comparison import rows_of
 
 
 def plan_of(table, run: bool = False) -> str:
@@ -103,6 +107,31 @@ def test_series_are_combined_first_and_then_shuffled_once(
     assert shuffles == [partitioned_by, combined_by]
 
 
+@pytest.mark.parametrize("rows", [10_000_000, 100_000_000])
+def test_a_larger_network_gets_more_tasks_instead_of_larger_ones(spark, rows):
+    kpi = spark.range(rows).selectExpr(
+        "string(id DIV 24) AS site",
+        "make_timestamp_ntz(2024, 3, 1, int(id % 24), 0, 0) AS kpi_time",
+        "DATE '2024-03-01' AS run_day",
+        *(f"'1' AS {column}" for column in DEFAULTS.kpi_columns),
+    )
+    plan = plan_of(to_site_hours(kpi, ["payload"]))
+    (tasks,) = re.findall(r"hashpartitioning\(site#\d+, (\d+)\)", plan)
+    assert rows / int(tasks) <= 200_000
+
+
+def test_payloads_too_rare_for_a_frozen_run_are_never_grouped(spark, monkeypatch):
+    grouping = Mock(wraps=payload.consecutive_runs)
+    monkeypatch.setattr(payload, "consecutive_runs", grouping)
+    series = [1, 7, 7, 7, 2, 5, 5, 7, 3]
+    rows = [kpi_row("A", hour, ("100", str(kb), "100")) for hour, kb in enumerate(series)]
+    site_hours = to_site_hours(frame(spark, "kpi_hourly", rows), ["payload"], techs=[2])
+    assert rows_of(payload.stuck_runs(site_hours)) == [("A", 2, at(1), at(3), 3, 7.0)]
+    assert rows_of(grouping.call_args.args[0], "payload") == [(7.0,)] * 4
+    assert rows_of(payload.stuck_runs(site_hours, min_hours=2), "payload") == [(5.0,), (7.0,)]
+    assert payload.stuck_runs(site_hours, min_hours=1).count() == 6
+
+
 def test_checking_one_technology_reads_only_its_columns(spark, sample_dir):
     plan = plan_of(find_failures(Warehouse(spark, sample_dir).kpi, techs=[4]).select("rule"))
     (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
