@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.compose import any_of
-from mastwatch.functions.times import days_from, hour_start, midnight_number
-from mastwatch.models.rhythm import SATURDAY_AND_SUNDAY, Rhythm, fit_rhythm, from_log, is_weekend
+from mastwatch.functions.times import hour_start, midnight_number
+from mastwatch.models.rhythm import SATURDAY_AND_SUNDAY, fit_rhythm, from_log, is_weekend
 from mastwatch.operators.site_hours import SERIES
 
 # Bits for bytes, and one decimal or binary prefix more or less.
@@ -31,10 +31,17 @@ def find_level_shifts(
     either side of it lie wholly apart. The first test passes over dips that recover; the second
     passes over slow drift and pins the ``shift_day``, the first that is mostly on the new level.
     ``first_hour`` is when the change came. Levels are the payload of a typical weekday hour.
+
+    Each day carries its own hours and its neighbours', so that dating a shift takes no join with
+    the whole history, and a series is worked through in the task that holds its site.
     """
-    rhythm = fit_rhythm(site_hours, SERIES, weekend)
-    days = rhythm.days.where(F.col("hours") >= min_hours_per_day)
     in_order = Window.partitionBy(*SERIES).orderBy("day")
+    around = F.collect_list(F.struct("day", "flattened")).over(in_order.rowsBetween(-1, 1))
+    days = (
+        fit_rhythm(site_hours, SERIES, weekend)
+        .days.withColumn("around", around)
+        .where(F.col("hours") >= min_hours_per_day)
+    )
     just_before = in_order.rowsBetween(-min_days, -1)
     just_after = in_order.rowsBetween(0, min_days - 1)
     sides = days.withColumns(
@@ -55,7 +62,7 @@ def find_level_shifts(
         .where((F.abs(step) >= math.log(min_factor)) & (gap >= F.abs(step) / 3))
         .withColumns({"shift_day": F.col("day"), "gap": gap})
         .transform(_sharpest_of_neighbours)
-        .transform(_with_first_hour, rhythm, weekend)
+        .transform(_with_first_hour, weekend)
         .select(
             *SERIES,
             "shift_day",
@@ -81,16 +88,16 @@ def _sharpest_of_neighbours(shifts: DataFrame) -> DataFrame:
     return shifts.withColumn("best", sharpest).where("shift_day = best")
 
 
-def _with_first_hour(shifts: DataFrame, rhythm: Rhythm, weekend: tuple[int, ...]) -> DataFrame:
+def _with_first_hour(shifts: DataFrame, weekend: tuple[int, ...]) -> DataFrame:
     """Each hour around a shift votes for the nearer level; the cut that fewest oppose is taken."""
     shift = [*SERIES, "shift_day", "before", "after"]
-    around = F.explode(days_from(F.date_sub("shift_day", 1), 3)).alias("day")
     level = F.col("log") - is_weekend("day", weekend) * F.col("weekend_effect")
     is_new = F.abs(level - F.col("after")) < F.abs(level - F.col("before"))
     from_then_on = Window.partitionBy(*shift).orderBy(F.desc("hour"))
     return (
-        shifts.select(*shift, "weekend_effect", around)
-        .join(rhythm.flattened, [*SERIES, "day"])
+        shifts.select(*shift, "weekend_effect", F.inline("around"))
+        .where(F.abs(F.datediff("day", "shift_day")) <= 1)
+        .select(*shift, "weekend_effect", "day", F.inline("flattened"))
         .withColumn("hour", midnight_number("day") + F.col("hour_of_day"))
         .withColumn("majority", F.sum(F.when(is_new, 1).otherwise(-1)).over(from_then_on))
         .groupBy(*shift)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.operators.site_hours import SERIES
-from mastwatch.workspace import checkpoint
 
 SATURDAY_AND_SUNDAY = (5, 6)
 
@@ -27,14 +26,12 @@ class Rhythm:
     Attributes:
         hours: Per rhythm and ``hour_of_day``, the ``hour_effect``.
         days: Per ``site``, ``tech`` and ``day``: the ``level`` as on a weekday, the number of
-            ``hours`` it rests on, and the site's ``weekend_effect``.
-        flattened: Per ``site``, ``tech``, ``day`` and ``hour_of_day``, the ``log`` of the payload
-            without its hour effect.
+            ``hours`` it rests on, and the site's ``weekend_effect``. The array ``flattened`` has
+            each ``hour_of_day`` and the ``log`` of its payload without the hour effect.
     """
 
     hours: DataFrame
     days: DataFrame
-    flattened: DataFrame
 
 
 def is_weekend(day: Column | str, weekend: Sequence[int] = SATURDAY_AND_SUNDAY) -> Column:
@@ -53,12 +50,13 @@ def fit_rhythm(
     """Fit one rhythm per site, or per site and technology, to the hours that carried traffic.
 
     Hours are compared with their own day, and weekends with the day next to them, so a change of
-    level somewhere in the history distorts neither effect.
+    level somewhere in the history distorts neither effect. Site-hours that are partitioned by site
+    stay in their tasks throughout.
     """
     log = F.col("log")
     same_day = Window.partitionBy(*SERIES, "day")
     same_hour = Window.partitionBy(*shared_by, "hour_of_day")
-    shaped = checkpoint(
+    shaped = (
         site_hours.where("payload > 0")
         .withColumns({"day": F.to_date("kpi_time"), "hour_of_day": F.hour("kpi_time")})
         .select(*SERIES, "day", "hour_of_day", F.log("payload").alias("log"))
@@ -67,20 +65,23 @@ def fit_rhythm(
         .drop("above_day")
     )
 
+    flat = log - F.col("hour_effect")
     in_order = Window.partitionBy(*SERIES).orderBy("day")
     rise = F.col("raw_level") - F.lag("raw_level").over(in_order)
     into_weekend = F.col("weekend") - F.lag("weekend").over(in_order)
     typical_step = F.median("weekend_step").over(Window.partitionBy(*shared_by))
     days = (
         shaped.groupBy(*SERIES, "day")
-        .agg(F.median(log - F.col("hour_effect")).alias("raw_level"), F.count("*").alias("hours"))
-        .repartition("site")
+        .agg(
+            F.median(flat).alias("raw_level"),
+            F.count("*").alias("hours"),
+            F.collect_list(F.struct("hour_of_day", flat.alias("log"))).alias("flattened"),
+        )
         .withColumn("weekend", is_weekend("day", weekend))
         .withColumn("weekend_step", F.try_divide(rise, into_weekend))
         .withColumn("weekend_effect", F.coalesce(typical_step, F.lit(0.0)))
         .withColumn("level", F.expr("raw_level - weekend * weekend_effect"))
-        .select(*SERIES, "day", "level", "hours", "weekend_effect")
+        .select(*SERIES, "day", "level", "hours", "weekend_effect", "flattened")
     )
     hours = shaped.select(*shared_by, "hour_of_day", "hour_effect").distinct()
-    flattened = shaped.selectExpr(*SERIES, "day", "hour_of_day", "log - hour_effect AS log")
-    return Rhythm(hours, days, flattened)
+    return Rhythm(hours, days)

@@ -243,6 +243,22 @@ def test_level_shifts_are_told_from_outages_weekends_dips_and_drift(spark):
         assert at(planted - 2) <= found <= at(planted + 2)
 
 
+def test_a_shift_is_dated_by_a_sparse_day_next_to_it_but_not_across_a_gap(spark):
+    absent = {"sparse": range(24 * 9, 24 * 9 + 16), "gap": range(24 * 10, 24 * 11)}
+    change = 24 * 9 + 20
+    rows = [
+        kpi_row(site, hour, ("50", "100" if hour < change else "200", "100"))
+        for site in absent
+        for hour in range(24 * 21)
+        if hour not in absent[site]
+    ]
+    shifts = find_level_shifts(to_site_hours(frame(spark, "kpi_hourly", rows), ["payload"]))
+    assert rows_of(shifts, "site", "shift_day", "first_hour") == [
+        ("gap", day(11), at(24 * 11)),
+        ("sparse", day(10), at(change)),
+    ]
+
+
 def test_every_finding_is_in_exactly_one_of_a_few_incidents(spark, any_dir):
     incidents = queries.finding_cause_groups(spark, any_dir)
     totals = rows_of(incidents.groupBy("run_day").sum("findings"))

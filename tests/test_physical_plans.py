@@ -97,6 +97,7 @@ def test_coverage_reads_only_the_columns_it_needs(spark, sample_dir):
         ("frozen_payload_runs", "site, kpi_time", "site"),
         ("payload_anomalies", "site, kpi_time", "site"),
         ("clipped_payload_baseline", "site, kpi_time", "site"),
+        ("payload_level_shifts", "site, kpi_time", "site"),
     ],
 )
 def test_series_are_combined_first_and_then_shuffled_once(
