mended_site_hours: mend each site's rows in one task

Symptom: mended_site_hours wrote and read 877 MB of shuffle for 96 MB of input.
Evidence: Each step regrouped nearly all rows by another key. Counters moved four times (97, 78, 77 and 68 MB), site-hours three times (86, 178 and 181 MB), and the result once more to be written by day (112 MB).
Fix: KPI and counter rows are shuffled once, by site id, into tasks whose number grows with the rows, and all steps run there. A count finds the hot site ids, which are still combined step by step. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1605 -> 1237 s, shuffle 9.37 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 2.35 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 7055 -> 4426 s, shuffle 57.51 -> 16.42 GB, spill 0.00 -> 0.00 GB, read 10.38 -> 13.95 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 1385 -> 1130 s, shuffle 8.40 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 2.30 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -3,9 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.hot_keys import Route, find_hot_keys
 from mastwatch.config import DEFAULTS, MEASURES, Settings
 from mastwatch.functions.cells import if_usable, to_number
 from mastwatch.functions.times import on_the_hour
@@ -20,6 +21,9 @@ HAS_FAILURE = "has_failure"
 # The sites of one task have about this many KPI rows between them.
 ROWS_PER_TASK = 200_000
 
+# A task that does every step of a job for its sites holds more per row, so it gets fewer rows.
+ROUTED_ROWS_PER_TASK = ROWS_PER_TASK // 4
+
 
 def to_site_hours(
     kpi: DataFrame,
@@ -27,6 +31,7 @@ def to_site_hours(
     settings: Settings = DEFAULTS,
     techs: Sequence[int] | None = None,
     by_site: bool = True,
+    route: Route | None = None,
 ) -> DataFrame:
     """One row per ``site``, ``tech`` and ``kpi_time`` with the ``values`` asked for.
 
@@ -39,6 +44,9 @@ def to_site_hours(
 
     Those windows sort all the hours in their task, so ``by_site`` first counts the rows of ``kpi``
     and gives a larger table more tasks instead of larger ones.
+
+    One of the :func:`site_routes` takes the place of ``by_site``. The result then has only the
+    sites of that ``route``, partitioned its way, and keeps the column of ``kpi`` that is its key.
     """
     technologies = settings.chosen(techs)
     rows = clean_rows(kpi, settings).where(F.col("site").isNotNull() & on_the_hour("kpi_time"))
@@ -58,14 +66,28 @@ def to_site_hours(
                 numbers[name] = to_number(cells[value])
                 aggregates.append(F.max(if_usable(F.col(name))).alias(name))
 
-    hours = rows.withColumns(numbers).groupBy("site", "kpi_time").agg(*aggregates)
+    rows, keys = rows.withColumns(numbers), ["site", "kpi_time"]
+    if route:
+        rows, keys = route.send(rows), list(dict.fromkeys([*keys, route.key]))
+    hours = rows.groupBy(*keys).agg(*aggregates)
     by_tech = F.stack(F.lit(len(technologies)), *stacked).alias("tech", *values)
-    if by_site:
-        hours = hours.repartition(_task_count(kpi), "site")
-    return hours.select("site", "kpi_time", by_tech)
+    if by_site and not route:
+        hours = hours.repartition(_task_count(kpi.sparkSession, kpi.count(), ROWS_PER_TASK), "site")
+    return hours.select(*keys, by_tech)
+
+
+def site_routes(counts: DataFrame, key: str) -> list[Route]:
+    """Routes that cover every site once, given the ``count`` of rows for each value of ``key``.
+
+    An ordinary site has next to nothing to combine, so its rows go straight to their task. Hot
+    sites, if there are any, take a scan of their own and are combined step by step.
+    """
+    total, hot = find_hot_keys(counts, key, ROUTED_ROWS_PER_TASK)
+    tasks = _task_count(counts.sparkSession, total, ROUTED_ROWS_PER_TASK)
+    direct = Route(key, hot, tasks)
+    return [direct, Route(key, hot)] if hot else [direct]
 
 
-def _task_count(kpi: DataFrame) -> int:
+def _task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Adaptive execution cannot choose this: it merges a window's partitions but splits none."""
-    cores = kpi.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(kpi.count() / ROWS_PER_TASK))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))

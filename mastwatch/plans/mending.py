@@ -3,36 +3,66 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.hot_keys import Route
 from mastwatch.config import COMMON_COUNTERS, DEFAULTS, MEASURES, Settings
+from mastwatch.functions.compose import any_of, stack_tables, with_columns_once
+from mastwatch.functions.identifiers import site_id_of
 from mastwatch.functions.times import on_the_hour
 from mastwatch.operators.counters import SITE_HOUR, VendorTables, counter_rows, with_node_site
-from mastwatch.operators.readings import with_site_id
-from mastwatch.operators.site_hours import SERIES, to_site_hours
+from mastwatch.operators.readings import require_kpi_columns, with_site_id
+from mastwatch.operators.site_hours import SERIES, site_routes, to_site_hours
 from mastwatch.sources.store import TableStore, packed
 
 MENDED_SITE_HOURS = "mended_site_hours"
 
 _MENDABLE = ("throughput", "payload")
+_TECH_HOUR = ("kpi_time", "site_id", "tech")
 
 
-def counter_evidence(counters: VendorTables, settings: Settings = DEFAULTS) -> DataFrame:
+def counter_evidence(
+    counters: VendorTables, settings: Settings = DEFAULTS, route: Route | None = None
+) -> DataFrame:
     """For each technology, site id and hour, what the counters say of payload and throughput.
 
     The units are the vendors' own. Equal rows count once, and of several vendors that report one
-    node in one hour, only the first by name.
+    node in one hour, only the first by name. A ``route`` picks and partitions the site ids.
     """
     positive = (F.col("volume_kbit") > 0) & (F.col("active_ms") > 0)
-    rows = counter_rows(counters).where(positive & on_the_hour("kpi_time")).distinct()
-    sums = [F.sum(F.col(name).cast("double")).alias(name) for name in COMMON_COUNTERS]
-    by_vendor = rows.groupBy("tech", "node", "kpi_time", "vendor").agg(*sums)
-    turn = F.row_number().over(Window.partitionBy("tech", "node", "kpi_time").orderBy("vendor"))
-    counted = with_node_site(by_vendor.withColumn("turn", turn).where("turn = 1"), settings)
-    volume, active = map(F.sum, COMMON_COUNTERS)
-    return (
-        counted.where("site_id IS NOT NULL")
-        .groupBy("tech", *SITE_HOUR)
-        .agg(volume.alias("payload_evidence"), (volume / active).alias("throughput_evidence"))
+    rows = counter_rows(counters)
+    if route and not route.direct:
+        # Cheaper than finding every node's site id, and it lets the scan skip whole row groups.
+        rows = rows.where(any_of(F.col("node").contains(hot) for hot in route.hot if hot))
+    usable = rows.where(positive & on_the_hour("kpi_time"))
+    rows = with_node_site(usable, settings).where("site_id IS NOT NULL")
+    if route:
+        rows = route.send(rows)
+    volume, active = (F.sum(F.col(name).cast("double")) for name in COMMON_COUNTERS)
+    if not (route and route.direct):
+        # A node may have any number of rows here, so they are summed before a window sees them.
+        by_vendor = rows.distinct().groupBy(*_TECH_HOUR, "node", "vendor")
+        rows = by_vendor.agg(volume.alias("volume_kbit"), active.alias("active_ms"))
+
+    # These windows share one sort, where each aggregate would hold two hash tables in the task.
+    nodes = Window.partitionBy(*_TECH_HOUR).orderBy("node")
+    all_nodes = nodes.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = _counted_rows(rows).select(
+        "tech",
+        *SITE_HOUR,
+        volume.over(all_nodes).alias("payload_evidence"),
+        (volume.over(all_nodes) / active.over(all_nodes)).alias("throughput_evidence"),
+        F.row_number().over(nodes).alias("turn"),
     )
+    return totals.where("turn = 1").drop("turn")
+
+
+def _counted_rows(rows: DataFrame) -> DataFrame:
+    """For each node and hour, the distinct rows of its first vendor."""
+    keys = [*_TECH_HOUR, "node"]
+    values = [f"`{name.replace('`', '``')}`" for name in rows.drop(*keys, "vendor").columns]
+    in_order = Window.partitionBy(*keys).orderBy("vendor", *values)
+    first_vendor = F.col("vendor") == F.first("vendor").over(in_order)
+    first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+    return rows.withColumn("_counted", first_vendor & first_copy).where("_counted")
 
 
 def mend_site_hours(
@@ -43,13 +73,43 @@ def mend_site_hours(
     Counters may be in the wrong unit, so each series has its own scale: the median ratio of value
     to evidence over its good hours. ``<measure>_source`` says where a value comes from:
     ``reported``, ``counters``, or ``absent``. The calendar bounds the rows of a series.
+
+    No step looks beyond one site id, so an ordinary site's KPI and counter rows move only once.
+    Telling those sites from the hot ones costs a count.
     """
-    hours = with_site_id(to_site_hours(kpi, MEASURES, settings, by_site=False), settings)
-    paired = hours.join(counter_evidence(counters, settings), ["tech", *SITE_HOUR], "left")
+    routes = site_routes(_row_counts(kpi, counters, settings), "site_id")
+    identified = with_columns_once(kpi, {"site_id": site_id_of("site", settings.site_id_pattern)})
+    parts = []
+    for route in routes:
+        hours = to_site_hours(identified, MEASURES, settings, route=route)
+        parts.append(_mend(_with_evidence(hours, counter_evidence(counters, settings, route))))
+    return stack_tables(parts)
+
+
+def _row_counts(kpi: DataFrame, counters: VendorTables, settings: Settings) -> DataFrame:
+    """The ``count`` of rows and the ``site_id`` of each site name, and of each node with an id."""
+    sites = with_site_id(require_kpi_columns(kpi, settings).groupBy("site").count(), settings)
+    nodes = with_node_site(counter_rows(counters).groupBy("node").count(), settings)
+    return stack_tables([sites, nodes.where("site_id IS NOT NULL")])
+
+
+def _with_evidence(hours: DataFrame, evidence: DataFrame) -> DataFrame:
+    """A left join, written as a window: for a join, Spark would shuffle both sides by all keys."""
+    same_hour = Window.partitionBy(*_TECH_HOUR)
+    names = [f"{measure}_evidence" for measure in _MENDABLE]
+    return (
+        stack_tables([hours, evidence])
+        .withColumns({name: F.max(name).over(same_hour) for name in names})
+        .where("site IS NOT NULL")
+    )
+
+
+def _mend(paired: DataFrame) -> DataFrame:
+    series = Window.partitionBy(*SERIES, "site_id")
     estimates = {}
     for measure in _MENDABLE:
         value, evidence = F.col(measure), F.col(f"{measure}_evidence")
-        scale = F.median(F.when(value > 0, value / evidence)).over(Window.partitionBy(*SERIES))
+        scale = F.median(F.when(value > 0, value / evidence)).over(series)
         estimates[f"{measure}_estimate"] = F.when(F.nvl(value, F.lit(0)) == 0, scale * evidence)
     values, sources = [], []
     for measure in _MENDABLE:

@@ -13,6 +13,7 @@ from mastwatch.operators.coverage import low_coverage
 from mastwatch.operators.findings import find_findings
 from mastwatch.operators.rules import find_failures
 from mastwatch.operators.site_hours import to_site_hours
+from mastwatch.plans.mending import mend_site_hours
 from mastwatch.sources import deliveries
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.trends import payload
@@ -32,6 +33,10 @@ def plan_for(spark, name: str, data_dir: str) -> str:
     return plan_of(all_queries()[name](spark, data_dir))
 
 
+def shuffle_keys(plan: str) -> list[str]:
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan))
+
+
 def test_findings_take_one_scan_and_stay_in_the_jvm(spark, sample_dir):
     tables = Warehouse(spark, sample_dir)
     assert "Exchange" not in plan_of(find_failures(tables.kpi))
@@ -108,6 +113,13 @@ def test_series_are_combined_first_and_then_shuffled_once(
     assert shuffles == [partitioned_by, combined_by]
 
 
+def test_mending_moves_kpi_and_counter_rows_once(spark, sample_dir):
+    tables = Warehouse(spark, sample_dir)
+    plan = plan_of(mend_site_hours(tables.kpi, tables.counters(2, 4)), run=True)
+    assert shuffle_keys(plan) == ["site_id", "site_id"]
+    assert "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("rows", [10_000_000, 100_000_000])
 def test_a_larger_network_gets_more_tasks_instead_of_larger_ones(spark, rows):
     kpi = spark.range(rows).selectExpr(
