trusted_network_kpis: shuffle timely readings once

Symptom: trusted_network_kpis wrote and read 397 MB of shuffle for 57 MB of input.
Evidence: Nearly all of 3.9 million readings moved three times: to keep the latest of each run (128 MB), to meet the lists (142 MB) and to keep the latest across runs (124 MB).
Fix: A reading that came in the run of its own day is shuffled once, by day and site id, for both the lists and the choice of the latest. Only late readings and those of hot sites still take three steps. Tasks grow with the rows, and no broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 734 -> 595 s, shuffle 3.20 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.15 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 3677 -> 2345 s, shuffle 32.09 -> 7.78 GB, spill 5.43 -> 0.00 GB, read 3.41 -> 6.90 GB, longest task 48 -> 31 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 616 -> 605 s, shuffle 2.29 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.15 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastwatch.algorithms.hot_keys import find_hot_keys
 from mastwatch.algorithms.latest import latest_rows
 from mastwatch.config import DEFAULTS, FULL_AVAILABILITY, MEASURES, Settings
 from mastwatch.days import run_days
 from mastwatch.functions.cells import if_usable
-from mastwatch.functions.compose import with_columns_once
+from mastwatch.functions.compose import any_of, holds, stack_tables, with_columns_once
 from mastwatch.functions.times import days_from, hour_of_day
 from mastwatch.operators.readings import ARRIVAL_ORDER, clean_rows, with_region, with_site_id
 from mastwatch.operators.rules import check_readings, failing_readings, fails, screen_readings
-from mastwatch.operators.scope import count_through_exclusions, only_in_scope, only_open
+from mastwatch.operators.scope import SITE_DAY, count_through_exclusions, only_in_scope, only_open
+from mastwatch.operators.site_hours import ROUTED_ROWS_PER_TASK
 from mastwatch.operators.sync import mask_covers
 from mastwatch.sources.lookups import Lookups
 
@@ -124,12 +126,10 @@ def trusted_kpis(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
         .dropna(subset=list(MEASURES))
         .where(F.col("availability") <= FULL_AVAILABILITY)
     )
-    keys = ["site", "tech", "kpi_time"]
-    # The lists treat all readings of one run and key alike, so only the latest needs to meet them.
-    possible = possible.select("run_day", *keys, *MEASURES, *ARRIVAL_ORDER)
-    newest = with_site_id(latest_rows(possible, ["run_day", *keys], ARRIVAL_ORDER), settings)
-    trusted = only_in_scope(newest, lookups, settings).where(~mask_covers("flagged_hours"))
-    current = latest_rows(trusted.select(*keys, *MEASURES, *ARRIVAL_ORDER), keys, ARRIVAL_ORDER)
+    counts = with_site_id(kpi.groupBy("site").count(), settings).where("site_id IS NOT NULL")
+    total, hot_ids = find_hot_keys(counts, "site_id", ROUTED_ROWS_PER_TASK)
+    tasks = 1 + total // ROUTED_ROWS_PER_TASK
+    current = _latest_trusted(possible, lookups, hot_ids, tasks, settings)
     return (
         with_region(current, settings)
         .groupBy(F.to_date("kpi_time").alias("kpi_day"), "region", "tech")
@@ -140,3 +140,43 @@ def trusted_kpis(kpi: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
             F.avg("availability").alias("availability_pct"),
         )
     )
+
+
+def _latest_trusted(
+    readings: DataFrame, lookups: Lookups, hot_ids: list[str], tasks: int, settings: Settings
+) -> DataFrame:
+    """For each site, technology and time, the latest of the readings that the lists let through.
+
+    A reading must meet the lists of its run, and the other readings of its time. If it came in the
+    run of its own day, one shuffle by day and site id serves both. Other readings, and those of hot
+    sites, meet the lists first and only then go to the ``place`` where their time is decided.
+    """
+    keys, destination = ["site", "tech", "kpi_time"], ["kpi_day", "place"]
+    columns = [*keys, *MEASURES, *ARRIVAL_ORDER]
+    readings = readings.select(*SITE_DAY, *columns)
+    hot = any_of(F.col("site").contains(site_id) for site_id in hot_ids)
+    ordinary = holds((F.col("run_day") == F.to_date("kpi_time")) & ~hot)
+
+    def trusted(rows: DataFrame) -> DataFrame:
+        return only_in_scope(rows, lookups, settings).where(~mask_covers("flagged_hours"))
+
+    # No list accepts a name without a site id, and all such names would share one task a day.
+    has_id = F.col("site").rlike(settings.site_id_pattern)
+    # Add the day after the shuffle: a join directly above one would reset its number of tasks.
+    gathered = (
+        readings.where(ordinary & has_id)
+        .repartition(tasks, *SITE_DAY)
+        .withColumn("kpi_day", F.col("run_day"))
+    )
+    staying = trusted(gathered).selectExpr(*columns, "kpi_day", "site_id AS place")
+
+    # The lists treat all readings of one run and key alike, so only the latest needs to meet them.
+    newest = latest_rows(readings.where(~ordinary), ["run_day", *keys], ARRIVAL_ORDER)
+    # A hot site has no readings that stay, so it can be spread over the tasks by time.
+    place = F.when(hot, F.concat_ws(" ", "site", "kpi_time")).otherwise(F.col("site_id"))
+    moved = (
+        trusted(newest)
+        .select(*columns, F.to_date("kpi_time").alias("kpi_day"), place.alias("place"))
+        .repartition(tasks, *destination)
+    )
+    return latest_rows(stack_tables([moved, staying]), [*keys, *destination], ARRIVAL_ORDER)

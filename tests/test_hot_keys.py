@@ -9,13 +9,28 @@ from mastwatch.functions.compose import listed_rows
 from mastwatch.operators import site_hours
 from mastwatch.plans.mending import mend_site_hours
 from mastwatch.sources.warehouse import Warehouse
-from tests.builders import at, counter_row, kpi_row, write_warehouse
+from mastwatch.trends import quality
+from tests.builders import (
+    DAY,
+    at,
+    counter_row,
+    day,
+    kpi_row,
+    register_row,
+    unsync_row,
+    write_warehouse,
+)
 from tests.comparison import assert_matches_definition
 
 
+def set_rows_per_task(monkeypatch, rows: int) -> None:
+    for module in (site_hours, quality):
+        monkeypatch.setattr(module, "ROUTED_ROWS_PER_TASK", rows)
+
+
 @pytest.fixture(params=[1, 4, 1000], ids=["all hot", "some hot", "none hot"])
 def any_sites_hot(request, monkeypatch):
-    monkeypatch.setattr(site_hours, "ROUTED_ROWS_PER_TASK", request.param)
+    set_rows_per_task(monkeypatch, request.param)
 
 
 def shuffled_rows(table) -> int:
@@ -55,16 +70,16 @@ def test_the_direct_route_gets_more_tasks_instead_of_larger_ones(spark):
     assert 100_000_000 / direct.tasks <= 50_000
 
 
-@pytest.mark.parametrize("name", ["mended_site_hours"])
+@pytest.mark.parametrize("name", ["mended_site_hours", "trusted_network_kpis"])
 def test_awkward_rows_of_hot_sites_meet_the_definition(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(site_hours, "ROUTED_ROWS_PER_TASK", 50)
+    set_rows_per_task(monkeypatch, 50)
     monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 3)
     query = all_queries()[name]
     assert_matches_definition(query(spark, awkward_dir), query, awkward_dir)
 
 
 def test_mending_combines_hot_sites_and_nodes_before_they_move(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(site_hours, "ROUTED_ROWS_PER_TASK", 500)
+    set_rows_per_task(monkeypatch, 500)
     folder = write_warehouse(
         tmp_path,
         kpi_hourly=[kpi_row("T0001", 0), *(kpi_row("T0002", 0) for _ in range(1000))],
@@ -100,3 +115,45 @@ def test_mending_with_null_keys_shared_ids_and_repeated_rows(answer, any_sites_h
         ("no id", at(0), 100.0, "reported"),
         ("no id", at(1), None, "absent"),
     ]
+
+
+def flooded_day() -> list[dict]:
+    """A day of ten ordinary sites, and 1,000 rows of one more site in a single hour."""
+    ordinary = [kpi_row(f"T{site:04d}X", hour) for site in range(1, 11) for hour in range(24)]
+    return [*ordinary, *(kpi_row("T0000_HUB", 0) for _ in range(1000))]
+
+
+@pytest.mark.parametrize("partitions", [2, 200])
+def test_trusted_readings_move_once_and_a_flood_shrinks_first(
+    spark, tmp_path, monkeypatch, set_conf, partitions
+):
+    set_rows_per_task(monkeypatch, 300)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.shuffle.partitions", partitions)
+    register = [register_row(f"T{site:04d}") for site in range(11)]
+    folder = write_warehouse(tmp_path, kpi_hourly=flooded_day(), site_register=register)
+    readings = 10 * 24 * 3
+    moved = shuffled_rows(all_queries()["trusted_network_kpis"](spark, folder))
+    assert readings < moved < 1.2 * readings
+
+
+def test_late_and_timely_readings_of_one_time_count_once(answer, any_sites_hot, set_conf):
+    def reading(site, hour, payload, delivered, run_day=DAY):
+        cells = ("10", str(payload), "100")
+        return kpi_row(site, hour, cells, delivered_at=at(delivered), run_day=run_day)
+
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    corrected = [reading("T0001X", 0, 999, 1), reading("T0001X", 0, 1, 30, day(1))]
+    overtaken = [reading("T0002X", 0, 2, 40), reading("T0002X", 0, 999, 30, day(1))]
+    unsynced = [reading("T0001X", 1, 999, 40), reading("T0001X", 1, 4, 30, day(1))]
+    others = [*[reading("T0001X", 0.5, 8, 2)] * 2, reading("T0001Y", 0, 16, 1)]
+    keyless = [reading(site, 0, 999, 1) for site in (None, "no id")]
+    keyless += [reading("T0001X", None, 999, 1), reading("T0001X", 0, 999, 50, None)]
+    register = [register_row(site, day(d)) for site in ("T0001", "T0002", None) for d in (0, 1)]
+    assert answer(
+        "trusted_network_kpis",
+        where="tech = 2",
+        kpi_hourly=[*corrected, *overtaken, *unsynced, *others, *keyless],
+        site_register=register * 2,
+        unsync_matrix=[unsync_row("T0001", {1: 1})],
+    ) == [(DAY, "T", 2, 5, 31.0, 10.0, 100.0)]
