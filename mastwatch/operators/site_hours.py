@@ -50,8 +50,6 @@ def to_site_hours(
     """
     technologies = settings.chosen(techs)
     rows = clean_rows(kpi, settings).where(F.col("site").isNotNull() & on_the_hour("kpi_time"))
-    if HAS_FAILURE in values:
-        rows = with_verdicts(rows, settings)
 
     numbers, aggregates, stacked = {}, [], []
     for technology in technologies:
@@ -67,6 +65,9 @@ def to_site_hours(
                 aggregates.append(F.max(if_usable(F.col(name))).alias(name))
 
     rows, keys = rows.withColumns(numbers), ["site", "kpi_time"]
+    if HAS_FAILURE in values:
+        # After the numbers: the other order generates a method too large for the JVM to compile.
+        rows = with_verdicts(rows, settings)
     if route:
         rows, keys = route.send(rows), list(dict.fromkeys([*keys, route.key]))
     hours = rows.groupBy(*keys).agg(*aggregates)

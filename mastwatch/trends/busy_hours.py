@@ -4,16 +4,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.config import DEFAULTS, MEASURES, Settings
-from mastwatch.operators.site_hours import HAS_FAILURE, SERIES, to_site_hours
+from mastwatch.functions.compose import stack_tables
+from mastwatch.operators.readings import require_kpi_columns
+from mastwatch.operators.site_hours import HAS_FAILURE, SERIES, site_routes, to_site_hours
 
 
 def find_busy_hours(kpi: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per site, technology and day, the earliest hour with the most payload, and its verdict."""
+    """Per site, technology and day, the earliest hour with the most payload, and its verdict.
+
+    An ordinary site's rows move only once. Telling those sites from the hot ones costs a count.
+    """
+    counts = require_kpi_columns(kpi, settings).where("site IS NOT NULL").groupBy("site").count()
+    return stack_tables(
+        _busiest(to_site_hours(kpi, [*MEASURES, HAS_FAILURE], settings, route=route))
+        for route in site_routes(counts, "site")
+    )
+
+
+def _busiest(site_hours: DataFrame) -> DataFrame:
     same_day = Window.partitionBy(*SERIES, "kpi_day").orderBy(F.desc("payload"), "kpi_time")
     whole_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        to_site_hours(kpi, [*MEASURES, HAS_FAILURE], settings)
-        .where("payload > 0")
+        site_hours.where("payload > 0")
         .withColumn("kpi_day", F.to_date("kpi_time"))
         .withColumns(
             {

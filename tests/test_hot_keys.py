@@ -12,6 +12,7 @@ from mastwatch.sources.warehouse import Warehouse
 from mastwatch.trends import quality
 from tests.builders import (
     DAY,
+    DEAD,
     at,
     counter_row,
     day,
@@ -70,7 +71,7 @@ def test_the_direct_route_gets_more_tasks_instead_of_larger_ones(spark):
     assert 100_000_000 / direct.tasks <= 50_000
 
 
-@pytest.mark.parametrize("name", ["mended_site_hours", "trusted_network_kpis"])
+@pytest.mark.parametrize("name", ["mended_site_hours", "trusted_network_kpis", "busy_hour_quality"])
 def test_awkward_rows_of_hot_sites_meet_the_definition(spark, awkward_dir, monkeypatch, name):
     set_rows_per_task(monkeypatch, 50)
     monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 3)
@@ -157,3 +158,25 @@ def test_late_and_timely_readings_of_one_time_count_once(answer, any_sites_hot,
         site_register=register * 2,
         unsync_matrix=[unsync_row("T0001", {1: 1})],
     ) == [(DAY, "T", 2, 5, 31.0, 10.0, 100.0)]
+
+
+def test_busy_hours_move_rows_once_and_a_flood_shrinks_first(spark, tmp_path):
+    folder = write_warehouse(tmp_path, kpi_hourly=flooded_day())
+    ordinary_rows = 10 * 24
+    moved = shuffled_rows(all_queries()["busy_hour_quality"](spark, folder))
+    assert ordinary_rows < moved < 1.1 * ordinary_rows
+
+
+def test_busy_hours_with_null_keys_and_repeated_rows(answer, any_sites_hot):
+    resent = [kpi_row("A", 1, ("5", "30", None))] * 2
+    corrected = [kpi_row("A", 1, ("7", "20", None), run_day=day(2)), kpi_row("A", 1, DEAD)]
+    quieter = [kpi_row("A", 2, ("9", "10", "100")), kpi_row("A", 3, ("9", "inf", "100"))]
+    keyless = [kpi_row(None, 1), kpi_row("A", None)]
+    assert answer(
+        "busy_hour_quality",
+        where="tech = 2",
+        kpi_hourly=[*resent, *corrected, *quieter, *keyless, kpi_row("", 4)],
+    ) == [
+        ("", 2, DAY, at(4), 100.0, 100.0, 100.0, 1.0, False),
+        ("A", 2, DAY, at(1), 7.0, 30.0, 0.0, 0.75, True),
+    ]

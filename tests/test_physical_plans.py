@@ -17,7 +17,7 @@ from mastwatch.plans.mending import mend_site_hours
 from mastwatch.sources import deliveries
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.trends import payload
-from tests.builders import KPI_HEADER, at, frame, kpi_row, write_file
+from tests.builders import KPI_HEADER, at, frame, kpi_row, write_file, write_warehouse
 from tests.comparison import rows_of
 
 
@@ -120,6 +120,18 @@ def test_mending_moves_kpi_and_counter_rows_once(spark, sample_dir):
     assert "Broadcast" not in plan
 
 
+def test_busy_hours_take_one_shuffle(spark, tmp_path):
+    folder = write_warehouse(tmp_path, kpi_hourly=[kpi_row(site, 0) for site in "ABC"])
+    assert shuffle_keys(plan_for(spark, "busy_hour_quality", folder)) == ["site"]
+
+
+def test_busy_hours_generate_no_method_too_large_to_compile(spark, sample_dir, set_conf, capsys):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    all_queries()["busy_hour_quality"](spark, sample_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 @pytest.mark.parametrize("rows", [10_000_000, 100_000_000])
 def test_a_larger_network_gets_more_tasks_instead_of_larger_ones(spark, rows):
     kpi = spark.range(rows).selectExpr(
